@@ -1,5 +1,6 @@
 """Running a user's SQL against a table under the column rights of a role."""
 
+import re
 from collections.abc import Collection, Mapping
 
 from pyspark.errors import AnalysisException, ParseException
@@ -16,6 +17,9 @@ ROLES = {"owner": (), "analyst": SENSITIVE_COLUMNS}
 # The kinds of plan leaves that read no stored data.
 _DATA_FREE_LEAVES = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
 
+# How SQL that calls Java methods or shell commands shows in a plan's JSON form.
+_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|ScriptTransformation)"')
+
 
 class AccessDenied(PermissionError):
     """The role may not run the statement."""
@@ -48,8 +52,11 @@ def query_as(
         # A mistake that has nothing to do with rights fails again here, and is reported as such.
         resolve(_stand_in(fields))
         raise AccessDenied(f"The role {role!r} may not read {', '.join(sorted(hidden))}.") from error
-    if _reads_stored_data(rehearsal):
+    plan = rehearsal._jdf.queryExecution().analyzed()
+    if _reads_stored_data(plan):
         raise AccessDenied(f"Only the table {table.table} may be read, and only by that name.")
+    if _RUNS_CODE.search(plan.toJSON()):
+        raise AccessDenied("A query may not call Java methods or run scripts.")
     return resolve(f"SELECT {', '.join(quoted(field.name) for field in allowed)} FROM {table.name}")
 
 
@@ -65,8 +72,7 @@ def _stand_in(fields: Collection[StructField]) -> str:
     return f"SELECT inline(CAST(array() AS array<struct<{schema}>>))"
 
 
-def _reads_stored_data(query: DataFrame) -> bool:
-    plan = query._jdf.queryExecution().analyzed()
+def _reads_stored_data(plan) -> bool:
     plans = [plan, *_elements(plan.subqueriesAll())]
     leaves = {leaf.nodeName() for part in plans for leaf in _elements(part.collectLeaves())}
     return not leaves <= _DATA_FREE_LEAVES

@@ -13,6 +13,7 @@ from orderlake.operators.shaping import cast_numbers, curate
 from orderlake.quality.gate import pass_gate
 from orderlake.quality.rules import ORDER_RULES, Rule
 from orderlake.schema import CURATED_COLUMNS, CURATED_SCHEMA, ORDER_FIELDS
+from orderlake.sources.crawler import infer_schema
 from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.scratch import cached
 
@@ -52,16 +53,21 @@ def publish(
 def append_unpublished(
     table: PartitionedTable, orders: DataFrame, keys: Sequence[str] = ("order_id",)
 ) -> int:
-    """Append the rows whose key the table lacks, so the first published version of an order stays.
+    """Append the rows whose key the table lacks, so an order's first published version stays."""
+    return table.append(not_yet_in(table, orders, keys))
 
-    Only the key columns of the table are read. Whatever a stopped run managed to write is
-    registered first and therefore counts as published.
+
+def not_yet_in(
+    table: PartitionedTable, orders: DataFrame, keys: Sequence[str] = ("order_id",)
+) -> DataFrame:
+    """The rows whose key the table lacks. Only the table's key columns are read.
+
+    Whatever a stopped run managed to write is registered first, and so counts as being there.
     """
-    table.register(orders.schema)
-    if not table.entry.partitions():
-        return table.append(orders)
-    published = table.read().select(*keys).distinct()
-    return table.append(orders.join(published, list(keys), "left_anti"))
+    if not table.folders():
+        return orders
+    table.register()
+    return orders.join(table.read().select(*keys).distinct(), list(keys), "left_anti")
 
 
 def add_fields(lake: Lake, fields: StructType) -> None:
@@ -69,16 +75,25 @@ def add_fields(lake: Lake, fields: StructType) -> None:
 
     Stored files stay as they are. Naming a column that exists with another type is refused.
     """
-    table = lake.curated
-    table.register(CURATED_SCHEMA)
-    columns = {field.name: field for field in (*table.read().schema, *fields)}
-    table.widen(StructType(list(columns.values())))
+    columns = {field.name: field for field in (*lake.orders().schema, *fields)}
+    lake.curated.widen(StructType(list(columns.values())))
+
+
+def adopt_new_fields(lake: Lake) -> list[str]:
+    """Add every field that the raw events have and the curated table lacks, and return their names.
+
+    This costs a pass over the raw zone to infer their types.
+    """
+    known = {name.lower() for name in lake.orders().columns}
+    new = StructType([field for field in infer_schema(lake.raw) if field.name.lower() not in known])
+    add_fields(lake, new)
+    return new.names
 
 
 def read_raw_orders(lake: Lake) -> DataFrame:
     """The raw zone's order fields as text, plus any further field that the curated table holds."""
-    lake.curated.register(CURATED_SCHEMA)
-    further = [field for field in lake.curated.read().schema if field.name not in CURATED_COLUMNS]
+    stored = lake.orders().schema if lake.curated.exists() else CURATED_SCHEMA
+    further = [field for field in stored if field.name not in CURATED_COLUMNS]
     events = lake.raw.read_events([*ORDER_FIELDS, *(field.name for field in further)])
     for field in further:
         if isinstance(field.dataType, FractionalType):

@@ -1,8 +1,8 @@
 """What a daily scheduler should start: crawl the raw zone, then curate it, with retries."""
 
 import logging
-import time
 from dataclasses import dataclass
+from time import sleep
 
 from orderlake.jobs import curation
 from orderlake.lake import Lake
@@ -40,5 +40,5 @@ def run_scheduled(lake: Lake, run_id: str, policy: RetryPolicy = RetryPolicy())
             raise
         except Exception:
             _log.exception("Curation run %s failed; trying again in %s seconds.", run_id, wait)
-            time.sleep(wait)
+            sleep(wait)
     return curation.run_curation(lake, run_id, stamp_run=True)

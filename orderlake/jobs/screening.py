@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import utc_date
-from orderlake.jobs.curation import append_unpublished
+from orderlake.jobs.curation import append_unpublished, not_yet_in
 from orderlake.lake import Lake
 from orderlake.operators.joins import join_groups
 from orderlake.operators.shaping import clean_values, curate
@@ -61,12 +61,14 @@ def publish_or_quarantine(
 ) -> None:
     """Publish the orders that keep all rules, and quarantine the others with ``failed_rules``.
 
-    Orders are deduplicated first, so a good later copy never stands in for a bad earliest one.
+    Orders are deduplicated first, so a good later copy never stands in for a bad earliest one. An
+    order that an earlier run has placed, in either table, stays where it is.
     """
     with cached(curate(events).withColumn("failed_rules", broken_rule_names(rules))) as orders:
         good = F.col("failed_rules") == ""
-        append_unpublished(lake.quarantine, orders.where(~good))
-        append_unpublished(lake.curated, orders.where(good).drop("failed_rules"))
+        bad_orders, good_orders = orders.where(~good), orders.where(good).drop("failed_rules")
+        append_unpublished(lake.quarantine, not_yet_in(lake.curated, bad_orders))
+        append_unpublished(lake.curated, not_yet_in(lake.quarantine, good_orders))
 
 
 def check_each_day(lake: Lake, events: DataFrame, rules: Sequence[Rule] = VALUE_RULES) -> None:

@@ -32,6 +32,7 @@ def merge_lowest(table: PartitionedTable, orders: DataFrame, rank: Column) -> Da
     orders of other dates are plain appends.
     """
     table.register(orders.schema)
+    table.widen(orders.schema)
     changes = materialize(_changes(table, orders, rank), "changes")
     replacements = changes.where(F.col("action") == REPLACED)
     touched = replacements.select(F.explode("touched_partitions")).distinct()
@@ -40,7 +41,7 @@ def merge_lowest(table: PartitionedTable, orders: DataFrame, rank: Column) -> Da
     incoming = changes.drop("action", "touched_partitions")
     rewritten = table.partition_name().isin(*partitions)
     staying = table.read(partitions).join(replacements.select("order_id"), "order_id", "left_anti")
-    table.replace(incoming.where(rewritten).unionByName(staying, True), partitions)
+    table.replace(incoming.where(rewritten).unionByName(staying), partitions)
     table.append(incoming.where(~rewritten))
     return changes.select("order_id", "action")
 

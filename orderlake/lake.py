@@ -4,10 +4,10 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.quality.gate import QualityLog
-from orderlake.schema import DATE_PARTS, MONTH_PARTS
+from orderlake.schema import CURATED_SCHEMA, DATE_PARTS, MONTH_PARTS
 from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.raw_zone import RawZone
@@ -53,6 +53,16 @@ class Lake:
         """The published orders, by event date."""
         return PartitionedTable(self.entry("curated"), self.curated_path.rstrip("/"))
 
+    def orders(self) -> DataFrame:
+        """Register the curated table and read it. Before the first publication it is empty."""
+        self.curated.register(CURATED_SCHEMA)
+        return self.curated.read()
+
+    @property
+    def analyst_view(self) -> CatalogEntry:
+        """The name of the view that shows analysts the published orders."""
+        return self.entry("analyst_orders")
+
     @property
     def quarantine(self) -> PartitionedTable:
         """Orders held back for breaking a rule."""

@@ -45,8 +45,8 @@ def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: i
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.select(array_to_vector(F.array(*features)).alias("features"))
-    model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS).fit(points)
-    centres = sorted(model.clusterCenters(), key=lambda centre: centre[-1])
+    k_means = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS, solver="row")
+    centres = sorted(k_means.fit(points).clusterCenters(), key=lambda centre: centre[-1])
     distances = F.array(*(_squared_distance(features, centre.tolist()) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return customers.withColumn("segment", nearest.cast("int"))

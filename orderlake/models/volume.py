@@ -2,10 +2,9 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.functions.numbers import or_zero
 from orderlake.operators.calendar import each_date, fill_dates
 from orderlake.operators.daily_reports import order_count, with_event_date
 from orderlake.schema import DATE_PARTS
@@ -18,6 +17,9 @@ HISTORY_DAYS = 140
 _ODD_SHARE = 0.25
 _ODD_DEVIATIONS = 3
 
+# Halves the slope that two weeks of history suggest, and hardly touches that of two months.
+_SLOPE_DAMPING = 200
+
 
 def usual_count(count: str, *series: str) -> Column:
     """The median count of the same weekday in the weeks around a date of a gapless series.
@@ -53,23 +55,35 @@ def forecast_orders(
     first, last = start - timedelta(days=history_days), start + timedelta(days=days - 1)
     known = orders.where(F.col("category").isNotNull())
     daily = with_event_date(known.groupBy(*DATE_PARTS, "category").agg(order_count()))
-    series = Window.partitionBy("category")
-    weekday = Window.partitionBy("category", F.weekday("event_date"))
     in_history = F.col("event_date") < start
-    trained = daily.withColumn("trained", F.bool_or(in_history).over(series)).where("trained")
+    trained = daily.withColumn("trained", F.bool_or(in_history).over(_category())).where("trained")
 
+    on_sale = F.sum("orders").over(_category().orderBy("event_date")) > 0
     seen, usual = F.col("seen"), F.col("usual")
     ordinary = F.abs(seen - usual) <= _ODD_SHARE * usual + _ODD_DEVIATIONS * F.sqrt(usual + 1)
-    rhythm = F.try_divide(F.avg("clean").over(weekday), F.avg("clean").over(series))
-    level, age = F.try_divide("clean", "rhythm"), F.datediff("event_date", F.lit(start))
-    trend = F.regr_intercept(level, age).over(series) + F.regr_slope(level, age).over(series) * age
+    weekday = _category(F.weekday("event_date"))
+    rhythm = F.try_divide(F.avg("clean").over(weekday), F.avg("clean").over(_category()))
+    trend = _trend(F.try_divide("clean", "rhythm"), F.datediff("event_date", F.lit(start)))
     return (
         fill_dates(trained, "category", "orders", first, last)
-        .withColumn("seen", F.when(in_history, F.col("orders")))
+        .withColumn("seen", F.when(in_history & on_sale, F.col("orders")))
         .withColumn("usual", usual_count("seen", "category"))
         .withColumn("clean", F.when(ordinary, seen))
-        .withColumn("rhythm", rhythm)
-        .withColumn("forecast_orders", F.greatest(or_zero(trend * F.col("rhythm")), F.lit(0.0)))
+        .withColumn("rhythm", F.coalesce(rhythm, F.lit(1.0)))
+        .withColumn("forecast_orders", F.greatest(trend * F.col("rhythm"), F.lit(0.0)))
         .where(~in_history)
         .select("category", "event_date", F.col("orders").alias("actual_orders"), "forecast_orders")
     )
+
+
+def _category(*within: Column) -> WindowSpec:
+    return Window.partitionBy("category", *within)
+
+
+def _trend(level: Column, day: Column) -> Column:
+    """A category's least-squares line, at this row's day."""
+    mean_day, mean_level, spread, covariation = (
+        statistic(level, day).over(_category())
+        for statistic in (F.regr_avgx, F.regr_avgy, F.regr_sxx, F.regr_sxy)
+    )
+    return mean_level + covariation / (spread + _SLOPE_DAMPING) * (day - mean_day)

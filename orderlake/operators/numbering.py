@@ -32,9 +32,11 @@ def number_rows(rows: DataFrame, seed: int, grouped_by: Sequence[str] = ()) -> N
     """
     content = [comparable(rows, name) for name in rows.columns]
     order = [*grouped_by, "_draw", *content]
+    # Without a fixed number, ranges of equal rows compress so well that they are merged again.
+    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = (
         rows.withColumns({"_draw": draw_bits(seed, "order", *content), "_from": F.spark_partition_id()})
-        .repartitionByRange(*order, "_from")
+        .repartitionByRange(range_count, *order, "_from")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

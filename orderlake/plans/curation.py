@@ -11,17 +11,18 @@ from pyspark.sql.types import StructType
 from orderlake.functions.times import utc_date
 from orderlake.jobs import curation
 from orderlake.jobs.curation import PUBLISHED_BY
+from orderlake.jobs.end_to_end import published_revenue, stream_to_revenue
 from orderlake.jobs.scheduled import run_scheduled
 from orderlake.lake import Lake
-from orderlake.operators.daily_reports import daily_revenue, with_event_date
 from orderlake.plans import sql
-from orderlake.plans.ingestion import streamed_lake
 from orderlake.plans.staging import lake_with_orders, lake_with_records
 from orderlake.quality.gate import OUTCOME_COLUMNS, QualityGateError
 from orderlake.schema import CURATED_COLUMNS, ORDER_FIELDS
 from orderlake.sources.inbox import order_json
 from orderlake.sources.raw_zone import append_lines
 from orderlake.sources.tables import load_table
+from orderlake.streaming.landing import FlushPolicy, land
+from orderlake.streaming.running import arriving, drain
 
 LOAD_CUTOFFS = (date(2026, 6, 26), date(2026, 8, 30))
 NEW_FIELDS = "channel string, coupon_code string, discount double"
@@ -32,7 +33,7 @@ def run_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_records(spark, data_dir)
     with suppress(QualityGateError):
         curation.run_curation(lake)
-    return lake.curated.read()
+    return lake.orders()
 
 
 RUN_CURATION_SQL = f"FROM {sql.gated(sql.curated(sql.delivered()))}"
@@ -104,11 +105,18 @@ SCHEDULED_CURATION_SQL = f"""
 
 
 def stream_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go the whole way from the record stream through raw files and the gate to daily revenue."""
-    lake = streamed_lake(spark, data_dir)
-    with suppress(QualityGateError):
-        curation.run_curation(lake)
-    return with_event_date(daily_revenue(lake.curated.read()))
+    """Go the whole way from the record stream through raw files and the gate to daily revenue.
+
+    The run resumes a landing that stopped halfway.
+    """
+    lake = Lake.scratch(spark)
+    records = load_table(spark, data_dir, "delivery_records")
+    waves = arriving(records, 2, FlushPolicy().source_options(spark))
+    drain(land(next(waves), lake))
+    try:
+        return stream_to_revenue(next(waves), lake)
+    except QualityGateError:
+        return published_revenue(lake)
 
 
 STREAM_TO_DAILY_REVENUE_SQL = f"""

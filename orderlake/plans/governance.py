@@ -32,9 +32,8 @@ def analyst_orders_view(
 ) -> DataFrame:
     """Publish a named view of the curated orders without the amount, copying nothing."""
     lake = Lake.scratch(spark)
-    view = lake.entry("analyst_orders")
-    create_restricted_view(view, _catalogued_orders(lake, data_dir), excluded)
-    return view.read()
+    create_restricted_view(lake.analyst_view, _catalogued_orders(lake, data_dir), excluded)
+    return lake.analyst_view.read()
 
 
 ANALYST_ORDERS_VIEW_SQL = EXCLUDE_COLUMNS_SQL

@@ -23,7 +23,7 @@ from orderlake.streaming.running import replay
 Sink = Callable[[DataFrame, Lake, FlushPolicy], DataStreamWriter]
 
 
-def streamed_lake(
+def _streamed_lake(
     spark: SparkSession,
     data_dir: str,
     sinks: Sequence[Sink] = (land_events, route_errors),
@@ -43,7 +43,7 @@ def ingest_order_stream(
     spark: SparkSession, data_dir: str, flush: FlushPolicy = FlushPolicy()
 ) -> DataFrame:
     """Stream every record into the raw zone or its error folder, and list what landed where."""
-    return streamed_lake(spark, data_dir, flush=flush).raw.contents()
+    return _streamed_lake(spark, data_dir, flush=flush).raw.contents()
 
 
 INGEST_ORDER_STREAM_SQL = f"""
@@ -56,7 +56,7 @@ INGEST_ORDER_STREAM_SQL = f"""
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the well-formed payloads, unchanged, into gzip files by arrival date."""
-    return streamed_lake(spark, data_dir, [land_events]).raw.contents()
+    return _streamed_lake(spark, data_dir, [land_events]).raw.contents()
 
 
 STREAM_LAND_RAW_SQL = f"FROM ({INGEST_ORDER_STREAM_SQL}) WHERE folder LIKE 'events/%'"
@@ -64,7 +64,7 @@ STREAM_LAND_RAW_SQL = f"FROM ({INGEST_ORDER_STREAM_SQL}) WHERE folder LIKE 'even
 
 def stream_route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records that are not one JSON object into the error folder, whole."""
-    return streamed_lake(spark, data_dir, [route_errors]).raw.read_malformed()
+    return _streamed_lake(spark, data_dir, [route_errors]).raw.read_malformed()
 
 
 STREAM_ROUTE_ERRORS_SQL = f"FROM delivery_records WHERE NOT {sql.IS_OBJECT}"

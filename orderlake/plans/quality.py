@@ -183,7 +183,10 @@ def _compares(value: str) -> str:
 
 DQ_CUSTOM_RULESETS_SQL = f"""
     WITH cells AS (
-        FROM (SELECT COLUMNS(*)::VARCHAR FROM curated_orders)
+        FROM (SELECT COLUMNS(*)::VARCHAR FROM (
+            SELECT * REPLACE (if(amount = 0, 0, amount) AS amount,
+                              if(unit_price = 0, 0, unit_price) AS unit_price)
+            FROM curated_orders))
         UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))),
     judged AS (
         SELECT rule_id, ruleset, CASE

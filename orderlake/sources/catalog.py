@@ -70,6 +70,11 @@ class CatalogEntry:
             f"{partitioning} LOCATION {_literal(files.qualified(self.spark, path))}"
         )
 
+    def relocate(self, path: str) -> None:
+        """Point the table at another folder."""
+        location = _literal(files.qualified(self.spark, path))
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+
     def require_location(self, path: str) -> None:
         """Refuse to go on if the name stands for anything but an external table at ``path``."""
         details = self._details()

@@ -4,7 +4,6 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, Str
 
 from orderlake.functions.json_text import text_schema
 from orderlake.schema import DATE_PARTS, ORDER_FIELDS
-from orderlake.sources import files
 from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.raw_zone import RawZone, scan_json
 from orderlake.sources.writing import session_settings
@@ -16,10 +15,7 @@ def crawl(zone: RawZone, entry: CatalogEntry) -> None:
     The columns come from all files, so crawling again picks up new fields, changed types and new
     days. The error folder lies outside the table.
     """
-    spark = zone.spark
-    landed = bool(files.visible_entries(spark, zone.events_path))
-    found = infer_schema(zone).fields if landed else []
-    columns = [field for field in found if field.name.lower() not in DATE_PARTS]
+    columns = [field for field in infer_schema(zone) if field.name.lower() not in DATE_PARTS]
     partition_columns = [StructField(part, IntegerType()) for part in DATE_PARTS]
     schema = StructType([*(columns or text_schema(ORDER_FIELDS)), *partition_columns])
 
@@ -28,13 +24,17 @@ def crawl(zone: RawZone, entry: CatalogEntry) -> None:
         if entry.read().schema != schema:
             entry.forget(zone.events_path)
     if not entry.exists():
-        entry.create(schema, "json", zone.events_path, DATE_PARTS)
-    if landed:
+        # Created directly over a stream's log, a table would lose its declared partition columns.
+        entry.create(schema, "json", zone.path, DATE_PARTS)
+        entry.relocate(zone.events_path)
+    if zone.has_events():
         entry.recover_partitions()
 
 
 def infer_schema(zone: RawZone) -> StructType:
     """The fields and types of all event files, in a form that the catalog accepts."""
+    if not zone.has_events():
+        return StructType()
     with session_settings(zone.spark, {"spark.sql.caseSensitive": "true"}):
         return _one_spelling_per_field(scan_json(zone.spark, zone.events_path).schema)
 

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme and without a last slash."""
     file_system, located = _locate(spark, path)

@@ -40,6 +40,10 @@ class PartitionedTable:
         """The session that the table is read through."""
         return self.entry.spark
 
+    def exists(self) -> bool:
+        """Whether the table is in the catalog or has files."""
+        return self.entry.exists() or bool(self.folders())
+
     def partition_name(self) -> Column:
         """Each row's partition, such as ``year=2026/month=6/day=5``. A filter on it prunes."""
         folders = (F.concat(F.lit(f"{part}="), F.col(part)) for part in self.partition_by)
@@ -72,6 +76,7 @@ class PartitionedTable:
             schema = self._stored_schema(folders.values()) if folders else schema
             if schema is None:
                 raise FileNotFoundError(f"No partitions under {self.path}.")
+            files.make_folder(self.spark, self.path)
             self.entry.create(schema, "parquet", self.path, self.partition_by)
 
         registered = self.entry.partitions()

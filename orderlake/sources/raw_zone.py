@@ -70,7 +70,12 @@ def scan_json(spark: SparkSession, *roots: str, schema: StructType | None = None
 
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Read every plain or gzip line under a root, unparsed, as ``payload``."""
-    return spark.read.schema("payload string").text(root, recursiveFileLookup=True)
+    return spark.read.schema("payload string").text(_if_there(spark, root), recursiveFileLookup=True)
+
+
+def _if_there(spark: SparkSession, folder: str) -> list[str]:
+    """Paths for a reader, so that a folder in which nothing has landed yet reads as empty."""
+    return [folder] if files.exists(spark, folder) else []
 
 
 @dataclass(frozen=True)
@@ -95,6 +100,10 @@ class RawZone:
         """Where events salvaged from malformed records land."""
         return f"{self.path}/{RECOVERED}"
 
+    def has_events(self) -> bool:
+        """Whether any well-formed payload has landed."""
+        return bool(files.visible_entries(self.spark, self.events_path))
+
     def land(self, records: DataFrame) -> None:
         """Land a table of records in one batch, in the layout that the stream writes."""
         append_lines(well_formed(records), self.events_path)
@@ -126,8 +135,8 @@ class RawZone:
 
     def read_malformed(self) -> DataFrame:
         """The records in the error folder."""
-        folders = [self.malformed_path] if files.exists(self.spark, self.malformed_path) else []
-        return self.spark.read.schema(RECORD_SCHEMA).options(**ERROR_FILE_OPTIONS).json(folders)
+        reader = self.spark.read.schema(RECORD_SCHEMA).options(**ERROR_FILE_OPTIONS)
+        return reader.json(_if_there(self.spark, self.malformed_path))
 
     def contents(self) -> DataFrame:
         """Every landed ``payload`` with the ``folder`` it lies in, relative to the zone."""

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.schema import DATE_PARTS
 from orderlake.sources import files
 
+# Shuffle slots for dates. There are enough that a small date seldom shares one with a large date,
+# which would cut it into as many files. The volume is handled by splitting and merging slots.
+_DATE_SLOTS = 2_000
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -47,7 +51,7 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
 
     Unlike ``repartition``, a rebalance splits a partition that is too large for one task.
     """
-    return rows.hint("rebalance", *partition_by)
+    return rows.hint("rebalance", _DATE_SLOTS, *partition_by)
 
 
 def append_partitioned(

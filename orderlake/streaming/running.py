@@ -1,12 +1,14 @@
 """Starting streaming jobs, and replaying stored history through them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.sources.scratch import new_folder
+from orderlake.sources.writing import append_rows
 
 StreamingJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
@@ -30,24 +32,34 @@ def drain(writers: Sequence[DataStreamWriter]) -> None:
     run([writer.trigger(availableNow=True) for writer in writers])
 
 
-def replay(
-    rows: DataFrame,
-    job: StreamingJob,
-    waves: int = 2,
-    source_options: Mapping[str, str] | None = None,
-) -> None:
-    """Feed a stored table to a streaming job in order of ``arrived_at``.
+def arriving(
+    rows: DataFrame, waves: int = 2, source_options: Mapping[str, str] | None = None
+) -> Iterator[DataFrame]:
+    """A stored table as a stream in order of ``arrived_at``, yielded anew as each wave arrives.
 
-    The rows arrive in waves of equal duration. The job is stopped after each and started again
-    from its checkpoint for the next, as it would be when a scheduler runs it.
+    The waves are of equal duration.
     """
     spark = rows.sparkSession
     feed = new_folder(spark, "replay")
     arrival = F.unix_micros("arrived_at")
     first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
     cuts = [first + (last + 1 - first) * wave // waves for wave in range(waves + 1)]
-    for start, end in zip(cuts, cuts[1:]):
+    for start, end in pairwise(cuts):
         ends = (F.timestamp_micros(F.lit(micros)) for micros in (start, end - 1))
-        wave = rows.where(F.col("arrived_at").between(*ends))
-        wave.write.parquet(feed, mode="append")
-        drain(job(spark.readStream.schema(rows.schema).options(**source_options or {}).parquet(feed)))
+        append_rows(rows.where(F.col("arrived_at").between(*ends)), feed)
+        yield spark.readStream.schema(rows.schema).options(**source_options or {}).parquet(feed)
+
+
+def replay(
+    rows: DataFrame,
+    job: StreamingJob,
+    waves: int = 2,
+    source_options: Mapping[str, str] | None = None,
+) -> None:
+    """Feed a stored table to a streaming job, wave by wave.
+
+    The job stops after each wave and starts again from its checkpoint, as it would if a scheduler
+    ran it.
+    """
+    for stream in arriving(rows, waves, source_options):
+        drain(job(stream))
