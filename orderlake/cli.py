@@ -33,7 +33,6 @@ from orderlake.sources.crawler import crawl
 from orderlake.sources.inbox import send_orders, stream_records
 from orderlake.sources.partitioned import SchemaChangeError
 from orderlake.streaming.landing import FlushPolicy, land
-from orderlake.streaming.running import drain, run
 
 Result = DataFrame | dict | None
 
@@ -49,7 +48,7 @@ def _generate(lake: Lake, args: Namespace) -> Result:
 def _land(lake: Lake, args: Namespace) -> Result:
     """Land the inbox in the raw zone, with malformed records apart."""
     records, flush = _record_stream(lake, args)
-    (run if args.follow else drain)(land(records, lake, flush))
+    land(records, lake, flush, follow=args.follow)
 
 
 def _crawl(lake: Lake, _: Namespace) -> Result:
@@ -80,7 +79,8 @@ def _end_to_end(lake: Lake, args: Namespace) -> Result:
 
 def _upsert(lake: Lake, args: Namespace) -> Result:
     """Merge the raw zone into the curated table so that each order's earliest event wins."""
-    return upsert_earliest(lake, curation.read_raw_orders(lake), args.run_id).groupBy("action").count()
+    rewritten = upsert_earliest(lake, curation.read_raw_orders(lake), args.run_id)
+    return {"rewritten": sorted(rewritten)}
 
 
 def _backfill(lake: Lake, args: Namespace) -> Result:
@@ -136,7 +136,7 @@ def _inbox(lake: Lake, args: Namespace) -> str:
 
 def _record_stream(lake: Lake, args: Namespace) -> tuple[DataFrame, FlushPolicy]:
     flush = FlushPolicy(args.flush_seconds, args.flush_bytes)
-    return stream_records(lake.spark, _inbox(lake, args), **flush.source_options(lake.spark)), flush
+    return stream_records(lake.spark, _inbox(lake, args), flush.source_options()), flush
 
 
 def _parser() -> ArgumentParser:

@@ -1,4 +1,4 @@
-"""Naming columns safely, and ordering rows by their content."""
+"""Naming columns safely, computing them once, and ordering rows by their content."""
 
 from collections.abc import Iterable
 
@@ -17,6 +17,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that later filters reuse instead of computing again.
+
+    Spark copies a column's definition into every filter on it that it pushes down, but pushes no
+    such filter through a generator. This one generates exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def comparable(rows: DataFrame, name: str) -> Column:
     """A column in a form that can be sorted and hashed: nested values become their JSON text."""
     nested = isinstance(rows.schema[name].dataType, (ArrayType, MapType, StructType, VariantType))

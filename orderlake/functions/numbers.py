@@ -42,10 +42,14 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def rounded_mean(whole_numbers: Column | str) -> Column:
-    """Aggregate: the exact mean of integers, rounded half away from zero to two places."""
-    total = F.sum(whole_numbers)
-    count = F.nullif(F.count(whole_numbers), F.lit(0))
+def rounded_ratio(total: Column, count: Column) -> Column:
+    """An integer total over a count, exactly, rounded half away from zero to two places."""
+    divisor = F.nullif(count, F.lit(0))
     doubled_hundredths = F.abs(total).cast("decimal(30,0)") * 200
-    hundredths = F.call_function("div", doubled_hundredths + count, count * 2)
+    hundredths = F.call_function("div", doubled_hundredths + divisor, divisor * 2)
     return unsigned_zero(F.signum(total) * hundredths / 100)
+
+
+def rounded_mean(whole_numbers: Column | str) -> Column:
+    """Aggregate: the mean of the non-null integers, rounded like ``rounded_ratio``."""
+    return rounded_ratio(F.sum(whole_numbers), F.count(whole_numbers))

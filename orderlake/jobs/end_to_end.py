@@ -6,12 +6,11 @@ from orderlake.jobs.curation import run_curation
 from orderlake.lake import Lake
 from orderlake.operators.daily_reports import daily_revenue, with_event_date
 from orderlake.streaming.landing import FlushPolicy, land
-from orderlake.streaming.running import drain
 
 
 def stream_to_revenue(records: DataFrame, lake: Lake, flush: FlushPolicy = FlushPolicy()) -> DataFrame:
     """Land what a stream has delivered since the last run, curate, and report daily revenue."""
-    drain(land(records, lake, flush))
+    land(records, lake, flush)
     run_curation(lake)
     return published_revenue(lake)
 

@@ -1,8 +1,8 @@
 """A stored summary from which both daily reports can be answered for any date."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from orderlake.operators.daily_reports import additive_totals, summed_totals
 from orderlake.schema import DATE_PARTS
 from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.scratch import materialize
@@ -12,12 +12,7 @@ _GROUPS = (*DATE_PARTS, "category", "country")
 
 def summarize(orders: DataFrame) -> DataFrame:
     """Unrounded totals per date, category and country, so that they can be added up further."""
-    return orders.groupBy(*_GROUPS).agg(
-        F.count("*").alias("orders"),
-        F.count("quantity").alias("orders_with_items"),
-        F.sum("quantity").alias("items"),
-        F.sum("amount").alias("revenue"),
-    )
+    return orders.groupBy(*_GROUPS).agg(*additive_totals())
 
 
 def build_summary(summary: PartitionedTable, published: DataFrame) -> None:
@@ -37,7 +32,6 @@ def refresh_summary(summary: PartitionedTable, published: DataFrame, orders: Dat
     new_totals = materialize(summarize(new), "new-totals")
     partitions = summary.partitions_of(new_totals)
     old_totals = summarize(published.where(summary.partition_name().isin(*partitions)))
-    measures = new_totals.drop(*_GROUPS).columns
-    totals = old_totals.unionByName(new_totals).groupBy(*_GROUPS)
-    summary.replace(totals.agg(*(F.sum(name).alias(name) for name in measures)), partitions)
+    totals = old_totals.unionByName(new_totals).groupBy(*_GROUPS).agg(*summed_totals())
+    summary.replace(totals, partitions)
     return partitions

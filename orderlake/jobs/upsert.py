@@ -10,55 +10,63 @@ from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.scratch import cached, materialize
 
 UPSERT = "upsert"
-INSERTED = "inserted"
-REPLACED = "replaced"
 
 
-def upsert_earliest(lake: Lake, events: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Shape and gate events, then merge them. On equal times the stored rows stay.
-
-    Returns ``order_id`` and ``action`` for every order that was written.
-    """
+def upsert_earliest(
+    lake: Lake, events: DataFrame, run_id: str | None = None, action_column: str | None = None
+) -> set[str]:
+    """Shape and gate events, then merge them by ``merge_lowest``. On equal times stored rows stay."""
     with cached(curate(events)) as orders:
         pass_gate(orders, lake.quality_log(UPSERT), run_id)
-        return merge_lowest(lake.curated, orders, F.col("event_time"))
+        return merge_lowest(lake.curated, orders, F.col("event_time"), action_column)
 
 
-def merge_lowest(table: PartitionedTable, orders: DataFrame, rank: Column) -> DataFrame:
+def merge_lowest(
+    table: PartitionedTable, orders: DataFrame, rank: Column, action_column: str | None = None
+) -> set[str]:
     """Add unknown orders, and let one that ranks below all stored rows of its id replace them.
 
-    ``orders`` holds one row per id. Only the partitions that a replacement leaves or enters are
-    rewritten, all in one step, so an order that changes date is never in both or in neither. New
-    orders of other dates are plain appends.
+    Only the partitions that a replacement leaves or enters are rewritten; they are returned. That
+    happens in one step, so an order that changes date is never in both or in neither. New orders
+    of other dates are plain appends. ``orders`` holds one row per id and is read several times.
+    An ``action_column`` marks each written row as inserted or replaced.
     """
     table.register(orders.schema)
-    table.widen(orders.schema)
-    changes = materialize(_changes(table, orders, rank), "changes")
-    replacements = changes.where(F.col("action") == REPLACED)
-    touched = replacements.select(F.explode("touched_partitions")).distinct()
+    known = materialize(_compare_with_stored(table, orders, rank), "known-orders")
+    beaten = known.where("wins")
+    touched = beaten.select(F.explode("partitions")).distinct()
     partitions = {row[0] for row in touched.collect()}
 
-    incoming = changes.drop("action", "touched_partitions")
+    incoming = orders.join(known.drop("partitions"), "order_id", "left").where("wins IS NOT FALSE")
+    if action_column:
+        action = F.when(F.col("wins"), "replaced").otherwise("inserted")
+        incoming = incoming.withColumn(action_column, action)
+    incoming = incoming.drop("wins")
+    table.widen(incoming.schema)
+
     rewritten = table.partition_name().isin(*partitions)
-    staying = table.read(partitions).join(replacements.select("order_id"), "order_id", "left_anti")
+    staying = table.read(partitions).join(beaten, "order_id", "left_anti")
     table.replace(incoming.where(rewritten).unionByName(staying), partitions)
     table.append(incoming.where(~rewritten))
-    return changes.select("order_id", "action")
+    return partitions
 
 
-def _changes(table: PartitionedTable, orders: DataFrame, rank: Column) -> DataFrame:
-    # An id's set of partitions is bounded by the calendar, however many rows it has.
+def _compare_with_stored(table: PartitionedTable, orders: DataFrame, rank: Column) -> DataFrame:
+    """For each id on both sides: whether the new row ``wins``, and the ``partitions`` involved.
+
+    An id's set of partitions is bounded by the calendar, however many rows it has.
+    """
+    placed = ("order_id", rank.alias("rank"), table.partition_name().alias("partition"))
+    offered = orders.select(*placed)
     stored = (
         table.read()
-        .join(orders.select("order_id"), "order_id", "left_semi")
+        .join(offered, "order_id", "left_semi")
+        .select(*placed)
         .groupBy("order_id")
-        .agg(F.min(rank).alias("stored_rank"), F.collect_set(table.partition_name()).alias("held_in"))
+        .agg(F.min("rank").alias("stored_rank"), F.collect_set("partition").alias("stored_in"))
     )
-    action = F.when(F.col("held_in").isNull(), INSERTED).when(rank < F.col("stored_rank"), REPLACED)
-    touched = F.array_append("held_in", table.partition_name())
-    return (
-        orders.join(stored, "order_id", "left")
-        .withColumns({"action": action, "touched_partitions": touched})
-        .where(F.col("action").isNotNull())
-        .drop("stored_rank", "held_in")
+    return offered.join(stored, "order_id").select(
+        "order_id",
+        (F.col("rank") < F.col("stored_rank")).alias("wins"),
+        F.array_append("stored_in", F.col("partition")).alias("partitions"),
     )

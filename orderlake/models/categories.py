@@ -57,11 +57,12 @@ class CategoryModel:
         scores = F.array(*map(self._log_likelihood, self.categories)).cast("array<double>")
         names = F.lit([category.category for category in self.categories]).cast("array<string>")
         best = F.array_max("_scores")
-        odds = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+        odds = (F.exp(F.get("_scores", index) - best) for index in range(len(self.categories)))
+        winner = F.array_position("_scores", best).cast("int") - 1
         predicted = orders.withColumn("_scores", scores).withColumns(
             {
-                "predicted_category": F.get(names, F.array_position("_scores", best).cast("int") - 1),
-                "confidence": F.try_divide(F.lit(1.0), odds),
+                "predicted_category": F.get(names, winner),
+                "confidence": F.try_divide(F.lit(1.0), sum(odds, F.lit(0.0))),
             }
         )
         return predicted.where(F.lit(bool(self.categories))).drop("_scores")

@@ -15,13 +15,24 @@ def order_count() -> Column:
 
 
 def revenue() -> Column:
-    """Aggregate ``revenue``: the summed amount in cents, null if no row has one."""
+    """Aggregate ``revenue``: the summed amount, rounded to cents; null if no row has one."""
     return round_money(F.sum("amount")).alias("revenue")
 
 
-def average_items() -> Column:
-    """Aggregate ``avg_items``: the mean quantity to two places, null if no row has one."""
-    return rounded_mean("quantity").alias("avg_items")
+def additive_totals() -> list[Column]:
+    """Unrounded aggregates from which both reports follow, and which can be added up further."""
+    return [
+        order_count(),
+        F.count("quantity").alias("orders_with_items"),
+        F.sum("quantity").alias("items"),
+        F.sum("amount").alias("revenue"),
+    ]
+
+
+def summed_totals() -> list[Column]:
+    """Aggregates that add up ``additive_totals`` under the same names."""
+    names = ("orders", "orders_with_items", "items", "revenue")
+    return [F.sum(name).alias(name) for name in names]
 
 
 def on_day(orders: DataFrame, day: date) -> DataFrame:
@@ -50,7 +61,8 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 
 def daily_volume(orders: DataFrame) -> DataFrame:
     """Order count and mean items per date and country."""
-    return orders.groupBy(*DATE_PARTS, "country").agg(order_count(), average_items())
+    avg_items = rounded_mean("quantity").alias("avg_items")
+    return orders.groupBy(*DATE_PARTS, "country").agg(order_count(), avg_items)
 
 
 def revenue_by_category(orders: DataFrame, day: date) -> DataFrame:

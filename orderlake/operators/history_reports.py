@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.numbers import or_zero, round_money
+from orderlake.functions.numbers import or_zero, round_money, rounded_ratio
 from orderlake.functions.times import month_start, utc_date
 from orderlake.operators.calendar import fill_dates
-from orderlake.operators.daily_reports import average_items, order_count, revenue
+from orderlake.operators.daily_reports import additive_totals, order_count, revenue, summed_totals
 from orderlake.operators.joins import join_groups
 from orderlake.sources.scratch import materialize
 
@@ -16,20 +16,32 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
 
     ``total_level`` tells a subtotal from a null value: it adds 4 if the month is not grouped on,
     2 for the category and 1 for the country.
+
+    A plain ``cube`` with a distinct count would shuffle every customer once per level. Here each
+    customer's few totals are brought together first, so the levels fan out within a task.
     """
-    dimensions = ("month_start", "category", "country")
-    totals = (
+    level_bits = {"month_start": 4, "category": 2, "country": 1}
+    per_customer = (
         orders.withColumn("month_start", month_start("event_time"))
-        .cube(*dimensions)
+        .groupBy("customer_id", *level_bits)
+        .agg(*additive_totals())
+        .repartition("customer_id")
+    )
+    level = F.col("total_level")
+    kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in level_bits.items()}
+    return (
+        per_customer.withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns(kept)
+        .groupBy("customer_id", level, *level_bits)
+        .agg(*summed_totals())
+        .groupBy(level, *level_bits)
         .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            order_count(),
-            F.count_distinct("customer_id").alias("customers"),
-            revenue(),
-            average_items(),
+            F.sum("orders").alias("orders"),
+            F.count("customer_id").alias("customers"),
+            round_money(F.sum("revenue")).alias("revenue"),
+            rounded_ratio(F.sum("items"), F.sum("orders_with_items")).alias("avg_items"),
         )
     )
-    return totals.select("total_level", *dimensions, "orders", "customers", "revenue", "avg_items")
 
 
 def revenue_trend(orders: DataFrame) -> DataFrame:

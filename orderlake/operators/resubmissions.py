@@ -17,6 +17,9 @@ from orderlake.sources.scratch import materialize
 BASKET = ("customer_id", "quantity", "unit_price")
 WINDOW_SECONDS = 600
 
+# Slots per join key: more mean fewer rows sent twice, but more comparisons.
+_STRETCH = 6
+
 
 def sightings(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The keyed rows with a whole basket, each as a span of one instant in its ``slot``."""
@@ -39,18 +42,19 @@ def matching_pairs(
 ) -> DataFrame:
     """The distinct pairs of matching ids with one merged sighting in each table.
 
-    Sightings meet only those of the same basket in their own and the two adjoining slots.
+    Sightings meet only those of the same basket in the same stretch of a few slots. One at the
+    edge of its stretch also visits the adjoining one.
     """
-    nearby_slots = F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1))
-    others = known.withColumnsRenamed(
+    before, own, after = (F.floor((F.col("slot") + step) / _STRETCH) for step in (-1, 0, 1))
+    others = known.withColumn("stretch", own).withColumnsRenamed(
         {"order_id": "other_id", "first_time": "other_first", "last_time": "other_last"}
     )
     distance = F.greatest(
         micros_between("last_time", "other_first"), micros_between("other_last", "first_time")
     )
     return (
-        fresh.withColumn("slot", nearby_slots)
-        .join(others, [*BASKET, "slot"])
+        fresh.withColumn("stretch", F.explode(F.sequence(before, after)))
+        .join(others, [*BASKET, "stretch"])
         .where(F.col("order_id") != F.col("other_id"))
         .where(distance <= window_seconds * MICROS_PER_SECOND)
         .select(
@@ -68,8 +72,9 @@ def resubmission_groups(events: DataFrame, window_seconds: int = WINDOW_SECONDS)
     No pairs are formed. Each id is linked to the smallest id of every burst it occurs in, and
     connected components then join the bursts that share an id.
     """
-    spans = materialize(sightings(events, window_seconds), "sightings")
-    in_bursts = join_groups(spans, _burst_leaders(spans, window_seconds), [*BASKET, "slot"])
+    spans = sightings(events, window_seconds)
+    leaders = materialize(_burst_leaders(spans, window_seconds), "bursts")
+    in_bursts = join_groups(spans, leaders, [*BASKET, "slot"])
     members = connected_components(in_bursts.select("order_id", "leader")).toDF("order_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_groups(members, sizes, ["group_id"])

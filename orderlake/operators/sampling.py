@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.draws import draw_below
 from orderlake.operators.joins import join_groups
 from orderlake.operators.numbering import evenly_picked, number_rows
+from orderlake.sources.scratch import materialize
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
@@ -17,13 +18,13 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     """
     numbered = number_rows(rows, seed, grouped_by=strata).rows
     size, picks = F.col("_size"), F.col("_picks")
-    plans = numbered.groupBy(*strata).agg(
+    quotas = numbered.groupBy(*strata).agg(
         F.count("*").alias("_size"),
         F.ceil(F.count("*") / one_in).alias("_picks"),
         draw_below(F.count("*"), seed, "start", F.min("seq")).alias("_start"),
     )
     return (
-        join_groups(numbered, plans, strata)
+        join_groups(numbered, materialize(quotas, "quotas"), strata)
         .where(evenly_picked(F.col("seq"), picks, size, F.col("_start")))
         .withColumn("weight", size / picks)
         .drop("seq", "_size", "_picks", "_start")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from orderlake.functions.columns import column, comparable
+from orderlake.functions.columns import column, comparable, computed_once
 from orderlake.functions.numbers import finite, parse_number
 from orderlake.functions.times import date_parts, parse_instant, utc_date
 from orderlake.schema import DATE_PARTS, NUMBER_TYPES, ORDER_FIELDS
@@ -18,7 +18,7 @@ def parse_event_time(events: DataFrame, name: str = "event_time") -> DataFrame:
     """Turn ISO-8601 text into a timestamp, null where it is invalid. A timestamp is left alone."""
     if isinstance(events.schema[name].dataType, TimestampType):
         return events
-    return events.withColumn(name, parse_instant(column(name).cast("string")))
+    return events.withColumn(name, computed_once(parse_instant(column(name).cast("string"))))
 
 
 def drop_unkeyed(events: DataFrame, keys: Sequence[str] = ("order_id", "event_time")) -> DataFrame:

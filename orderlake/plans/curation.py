@@ -22,7 +22,7 @@ from orderlake.sources.inbox import order_json
 from orderlake.sources.raw_zone import append_lines
 from orderlake.sources.tables import load_table
 from orderlake.streaming.landing import FlushPolicy, land
-from orderlake.streaming.running import arriving, drain
+from orderlake.streaming.running import arriving
 
 LOAD_CUTOFFS = (date(2026, 6, 26), date(2026, 8, 30))
 NEW_FIELDS = "channel string, coupon_code string, discount double"
@@ -111,8 +111,8 @@ def stream_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.scratch(spark)
     records = load_table(spark, data_dir, "delivery_records")
-    waves = arriving(records, 2, FlushPolicy().source_options(spark))
-    drain(land(next(waves), lake))
+    waves = arriving(records, 2, FlushPolicy().source_options())
+    land(next(waves), lake)
     try:
         return stream_to_revenue(next(waves), lake)
     except QualityGateError:

@@ -1,10 +1,9 @@
 """Getting the record stream into the raw zone, and finding out what landed there."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.times import HOUR, time_bucket
 from orderlake.jobs.recovery import recover_malformed
@@ -17,10 +16,8 @@ from orderlake.schema import DATE_PARTS, TEXT_FIELDS
 from orderlake.sources.crawler import crawl
 from orderlake.sources.raw_zone import append_lines, scan_lines, well_formed
 from orderlake.sources.tables import load_table
-from orderlake.streaming.landing import FlushPolicy, land_events, route_errors
-from orderlake.streaming.running import replay
-
-Sink = Callable[[DataFrame, Lake, FlushPolicy], DataStreamWriter]
+from orderlake.streaming.landing import FlushPolicy, Sink, land, land_events, route_errors
+from orderlake.streaming.running import arriving
 
 
 def _streamed_lake(
@@ -31,11 +28,9 @@ def _streamed_lake(
 ) -> Lake:
     """A scratch lake into which the delivery records were streamed, with a restart midway."""
     lake = Lake.scratch(spark)
-    replay(
-        load_table(spark, data_dir, "delivery_records"),
-        lambda records: [sink(records, lake, flush) for sink in sinks],
-        source_options=flush.source_options(spark),
-    )
+    records = load_table(spark, data_dir, "delivery_records")
+    for stream in arriving(records, 2, flush.source_options()):
+        land(stream, lake, flush, sinks)
     return lake
 
 

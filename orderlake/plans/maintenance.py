@@ -5,10 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.times import DAY, HOUR, time_bucket
 from orderlake.jobs.backfill import backfill, dated_between
 from orderlake.jobs.compaction import compact
+from orderlake.jobs.curation import add_fields
 from orderlake.jobs.repair import remove_repeats
 from orderlake.jobs.upsert import upsert_earliest
 from orderlake.lake import Lake
@@ -17,7 +19,7 @@ from orderlake.operators.layout import TARGET_FILE_BYTES
 from orderlake.plans import sql
 from orderlake.plans.staging import lake_with_orders
 from orderlake.quality.gate import QualityGateError
-from orderlake.schema import DATE_PARTS, ORDER_FIELDS
+from orderlake.schema import CURATED_COLUMNS, DATE_PARTS, ORDER_FIELDS
 from orderlake.sources.tables import load_table
 
 BACKFILL_FIRST, BACKFILL_LAST = date(2026, 6, 22), date(2026, 6, 28)
@@ -27,11 +29,10 @@ def upsert_earliest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw events into the curated table so that each order's earliest event wins."""
     lake = lake_with_orders(spark, data_dir)
     events = load_table(spark, data_dir, "order_events").select(*ORDER_FIELDS)
-    try:
-        changes = upsert_earliest(lake, events)
-    except QualityGateError:
-        return lake.curated.read().withColumn("action", F.lit("kept"))
-    return lake.curated.read().join(changes, "order_id", "left").fillna("kept", ["action"])
+    add_fields(lake, StructType().add("action", "string"))
+    with suppress(QualityGateError):
+        upsert_earliest(lake, events, action_column="action")
+    return lake.curated.read().select(*CURATED_COLUMNS, "action").fillna("kept", ["action"])
 
 
 UPSERT_EARLIEST_ORDERS_SQL = f"""

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import parse_number, round_money
 from orderlake.functions.times import parse_instant, utc_date
+from orderlake.operators.joins import join_groups
 from orderlake.operators.shaping import curate, keyed, normalize_category, parse_event_time
 from orderlake.schema import NUMBER_TYPES, ORDER_FIELDS
+from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import small_table
 
 
@@ -99,8 +101,13 @@ def curation_funnel(events: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(events: DataFrame) -> DataFrame:
-    """The orders whose copies disagree, the fields they differ in, and whether the earliest ties."""
-    versions = normalize_category(keyed(events)).groupBy(*ORDER_FIELDS).count()
+    """The orders whose copies disagree, the fields they differ in, and whether the earliest ties.
+
+    Most orders come once. A count over the id column alone spares them the wide comparison.
+    """
+    repeated = events.groupBy("order_id").count().where(F.col("count") > 1)
+    copies = join_groups(events, materialize(repeated, "repeated-ids"), ["order_id"], "semi")
+    versions = normalize_category(keyed(copies)).groupBy(*ORDER_FIELDS).count()
     compared = sorted(set(ORDER_FIELDS) - {"order_id"})
 
     def varies(name: str) -> Column:

@@ -1,5 +1,7 @@
 """The stream's inbox: a folder of JSON-line chunks that producers write and the landing reads."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def read_chunks(spark: SparkSession, inbox: str) -> DataFrame:
     return lines.select("payload", F.col("_metadata.file_name").alias("chunk"))
 
 
-def stream_records(spark: SparkSession, inbox: str, **source_options: str) -> DataFrame:
+def stream_records(spark: SparkSession, inbox: str, source_options: Mapping[str, str]) -> DataFrame:
     """The inbox as a stream of records, each arriving when its chunk was written."""
     lines = spark.readStream.options(**source_options).text(inbox)
     return lines.select(

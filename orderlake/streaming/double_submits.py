@@ -37,7 +37,7 @@ def alert_on_double_submits(
 
     A stream-to-stream join would compare every copy of an order with every other. Here copies are
     merged first. The sightings that a future row could still match are appended to a table by date,
-    of which each batch reads only the dates near its own rows.
+    of which each batch reads only the last day or so.
     """
     recent_path = lake.folder("recent_baskets")
     matchable_seconds = late_after_seconds + window_seconds + DISORDER_SECONDS
@@ -51,17 +51,18 @@ def alert_on_double_submits(
         return stored.where(near).drop("seen_on")
 
     def alert(batch: DataFrame, _batch_id: int) -> None:
-        ends = (F.unix_seconds(F.min("event_time")), F.unix_seconds(F.max("arrived_at")))
-        earliest_event, latest_arrival = batch.agg(*ends).fillna(0).first()
-        with cached(merge_sightings(sightings(batch, window_seconds))) as fresh:
-            known = fresh.unionByName(recent_since(earliest_event - window_seconds, fresh))
-            append_missing(matching_pairs(fresh, known, window_seconds), lake.folder(DOUBLE_SUBMITS))
-            matchable = fresh.where(F.unix_seconds("last_time") >= latest_arrival - matchable_seconds)
+        arrival = F.unix_seconds("arrived_at")
+        first_arrival, last_arrival = batch.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+        on_time = keyed(batch).where(~is_late(late_after_seconds))
+        with cached(merge_sightings(sightings(on_time, window_seconds))) as fresh:
+            known = fresh.unionByName(recent_since(first_arrival - matchable_seconds, fresh))
+            pairs = matching_pairs(fresh, known, window_seconds)
+            append_missing(pairs, lake.folder(DOUBLE_SUBMITS))
+            matchable = fresh.where(F.unix_seconds("last_time") >= last_arrival - matchable_seconds)
             dated = matchable.withColumn("seen_on", utc_date("last_time"))
             append_partitioned(dated, recent_path, ["seen_on"])
 
-    on_time = keyed(events).where(~is_late(late_after_seconds))
-    needed = on_time.select("order_id", "event_time", "arrived_at", *BASKET)
+    needed = events.select("order_id", "event_time", "arrived_at", *BASKET)
     return [for_each_batch(needed, alert, lake.checkpoint(DOUBLE_SUBMITS))]
 
 

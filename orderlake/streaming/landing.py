@@ -1,53 +1,80 @@
 """Landing the record stream in the raw zone, unchanged and exactly once."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.lake import Lake
 from orderlake.schema import DATE_PARTS
 from orderlake.sources.raw_zone import ERROR_FILE_OPTIONS, lines_by_arrival, malformed, well_formed
+from orderlake.sources.writing import session_settings
+from orderlake.streaming.running import drain, run
+
+Sink = Callable[[DataFrame, Lake], DataStreamWriter]
+
+# A backlog is worked off in batches of at most this many flushes, each a task.
+_FLUSHES_PER_BATCH = 20_000
+# However small the source's files, one flush takes at most this many of them.
+_FILES_PER_FLUSH = 64
 
 
 @dataclass(frozen=True)
 class FlushPolicy:
-    """How often buffered records are written out, and how much one writer takes per flush."""
+    """A landed file holds what came in one interval, or ``size_bytes`` of it if that is less.
+
+    The size is measured on the source's files. It cuts a batch into more tasks and files, and so
+    never holds back a stream that delivers more.
+    """
 
     interval_seconds: int = 60
     size_bytes: int = 5 * 2**20
 
-    def source_options(self, spark: SparkSession) -> dict[str, str]:
-        """Options for the file source. Every core is a writer, so throughput grows with the cluster."""
-        return {"maxBytesPerTrigger": str(self.size_bytes * spark.sparkContext.defaultParallelism)}
+    def source_options(self) -> dict[str, str]:
+        """Options for the file source that the records come from."""
+        return {"maxBytesPerTrigger": str(self.size_bytes * _FLUSHES_PER_BATCH)}
 
-    def applied_to(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """The writer, set to flush at this policy's interval."""
-        return writer.trigger(processingTime=f"{self.interval_seconds} seconds")
+    def task_settings(self) -> dict[str, str]:
+        """Session settings that give each task one flush's worth of input."""
+        return {
+            "spark.sql.files.maxPartitionBytes": str(self.size_bytes),
+            "spark.sql.files.openCostInBytes": str(self.size_bytes // _FILES_PER_FLUSH),
+            "spark.sql.files.minPartitionNum": "1",
+        }
 
 
-def land_events(records: DataFrame, lake: Lake, flush: FlushPolicy = FlushPolicy()) -> DataStreamWriter:
+def land_events(records: DataFrame, lake: Lake) -> DataStreamWriter:
     """Write well-formed payloads as gzip lines in folders by arrival date."""
     writer = lines_by_arrival(well_formed(records)).writeStream.partitionBy(*DATE_PARTS)
-    return flush.applied_to(writer.format("text")).options(
+    return writer.format("text").options(
         path=lake.raw.events_path,
         compression="gzip",
         checkpointLocation=lake.checkpoint("land_events"),
     )
 
 
-def route_errors(records: DataFrame, lake: Lake, flush: FlushPolicy = FlushPolicy()) -> DataStreamWriter:
+def route_errors(records: DataFrame, lake: Lake) -> DataStreamWriter:
     """Write the records that are not one JSON object to the error folder."""
-    return flush.applied_to(malformed(records).writeStream.format("json")).options(
-        path=lake.raw.malformed_path,
-        checkpointLocation=lake.checkpoint("route_errors"),
-        **ERROR_FILE_OPTIONS,
+    writer = malformed(records).writeStream.format("json").options(**ERROR_FILE_OPTIONS)
+    return writer.options(
+        path=lake.raw.malformed_path, checkpointLocation=lake.checkpoint("route_errors")
     )
 
 
-def land(records: DataFrame, lake: Lake, flush: FlushPolicy = FlushPolicy()) -> list[DataStreamWriter]:
-    """Land every record in one of the two places. Nothing is cleaned or deduplicated.
+def land(
+    records: DataFrame,
+    lake: Lake,
+    flush: FlushPolicy = FlushPolicy(),
+    sinks: Sequence[Sink] = (land_events, route_errors),
+    follow: bool = False,
+) -> None:
+    """Land what has arrived since the last run; with ``follow``, go on flushing at every interval.
 
-    Both are file sinks, whose logs make a restart neither lose nor repeat a record.
+    Nothing is cleaned or deduplicated. Both destinations are file sinks, whose logs make a restart
+    neither lose nor repeat a record.
     """
-    return [land_events(records, lake, flush), route_errors(records, lake, flush)]
+    every_interval = f"{flush.interval_seconds} seconds"
+    writers = [sink(records, lake).trigger(processingTime=every_interval) for sink in sinks]
+    with session_settings(records.sparkSession, flush.task_settings()):
+        (run if follow else drain)(writers)

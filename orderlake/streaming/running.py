@@ -50,16 +50,11 @@ def arriving(
         yield spark.readStream.schema(rows.schema).options(**source_options or {}).parquet(feed)
 
 
-def replay(
-    rows: DataFrame,
-    job: StreamingJob,
-    waves: int = 2,
-    source_options: Mapping[str, str] | None = None,
-) -> None:
+def replay(rows: DataFrame, job: StreamingJob, waves: int = 2) -> None:
     """Feed a stored table to a streaming job, wave by wave.
 
     The job stops after each wave and starts again from its checkpoint, as it would if a scheduler
     ran it.
     """
-    for stream in arriving(rows, waves, source_options):
+    for stream in arriving(rows, waves):
         drain(job(stream))

@@ -47,7 +47,7 @@ def test_maintenance_commands_keep_the_orders(run, lake):
     run("backfill", "2026-06-25", "2026-06-25")
     run("generate", "--seed", "1", "--event-time", "2026-06-24T10:00:00Z")
     run("land")
-    assert "replaced" in run("upsert")
+    assert len(json.loads(run("upsert"))["rewritten"]) == 2
 
     assert values(lake.orders(), "order_id") == published
     assert len(json.loads(run("superseded"))["superseded"]) == 3

@@ -60,7 +60,7 @@ def test_upsert_lets_the_earliest_event_win(spark, lake, stop_at):
     assert "year=2026/month=6/day=2" not in lake.curated.entry.partitions()
 
     settled = data_files(lake.curated_path)
-    assert upsert_earliest(lake, incoming).count() == 0
+    assert upsert_earliest(lake, incoming) == set()
     assert data_files(lake.curated_path) == settled
 
 

@@ -1,8 +1,9 @@
 """Streaming jobs: batch boundaries, restarts and replayed batches must change nothing."""
 
 import gzip
-import json
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,12 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake.jobs.curation import run_curation
+from orderlake.operators.load_testing import generate_orders
 from orderlake.plans.index import all_plans
 from orderlake.sources.crawler import crawl
+from orderlake.sources.inbox import send_orders, stream_records
 from orderlake.sources.tables import load_table
 from orderlake.streaming import batches, curation, double_submits, gaps, health, redeliveries, revenue
 from orderlake.streaming.landing import FlushPolicy, land
-from orderlake.streaming.running import arriving, drain, replay
+from orderlake.streaming.running import arriving, drain
 from tests.comparing import assert_matches_sql
 from tests.rows import Stopped, at, bag, data_files, event, events, records, values
 
@@ -81,25 +84,55 @@ def test_many_restarts_and_a_replay_of_every_batch_change_nothing(
     assert_matches_sql(read(lake), PLANS[name].sql, faulty_tables)
 
 
-def test_records_land_as_gzip_lines_however_small_the_flushes(spark, lake):
-    flush = FlushPolicy(size_bytes=1)
+def land_now(lake, delivered, **options) -> None:
+    delivered.write.parquet(lake.folder("feed"), mode="append")
+    land(lake.spark.readStream.schema(delivered.schema).parquet(lake.folder("feed")), lake, **options)
+
+
+def test_payloads_land_unchanged_as_gzip_lines_and_malformed_records_whole(spark, lake):
+    # Made-up payloads, the last two deliberately damaged.
     payloads = [' {"order_id": null} ', ' {"order_id": null} ', "{}{}", ""]
-    delivered = records(spark, *payloads, arrived="2026-07-04T23:59:59.999999").repartition(4)
-    replay(delivered, lambda stream: land(stream, lake, flush), 1, flush.source_options(spark))
+    delivered = records(spark, *payloads, arrived="2026-07-04T23:59:59.999999")
+    land_now(lake, delivered)
 
     day = data_files(f"{lake.raw_path}/events/year=2026/month=07/day=04")
-    lines = [line for path in day for line in gzip.decompress(path.read_bytes()).decode().splitlines()]
-    assert lines == payloads[:2]
+    texts = [gzip.decompress(path.read_bytes()).decode() for path in day]
+    assert "".join(texts).splitlines() == payloads[:2]
     assert bag(lake.raw.read_malformed()) == bag(delivered.where("length(payload) < 5"))
-    assert len(list(Path(lake.checkpoint("land_events"), "commits").glob("[0-9]*"))) > 1
+
+
+def test_the_flush_size_bounds_the_files_but_not_what_one_batch_takes(spark, lake):
+    flush, inbox = FlushPolicy(size_bytes=100_000), lake.folder("inbox")
+    send_orders(generate_orders(spark, 3_000, "2026-07-04", seed=1).rows, inbox, max_records=100)
+    land(stream_records(spark, inbox, flush.source_options()), lake, flush)
+
+    texts = [gzip.decompress(path.read_bytes()) for path in data_files(lake.raw.events_path)]
+    assert sum(text.count(b"\n") for text in texts) == 3_000
+    assert flush.size_bytes / 2 < max(map(len, texts)) <= flush.size_bytes
+    assert len(list(Path(lake.checkpoint("land_events"), "commits").glob("[0-9]*"))) == 1
+
+
+def test_a_following_landing_flushes_at_every_interval(spark, lake):
+    land_now(lake, records(spark, event("a")))
+    with ThreadPoolExecutor() as pool:
+        options = {"flush": FlushPolicy(interval_seconds=1), "follow": True}
+        following = pool.submit(land_now, lake, records(spark, event("b")), **options)
+        while len(spark.streams.active) < 2 and not following.done():
+            time.sleep(0.1)
+        records(spark, event("c")).write.parquet(lake.folder("feed"), mode="append")
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        following.result()
+    assert values(lake.raw.read_events(), "order_id") == ["a", "b", "c"]
 
 
 def test_files_of_a_batch_that_never_committed_are_not_read(spark, lake):
-    feed(lake, land, records(spark, event("a")))
+    land_now(lake, records(spark, event("a")))
     [landed] = data_files(lake.raw.events_path)
     shutil.copy(landed, landed.with_name("part-uncommitted.txt.gz"))
-    landed.with_name("part-torn.txt.gz").write_bytes(gzip.compress(json.dumps(event("b")).encode())[:-9])
-    feed(lake, land, records(spark, event("c"), arrived="2026-07-05"))
+    landed.with_name("part-torn.txt.gz").write_bytes(landed.read_bytes()[:-9])
+    land_now(lake, records(spark, event("c"), arrived="2026-07-05"))
 
     crawl(lake.raw, lake.raw_table)
     crawl(lake.raw, lake.raw_table)
