@@ -1,63 +1,83 @@
 """Merging the many small files that repeated appends leave in a partition."""
 
 import math
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.layout import TARGET_FILE_BYTES
 from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.tables import small_table
 
+_REPORT = "partition_name string, files_before bigint, files_after bigint, bytes_after bigint"
+
+
+class Footprint(NamedTuple):
+    """What one partition takes up on storage."""
+
+    files: int
+    size_bytes: int
+
+    def is_fragmented(self, target_bytes: int) -> bool:
+        """Whether its files, apart from one, average under half the target size."""
+        return self.files > 1 + 2 * self.size_bytes / target_bytes
+
 
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions whose files average under half the target size; change no row.
+    """Rewrite the fragmented partitions with files of about the target size, changing no row.
 
     Returns ``files_before``, ``files_after`` and ``bytes_after`` for every partition. Tiny files
-    shrink a lot when merged, so a partition can need a second pass; each pass leaves it fewer files.
+    shrink a lot when merged, so a partition can need another pass; each leaves it fewer files.
     """
     table.register()
-    before = _file_counts(table, table.entry.partitions())
-    after = dict(before)
-    while wanted := _wanted_files(after, target_bytes):
-        table.replace(_spread_over_files(table, wanted), wanted, keep_layout=True)
-        after = {name: counts for name, counts in after.items() if name not in wanted}
-        after |= _file_counts(table, set(wanted))
+    before = _footprints(table, table.entry.partitions())
+    after, latest = dict(before), before
+    while fragmented := {name: it for name, it in latest.items() if it.is_fragmented(target_bytes)}:
+        table.replace(_deal_to_files(table, fragmented, target_bytes), fragmented, keep_layout=True)
+        latest = _footprints(table, fragmented)
+        after |= latest
     report = (
         {
             "partition_name": name,
             "files_before": before[name].files,
-            "files_after": counts.files,
-            "bytes_after": counts.bytes,
+            "files_after": footprint.files,
+            "bytes_after": footprint.size_bytes,
         }
-        for name, counts in after.items()
+        for name, footprint in after.items()
     )
-    schema = "partition_name string, files_before bigint, files_after bigint, bytes_after bigint"
-    return small_table(table.spark, report, schema)
+    return small_table(table.spark, report, _REPORT)
 
 
-def _wanted_files(counts: dict[str, Row], target_bytes: int) -> dict[str, int]:
-    """The fragmented partitions, with the number of files that each should have."""
-    return {
-        name: math.ceil(partition.bytes / target_bytes)
-        for name, partition in counts.items()
-        if partition.files > 1 + 2 * partition.bytes / target_bytes
-    }
+def _footprints(table: PartitionedTable, partitions: Collection[str]) -> dict[str, Footprint]:
+    listing = table.data_files(partitions)
+    totals = listing.groupBy("partition_name").agg(F.count("*"), F.sum("size_bytes")).collect()
+    return {name: Footprint(files, size_bytes) for name, files, size_bytes in totals}
 
 
-def _file_counts(table: PartitionedTable, partitions: set[str]) -> dict[str, Row]:
-    """``files`` and ``bytes`` by partition. The executors list the files and open none."""
-    totals = (
-        table.data_files(partitions)
-        .groupBy("partition_name")
-        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
-    )
-    return {row.partition_name: row for row in totals.collect()}
+def _deal_to_files(
+    table: PartitionedTable, partitions: Mapping[str, Footprint], target_bytes: int
+) -> DataFrame:
+    """Give each new file of a partition its own task. Small partitions share tasks.
 
+    Rows are dealt by where they lie now, not by what they hold, so that equal rows spread too.
+    """
+    shares, planned = [], 0
+    for name, footprint in partitions.items():
+        files = math.ceil(footprint.size_bytes / target_bytes)
+        shares.append({"_partition": name, "_first_file": planned, "_files": files})
+        planned += files
+    full_files = math.ceil(sum(it.size_bytes for it in partitions.values()) / target_bytes)
+    tasks = min(planned, max(full_files, table.spark.sparkContext.defaultParallelism))
 
-def _spread_over_files(table: PartitionedTable, wanted: dict[str, int]) -> DataFrame:
-    """Deal rows to their partition's files by where they lie now, so that equal rows spread too."""
-    files_of = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))
+    rows = table.read(partitions)
     origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    slot = F.pmod(origin, files_of[table.partition_name()])
-    return table.read(wanted).repartition(sum(wanted.values()), *table.partition_by, slot)
+    one_per_date = small_table(table.spark, shares, "_partition string, _first_file int, _files int")
+    task = (F.col("_first_file") + F.pmod("_origin", "_files")) % tasks
+    return (
+        rows.withColumn("_origin", origin)
+        .join(one_per_date, table.partition_name() == F.col("_partition"))
+        .repartitionById(tasks, task.cast("int"))
+        .drop("_origin", *one_per_date.columns)
+    )

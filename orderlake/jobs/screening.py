@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import utc_date
 from orderlake.jobs.curation import append_unpublished, not_yet_in
 from orderlake.lake import Lake
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import find_hot, join_groups
 from orderlake.operators.shaping import clean_values, curate
 from orderlake.quality.rules import (
     FAILED,
@@ -41,7 +41,8 @@ def gate_each_batch(lake: Lake, events: DataFrame, rules: Sequence[Rule] = ORDER
         lake.quality_log(BATCH_GATE).record(outcomes, F.col("batch_id"))
         verdicts = _batch_verdicts(outcomes, rules)
         passing = verdicts.where("published").select("batch_id")
-        append_unpublished(lake.curated, join_groups(orders, passing, ["batch_id"], "semi"), keys)
+        cleared = join_groups(orders, passing, ["batch_id"], hot=find_hot(orders, ["batch_id"]))
+        append_unpublished(lake.curated, cleared, keys)
     return verdicts
 
 

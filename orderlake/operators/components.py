@@ -4,10 +4,10 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 chains shrink geometrically, the number of links never grows, and no task gathers a node's links.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import find_hot, join_groups
 from orderlake.sources.scratch import materialize
 
 
@@ -16,10 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node that is linked only to itself is left out.
     """
-    edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
+    high, low = F.greatest(*links.columns), F.least(*links.columns)
+    edges = links.where(high != low).select(high.alias("high"), low.alias("low"))
+    edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
+        edges = materialize(_small_star(_large_star(edges), find_hot(edges, ["high"])), "edges")
     centres = edges.select("low").distinct().select(F.col("low").alias("high"), "low")
     return edges.unionByName(centres).toDF("node", "component")
 
@@ -29,16 +30,17 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's low end on to that node's own lowest neighbour."""
-    onward = join_groups(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
+    """Move each edge's low end on to that node's own lowest neighbour. High ends stay."""
+    lowest = _lowest_neighbours(edges, "low")
+    onward = join_groups(edges, lowest, ["low"], "left", hot=find_hot(edges, ["low"]))
     return onward.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_highs: Column) -> DataFrame:
     """Leave each node its lowest neighbour, and link its other lower neighbours to that one."""
-    with_lowest = join_groups(edges, _lowest_neighbours(edges, "high"), ["high"])
+    with_lowest = join_groups(edges, _lowest_neighbours(edges, "high"), ["high"], hot=hot_highs)
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return with_lowest.select(high.alias("high"), F.col("lowest").alias("low"))
+    return with_lowest.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

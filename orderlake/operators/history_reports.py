@@ -7,7 +7,7 @@ from orderlake.functions.numbers import or_zero, round_money, rounded_ratio
 from orderlake.functions.times import month_start, utc_date
 from orderlake.operators.calendar import fill_dates
 from orderlake.operators.daily_reports import additive_totals, order_count, revenue, summed_totals
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import find_hot, join_groups
 from orderlake.sources.scratch import materialize
 
 
@@ -92,7 +92,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
     cohorts = activity.groupBy("customer_id").agg(F.min("active_month").alias("cohort_month"))
     counts = (
-        join_groups(activity, cohorts, ["customer_id"])
+        join_groups(activity, cohorts, ["customer_id"], hot=find_hot(activity, ["customer_id"]))
         .groupBy("cohort_month", "active_month")
         .agg(
             F.count_distinct("customer_id").alias("customers"),

@@ -2,21 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import column
 
+# A key that holds this share of the rows is salted. Milder skew is left to adaptive execution.
+HOT_SHARE = 0.02
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition on the keys that holds for every hot one, and for a few dozen others at most.
+
+    It costs one pass over the key columns with a fixed number of counters, and no shuffle of rows.
+    """
+    digest = F.xxhash64(*map(column, keys))
+    [frequent] = rows.select(digest.alias("digest")).freqItems(["digest"], HOT_SHARE).first()
+    return digest.isin(frequent)
+
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Column | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key, null being a key like any other.
 
-    Adaptive execution broadcasts ``groups`` if it measures as small, and otherwise splits a hot key
-    of ``rows`` over many tasks. It can split only a join with a shuffle directly under both sides.
-    The null-safe comparison ensures that, even when ``groups`` was just aggregated by these keys.
+    Rows with a ``hot`` key are dealt over all tasks, each of which gets a copy of their group.
+    Beyond that, Spark broadcasts ``groups`` if it measures as small and splits oversized tasks if
+    not. It can split only a join with a shuffle directly under both sides, which the null-safe
+    comparison ensures even when ``groups`` was just aggregated by the same keys.
     """
+    if hot is not None:
+        salts = F.when(hot, shuffle_width(rows.sparkSession)).otherwise(1)
+        salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copied_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_groups(salted_rows, copied_groups, [*keys, "_salt"], how).drop("_salt")
+
     aliases = {key: f"_group_key_{index}" for index, key in enumerate(keys)}
     same_group = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())

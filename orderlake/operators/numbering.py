@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import comparable
 from orderlake.functions.draws import draw_bits
+from orderlake.operators.joins import shuffle_width
 from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import small_table
 
@@ -32,11 +33,11 @@ def number_rows(rows: DataFrame, seed: int, grouped_by: Sequence[str] = ()) -> N
     """
     content = [comparable(rows, name) for name in rows.columns]
     order = [*grouped_by, "_draw", *content]
-    # Without a fixed number, ranges of equal rows compress so well that they are merged again.
-    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = (
-        rows.withColumns({"_draw": draw_bits(seed, "order", *content), "_from": F.spark_partition_id()})
-        .repartitionByRange(range_count, *order, "_from")
+        rows.withColumn("_draw", draw_bits(seed, "order", *content))
+        .withColumn("_from", F.spark_partition_id())
+        # Without a fixed number, ranges of equal rows compress so well that they are merged again.
+        .repartitionByRange(shuffle_width(rows.sparkSession), *order, "_from")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

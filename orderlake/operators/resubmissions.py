@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import MICROS_PER_SECOND, micros_between, time_bucket
 from orderlake.operators.components import connected_components
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import find_hot, join_groups
 from orderlake.operators.shaping import drop_unkeyed, keyed
 from orderlake.sources.scratch import materialize
 
 BASKET = ("customer_id", "quantity", "unit_price")
 WINDOW_SECONDS = 600
 
+_SLOT = (*BASKET, "slot")
+
 # Slots per join key: more mean fewer rows sent twice, but more comparisons.
 _STRETCH = 6
 
@@ -34,7 +36,7 @@ def sightings(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFr
 
 def merge_sightings(spans: DataFrame) -> DataFrame:
     """One span per basket, slot and order id, however often the order was delivered."""
-    return spans.groupBy(*BASKET, "slot", "order_id").agg(*_span_ends())
+    return spans.groupBy(*_SLOT, "order_id").agg(*_span_ends())
 
 
 def matching_pairs(
@@ -74,10 +76,11 @@ def resubmission_groups(events: DataFrame, window_seconds: int = WINDOW_SECONDS)
     """
     spans = sightings(events, window_seconds)
     leaders = materialize(_burst_leaders(spans, window_seconds), "bursts")
-    in_bursts = join_groups(spans, leaders, [*BASKET, "slot"])
-    members = connected_components(in_bursts.select("order_id", "leader")).toDF("order_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_groups(members, sizes, ["group_id"])
+    in_bursts = join_groups(spans, leaders, _SLOT, hot=find_hot(events, BASKET))
+    members = connected_components(in_bursts.select("order_id", "leader"))
+    sizes = members.groupBy("component").count()
+    sized = join_groups(members, sizes, ["component"], hot=find_hot(members, ["component"]))
+    return sized.toDF("order_id", "group_id", "group_size")
 
 
 def _span_ends() -> list[Column]:
@@ -89,7 +92,7 @@ def _burst_leaders(spans: DataFrame, window_seconds: int) -> DataFrame:
 
     The windows see one row per slot, so even the busiest basket brings them few rows.
     """
-    slots = spans.groupBy(*BASKET, "slot").agg(
+    slots = spans.groupBy(*_SLOT).agg(
         *_span_ends(), F.min("order_id").alias("lowest_id"), F.max("order_id").alias("highest_id")
     )
     in_time_order = Window.partitionBy(*BASKET).orderBy("slot")
@@ -102,5 +105,5 @@ def _burst_leaders(spans: DataFrame, window_seconds: int) -> DataFrame:
             {"leader": F.min("lowest_id").over(burst), "highest_id": F.max("highest_id").over(burst)}
         )
         .where(F.col("leader") != F.col("highest_id"))
-        .select(*BASKET, "slot", "leader")
+        .select(*_SLOT, "leader")
     )

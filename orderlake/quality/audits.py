@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import parse_number, round_money
 from orderlake.functions.times import parse_instant, utc_date
-from orderlake.operators.joins import join_groups
 from orderlake.operators.shaping import curate, keyed, normalize_category, parse_event_time
 from orderlake.schema import NUMBER_TYPES, ORDER_FIELDS
-from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import small_table
 
 
@@ -103,21 +101,20 @@ def curation_funnel(events: DataFrame) -> DataFrame:
 def duplicate_conflicts(events: DataFrame) -> DataFrame:
     """The orders whose copies disagree, the fields they differ in, and whether the earliest ties.
 
-    Most orders come once. A count over the id column alone spares them the wide comparison.
+    Two aggregations with fixed-size results do it, so no order's copies are ever gathered.
     """
-    repeated = events.groupBy("order_id").count().where(F.col("count") > 1)
-    copies = join_groups(events, materialize(repeated, "repeated-ids"), ["order_id"], "semi")
-    versions = normalize_category(keyed(copies)).groupBy(*ORDER_FIELDS).count()
+    versions = normalize_category(keyed(events)).groupBy(*ORDER_FIELDS).count()
     compared = sorted(set(ORDER_FIELDS) - {"order_id"})
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    # Of the versions at the earliest instant, one aggregate finds the lowest and one the highest.
-    version, micros = F.struct(*compared).alias("version"), F.unix_micros("event_time")
-    lowest, highest = F.min(F.struct(micros, version)), F.max(F.struct(-micros, version))
-    orders = versions.groupBy("order_id").agg(
+    # Of the versions at the earliest instant, these find the lowest and the highest number.
+    micros = F.unix_micros("event_time")
+    lowest, highest = F.min(F.struct(micros, "version")), F.max(F.struct(-micros, "version"))
+    numbered = versions.withColumn("version", F.monotonically_increasing_id())
+    orders = numbered.groupBy("order_id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
         F.min("event_time").alias("first_time"),

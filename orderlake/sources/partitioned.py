@@ -119,7 +119,9 @@ class PartitionedTable:
         with write_settings(rows.sparkSession):
             rows.sparkSession.catalog.refreshTable(self.entry.name)
             counted.write.insertInto(self.entry.name)
-        self.register()
+        if emptied:
+            self.entry.drop_partitions(emptied.keys() - self._folders(note).keys())
+        self.entry.refresh()
         return written.get["n"]
 
     def replace(

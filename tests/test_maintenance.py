@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from orderlake.jobs import upsert
 from orderlake.jobs.backfill import backfill
 from orderlake.jobs.compaction import compact
 from orderlake.jobs.repair import remove_repeats
@@ -11,8 +12,7 @@ from orderlake.jobs.summary import build_summary, refresh_summary
 from orderlake.jobs.upsert import upsert_earliest
 from orderlake.operators.load_testing import generate_orders
 from orderlake.operators.shaping import curate
-from orderlake.plans import sql
-from orderlake.plans.maintenance import compact_curated_files
+from orderlake.plans import maintenance, sql
 from orderlake.quality.gate import QualityGateError
 from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.partitioned import PartitionedTable
@@ -64,6 +64,12 @@ def test_upsert_lets_the_earliest_event_win(spark, lake, stop_at):
     assert data_files(lake.curated_path) == settled
 
 
+def test_an_upsert_too_large_to_broadcast_gives_the_same_table(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(upsert, "_MAX_BROADCAST_IDS", 0)
+    merged = maintenance.upsert_earliest_orders(spark, awkward_tables)
+    assert_matches_sql(merged, maintenance.UPSERT_EARLIEST_ORDERS_SQL, awkward_tables)
+
+
 @pytest.mark.parametrize("stop_at", STOPS.values(), ids=STOPS)
 def test_repair_rewrites_only_partitions_that_lose_rows(spark, lake, stop_at):
     earliest = [on(1, "a"), on(3, "b", amount=5.0), on(3, "c"), on(4, "d")]
@@ -126,7 +132,7 @@ def test_compaction_splits_a_large_partition_by_the_target_size(spark, lake):
 @pytest.mark.parametrize("tables", ["sample_tables", "faulty_tables"])
 def test_compacted_partitions_hold_the_same_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    report = compact_curated_files(spark, data_dir)
+    report = maintenance.compact_curated_files(spark, data_dir)
     content = f"""
         SELECT year, month, day, count(*) AS row_count, count(DISTINCT order_id) AS orders,
                {sql.REVENUE} AS revenue

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import components
 from orderlake.operators.components import connected_components
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import find_hot, join_groups
 from orderlake.operators.numbering import number_rows
 from orderlake.operators.resubmissions import resubmission_groups
 from orderlake.plans import governance, reports
@@ -66,6 +66,15 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(lopsided):
     assert "skew=true" in physical_plan(total)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, lopsided, how):
+    groups = lopsided.groupBy("key").count().where("key % 2 != 0")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_groups(lopsided, groups, ["key"], how, hot=find_hot(lopsided, ["key"]))
+        assert bag(joined) == bag(lopsided.join(groups, "key", how), *joined.columns)
+        assert max(bag(joined.select(F.spark_partition_id())).values()) < 12_000
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(lopsided, tmp_path):
     rows = lopsided.withColumn("day", F.when(F.col("key") < 0, 0).otherwise(1 + F.col("id") % 200))
     append_partitioned(rows, str(tmp_path), ["day"])
