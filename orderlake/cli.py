@@ -16,6 +16,7 @@ from orderlake.jobs import curation
 from orderlake.jobs.backfill import backfill
 from orderlake.jobs.compaction import compact
 from orderlake.jobs.end_to_end import stream_to_revenue
+from orderlake.jobs.incremental import curate_new_files
 from orderlake.jobs.recovery import recover_malformed
 from orderlake.jobs.repair import remove_repeats
 from orderlake.jobs.scheduled import run_scheduled
@@ -42,7 +43,8 @@ def _generate(lake: Lake, args: Namespace) -> Result:
     seed = secrets.randbits(32) if args.seed is None else args.seed
     event_time = args.event_time or datetime.now(UTC).isoformat()
     feed = load_test_feed(lake.spark, args.count, event_time, seed, violations=args.violations)
-    return {"sent": send_orders(feed, _inbox(lake, args)), "seed": seed, "violations": args.violations}
+    sent = send_orders(feed, _inbox(lake, args))
+    return {"sent": sent, "seed": seed, "violations": args.violations}
 
 
 def _land(lake: Lake, args: Namespace) -> Result:
@@ -63,7 +65,8 @@ def _curate(lake: Lake, args: Namespace) -> Result:
         curation.add_fields(lake, StructType.fromDDL(args.add_fields))
     if args.adopt_new_fields:
         curation.adopt_new_fields(lake)
-    return {"published": curation.run_curation(lake, args.run_id)}
+    job = curate_new_files if args.new_files_only else curation.run_curation
+    return {"published": job(lake, args.run_id)}
 
 
 def _scheduled(lake: Lake, args: Namespace) -> Result:
@@ -172,12 +175,13 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--count", type=int, default=100, help="orders, before copies are added")
     generate.add_argument("--seed", type=int, help="by default a new one")
     generate.add_argument("--event-time", help="ISO-8601 text; by default now")
-    generate.add_argument("--violations", action="store_true", help="plant values that fail the gate")
+    generate.add_argument("--violations", action="store_true", help="plant rule-breaking values")
     command("land", _land, flush).add_argument("--follow", action="store_true", help="keep running")
     command("crawl", _crawl)
     curate = command("curate", _curate, gated)
     curate.add_argument("--add-fields", metavar="DDL", help='such as "channel string"')
     curate.add_argument("--adopt-new-fields", action="store_true", help="add all that raw has")
+    curate.add_argument("--new-files-only", action="store_true", help="skip files taken before")
     command("scheduled", _scheduled, gated)
     command("end-to-end", _end_to_end, flush)
     command("upsert", _upsert, gated)

@@ -51,7 +51,8 @@ def query_as(
     except AnalysisException as error:
         # A mistake that has nothing to do with rights fails again here, and is reported as such.
         resolve(_stand_in(fields))
-        raise AccessDenied(f"The role {role!r} may not read {', '.join(sorted(hidden))}.") from error
+        names = ", ".join(sorted(hidden))
+        raise AccessDenied(f"The role {role!r} may not read {names}.") from error
     plan = rehearsal._jdf.queryExecution().analyzed()
     if _reads_stored_data(plan):
         raise AccessDenied(f"Only the table {table.table} may be read, and only by that name.")

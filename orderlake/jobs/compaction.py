@@ -73,7 +73,8 @@ def _deal_to_files(
 
     rows = table.read(partitions)
     origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    one_per_date = small_table(table.spark, shares, "_partition string, _first_file int, _files int")
+    share_schema = "_partition string, _first_file int, _files int"
+    one_per_date = small_table(table.spark, shares, share_schema)
     task = (F.col("_first_file") + F.pmod("_origin", "_files")) % tasks
     return (
         rows.withColumn("_origin", origin)

@@ -3,13 +3,14 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, FractionalType, StructType
+from pyspark.sql.types import AtomicType, FractionalType, StructField, StructType
 
 from orderlake.functions.columns import column
+from orderlake.functions.numbers import parse_number
 from orderlake.lake import Lake
-from orderlake.operators.shaping import cast_numbers, curate
+from orderlake.operators.shaping import curate
 from orderlake.quality.gate import pass_gate
 from orderlake.quality.rules import ORDER_RULES, Rule
 from orderlake.schema import CURATED_COLUMNS, CURATED_SCHEMA, ORDER_FIELDS
@@ -40,14 +41,18 @@ def publish(
 ) -> int:
     """Shape events, gate them, append the orders not published yet, and return their number.
 
-    If a rule fails, its outcome is recorded, no order is written and ``QualityGateError`` is raised.
+    If a rule fails, the outcomes are recorded, ``QualityGateError`` is raised and no order written.
     With ``stamp_run``, the column ``published_by`` tells which run added a row.
     """
     run_id = run_id or uuid.uuid4().hex
     with cached(curate(events)) as orders:
         pass_gate(orders, lake.quality_log(CURATION), run_id, rules)
-        stamped = orders.withColumn(PUBLISHED_BY, F.lit(run_id)) if stamp_run else orders
-        return append_unpublished(lake.curated, stamped)
+        return append_unpublished(lake.curated, stamped(orders, run_id) if stamp_run else orders)
+
+
+def stamped(orders: DataFrame, run_id: str) -> DataFrame:
+    """Orders with the run that publishes them."""
+    return orders.withColumn(PUBLISHED_BY, F.lit(run_id))
 
 
 def append_unpublished(
@@ -92,14 +97,25 @@ def adopt_new_fields(lake: Lake) -> list[str]:
 
 def read_raw_orders(lake: Lake) -> DataFrame:
     """The raw zone's order fields as text, plus any further field that the curated table holds."""
+    further = further_fields(lake)
+    return typed(lake.raw.read_events([*ORDER_FIELDS, *further.names]), further)
+
+
+def further_fields(lake: Lake) -> StructType:
+    """The columns that the curated table has gained beyond the standard ones."""
     stored = lake.orders().schema if lake.curated.exists() else CURATED_SCHEMA
-    further = [field for field in stored if field.name not in CURATED_COLUMNS]
-    events = lake.raw.read_events([*ORDER_FIELDS, *(field.name for field in further)])
-    for field in further:
+    return StructType([field for field in stored if field.name not in CURATED_COLUMNS])
+
+
+def typed(events: DataFrame, fields: StructType) -> DataFrame:
+    """Convert fields from their JSON text to their types, null where the text does not fit."""
+
+    def converted(field: StructField) -> Column:
+        text = column(field.name)
         if isinstance(field.dataType, FractionalType):
-            events = cast_numbers(events, {field.name: field.dataType.simpleString()})
-        elif isinstance(field.dataType, AtomicType):
-            events = events.withColumn(field.name, column(field.name).try_cast(field.dataType))
-        else:
-            events = events.withColumn(field.name, F.from_json(column(field.name), field.dataType))
-    return events
+            return parse_number(text).try_cast(field.dataType)
+        if isinstance(field.dataType, AtomicType):
+            return text.try_cast(field.dataType)
+        return F.from_json(text, field.dataType)
+
+    return events.withColumns({field.name: converted(field) for field in fields})

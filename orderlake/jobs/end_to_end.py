@@ -8,7 +8,9 @@ from orderlake.operators.daily_reports import daily_revenue, with_event_date
 from orderlake.streaming.landing import FlushPolicy, land
 
 
-def stream_to_revenue(records: DataFrame, lake: Lake, flush: FlushPolicy = FlushPolicy()) -> DataFrame:
+def stream_to_revenue(
+    records: DataFrame, lake: Lake, flush: FlushPolicy = FlushPolicy()
+) -> DataFrame:
     """Land what a stream has delivered since the last run, curate, and report daily revenue."""
     land(records, lake, flush)
     run_curation(lake)

@@ -19,7 +19,8 @@ def remove_repeats(table: PartitionedTable) -> DataFrame:
     loses_rows = (F.col("rows_here") > 1) | ~F.col("holds_earliest")
     partitions = table.partitions_of(repeats.where(loses_rows))
 
-    kept_elsewhere = repeats.where(F.col("holds_earliest") & ~table.partition_name().isin(*partitions))
+    untouched = ~table.partition_name().isin(*partitions)
+    kept_elsewhere = repeats.where(F.col("holds_earliest") & untouched)
     survivors = keep_earliest(table.read(partitions))
     table.replace(survivors.join(kept_elsewhere, "order_id", "left_anti"), partitions)
     return repeats.where("holds_earliest").select("order_id", "rows_removed")

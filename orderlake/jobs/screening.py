@@ -1,4 +1,4 @@
-"""Alternatives to one gate over everything: a gate per batch, a verdict per row, a check per day."""
+"""Finer checks than one gate over everything: per batch, per row and per day."""
 
 from collections.abc import Sequence
 
@@ -28,7 +28,9 @@ BATCH_GATE = "batch_gate"
 DAILY_CHECK = "daily_check"
 
 
-def gate_each_batch(lake: Lake, events: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
+def gate_each_batch(
+    lake: Lake, events: DataFrame, rules: Sequence[Rule] = ORDER_RULES
+) -> DataFrame:
     """Treat every ``batch_id`` as a run of its own, publishing it whole or not at all.
 
     All batches are shaped and judged together, in one pass. Returns a verdict per batch.
@@ -51,9 +53,8 @@ def _batch_verdicts(outcomes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.when(F.bool_or((F.col("rule") == name) & (F.col("outcome") == FAILED)), name)
         for name in sorted(rule.name for rule in rules)
     ]
-    verdicts = outcomes.groupBy("batch_id", "rows_in", F.col("rows_checked").alias("rows_kept")).agg(
-        F.concat_ws(",", *failures).alias("failed_rules")
-    )
+    batches = outcomes.groupBy("batch_id", "rows_in", F.col("rows_checked").alias("rows_kept"))
+    verdicts = batches.agg(F.concat_ws(",", *failures).alias("failed_rules"))
     return verdicts.withColumn("published", F.col("failed_rules") == "")
 
 

@@ -19,7 +19,7 @@ _MAX_BROADCAST_IDS = 2_000_000
 def upsert_earliest(
     lake: Lake, events: DataFrame, run_id: str | None = None, action_column: str | None = None
 ) -> set[str]:
-    """Shape and gate events, then merge them by ``merge_lowest``. On equal times stored rows stay."""
+    """Shape and gate events, then ``merge_lowest`` by time. On equal times stored rows stay."""
     with cached(curate(events)) as orders:
         pass_gate(orders, lake.quality_log(UPSERT), run_id)
         return merge_lowest(lake.curated, orders, F.col("event_time"), action_column)

@@ -43,6 +43,16 @@ def fit_amount_bounds(orders: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
 
 
+def implausible_amounts(orders: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The orders whose positive amount lies outside the fitted bounds of their category."""
+    amount = F.col("amount")
+    limits = bounds.select("category", "lower_bound", "upper_bound")
+    priced = orders.where(amount > 0).select("order_id", "event_time", "category", "amount")
+    finding = F.when(amount > F.col("upper_bound"), "too_high").otherwise("too_low")
+    outside = ~amount.between(F.col("lower_bound"), F.col("upper_bound"))
+    return join_groups(priced, limits, ["category"]).where(outside).withColumn("finding", finding)
+
+
 def _fit_remaining(values: DataFrame, limits: DataFrame, deviations: float) -> DataFrame:
     """The mean and reach of the values within each category's limits, and whether all lie in reach.
 

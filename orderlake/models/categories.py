@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderlake.schema import COUNTRIES, PAYMENT_METHODS
+from orderlake.functions.numbers import or_zero
+from orderlake.schema import CATEGORIES, COUNTRIES, PAYMENT_METHODS
 from orderlake.sources.tables import collect_bounded
 
 MAX_CATEGORIES = 500
@@ -72,11 +73,32 @@ class CategoryModel:
         distance = _price_scale() - category.mean
         terms = [-(distance * distance / variance + math.log(variance)) / 2]
         for name, values in EVIDENCE.items():
-            log_shares = F.map_from_arrays(F.lit(list(values)), F.lit(self._log_shares(category, name)))
-            terms.append(log_shares[F.col(name)])
-        return sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(math.log(category.orders)))
+            log_shares = F.lit(self._log_shares(category, name))
+            terms.append(F.map_from_arrays(F.lit(list(values)), log_shares)[F.col(name)])
+        return sum(map(or_zero, terms), F.lit(math.log(category.orders)))
 
     def _log_shares(self, category: Row, name: str) -> list[float]:
         overall = [1 + sum(counts) for counts in zip(*(other[name] for other in self.categories))]
-        smoothed = [own + _PRIOR_ROWS * all_ / sum(overall) for own, all_ in zip(category[name], overall)]
+        imagined = [_PRIOR_ROWS * count / sum(overall) for count in overall]
+        smoothed = [own + extra for own, extra in zip(category[name], imagined)]
         return [math.log(count / sum(smoothed)) for count in smoothed]
+
+
+def category_repairs(orders: DataFrame, published: DataFrame) -> DataFrame:
+    """A ``proposed_category`` for each order without a known one, with its basis and confidence.
+
+    Where stray characters hide a known name, the basis is the spelling. Otherwise it is a model of
+    the published orders; if there are none to learn from, nothing is proposed.
+    """
+    is_known = F.col("category").isin(*CATEGORIES).eqNullSafe(True)
+    letters = F.regexp_replace(F.lower("category"), "[^a-z]", "")
+    legible = letters.isin(*CATEGORIES)
+    predicted = CategoryModel.fit(published.where(is_known)).predict(orders.where(~is_known))
+    return predicted.select(
+        "order_id",
+        "event_time",
+        "category",
+        F.when(legible, letters).otherwise(F.col("predicted_category")).alias("proposed_category"),
+        F.when(legible, "spelling").otherwise("model").alias("basis"),
+        F.when(legible, 1.0).otherwise(F.col("confidence")).alias("confidence"),
+    )

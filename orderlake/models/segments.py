@@ -34,7 +34,9 @@ def customer_activity(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(
+    orders: DataFrame, as_of: date, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Customer activity with a k-means ``segment``, numbered from the lowest revenue upward."""
     customers = materialize(customer_activity(orders, as_of), "customers")
     features = _standardized(

@@ -26,7 +26,8 @@ def _block(key: str, blocks: int) -> Column:
 def _masks(key: str) -> list[Column]:
     """The bit that an id sets in each word, chosen by successive six-bit pieces of one hash."""
     bits = F.xxhash64(F.lit("bits"), key)
-    pieces = (F.shiftrightunsigned(bits, _BITS_PER_POSITION * index) for index in range(len(_WORDS)))
+    offsets = (_BITS_PER_POSITION * index for index in range(len(_WORDS)))
+    pieces = (F.shiftrightunsigned(bits, offset) for offset in offsets)
     positions = (piece.bitwiseAND(_WORD_BITS - 1).cast("int") for piece in pieces)
     return [F.call_function("shiftleft", F.lit(1).cast("bigint"), bit) for bit in positions]
 

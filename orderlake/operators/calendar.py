@@ -17,6 +17,6 @@ def each_date(first: date | None, last: date | None) -> Column:
 def fill_dates(
     daily: DataFrame, series: str, measure: str, first: date | None, last: date | None
 ) -> DataFrame:
-    """One row per series and ``event_date`` of the range, the measure being zero where it was not."""
+    """One row per series and ``event_date`` of the range, with zero for a missing measure."""
     grid = daily.select(series).distinct().select(series, each_date(first, last))
     return join_groups(grid, daily, [series, "event_date"], "left").fillna(0, [measure])

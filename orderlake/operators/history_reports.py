@@ -28,7 +28,9 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
         .repartition("customer_id")
     )
     level = F.col("total_level")
-    kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in level_bits.items()}
+    kept = {
+        name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in level_bits.items()
+    }
     return (
         per_customer.withColumn("total_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
         .withColumns(kept)

@@ -42,9 +42,8 @@ def revenue_restatements(events: DataFrame) -> DataFrame:
         F.min("arrival_date").alias("known_from"),
     )
 
-    earlier_dates = (
-        Window.partitionBy("order_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_date_order = Window.partitionBy("order_id").orderBy("event_date")
+    earlier_dates = in_date_order.rowsBetween(Window.unboundedPreceding, -1)
     outdated_from = F.col("outdated_from")
     is_earliest = outdated_from.isNull()
     looked_earliest = is_earliest | (outdated_from > F.col("event_date"))

@@ -44,16 +44,15 @@ def small_files(
             F.count_if(F.col("size_bytes") < small_bytes).alias("small_files"),
         )
     )
-    rounded_up = F.call_function("div", F.col("total_bytes") + target_bytes - 1, F.lit(target_bytes))
-    return folders.withColumn("target_files", F.greatest(rounded_up, F.lit(1))).withColumn(
-        "files_saved", F.greatest(F.col("files") - F.col("target_files"), F.lit(0))
-    )
+    return folders.withColumn(
+        "target_files", F.greatest(F.ceil(F.col("total_bytes") / target_bytes), F.lit(1))
+    ).withColumn("files_saved", F.greatest(F.col("files") - F.col("target_files"), F.lit(0)))
 
 
 def partition_repairs(objects: DataFrame, registered: DataFrame) -> DataFrame:
     """Compare a file listing with the catalog's partitions: which to add, to drop and to keep.
 
-    ``unreachable_files`` lie outside the registered folder, as under ``month=03`` beside ``month=3``.
+    ``unreachable_files`` lie outside the registered folder, as in ``month=03`` beside ``month=3``.
     The listing is reduced to folders before it meets the catalog.
     """
     pieces = [F.regexp_extract("folder", _PARTITION_FOLDER, group) for group in (1, 2, 3, 4)]

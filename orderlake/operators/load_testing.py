@@ -67,7 +67,8 @@ def inject_null_keys(orders: Numbered, seed: int, rate: float = NULL_KEY_RATE) -
     """With the given chance per row, blank one of the two keys and name it in ``nulled_column``."""
     keys = ("order_id", "event_time")
     hit = draw_fraction(seed, "null key", "seq") < rate
-    marked = orders.rows.withColumn("nulled_column", F.when(hit, draw_choice(keys, seed, "key", "seq")))
+    lost_key = draw_choice(keys, seed, "key", "seq")
+    marked = orders.rows.withColumn("nulled_column", F.when(hit, lost_key))
     blanked = {key: F.when(~F.col("nulled_column").eqNullSafe(key), F.col(key)) for key in keys}
     return Numbered(marked.withColumns(blanked), orders.count)
 
@@ -86,7 +87,7 @@ def inject_violations(orders: Numbered, seed: int, count: int | None = None) ->
     negated = F.when(F.col("fault") == "negative_amount", unsigned_zero(-F.abs("amount")))
     unknown = F.when(F.col("fault") == "unknown_category", UNKNOWN_CATEGORY)
     faulty = orders.rows.withColumn("fault", F.when(picked, fault)).withColumns(
-        {"amount": negated.otherwise(F.col("amount")), "category": unknown.otherwise(F.col("category"))}
+        {"amount": F.coalesce(negated, "amount"), "category": F.coalesce(unknown, "category")}
     )
     return Numbered(faulty, orders.count)
 

@@ -53,7 +53,9 @@ def number_rows(rows: DataFrame, seed: int, grouped_by: Sequence[str] = ()) -> N
     return Numbered(shifted.drop("_range", "_id", "_shift"), count)
 
 
-def evenly_picked(position: Column, picks: Column | int, total: Column | int, start: Column) -> Column:
+def evenly_picked(
+    position: Column, picks: Column | int, total: Column | int, start: Column
+) -> Column:
     """True for exactly ``picks`` of any ``total`` consecutive positions, at even distances.
 
     If ``start`` is uniform below ``total``, every position is equally likely to be picked.

@@ -69,7 +69,7 @@ def matching_pairs(
 
 
 def resubmission_groups(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Every order id that chains of matches connect to others, with its group's smallest id and size.
+    """Every id that chains of matches connect to others, with its group's smallest id and size.
 
     No pairs are formed. Each id is linked to the smallest id of every burst it occurs in, and
     connected components then join the bursts that share an id.
@@ -101,8 +101,10 @@ def _burst_leaders(spans: DataFrame, window_seconds: int) -> DataFrame:
     return (
         slots.withColumn("starts_burst", pause > window_seconds * MICROS_PER_SECOND)
         .withColumn("burst", F.count_if("starts_burst").over(in_time_order))
-        .withColumns(
-            {"leader": F.min("lowest_id").over(burst), "highest_id": F.max("highest_id").over(burst)}
+        .select(
+            *_SLOT,
+            F.min("lowest_id").over(burst).alias("leader"),
+            F.max("highest_id").over(burst).alias("highest_id"),
         )
         .where(F.col("leader") != F.col("highest_id"))
         .select(*_SLOT, "leader")

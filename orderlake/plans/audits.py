@@ -29,7 +29,9 @@ _QUANTITY = sql.number("quantity")
 CAST_LOSS_AUDIT_SQL = " UNION ALL ".join(
     [
         _cast_losses_sql("event_time", sql.instant("event_time")),
-        _cast_losses_sql("quantity", f"try_cast(trunc({_QUANTITY}) AS INT)", f"{_QUANTITY} % 1 != 0"),
+        _cast_losses_sql(
+            "quantity", f"try_cast(trunc({_QUANTITY}) AS INTEGER)", f"{_QUANTITY} % 1 != 0"
+        ),
         _cast_losses_sql("unit_price", sql.number("unit_price")),
         _cast_losses_sql("amount", sql.number("amount")),
     ]
@@ -52,7 +54,7 @@ AMOUNT_CONSISTENCY_AUDIT_SQL = f"""
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every order field of the raw events: nulls, distinct values, range, commonest value."""
+    """Profile each order field of the raw events: nulls, distinct values, range and top value."""
     return profiling.profile_columns(load_table(spark, data_dir, "order_events"), ORDER_FIELDS)
 
 
@@ -133,7 +135,8 @@ WEEKLY_VALUE_DRIFT_SQL = f"""
            sum(abs(coalesce(share, 0) - coalesce(earlier, 0))) / 2 AS distance,
            count(*) - count(earlier) AS new_values, count(*) - count(share) AS lost_values
     FROM shares
-    FULL JOIN (SELECT column_name, week_start + 7 AS week_start, value, share AS earlier FROM shares)
+    FULL JOIN (SELECT column_name, week_start + 7 AS week_start, value, share AS earlier
+               FROM shares)
         USING (column_name, week_start, value)
     GROUP BY ALL HAVING count(share) > 0 AND count(earlier) > 0"""
 
@@ -148,7 +151,8 @@ RECONCILE_RAW_WITH_CURATED_SQL = f"""
     SELECT order_id,
            CASE WHEN stored IS NULL THEN 'raw_only' WHEN implied IS NULL THEN 'curated_only'
                 WHEN len(stored) > 1 THEN 'repeated'
-                WHEN implied IS NOT DISTINCT FROM stored[1] THEN 'matched' ELSE 'differs' END AS status,
+                WHEN implied IS NOT DISTINCT FROM stored[1] THEN 'matched'
+                ELSE 'differs' END AS status,
            raw_time, stored_time, coalesce(len(stored), 0) AS stored_rows
     FROM (SELECT order_id, event_time AS raw_time, ({sql.FIELDS}) AS implied
           FROM {sql.curated("order_events")})

@@ -18,7 +18,7 @@ SECOND_WRITE_FROM = datetime(2026, 6, 25, 12, tzinfo=UTC)
 
 
 def sink_parquet_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the curated orders to a folder partitioned by year, month and day, and read it back."""
+    """Append the curated orders to a folder partitioned by date, and read it back."""
     folder = new_folder(spark, "curated")
     append_partitioned(load_table(spark, data_dir, "curated_orders"), folder)
     return spark.read.schema(CURATED_SCHEMA).parquet(folder)
@@ -30,7 +30,7 @@ SINK_PARQUET_PARTITIONED_SQL = "FROM curated_orders"
 def register_curated_table(
     spark: SparkSession, data_dir: str, second_write_from: datetime = SECOND_WRITE_FROM
 ) -> DataFrame:
-    """Append orders in two writes, registering after each, and count every listed partition's rows."""
+    """Append orders in two writes, registering after each, and count the partitions' rows."""
     table = Lake.scratch(spark).curated
     orders = load_table(spark, data_dir, "curated_orders")
     early = F.col("event_time") < second_write_from
@@ -62,4 +62,5 @@ def scan_partition_pruned(spark: SparkSession, data_dir: str, day: date = REPORT
     return on_day(lake_with_orders(spark, data_dir).curated.read(), day)
 
 
-SCAN_PARTITION_PRUNED_SQL = f"FROM curated_orders WHERE make_date(year, month, day) = '{REPORT_DAY}'"
+SCAN_PARTITION_PRUNED_SQL = f"""
+    FROM curated_orders WHERE make_date(year, month, day) = '{REPORT_DAY}'"""

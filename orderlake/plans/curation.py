@@ -1,8 +1,9 @@
 """Runs of the curation job, from raw files to the published table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from orderlake.functions.times import utc_date
 from orderlake.jobs import curation
 from orderlake.jobs.curation import PUBLISHED_BY
 from orderlake.jobs.end_to_end import published_revenue, stream_to_revenue
+from orderlake.jobs.incremental import curate_new_files
 from orderlake.jobs.scheduled import run_scheduled
 from orderlake.lake import Lake
 from orderlake.plans import sql
@@ -77,7 +79,13 @@ RERUN_CURATION_APPEND_SQL = f"""
 def scheduled_curation(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
-    """Land the raw events in loads, crawl and curate after each, and show which run published what."""
+    """Land the raw events in loads, crawl and curate after each, and show each order's run."""
+    return _curated_load_by_load(spark, data_dir, cutoffs, run_scheduled)
+
+
+def _curated_load_by_load(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date], job: Callable[[Lake, str], int]
+) -> DataFrame:
     lake = Lake.scratch(spark)
     curation.add_fields(lake, StructType().add(PUBLISHED_BY, "string"))
     events = load_table(spark, data_dir, "order_events")
@@ -86,7 +94,7 @@ def scheduled_curation(
     for run_number in range(1, len(cutoffs) + 2):
         append_lines(records.where(load == run_number), lake.raw.events_path)
         with suppress(QualityGateError):
-            run_scheduled(lake, str(run_number))
+            job(lake, str(run_number))
     run_numbers = F.col(PUBLISHED_BY).cast("int").alias("run_number")
     return lake.curated.read().select(*CURATED_COLUMNS, run_numbers)
 
@@ -104,6 +112,25 @@ SCHEDULED_CURATION_SQL = f"""
     QUALIFY run_number = min(run_number) OVER (PARTITION BY order_id)"""
 
 
+def incremental_curation(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = LOAD_CUTOFFS
+) -> DataFrame:
+    """Land the raw events in loads, and after each gate and publish only the new files."""
+    job = partial(curate_new_files, stamp_run=True)
+    return _curated_load_by_load(spark, data_dir, cutoffs, job)
+
+
+_LOAD = " + ".join(f"({sql.day_of('arrived_at')} >= '{cutoff}')::INT" for cutoff in LOAD_CUTOFFS)
+
+INCREMENTAL_CURATION_SQL = f"""
+    WITH loads AS (SELECT *, 1 + {_LOAD} AS run_number FROM order_events),
+    firsts AS (
+        FROM {sql.curated("loads", "order_id, run_number")}
+        QUALIFY run_number = min(run_number) OVER (PARTITION BY order_id))
+    SELECT {sql.COLUMNS}, run_number FROM firsts
+    QUALIFY bool_and({sql.broken_rules()} = '') OVER (ORDER BY run_number)"""
+
+
 def stream_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go the whole way from the record stream through raw files and the gate to daily revenue.
 
@@ -125,7 +152,9 @@ STREAM_TO_DAILY_REVENUE_SQL = f"""
     FROM ({RUN_CURATION_SQL}) GROUP BY ALL"""
 
 
-def evolve_curated_schema(spark: SparkSession, data_dir: str, fields: str = NEW_FIELDS) -> DataFrame:
+def evolve_curated_schema(
+    spark: SparkSession, data_dir: str, fields: str = NEW_FIELDS
+) -> DataFrame:
     """Add newly delivered fields to the curated table, leaving its old files as they are."""
     lake = lake_with_orders(spark, data_dir)
     lake.raw.land(load_table(spark, data_dir, "delivery_records"))

@@ -12,7 +12,7 @@ from orderlake.sources.tables import load_table
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per day and category, and estimate customers for any period from them."""
+    """Store a small sketch per day and category, and estimate any period's customers from them."""
     daily = sketches.customer_sketches(load_table(spark, data_dir, "curated_orders"))
     return sketches.distinct_customers(materialize(daily, "customer-sketches"))
 
@@ -29,7 +29,8 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order ids and customer ids that hold at least 0.5% of the raw events."""
-    return sketches.hot_keys(load_table(spark, data_dir, "order_events"), ["order_id", "customer_id"])
+    events = load_table(spark, data_dir, "order_events")
+    return sketches.hot_keys(events, ["order_id", "customer_id"])
 
 
 APPROX_HOT_KEYS_SQL = """

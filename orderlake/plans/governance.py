@@ -53,7 +53,8 @@ def run_governed_reports(spark: SparkSession, data_dir: str, day: date = REPORT_
         try:
             status, lines = "ok", run_as(role, statement, orders, lake.result_folder(role))
         except AccessDenied:
-            status, lines = "denied", small_table(spark, [{}], "key string, orders long, value double")
+            blank_line = small_table(spark, [{}], "key string, orders bigint, measure double")
+            status, lines = "denied", blank_line
         return lines.toDF("group_value", "orders", "measure").select(
             F.lit(role).alias("role_name"),
             F.lit(report).alias("report"),
@@ -64,7 +65,8 @@ def run_governed_reports(spark: SparkSession, data_dir: str, day: date = REPORT_
         )
 
     statements = report_statements(day).items()
-    return reduce(DataFrame.union, (submit(role, *report) for role in ROLES for report in statements))
+    results = (submit(role, report, text) for role in ROLES for report, text in statements)
+    return reduce(DataFrame.union, results)
 
 
 RUN_GOVERNED_REPORTS_SQL = f"""
@@ -114,6 +116,7 @@ HIDDEN_AMOUNT_LEAK_AUDIT_SQL = f"""
     SELECT grantee, count(row_id) AS visible_rows,
            count(*) FILTER (NOT sees_amount) AS hidden_amounts,
            count(*) FILTER (exposed) AS derivable, count(*) FILTER (leaks) AS leaked,
-           coalesce(round(sum({sql.exact("amount")}) FILTER (leaks), 2), 0)::DOUBLE AS leaked_revenue
+           coalesce(round(sum({sql.exact("amount")}) FILTER (leaks), 2), 0)::DOUBLE
+               AS leaked_revenue
     FROM (SELECT DISTINCT grantee FROM access_grants) LEFT JOIN covered USING (grantee)
     GROUP BY ALL"""

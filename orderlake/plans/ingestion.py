@@ -116,7 +116,7 @@ def _lake_of_mixed_files(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def scan_json_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the order fields from plain and gzip JSON lines in nested folders, whatever their dates."""
+    """Read the order fields from plain and gzip JSON lines in nested date folders."""
     return cast_numbers(_lake_of_mixed_files(spark, data_dir).raw.read_events())
 
 
@@ -166,7 +166,8 @@ SCHEMA_DRIFT_REPORT_SQL = f"""
     SELECT field_name, json_kind, count(*) AS records,
            min(arrived_at) AS first_seen, max(arrived_at) AS last_seen,
            list_contains({sql.FIELD_NAMES}, field_name) AND json_kind =
-               if(field_name IN ('quantity', 'unit_price', 'amount'), 'number', 'string') AS expected
+               if(field_name IN ('quantity', 'unit_price', 'amount'), 'number', 'string')
+               AS expected
     FROM seen GROUP BY field_name, json_kind"""
 
 

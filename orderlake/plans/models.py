@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.models import amount_bounds, segments, volume
-from orderlake.models.categories import CategoryModel
+from orderlake.models.categories import CategoryModel, category_repairs
+from orderlake.operators.shaping import curate
 from orderlake.sources.tables import load_table
 
 HELD_OUT_FROM = datetime(2026, 6, 1, tzinfo=UTC)
@@ -19,6 +20,12 @@ def fit_amount_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_bounds.fit_amount_bounds(load_table(spark, data_dir, "curated_orders"))
 
 
+def flag_implausible_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold incoming orders against the fitted limits, to catch wild totals that pass the gate."""
+    incoming = curate(load_table(spark, data_dir, "order_events"))
+    return amount_bounds.implausible_amounts(incoming, fit_amount_bounds(spark, data_dir))
+
+
 def predict_order_category(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
@@ -26,7 +33,15 @@ def predict_order_category(
     orders = load_table(spark, data_dir, "curated_orders").dropna(subset=["category", "unit_price"])
     held_out = F.col("event_time") >= held_out_from
     predicted = CategoryModel.fit(orders.where(~held_out)).predict(orders.where(held_out))
-    return predicted.select("order_id", "event_time", "category", "predicted_category", "confidence")
+    return predicted.select(
+        "order_id", "event_time", "category", "predicted_category", "confidence"
+    )
+
+
+def propose_category_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a known category for every order of a faulty feed that lacks one."""
+    feed = curate(load_table(spark, data_dir, "order_batches"))
+    return category_repairs(feed, load_table(spark, data_dir, "curated_orders"))
 
 
 def forecast_daily_orders(
@@ -46,7 +61,8 @@ def detect_volume_anomalies(
 DETECT_VOLUME_ANOMALIES_SQL = f"""
     WITH daily AS (
         SELECT midnight::DATE AS event_date, count(order_id) AS orders
-        FROM generate_series(DATE '{WATCHED_FIRST}', DATE '{WATCHED_LAST}', INTERVAL 1 DAY) d(midnight)
+        FROM generate_series(DATE '{WATCHED_FIRST}', DATE '{WATCHED_LAST}', INTERVAL 1 DAY)
+            AS dates(midnight)
         LEFT JOIN curated_orders ON midnight = make_date(year, month, day) GROUP BY ALL)
     SELECT own.event_date, own.orders, median(near.orders) AS expected_orders,
            CASE WHEN own.orders > 2 * expected_orders THEN 'spike'
@@ -57,6 +73,8 @@ DETECT_VOLUME_ANOMALIES_SQL = f"""
     GROUP BY own.event_date, own.orders"""
 
 
-def segment_customers(spark: SparkSession, data_dir: str, as_of: date = SEGMENTS_AS_OF) -> DataFrame:
+def segment_customers(
+    spark: SparkSession, data_dir: str, as_of: date = SEGMENTS_AS_OF
+) -> DataFrame:
     """Cluster customers into five segments by how recently, how often and how much they order."""
     return segments.segment_customers(load_table(spark, data_dir, "curated_orders"), as_of)

@@ -25,7 +25,8 @@ DQ_EVALUATE_RAW_SQL = f"FROM {sql.outcomes('order_events')}"
 
 def _raw_outcomes(spark: SparkSession, data_dir: str, kind: type[rules.Rule]) -> DataFrame:
     chosen = [rule for rule in rules.ORDER_RULES if isinstance(rule, kind)]
-    return rules.evaluate(load_table(spark, data_dir, "order_events"), chosen).drop("failure_reason")
+    events = load_table(spark, data_dir, "order_events")
+    return rules.evaluate(events, chosen).drop("failure_reason")
 
 
 def dq_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def dq_value_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw_outcomes(spark, data_dir, rules.Bound)
 
 
-DQ_VALUE_BOUND_SQL = f"FROM {sql.outcomes('order_events', 'amount_not_negative', 'quantity_positive')}"
+DQ_VALUE_BOUND_SQL = f"""
+    FROM {sql.outcomes("order_events", "amount_not_negative", "quantity_positive")}"""
 
 
 def dq_value_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def _shaped_outcomes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame
 
 
 def _shaped_outcomes_sql(feed: str) -> str:
-    return f"SELECT *, {sql.FAILURE_REASON} AS failure_reason FROM {sql.outcomes(sql.curated(feed))}"
+    outcomes = sql.outcomes(sql.curated(feed))
+    return f"SELECT *, {sql.FAILURE_REASON} AS failure_reason FROM {outcomes}"
 
 
 def dq_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +130,7 @@ DQ_GATE_PER_BATCH_SQL = f"""
 
 
 def dq_quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the good orders of a faulty feed, and quarantine the rest with the rules they broke."""
+    """Publish a faulty feed's good orders, and quarantine the rest with the rules they broke."""
     lake = Lake.scratch(spark)
     feed = load_table(spark, data_dir, "order_batches").select(*ORDER_FIELDS)
     screening.publish_or_quarantine(lake, feed)

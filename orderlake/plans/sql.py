@@ -60,7 +60,7 @@ def number(text: str) -> str:
     """A finite decimal as a double, else null."""
     trimmed = f"trim({text}::VARCHAR, ' ')"
     value = f"try_cast({trimmed} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({trimmed}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({trimmed}, '{_NUMBER}') AND isfinite({value}), {value}, NULL)"
 
 
 def day_of(timestamp: str) -> str:
@@ -103,7 +103,8 @@ def outside_strings(json_text: str) -> str:
 def strict_json(text: str) -> str:
     """Whether text is JSON, without the trailing commas and NaN that DuckDB would let pass."""
     lenient_forms = r"(?i),\s*[}\]]|nan|inf"
-    return f"(json_valid({text}) AND NOT regexp_matches({outside_strings(text)}, '{lenient_forms}'))"
+    lenient = f"regexp_matches({outside_strings(text)}, '{lenient_forms}')"
+    return f"(json_valid({text}) AND NOT {lenient})"
 
 
 IS_OBJECT = rf"({strict_json('payload')} AND regexp_matches(payload, '^\s*\{{'))"
@@ -180,7 +181,8 @@ def gated(orders: str) -> str:
 def outcomes(rows: str, *rules: str) -> str:
     """The outcomes of the named rules, or of all seven."""
     tallies = " UNION ALL ".join(
-        f"SELECT '{rule}', count(*), {VIOLATIONS[rule]} FROM checked" for rule in rules or VIOLATIONS
+        f"SELECT '{rule}', count(*), {VIOLATIONS[rule]} FROM checked"
+        for rule in rules or VIOLATIONS
     )
     return f"""(
         WITH checked AS (FROM {rows})

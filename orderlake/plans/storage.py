@@ -32,7 +32,7 @@ RETENTION_TIERS_SQL = f"""
     SELECT object_key, lake_zone, size_bytes,
            (DATE '{AS_OF}' - {sql.day_of("created_at")})::INTEGER AS age_days,
            {sql.day_of("created_at")}
-               + CASE WHEN lake_zone IN ('raw', 'logs') THEN 90 WHEN lake_zone = 'results' THEN 7 END
+               + CASE lake_zone WHEN 'raw' THEN 90 WHEN 'logs' THEN 90 WHEN 'results' THEN 7 END
                AS expires_on,
            CASE WHEN expires_on <= '{AS_OF}' THEN 'expired'
                 WHEN lake_zone = 'raw' AND age_days >= 30 THEN 'infrequent' ELSE 'hot' END AS tier
@@ -63,7 +63,8 @@ def small_file_report(
     target_bytes: int = layout.TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Find the folders whose many small files make scans costly, and what compaction would save."""
-    return layout.small_files(load_table(spark, data_dir, "lake_objects"), small_bytes, target_bytes)
+    objects = load_table(spark, data_dir, "lake_objects")
+    return layout.small_files(objects, small_bytes, target_bytes)
 
 
 SMALL_FILE_REPORT_SQL = """
@@ -98,6 +99,7 @@ CATALOG_PARTITION_REPAIR_SQL = r"""
     SELECT table_name, year, month, day, count(lies_in) AS files,
            coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes,
            count(lies_in) FILTER (lies_in IS DISTINCT FROM rtrim(folder, '/')) AS unreachable_files,
-           CASE WHEN count(folder) = 0 THEN 'add' WHEN files = 0 THEN 'drop' ELSE 'keep' END AS action
+           CASE WHEN count(folder) = 0 THEN 'add' WHEN files = 0 THEN 'drop'
+                ELSE 'keep' END AS action
     FROM stored FULL JOIN catalog_partitions USING (table_name, year, month, day)
     GROUP BY table_name, year, month, day"""

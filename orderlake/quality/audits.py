@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import parse_number, round_money
 from orderlake.functions.times import parse_instant, utc_date
 from orderlake.operators.shaping import curate, keyed, normalize_category, parse_event_time
+from orderlake.quality.profiling import with_every_column
 from orderlake.schema import NUMBER_TYPES, ORDER_FIELDS
-from orderlake.sources.tables import small_table
 
 
 def cast_losses(events: DataFrame) -> DataFrame:
@@ -51,13 +51,6 @@ def cast_losses(events: DataFrame) -> DataFrame:
     )
 
 
-def with_every_column(tallies: DataFrame, names: list[str]) -> DataFrame:
-    """Add a blank tally per ``column_name``, so that even an empty table gets a line for each."""
-    blanks = ({"column_name": name, "count": 0} for name in names)
-    schema = "column_name string, count bigint"
-    return tallies.unionByName(small_table(tallies.sparkSession, blanks, schema), True)
-
-
 def inconsistent_amounts(orders: DataFrame) -> DataFrame:
     """The rows whose amount is not quantity times unit price to the cent, or cannot be checked."""
     difference = F.col("difference")

@@ -67,7 +67,8 @@ def field_drift(records: DataFrame) -> DataFrame:
     An order field that a payload lacks counts as ``missing``.
     """
     absent = F.array_except(F.lit(list(ORDER_FIELDS)), F.map_keys("fields"))
-    blanks = F.map_from_arrays("absent", F.array_repeat(F.lit(None).cast("variant"), F.size("absent")))
+    no_values = F.array_repeat(F.lit(None).cast("variant"), F.size("absent"))
+    every_field = F.map_concat("fields", F.map_from_arrays("absent", no_values))
     name, kind = F.col("field_name"), F.col("json_kind")
     expected = (name.isin(*NUMBER_TYPES) & (kind == "number")) | (
         name.isin(*TEXT_FIELDS) & (kind == "string")
@@ -75,7 +76,7 @@ def field_drift(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("fields", _fields("payload"))
         .withColumn("absent", absent)
-        .select("arrived_at", F.explode(F.map_concat("fields", blanks)).alias("field_name", "value"))
+        .select("arrived_at", F.explode(every_field).alias("field_name", "value"))
         .withColumn("type", F.schema_of_variant("value"))
         .groupBy("field_name", _json_kind(F.col("type")).alias("json_kind"))
         .agg(

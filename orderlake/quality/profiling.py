@@ -10,7 +10,14 @@ from orderlake.functions.columns import column
 from orderlake.functions.numbers import or_zero
 from orderlake.functions.times import week_start
 from orderlake.operators.joins import join_groups
-from orderlake.quality.audits import with_every_column
+from orderlake.sources.tables import small_table
+
+
+def with_every_column(tallies: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add a blank tally per ``column_name``, so that even an empty table gets a line for each."""
+    blanks = ({"column_name": name, "count": 0} for name in names)
+    schema = "column_name string, count bigint"
+    return tallies.unionByName(small_table(tallies.sparkSession, blanks, schema), True)
 
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -31,7 +38,8 @@ def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         )
         return F.struct(F.lit(name).alias("column_name"), *values)
 
-    return rows.select(F.inline(F.array(*map(tagged, names)))).groupBy("column_name", *slots).count()
+    cells = rows.select(F.inline(F.array(*map(tagged, names))))
+    return cells.groupBy("column_name", *slots).count()
 
 
 def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -43,7 +51,7 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     commonest = F.min(F.when(F.col("text").isNotNull(), F.struct((-count).alias("rank"), "text")))
     filled = F.sum(F.when(size.isNotNull(), count))
     return (
-        with_every_column(value_counts(rows, names), list(names))
+        with_every_column(value_counts(rows, names), names)
         .withColumn("size", F.coalesce("real", "whole", F.length("text")))
         .groupBy("column_name")
         .agg(

@@ -1,12 +1,13 @@
 """Rules that users keep as rows of a table.
 
-A row has ``rule_id``, ``ruleset``, ``rule_kind`` (complete, unique, bound, in_set or row_count) and,
-as the kind needs them, ``column_name``, ``comparison``, ``threshold`` and ``allowed_values``.
+A row has ``rule_id``, ``ruleset``, ``rule_kind`` (complete, unique, bound, in_set or row_count)
+and, as the kind needs them, ``column_name``, ``comparison``, ``threshold`` and ``allowed_values``.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from orderlake.quality.rules import (
@@ -59,7 +60,9 @@ def evaluate_definitions(rows: DataFrame, definitions: Sequence[Mapping]) -> Dat
     """
     listed = small_table(rows.sparkSession, definitions, "rule_id bigint, ruleset string")
     rules = [rule for row in definitions if (rule := to_rule(row, rows.schema))]
-    outcome_schema = "rule bigint, outcome string, violations bigint"
-    outcomes = evaluate(rows, rules) if rules else small_table(rows.sparkSession, [], outcome_schema)
+    if not rules:
+        no_count = F.lit(None).cast("bigint")
+        return listed.withColumns({"outcome": F.lit(ERROR), "violations": no_count})
+    outcomes = evaluate(rows, rules)
     by_id = outcomes.selectExpr("CAST(rule AS bigint) AS rule_id", "outcome", "violations")
     return listed.join(by_id, "rule_id", "left").fillna(ERROR, ["outcome"])

@@ -46,7 +46,8 @@ def suggest_rules(
     oldest_last = sorted(existing, key=lambda rule: -rule["rule_id"])
     similar = {_concern(rule): rule["rule_id"] for rule in oldest_last}
     definitions = [
-        rule | {"rule_id": rule_id, "ruleset": RULESET, "similar_rule_id": similar.get(_concern(rule))}
+        rule
+        | {"rule_id": rule_id, "ruleset": RULESET, "similar_rule_id": similar.get(_concern(rule))}
         for rule_id, rule in enumerate(proposals, start=first_id)
     ]
     tried = evaluate_definitions(orders, definitions).select(

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session that shows times in UTC and serves no web page.
 
-    Without ``master``, the cluster is whichever one ``spark-submit`` names. The library itself works
-    in any session, whatever its time zone.
+    Without ``master``, the cluster is whichever one ``spark-submit`` names. The library itself
+    works in any session, whatever its time zone.
     """
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName("orderlake").config(map={**defaults, **(settings or {})})

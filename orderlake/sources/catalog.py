@@ -117,8 +117,8 @@ class CatalogEntry:
     def add_partitions(self, folders: Mapping[str, str]) -> None:
         """Register partitions, each with its folder."""
         if folders:
-            added = " ".join(f"{_spec(name)} LOCATION {_literal(folders[name])}" for name in folders)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}")
+            added = (f"{_spec(name)} LOCATION {_literal(folders[name])}" for name in folders)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
 
     def move_partitions(self, folders: Mapping[str, str]) -> None:
         """Point registered partitions at other folders. Readers never find one missing."""

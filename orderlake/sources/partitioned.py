@@ -13,7 +13,7 @@ from orderlake.functions.columns import column
 from orderlake.schema import DATE_PARTS
 from orderlake.sources import files
 from orderlake.sources.catalog import CatalogEntry
-from orderlake.sources.rewrites import REWRITES, RewriteNote
+from orderlake.sources.rewrites import RewriteNote
 from orderlake.sources.writing import gather_partitions, write_settings
 
 _REGISTERED_REWRITE = "orderlake.rewrite"
@@ -100,7 +100,8 @@ class PartitionedTable:
             if offered.get(name) != data_type
         ]
         if refused:
-            raise SchemaChangeError(f"{self.entry.name} may only gain columns: {'; '.join(refused)}")
+            reasons = "; ".join(refused)
+            raise SchemaChangeError(f"{self.entry.name} may only gain columns: {reasons}")
         added = [field for field in schema if field.name not in stored]
         if added:
             self.entry.add_columns(added)
@@ -111,18 +112,19 @@ class PartitionedTable:
         # Rows for an emptied partition must go to its new folder, not join the files it had.
         note = RewriteNote.newest(self.spark, self.path)
         root = files.qualified(self.spark, self.path)
-        emptied = {name: f"{root}/{it.folder}" for name, it in note.partitions.items() if it.emptied}
+        emptied = {name: f"{root}/{folder}" for name, folder in note.emptied().items()}
         self.entry.add_partitions(emptied)
 
         written = Observation()
-        counted = gather_partitions(rows, self.partition_by).observe(written, F.count("*").alias("n"))
+        gathered = gather_partitions(rows, self.partition_by)
+        counted = gathered.observe(written, F.count("*").alias("rows"))
         with write_settings(rows.sparkSession):
             rows.sparkSession.catalog.refreshTable(self.entry.name)
             counted.write.insertInto(self.entry.name)
         if emptied:
             self.entry.drop_partitions(emptied.keys() - self._folders(note).keys())
         self.entry.refresh()
-        return written.get["n"]
+        return written.get["rows"]
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str], keep_layout: bool = False
@@ -161,15 +163,17 @@ class PartitionedTable:
             for group, part in enumerate(self.partition_by, start=1)
         }
         return listing.withColumns(parts).select(
-            self.partition_name().alias("partition_name"), "path", F.col("length").alias("size_bytes")
+            self.partition_name().alias("partition_name"),
+            "path",
+            F.col("length").alias("size_bytes"),
         )
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for the storage's expiry policy to remove."""
-        attempts = files.matching(self.spark, f"{self.path}/{REWRITES}", "[0-9]*-*")
-        roots = [self.path, *(f"{self.path}/{REWRITES}/{name}" for name in attempts)]
+        note = RewriteNote.newest(self.spark, self.path)
+        roots = [self.path, *note.finished_attempts(self.spark, self.path)]
         stored = {folder for root in roots for folder in self._partition_folders(root).values()}
-        return sorted(stored - set(self.folders().values()))
+        return sorted(stored - set(self._folders(note).values()))
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         """Ready the catalog for a write, and put the rows' columns in the table's order."""
@@ -187,10 +191,14 @@ class PartitionedTable:
         return folders
 
     def _partition_folders(self, root: str) -> dict[str, str]:
-        """The partition folders under ``root`` by name. Strays like ``year=null`` are left out."""
+        """The partition folders under ``root`` by name.
+
+        Strays like ``year=null`` are left out, and so is ``month=06`` if there is a ``month=6``.
+        """
         root = files.qualified(self.spark, root)
         spelling = re.compile("/".join(rf"{part}=-?\d+" for part in self.partition_by))
-        found = files.matching(self.spark, root, "/".join(f"{part}=*" for part in self.partition_by))
+        pattern = "/".join(f"{part}=*" for part in self.partition_by)
+        found = files.matching(self.spark, root, pattern)
         return {
             re.sub(r"=0+(?=\d)", "=", folder): f"{root}/{folder}"
             for folder in found
@@ -199,4 +207,5 @@ class PartitionedTable:
 
     def _stored_schema(self, folders: Collection[str]) -> StructType:
         data = self.spark.read.option("mergeSchema", True).parquet(*folders).schema
-        return StructType([*data, *(StructField(part, IntegerType()) for part in self.partition_by)])
+        parts = (StructField(part, IntegerType()) for part in self.partition_by)
+        return StructType([*data, *parts])

@@ -70,7 +70,8 @@ def scan_json(spark: SparkSession, *roots: str, schema: StructType | None = None
 
 def scan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Read every plain or gzip line under a root, unparsed, as ``payload``."""
-    return spark.read.schema("payload string").text(_if_there(spark, root), recursiveFileLookup=True)
+    reader = spark.read.schema("payload string")
+    return reader.text(_if_there(spark, root), recursiveFileLookup=True)
 
 
 def _if_there(spark: SparkSession, folder: str) -> list[str]:
@@ -121,17 +122,22 @@ class RawZone:
         A folder that a stream writes is read alone, because only then does Spark consult the
         stream's log and skip the files of batches that were never committed.
         """
-        schema = text_schema(fields)
-        names = [name for name in files.visible_entries(self.spark, self.path) if name != ERRORS]
+        schema, names = text_schema(fields), self._event_entries()
         logs = files.matching(self.spark, self.path, "*/_spark_metadata")
-        streamed = [[name] for name in names if f"{name}/_spark_metadata" in logs]
-        others = [name for name in names if [name] not in streamed]
-        scans = [
-            scan_json(self.spark, *(f"{self.path}/{name}" for name in group), schema=schema)
-            for group in (*streamed, others)
-            if group
-        ]
-        return reduce(DataFrame.union, scans) if scans else scan_json(self.spark, schema=schema)
+        streamed = {name for name in names if f"{name}/_spark_metadata" in logs}
+        groups = [*([name] for name in streamed), set(names) - streamed]
+        scans = (
+            scan_json(self.spark, *(f"{self.path}/{name}" for name in sorted(group)), schema=schema)
+            for group in groups
+        )
+        return reduce(DataFrame.union, scans)
+
+    def stream_events(self, fields: Iterable[str] = ORDER_FIELDS) -> dict[str, DataFrame]:
+        """The landed and the recovered events as streams of new files, by their folder's name."""
+        reader = self.spark.readStream.schema(text_schema(fields))
+        reader = reader.options(recursiveFileLookup=True, **STRICT_JSON)
+        present = set(self._event_entries()).intersection([EVENTS, RECOVERED])
+        return {name: reader.json(f"{self.path}/{name}") for name in sorted(present)}
 
     def read_malformed(self) -> DataFrame:
         """The records in the error folder."""
@@ -145,3 +151,6 @@ class RawZone:
             F.regexp_extract("_metadata.file_path", date_folder, 1).alias("folder"), "payload"
         )
         return events.union(self.read_malformed().select(F.lit(MALFORMED), "payload"))
+
+    def _event_entries(self) -> list[str]:
+        return [name for name in files.visible_entries(self.spark, self.path) if name != ERRORS]

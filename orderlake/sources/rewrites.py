@@ -43,10 +43,20 @@ class RewriteNote:
         partitions = {name: Rewritten(**entry) for name, entry in saved["partitions"].items()}
         return cls(saved["number"], partitions)
 
+    def emptied(self) -> dict[str, str]:
+        """The partitions that their latest rewrite left without rows, and where new rows belong."""
+        return {name: last.folder for name, last in self.partitions.items() if last.emptied}
+
     def next_folder(self) -> str:
         """A folder for the next rewrite that no stopped attempt has written to."""
         return f"{REWRITES}/{self.number + 1:010d}-{uuid.uuid4().hex[:8]}"
 
+    def finished_attempts(self, spark: SparkSession, table_path: str) -> list[str]:
+        """The folders of all rewrites up to this one, stopped ones too. Later ones may be live."""
+        attempts = files.matching(spark, table_path, f"{REWRITES}/[0-9]*-*")
+        unfinished = f"{REWRITES}/{self.number + 1:010d}"
+        return [f"{table_path}/{folder}" for folder in attempts if folder < unfinished]
+
     def followed_by(
         self, folder: str, written: Collection[str], emptied: Collection[str]
     ) -> "RewriteNote":

@@ -37,4 +37,5 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A table of a few rows that lives in the plan, so reading it starts no Python worker."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)

@@ -70,7 +70,7 @@ def fold_into_hourly_table(
     """Combine a batch's rows with the stored ones of the same ``keys``, exactly once.
 
     Rows are placed by ``hour_start``, and only the partitions that the batch touches are rewritten.
-    Each row remembers the last ``batch_id`` in it, which shows if a replayed batch is already there.
+    Each row remembers the last ``batch_id`` in it, by which a replayed batch is recognized.
     """
     parts = date_parts(utc_date("hour_start"))
     placed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

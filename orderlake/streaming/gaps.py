@@ -27,7 +27,8 @@ def gaps_between(slots: DataFrame, gap_seconds: int) -> DataFrame:
     """The silences of more than ``gap_seconds`` between a country's active slots."""
     before = F.lag("last_arrival").over(Window.partitionBy("country").orderBy("slot"))
     return (
-        slots.select("country", before.alias("silent_from"), F.col("first_arrival").alias("resumed_at"))
+        slots.withColumns({"silent_from": before, "resumed_at": F.col("first_arrival")})
+        .select("country", "silent_from", "resumed_at")
         .withColumn("gap_seconds", seconds_between("silent_from", "resumed_at"))
         .where(F.col("gap_seconds") > gap_seconds)
     )
@@ -44,13 +45,15 @@ def alert_on_gaps(events: DataFrame, lake: Lake, gap_seconds: int = HOUR) -> lis
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         if batch_id > 0:
-            batch = batch.union(lake.spark.read.schema(batch.schema).parquet(last_arrivals(batch_id - 1)))
+            carried = lake.spark.read.schema(batch.schema).parquet(last_arrivals(batch_id - 1))
+            batch = batch.union(carried)
         with cached(active_slots(batch, gap_seconds)) as slots:
             append_missing(gaps_between(slots, gap_seconds), lake.folder(FEED_GAPS))
             latest = slots.groupBy("country").agg(F.max("last_arrival").alias("arrived_at"))
             append_missing(latest, last_arrivals(batch_id))
 
-    return [for_each_batch(events.select("country", "arrived_at"), alert, lake.checkpoint(FEED_GAPS))]
+    arrivals = events.select("country", "arrived_at")
+    return [for_each_batch(arrivals, alert, lake.checkpoint(FEED_GAPS))]
 
 
 def read_gaps(lake: Lake) -> DataFrame:

@@ -22,7 +22,7 @@ def first_deliveries(records: DataFrame, memory_seconds: int = DAY) -> DataFrame
     watermark drops a payload's text when its period ends, and its digest one period later.
     """
     span = memory_seconds * MICROS_PER_SECOND
-    two_periods = F.window("arrived_at", f"{2 * memory_seconds} seconds", f"{memory_seconds} seconds")
+    two_periods = F.window("arrived_at", f"{2 * span} microseconds", f"{span} microseconds")
     in_later_period = micros_between("periods.start", "arrived_at") >= span
     record = F.struct("arrived_at", "record_id", "payload")
     placed = (

@@ -56,10 +56,11 @@ def track_hourly_revenue(
         fold_into_hourly_table(table, totals, batch_id, ["hour_start", "category"], sums)
 
     counted = distinct_on_time_events(events, late_after_seconds)
-    late = keyed(events).where(is_late(late_after_seconds)).writeStream.format("parquet")
+    late_rows = keyed(events).where(is_late(late_after_seconds))
+    late = late_rows.writeStream.format("parquet").option("path", lake.folder(LATE_EVENTS))
     return [
         for_each_batch(counted, add, lake.checkpoint(HOURLY_REVENUE)),
-        late.options(path=lake.folder(LATE_EVENTS), checkpointLocation=lake.checkpoint(LATE_EVENTS)),
+        late.option("checkpointLocation", lake.checkpoint(LATE_EVENTS)),
     ]
 
 

@@ -1,5 +1,6 @@
 """Starting streaming jobs, and replaying stored history through them."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.sources.scratch import new_folder
-from orderlake.sources.writing import append_rows
+from orderlake.sources.writing import append_rows, session_settings
 
 StreamingJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
 _POLL_SECONDS = 5
+_WAVE_ROWS_PER_CORE = 1_000_000
 
 
 def run(writers: Sequence[DataStreamWriter]) -> None:
@@ -54,7 +56,17 @@ def replay(rows: DataFrame, job: StreamingJob, waves: int = 2) -> None:
     """Feed a stored table to a streaming job, wave by wave.
 
     The job stops after each wave and starts again from its checkpoint, as it would if a scheduler
-    ran it.
+    ran it. A large table gets more waves than asked for, so that state expires along the way.
     """
-    for stream in arriving(rows, waves):
-        drain(job(stream))
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(waves, math.ceil(rows.count() / (cores * _WAVE_ROWS_PER_CORE)))
+    settings = {
+        # Every state store is committed in every batch, so Spark's default of 200 is costly.
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions", str(cores)),
+        # The next wave drops expired state anyway; no batch need run for that alone.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        for stream in arriving(rows, waves):
+            drain(job(stream))

@@ -29,7 +29,12 @@ SCHEMAS = {
         "size_bytes": WHOLE,
         "created_at": INSTANT,
     },
-    "catalog_partitions": {"table_name": TEXT, **PARTITION, "folder": TEXT, "registered_at": INSTANT},
+    "catalog_partitions": {
+        "table_name": TEXT,
+        **PARTITION,
+        "folder": TEXT,
+        "registered_at": INSTANT,
+    },
     "quality_rules": {
         "rule_id": WHOLE,
         **dict.fromkeys(("ruleset", "rule_kind", "column_name", "comparison"), TEXT),
@@ -175,7 +180,8 @@ class Maker(random.Random):
 
     def number_text(self, name: str, number: float | None) -> str | None:
         forms = ["{}", " {} ", "{}e0", *(["{}.7", "{}.0"] if name == "quantity" else [])]
-        return self.value([None if number is None else self.choice(forms).format(number)], JUNK_NUMBERS)
+        text = None if number is None else self.choice(forms).format(number)
+        return self.value([text], JUNK_NUMBERS)
 
     def order_batches(self) -> list[dict]:
         return [
@@ -187,13 +193,17 @@ class Maker(random.Random):
 
     def payload(self, event: dict) -> str:
         fields = {name: event[name] for name in ORDER_FIELDS}
-        fields |= {name: self.number_text(name, event[name]) for name in self.sample([*NUMBER_TYPES], 1)}
-        fields |= {name: self.choice(FURTHER_FIELDS[name]) for name in self.sample([*FURTHER_FIELDS], 2)}
+        for name in self.sample([*NUMBER_TYPES], 1):
+            fields[name] = self.number_text(name, event[name])
+        for name in self.sample([*FURTHER_FIELDS], 2):
+            fields[name] = self.choice(FURTHER_FIELDS[name])
         present = [name for name in fields if fields[name] is not None or self.random() < 0.5]
         self.shuffle(present)
-        text = json.dumps({name: fields[name] for name in present}, ensure_ascii=self.random() < 0.5)
+        escaped = self.random() < 0.5
+        text = json.dumps({name: fields[name] for name in present}, ensure_ascii=escaped)
         text = text.replace('"country"', self.choice(['"country"', r'"c\u006funtry" ']))
-        return self.choice(DAMAGE if self.random() < 0.2 else ["{0}"] * 9 + ["\t{0} ", "{{}}"]).format(text)
+        forms = DAMAGE if self.random() < 0.2 else ["{0}"] * 9 + ["\t{0} ", "{{}}"]
+        return self.choice(forms).format(text)
 
     def delivery_records(self) -> list[dict]:
         records = []
@@ -259,7 +269,8 @@ class Maker(random.Random):
         ]
 
     def access_grants(self) -> list[dict]:
-        hidden = [None, [], ["amount"], ["amount", "quantity", None], ["amount", "unit_price", "Country"]]
+        hidden = [None, [], ["amount"], ["amount", "quantity", None]]
+        hidden += [["amount", "unit_price", "Country"]]
         return [
             {
                 "grant_id": grant_id,

@@ -54,7 +54,9 @@ def orders(spark: SparkSession, *rows: dict) -> DataFrame:
     return small_table(spark, stored, CURATED_SCHEMA.toDDL())
 
 
-def records(spark: SparkSession, *payloads: dict | str, arrived: str = "2026-07-04T08:00:00") -> DataFrame:
+def records(
+    spark: SparkSession, *payloads: dict | str, arrived: str = "2026-07-04T08:00:00"
+) -> DataFrame:
     """Stream records that arrive together. A dict is sent as JSON."""
     texts = (text if isinstance(text, str) else json.dumps(text) for text in payloads)
     rows = (

@@ -33,7 +33,8 @@ def test_generated_orders_reach_the_reports(run, lake):
 
     assert "electronics" in run("report", "revenue_by_category", "2026-06-25", "--role", "owner")
     assert "avg_items" in run("report", "orders_by_country", "2026-06-25", "--role", "analyst")
-    assert "may not read amount" in run("query", "FROM curated SELECT amount", "--role=analyst", status=1)
+    refusal = run("query", "SELECT amount FROM curated", "--role", "analyst", status=1)
+    assert "may not read amount" in refusal
 
 
 def test_maintenance_commands_keep_the_orders(run, lake):
@@ -62,5 +63,6 @@ def test_violations_stop_the_run(run, lake):
 def test_a_plan_can_be_listed_and_its_result_stored(spark, awkward_tables, tmp_path, capsys):
     assert main(["plans"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_plans())
-    assert main(["plan", "dq_evaluate_raw", awkward_tables, "--output", f"{tmp_path}/out"], spark) == 0
+    arguments = ["plan", "dq_evaluate_raw", awkward_tables, "--output", f"{tmp_path}/out"]
+    assert main(arguments, spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 7

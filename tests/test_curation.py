@@ -9,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from orderlake.jobs import curation
 from orderlake.jobs.curation import run_curation
+from orderlake.jobs.incremental import curate_new_files
 from orderlake.jobs.recovery import recover_malformed
 from orderlake.jobs.scheduled import RetryPolicy, run_scheduled
 from orderlake.plans.ingestion import recover_error_records
 from orderlake.quality.gate import QualityGateError
+from orderlake.quality.rules import InSet
 from orderlake.sources.crawler import crawl
 from orderlake.sources.partitioned import PartitionedTable, SchemaChangeError
 from orderlake.sources.tables import load_table
@@ -23,7 +25,7 @@ NO_WAIT = RetryPolicy(first_wait_seconds=0)
 
 
 def test_plain_and_gzip_lines_are_read_from_any_folder_but_errors(lake):
-    files = {"top.json": "a", "events/year=1999/month=01/day=01/x.gz": "b", "errors/kind/y.json": "c"}
+    files = {"top.json": "a", "events/year=1999/month=01/day=01/x.gz": "b", "errors/any/y": "c"}
     for name, order_id in files.items():
         path = Path(lake.raw_path, name)
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -96,6 +98,29 @@ def test_retries_back_off_and_then_give_up(lake, monkeypatch):
     assert (len(attempts), waits) == (3, [30, 60])
 
 
+def test_incremental_runs_never_open_an_old_file_again(spark, lake):
+    assert curate_new_files(lake) == 0
+    lake.raw.land(records(spark, event("a")))
+    assert curate_new_files(lake) == 1
+    for taken in data_files(lake.raw.events_path):
+        # Deliberately corrupted, so that reading it again would fail the run.
+        taken.write_text("not gzip")
+
+    wrapped = json.dumps([event("c")])
+    lake.raw.land(records(spark, event("a", amount=-1.0), event("b"), wrapped))
+    recover_malformed(lake)
+    assert curate_new_files(lake) == 2
+    assert values(lake.orders(), "order_id") == ["a", "b", "c"]
+
+
+def test_files_that_fail_the_gate_stay_pending(spark, lake):
+    lake.raw.land(records(spark, event("a"), event("b", category="toys")))
+    for _ in range(2):
+        with pytest.raises(QualityGateError, match="category_known"):
+            curate_new_files(lake)
+    assert curate_new_files(lake, rules=[InSet("with_toys", "category", ["books", "toys"])]) == 2
+
+
 def test_added_fields_are_filled_from_then_on(spark, lake):
     lake.raw.land(records(spark, event("a", discount=1)))
     run_curation(lake)
@@ -118,7 +143,7 @@ def test_all_new_fields_can_be_adopted_with_their_types(spark, lake):
 def test_a_later_crawl_finds_new_days_fields_and_types(spark, lake):
     lake.raw.land(records(spark, {"order_id": "a", "size": 1}, "cut off {", arrived="2026-07-04"))
     crawl(lake.raw, lake.raw_table)
-    assert lake.raw_table.read().dtypes[:3] == [("order_id", "string"), ("size", "bigint"), ("year", "int")]
+    assert lake.raw_table.read().dtypes[:-3] == [("order_id", "string"), ("size", "bigint")]
 
     lake.raw.land(records(spark, {"size": 1.5, "channel": "app"}, arrived="2026-07-05"))
     crawl(lake.raw, lake.raw_table)

@@ -23,7 +23,8 @@ def data_dir(request):
 
 def exact(data_dir: str, statement: str, key_columns: int) -> dict[tuple, tuple]:
     with connect(data_dir) as connection:
-        return {row[:key_columns]: row[key_columns:] for row in connection.sql(statement).fetchall()}
+        rows = connection.sql(statement).fetchall()
+    return {row[:key_columns]: row[key_columns:] for row in rows}
 
 
 def keyed(result, key_columns: int) -> dict[tuple, tuple]:
@@ -42,7 +43,8 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir):
         f"""
         SELECT grain, period, category, count(*), count(DISTINCT customer_id) FROM (
             SELECT *, unnest(['day', 'month', 'all']) AS grain,
-                   unnest([{sql.day_of("event_time")}, {sql.month_of("event_time")}, NULL]) AS period
+                   unnest([{sql.day_of("event_time")}, {sql.month_of("event_time")}, NULL])
+                       AS period
             FROM curated_orders WHERE customer_id IS NOT NULL) GROUP BY ALL""",
         3,
     )
@@ -79,12 +81,13 @@ def test_lag_quantiles_are_lags_near_their_rank(spark, data_dir):
     for key, (lags,) in truth.items():
         events, over_buffer, *quantiles = found[key]
         assert (events, over_buffer) == (len(lags), sum(lag > 60e6 for lag in lags))
-        assert all(is_near_quantile(it, sorted(lags), q) for it, q in zip(quantiles, (0.5, 0.95, 0.99)))
+        lags.sort()
+        assert all(is_near_quantile(it, lags, q) for it, q in zip(quantiles, (0.5, 0.95, 0.99)))
 
 
 def test_a_hot_key_is_found_even_if_it_sits_in_one_corner_of_the_table(spark):
     key = F.when(F.col("id") < 500, "").when(F.col("id") % 201 == 0, "just short")
-    rows = spark.range(0, 100_000, 1, 9).select(key.otherwise(F.col("id").cast("string")).alias("key"))
+    rows = spark.range(0, 100_000, 1, 9).withColumn("key", F.coalesce(key, F.hex("id")))
     assert values(hot_keys(rows, ["key"]), "key_value", "estimated_rows") == [("", 500)]
 
 
@@ -108,7 +111,8 @@ def test_the_filter_takes_two_bytes_per_id_and_seldom_errs(spark):
 
     bloom_filter = build_filter(ids(0, 64_000), "order_id")
     assert bloom_filter.count() * 64 == 2 * 64_000
-    assert probe_filter(ids(64_000, 164_000), "order_id", bloom_filter, "hit").where("hit").count() < 300
+    answers = probe_filter(ids(64_000, 164_000), "order_id", bloom_filter, "hit")
+    assert answers.where("hit").count() < 300
 
 
 def test_every_stratum_gives_a_tenth_whose_weights_add_up(spark, data_dir):
@@ -119,7 +123,8 @@ def test_every_stratum_gives_a_tenth_whose_weights_add_up(spark, data_dir):
 
     assert bag(sample.drop("weight")) <= bag(published)
     assert bag(sample, *strata, "weight") == {
-        (*stratum, size / math.ceil(size / 10)): math.ceil(size / 10) for stratum, size in sizes.items()
+        (*stratum, size / math.ceil(size / 10)): math.ceil(size / 10)
+        for stratum, size in sizes.items()
     }
     reordered = published.repartition(5).sortWithinPartitions(F.rand(3))
     assert bag(stratified_sample(reordered, strata, 10, seed=42)) == bag(sample)

@@ -21,7 +21,11 @@ from orderlake.sources.writing import session_settings
 from tests.rows import bag, data_files, dicts, event, events, orders, values
 
 NOON = "2026-06-25T12:00:00+00:00"
-FAULTS = [load_testing.inject_duplicates, load_testing.inject_null_keys, load_testing.inject_violations]
+FAULTS = [
+    load_testing.inject_duplicates,
+    load_testing.inject_null_keys,
+    load_testing.inject_violations,
+]
 
 
 def is_plausible(hits: int, trials: int, chance: float) -> bool:
@@ -123,7 +127,8 @@ def test_equal_rows_are_hit_separately(spark):
     numbered = number_rows(orders(spark, *[event("a")] * 2_000), seed=1)
     nulled = load_testing.inject_null_keys(numbered, seed=1).rows.where("nulled_column IS NOT NULL")
     assert is_plausible(nulled.count(), 2_000, 0.02)
-    assert load_testing.inject_violations(numbered, seed=1).rows.where("fault IS NOT NULL").count() == 60
+    picked = load_testing.inject_violations(numbered, seed=1).rows.where("fault IS NOT NULL")
+    assert picked.count() == 60
 
 
 @pytest.mark.parametrize("inject", FAULTS)
@@ -142,7 +147,8 @@ def test_the_inbox_gives_back_exactly_what_was_sent(spark, faulty_tables):
 
 
 def test_chunks_hold_at_most_500_records(spark, tmp_path):
-    assert send_orders(generate_orders(spark, 1_201, NOON, 1).rows.coalesce(1), str(tmp_path)) == 1_201
+    in_one_task = generate_orders(spark, 1_201, NOON, 1).rows.coalesce(1)
+    assert send_orders(in_one_task, str(tmp_path)) == 1_201
     sizes = [len(path.read_text().splitlines()) for path in data_files(str(tmp_path))]
     assert sorted(sizes) == [201, 500, 500]
 

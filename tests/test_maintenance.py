@@ -51,7 +51,8 @@ def run_with_a_stop(job, stop_at):
 def test_upsert_lets_the_earliest_event_win(spark, lake, stop_at):
     stored = [on(2, "moves"), on(3, "moves"), on(3, "neighbour"), on(4, "ties"), on(4, "ties")]
     lake.curated.append(orders(spark, *stored))
-    incoming = events(spark, on(1, "moves"), on(4, "ties", amount=1.0), on(4, "new"), on(3, "newer"))
+    versions = [on(1, "moves"), on(4, "ties", amount=1.0)]
+    incoming = events(spark, *versions, on(4, "new"), on(3, "newer"))
     run_with_a_stop(lambda: upsert_earliest(lake, incoming), stop_at)
 
     expected = orders(spark, *stored[2:], on(1, "moves"), on(4, "new"), on(3, "newer"))
@@ -150,7 +151,8 @@ def test_a_summary_refresh_touches_only_dates_with_new_orders_and_can_be_repeate
     for _ in range(2):
         changed = refresh_summary(summary, published, arrived)
 
-    assert values(summary.read(), "day", "orders", "revenue") == [(1, 1, 12), (2, 2, 24), (3, 1, None)]
+    totals = values(summary.read(), "day", "orders", "revenue")
+    assert totals == [(1, 1, 12), (2, 2, 24), (3, 1, None)]
     assert {name for name, _ in summary.folders().items() - first_folders.items()} == changed
     assert "year=2026/month=6/day=1" not in changed
     assert refresh_summary(summary, published.union(arrived), arrived) == set()

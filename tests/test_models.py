@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.models.amount_bounds import fit_amount_bounds
-from orderlake.models.categories import CategoryModel
+from orderlake.models.amount_bounds import fit_amount_bounds, implausible_amounts
+from orderlake.models.categories import CategoryModel, category_repairs
 from orderlake.models.segments import segment_customers
 from orderlake.models.volume import forecast_orders, volume_anomalies
-from orderlake.plans import models, sql
+from orderlake.plans import models, shaping, sql
 from orderlake.sources.tables import load_table
 from tests.comparing import assert_matches_sql
 from tests.rows import bag, dicts, event, orders, values
@@ -39,7 +39,8 @@ def test_amount_bounds_agree_with_brute_force(spark, request, tables):
         amounts[row["category"]].append(row["amount"])
     fitted = {row[0]: row[1:] for row in bag(models.fit_amount_bounds(spark, data_dir))}
     assert fitted == {
-        category: pytest.approx(trim_by_brute_force(own), rel=1e-9) for category, own in amounts.items()
+        category: pytest.approx(trim_by_brute_force(own), rel=1e-9)
+        for category, own in amounts.items()
     }
 
 
@@ -52,6 +53,37 @@ def test_equal_amounts_and_one_exactly_on_the_limit_stay(spark):
     assert fitted["on the limit"]["upper_bound"] >= 7.3
 
 
+def test_flagged_amounts_are_exactly_those_outside_the_bounds(spark, sample_tables):
+    bounds = {row[0]: row[-2:] for row in bag(models.fit_amount_bounds(spark, sample_tables))}
+    incoming = shaping.curate_orders(spark, sample_tables).where("amount > 0")
+    expected = [
+        (order_id, "too_low" if amount < bounds[category][0] else "too_high")
+        for order_id, category, amount in values(incoming, "order_id", "category", "amount")
+        if not bounds[category][0] <= amount <= bounds[category][1]
+    ]
+    flagged = models.flag_implausible_amounts(spark, sample_tables)
+    assert values(flagged, "order_id", "finding") == expected != []
+
+
+def test_amounts_that_cannot_be_judged_are_not_flagged(spark):
+    bounds = fit_amount_bounds(orders(spark, event("a"), event("b", category=None)))
+    unjudged = [event("x", amount=None), event("y", amount=0.0), event("z", category="home")]
+    incoming = orders(spark, *unjudged, event("same"), event("wild", category=None, amount=1200.0))
+    assert values(implausible_amounts(incoming, bounds), "order_id") == ["wild"]
+
+
+def test_repairs_come_from_the_spelling_where_it_is_legible(spark):
+    published = orders(spark, event("a"), event("b", category="home", unit_price=300.0))
+    feed = [event("fine"), event("tab", category="\tgrocery"), event("odd", category="unknown")]
+    feed += [event("none", category=None, unit_price=280.0)]
+    repairs = category_repairs(orders(spark, *feed), published)
+    assert values(repairs, "order_id", "proposed_category", "basis") == [
+        ("none", "home", "model"),
+        ("odd", "books", "model"),
+        ("tab", "grocery", "spelling"),
+    ]
+
+
 def test_category_predictions_beat_the_nearest_mean_price(spark, sample_tables):
     published = load_table(spark, sample_tables, "curated_orders")
     rows = dicts(published.dropna(subset=["category", "unit_price"]))
@@ -63,7 +95,8 @@ def test_category_predictions_beat_the_nearest_mean_price(spark, sample_tables):
             tested.append(row)
     means = {category: statistics.fmean(own) for category, own in prices.items()}
     baseline = sum(
-        row["category"] == min(means, key=lambda it: abs(means[it] - row["unit_price"])) for row in tested
+        row["category"] == min(means, key=lambda it: abs(means[it] - row["unit_price"]))
+        for row in tested
     )
 
     predictions = dicts(models.predict_order_category(spark, sample_tables))
@@ -74,11 +107,14 @@ def test_category_predictions_beat_the_nearest_mean_price(spark, sample_tables):
 
 
 def test_odd_rows_get_a_prediction_that_ignores_their_own_category(spark):
-    training = orders(spark, event("a", unit_price=5.0), event("b", category="home", unit_price=300.0))
-    odd = [event("x", category="home", unit_price=price, quantity=None, country="??") for price in (0, -3)]
+    cheap, dear = event("a", unit_price=5.0), event("b", category="home", unit_price=300.0)
+    training = orders(spark, cheap, dear)
+    unseen = {"category": "home", "quantity": None, "country": "??"}
+    odd = [event("x", unit_price=price, **unseen) for price in (0, -3)]
     odd += [event("y", unit_price=1e300, quantity=99), event("z", unit_price=None, category=None)]
     predicted = CategoryModel.fit(training).predict(orders(spark, *odd))
-    assert values(predicted.where("order_id < 'z'"), "predicted_category") == ["books", "books", "home"]
+    priced = predicted.where("unit_price IS NOT NULL")
+    assert values(priced, "predicted_category") == ["books", "books", "home"]
     assert all(0 < confidence <= 1 for confidence in values(predicted, "confidence"))
     assert CategoryModel.fit(orders(spark)).predict(training).count() == 0
 
@@ -102,12 +138,16 @@ def test_the_forecast_beats_repeating_last_week_and_never_sees_the_future(spark,
 
 
 def daily_orders(spark, counts: dict[date, int]):
-    return orders(spark, *(event("a", str(day)) for day, count in counts.items() for _ in range(count)))
+    rows = (event("a", str(day)) for day, count in counts.items() for _ in range(count))
+    return orders(spark, *rows)
 
 
 def growing_with_weekends(days: range) -> dict[date, int]:
     dates = {JUNE + timedelta(days=offset): offset for offset in days}
-    return {day: round((60 + offset / 5) * (1.5 if day.weekday() > 4 else 1)) for day, offset in dates.items()}
+    return {
+        day: round((60 + offset / 5) * (1.5 if day.weekday() > 4 else 1))
+        for day, offset in dates.items()
+    }
 
 
 def test_the_forecast_follows_growth_and_weekends_through_a_spike_and_an_outage(spark):
@@ -117,7 +157,8 @@ def test_the_forecast_follows_growth_and_weekends_through_a_spike_and_an_outage(
 
 
 def test_a_young_shop_is_not_forecast_from_the_days_before_it_opened(spark):
-    for row in dicts(forecast_orders(daily_orders(spark, growing_with_weekends(range(-35, 14))), JUNE)):
+    counts = growing_with_weekends(range(-35, 14))
+    for row in dicts(forecast_orders(daily_orders(spark, counts), JUNE)):
         assert row["forecast_orders"] == pytest.approx(row["actual_orders"], rel=0.05)
 
 
@@ -146,5 +187,5 @@ def test_segments_are_tight_and_customers_are_nearest_their_own(spark, sample_ta
 
 
 def test_fewer_distinct_customers_than_segments_are_no_obstacle(spark):
-    rows = [event("a", customer_id=name, amount=amount) for name, amount in [("", None), ("b", -4.0)]]
+    rows = [event("a", customer_id="", amount=None), event("a", customer_id="b", amount=-4.0)]
     assert values(segment_customers(orders(spark, *rows), JUNE), "segment") == [0, 0]

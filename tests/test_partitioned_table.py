@@ -103,7 +103,8 @@ def test_a_wider_append_adds_columns_and_leaves_old_files(spark, table):
     before = data_files(table.path)
     table.append(orders(spark, event("c", "2026-06-06")).withColumn("channel", F.lit("app")))
     for view in (table, in_a_new_catalog(table)):
-        assert values(view.read(), "order_id", "channel") == [("a", None), ("b", None), ("c", "app")]
+        channels = values(view.read(), "order_id", "channel")
+        assert channels == [("a", None), ("b", None), ("c", "app")]
     assert before < data_files(table.path)
 
 

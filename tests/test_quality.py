@@ -1,7 +1,6 @@
 """Rules, the gate, and the finer-grained screenings built on them."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.jobs import screening
 from orderlake.operators.shaping import curate
@@ -9,8 +8,8 @@ from orderlake.quality.gate import QualityGateError, pass_gate
 from orderlake.quality.rules import Bound, evaluate
 from orderlake.quality.rulesets import evaluate_definitions
 from orderlake.quality.suggestions import suggest_rules
-from orderlake.sources.tables import load_table
-from tests.rows import at, dicts, event, events, orders, physical_plan, values
+from orderlake.sources.tables import load_table, small_table
+from tests.rows import EVENT_SCHEMA, at, dicts, event, events, orders, physical_plan, values
 
 
 def failures(rows) -> dict[str, int]:
@@ -33,7 +32,8 @@ def failures(rows) -> dict[str, int]:
     ],
 )
 def test_each_fault_breaks_exactly_its_rule(spark, change, broken):
-    assert failures(events(spark, event("a"), event("b") | change)) == ({broken: 1} if broken else {})
+    table = events(spark, event("a"), event("b") | change)
+    assert failures(table) == ({broken: 1} if broken else {})
 
 
 def test_an_empty_table_fails_only_the_row_count(spark):
@@ -41,7 +41,8 @@ def test_an_empty_table_fails_only_the_row_count(spark):
 
 
 def test_all_rules_share_one_scan(spark, sample_tables):
-    assert physical_plan(evaluate(load_table(spark, sample_tables, "order_events"))).count("Scan") == 1
+    outcomes = evaluate(load_table(spark, sample_tables, "order_events"))
+    assert physical_plan(outcomes).count("Scan") == 1
 
 
 def test_the_made_up_tables_lie_on_both_sides_of_the_gate(spark, awkward_tables, faulty_tables):
@@ -55,7 +56,8 @@ def test_a_failed_gate_records_all_outcomes_and_names_the_failures(spark, lake):
     with pytest.raises(QualityGateError, match="amount must be >= 0") as refusal:
         pass_gate(events(spark, event("a", amount=-1.0, quantity=0)), log, "run-1")
 
-    assert [rule.rule for rule in refusal.value.failed] == ["amount_not_negative", "quantity_positive"]
+    failed = [outcome.rule for outcome in refusal.value.failed]
+    assert failed == ["amount_not_negative", "quantity_positive"]
     assert values(log.read(), "outcome") == ["Failed"] * 2 + ["Passed"] * 5
 
 
@@ -73,8 +75,8 @@ def test_a_bad_batch_is_held_back_whole_and_good_ones_are_published_once(spark,
         2: [event("a"), event("b", quantity=0, category="toys")],
         3: [event(None)],
     }
-    first, *others = (events(spark, *rows).withColumn("batch_id", F.lit(n)) for n, rows in batches.items())
-    feed = first.union(others[0]).union(others[1])
+    rows = (row | {"batch_id": batch_id} for batch_id in batches for row in batches[batch_id])
+    feed = small_table(spark, rows, f"batch_id bigint, {EVENT_SCHEMA}")
     screening.gate_each_batch(lake, feed)
     verdicts = screening.gate_each_batch(lake, feed)
 
@@ -93,12 +95,16 @@ def test_a_good_later_copy_does_not_rescue_a_quarantined_order(spark, lake):
     for run in (feed, feed, events(spark, later_copy)):
         screening.publish_or_quarantine(lake, run)
     assert values(lake.orders(), "order_id") == ["a"]
-    assert values(lake.quarantine.read(), "order_id", "failed_rules") == [("b", "amount_not_negative")]
+    held = values(lake.quarantine.read(), "order_id", "failed_rules")
+    assert held == [("b", "amount_not_negative")]
 
 
 def test_a_failing_streak_spans_runs_and_days_without_rows(spark, lake):
     def check(amounts: dict[int, float]):
-        rows = [event("a", amount=it, arrived_at=at(f"2026-07-0{day}")) for day, it in amounts.items()]
+        rows = (
+            event("a", amount=amount, arrived_at=at(f"2026-07-0{day}"))
+            for day, amount in amounts.items()
+        )
         screening.check_each_day(lake, events(spark, *rows))
 
     check({1: -1.0, 2: 1.0, 3: -1.0})
@@ -115,11 +121,13 @@ def test_suggestions_ignore_dirt_and_the_columns_the_gate_checks(spark):
         for n in range(390)
     ]
     rows[0]["country"] = "Frnace"
-    existing = [{"rule_id": 8, "rule_kind": "bound", "column_name": "unit_price", "comparison": "<"}]
+    upper_bound = {"rule_kind": "bound", "column_name": "unit_price", "comparison": "<"}
+    existing = [upper_bound | {"rule_id": 8}]
     suggested = dicts(suggest_rules(orders(spark, *rows), existing))
     by_concern = {(it["column_name"], it["comparison"] or it["rule_kind"]): it for it in suggested}
 
-    assert not {"amount", "quantity", "category", "order_id", "day"} & {name for name, _ in by_concern}
+    columns = {name for name, _ in by_concern}
+    assert not {"amount", "quantity", "category", "order_id", "day"} & columns
     assert not {("customer_id", "in_set"), ("payment_method", "complete")} & by_concern.keys()
     assert by_concern["country", "in_set"]["allowed_values"] == ["FR", "US"]
     assert by_concern["country", "in_set"]["violations"] == 1

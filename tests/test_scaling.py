@@ -45,9 +45,10 @@ def partitioned_tables(spark, faulty_tables, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "plan", [reports.revenue_by_category, reports.orders_by_country, governance.run_governed_reports]
+    "plan",
+    [reports.revenue_by_category, reports.orders_by_country, governance.run_governed_reports],
 )
-def test_a_daily_report_reads_only_its_own_partition(spark, faulty_tables, partitioned_tables, plan):
+def test_a_daily_report_reads_only_its_partition(spark, faulty_tables, partitioned_tables, plan):
     assert bag(plan(spark, partitioned_tables)) == bag(plan(spark, faulty_tables))
 
 

@@ -27,7 +27,7 @@ def test_events_are_cleaned_deduplicated_and_dated(spark):
 
 def test_a_typed_time_is_accepted_and_old_date_parts_are_replaced(spark):
     typed = orders(spark, event("a", "2026-06-25T23:59:00")).withColumn("day", F.lit("stale"))
-    without_zone = typed.withColumn("event_time", F.lit("2026-06-25 23:59:00").cast("timestamp_ntz"))
+    without_zone = typed.withColumn("event_time", F.expr("TIMESTAMP_NTZ '2026-06-25 23:59:00'"))
     for rows in (typed, without_zone):
         assert values(curate(rows), "event_time", "day") == [(at("2026-06-25T23:59:00"), 25)]
 

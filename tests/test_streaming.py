@@ -11,12 +11,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake.jobs.curation import run_curation
+from orderlake.jobs.incremental import curate_new_files
 from orderlake.operators.load_testing import generate_orders
 from orderlake.plans.index import all_plans
 from orderlake.sources.crawler import crawl
 from orderlake.sources.inbox import send_orders, stream_records
 from orderlake.sources.tables import load_table
-from orderlake.streaming import batches, curation, double_submits, gaps, health, redeliveries, revenue
+from orderlake.streaming import (
+    batches,
+    curation,
+    double_submits,
+    gaps,
+    health,
+    redeliveries,
+    revenue,
+)
 from orderlake.streaming.landing import FlushPolicy, land
 from orderlake.streaming.running import arriving, drain
 from tests.comparing import assert_matches_sql
@@ -24,7 +33,7 @@ from tests.rows import Stopped, at, bag, data_files, event, events, records, val
 
 PLANS = all_plans()
 
-# For each plan: the module and function of its job, the table it streams, and how to read the result.
+# For each plan: its job's module and function, the table it streams, and the result's reader.
 JOBS = {
     "stream_curate_earliest": (curation, "curate_earliest", "order_events", lambda it: it.orders()),
     "stream_drop_redeliveries": (
@@ -33,7 +42,12 @@ JOBS = {
         "delivery_records",
         redeliveries.read_first_deliveries,
     ),
-    "stream_hourly_revenue": (revenue, "track_hourly_revenue", "order_events", revenue.read_hourly_revenue),
+    "stream_hourly_revenue": (
+        revenue,
+        "track_hourly_revenue",
+        "order_events",
+        revenue.read_hourly_revenue,
+    ),
     "stream_feed_health": (health, "monitor_health", "delivery_records", health.read_health),
     "stream_feed_gaps": (gaps, "alert_on_gaps", "order_events", gaps.read_gaps),
     "stream_double_submit_alerts": (
@@ -86,7 +100,8 @@ def test_many_restarts_and_a_replay_of_every_batch_change_nothing(
 
 def land_now(lake, delivered, **options) -> None:
     delivered.write.parquet(lake.folder("feed"), mode="append")
-    land(lake.spark.readStream.schema(delivered.schema).parquet(lake.folder("feed")), lake, **options)
+    stream = lake.spark.readStream.schema(delivered.schema).parquet(lake.folder("feed"))
+    land(stream, lake, **options)
 
 
 def test_payloads_land_unchanged_as_gzip_lines_and_malformed_records_whole(spark, lake):
@@ -138,7 +153,7 @@ def test_files_of_a_batch_that_never_committed_are_not_read(spark, lake):
     crawl(lake.raw, lake.raw_table)
     assert values(lake.raw_table.read(), "order_id", "day") == [("a", 4), ("c", 5)]
     assert len(lake.raw_table.partitions()) == 2
-    assert run_curation(lake) == 2
+    assert (curate_new_files(lake), run_curation(lake)) == (2, 0)
 
 
 def test_every_repeat_prolongs_the_memory_and_silence_ends_it(spark, lake):
@@ -149,7 +164,8 @@ def test_every_repeat_prolongs_the_memory_and_silence_ends_it(spark, lake):
     passed = values(redeliveries.read_first_deliveries(lake), "arrived_at")
     assert passed == [at(arrivals[0]), at(arrivals[-1])]
 
-    [query] = feed(lake, redeliveries.drop_redeliveries, records(spark, "other", arrived="2026-07-07"))
+    days_later = records(spark, "other", arrived="2026-07-07")
+    [query] = feed(lake, redeliveries.drop_redeliveries, days_later)
     assert state_rows(query) == 2
 
 
@@ -158,7 +174,10 @@ def test_a_clock_running_ahead_makes_no_other_event_late(spark, lake):
         return event(order_id, time, arrived_at=at(arrived))
 
     waves = [
-        [arrives("ahead", "2027-01-01", "2026-07-02"), arrives("a", "2026-07-01T12:00:00", "2026-07-02")],
+        [
+            arrives("ahead", "2027-01-01", "2026-07-02"),
+            arrives("a", "2026-07-01T12:00:00", "2026-07-02"),
+        ],
         [arrives("a", "2026-07-01T12:00:00", "2026-07-02T11:00:00")],
         [
             arrives("just in time", "2026-07-01T12:00:00", "2026-07-02T12:00:00"),
@@ -188,7 +207,8 @@ def test_a_gap_is_found_across_batches_in_which_its_country_is_silent(spark, lak
     for country, minutes in [(None, 0), ("US", 10), ("US", 70), (None, 71)]:
         arrival = event("a", country=country, arrived_at=start + timedelta(minutes=minutes))
         feed(lake, gaps.alert_on_gaps, events(spark, arrival))
-    assert values(gaps.read_gaps(lake), "country", "silent_from", "gap_seconds") == [(None, start, 4260)]
+    found = values(gaps.read_gaps(lake), "country", "silent_from", "gap_seconds")
+    assert found == [(None, start, 4260)]
 
 
 def test_a_pair_is_found_at_the_edge_of_both_limits_and_reported_once(spark, lake):
@@ -200,7 +220,8 @@ def test_a_pair_is_found_at_the_edge_of_both_limits_and_reported_once(spark, lak
     for order_id, time, arrived in waves:
         row = event(order_id, time, arrived_at=at(arrived))
         feed(lake, double_submits.alert_on_double_submits, events(spark, row))
-    assert values(double_submits.read_double_submits(lake), "order_id_a", "order_id_b") == [("a", "b")]
+    pairs = values(double_submits.read_double_submits(lake), "order_id_a", "order_id_b")
+    assert pairs == [("a", "b")]
 
     again = event("a", "2026-07-03T00:06:00", arrived_at=at("2026-07-03T00:06:00"))
     feed(lake, double_submits.alert_on_double_submits, events(spark, again))
