@@ -33,7 +33,9 @@ from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.crawler import crawl
 from orderlake.sources.inbox import send_orders, stream_records
 from orderlake.sources.partitioned import SchemaChangeError
+from orderlake.streaming.feeds import RECORD_JOBS
 from orderlake.streaming.landing import FlushPolicy, land
+from orderlake.streaming.running import drain, keep_running
 
 Result = DataFrame | dict | None
 
@@ -53,6 +55,16 @@ def _land(lake: Lake, args: Namespace) -> Result:
     land(records, lake, flush, follow=args.follow)
 
 
+def _stream(lake: Lake, args: Namespace) -> Result:
+    """Run streaming jobs on the inbox; their tables go under the work path."""
+    records, flush = _record_stream(lake, args)
+    writers = [writer for name in args.jobs for writer in RECORD_JOBS[name](records, lake)]
+    if args.follow:
+        keep_running(writers, flush.interval_seconds)
+    else:
+        drain(writers)
+
+
 def _crawl(lake: Lake, _: Namespace) -> Result:
     """Register the raw zone as a table, finding its columns from the files."""
     crawl(lake.raw, lake.raw_table)
@@ -158,6 +170,8 @@ def _parser() -> ArgumentParser:
     flush = ArgumentParser(add_help=False, parents=[inbox])
     flush.add_argument("--flush-seconds", type=int, default=FlushPolicy.interval_seconds)
     flush.add_argument("--flush-bytes", type=int, default=FlushPolicy.size_bytes)
+    follow = ArgumentParser(add_help=False, parents=[flush])
+    follow.add_argument("--follow", action="store_true", help="keep running")
     gated = ArgumentParser(add_help=False)
     gated.add_argument("--run-id", help="the name under which rule outcomes are recorded")
     role = ArgumentParser(add_help=False)
@@ -176,7 +190,8 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--seed", type=int, help="by default a new one")
     generate.add_argument("--event-time", help="ISO-8601 text; by default now")
     generate.add_argument("--violations", action="store_true", help="plant rule-breaking values")
-    command("land", _land, flush).add_argument("--follow", action="store_true", help="keep running")
+    command("land", _land, follow)
+    command("stream", _stream, follow).add_argument("jobs", nargs="+", choices=list(RECORD_JOBS))
     command("crawl", _crawl)
     curate = command("curate", _curate, gated)
     curate.add_argument("--add-fields", metavar="DDL", help='such as "channel string"')

@@ -20,6 +20,8 @@ _DATA_FREE_LEAVES = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef
 # How SQL that calls Java methods or shell commands shows in a plan's JSON form.
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|ScriptTransformation)"')
 
+_QUOTED_TEXT = r"'(?:[^'\\]|\\.)*'" + r'|"(?:[^"\\]|\\.)*"'
+
 
 class AccessDenied(PermissionError):
     """The role may not run the statement."""
@@ -28,21 +30,23 @@ class AccessDenied(PermissionError):
 def query_as(
     role: str, statement: str, table: CatalogEntry, roles: Mapping[str, Collection[str]] = ROLES
 ) -> DataFrame:
-    """Resolve a query in which the table's bare name stands for the columns the role may read.
+    """Resolve a query in which the table's name stands for the columns that the role may read.
 
     The query is first resolved against a stand-in that has those columns and no data. It is refused
     if that fails for want of a hidden column, wherever it is used, or if it still reaches stored
-    data, by a qualified name, a view or a file path. Anything but a query is a syntax error.
+    data, as through a view or a file path. Of commands, only SHOW PARTITIONS is understood.
     """
     if role not in roles:
         raise AccessDenied(f"There is no role {role!r}.")
-    spark, fields = table.spark, table.read().schema.fields
+    query = _without_database(statement.strip().rstrip(";"), table)
+    if query.replace("`", "").lower().split() == ["show", "partitions", table.table.lower()]:
+        return table.show_partitions()
+    fields = table.read().schema.fields
     hidden = {name.lower() for name in roles[role]}
     allowed = [field for field in fields if field.name.lower() not in hidden]
 
     def resolve(source: str) -> DataFrame:
-        query = statement.strip().rstrip(";")
-        return spark.sql(f"WITH {quoted(table.table)} AS ({source}) (\n{query}\n)")
+        return table.spark.sql(f"WITH {quoted(table.table)} AS ({source}) (\n{query}\n)")
 
     try:
         rehearsal = resolve(_stand_in(allowed))
@@ -68,6 +72,12 @@ def run_as(role: str, statement: str, table: CatalogEntry, result_path: str) ->
     return table.spark.read.schema(result.schema).parquet(result_path)
 
 
+def _without_database(query: str, table: CatalogEntry) -> str:
+    """Shorten ``database.table`` outside quoted text. A spelling that this misses gets refused."""
+    prefix = rf"(?<![\w.`])`?{re.escape(table.database)}`?\.(?=`?{re.escape(table.table)}\b)"
+    return re.sub(f"({_QUOTED_TEXT})|{prefix}", r"\1", query, flags=re.IGNORECASE)
+
+
 def _stand_in(fields: Collection[StructField]) -> str:
     schema = StructType(list(fields)).toNullable().toDDL()
     return f"SELECT inline(CAST(array() AS array<struct<{schema}>>))"

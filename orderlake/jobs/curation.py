@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, FractionalType, StructField, StructTyp
 from orderlake.functions.columns import column
 from orderlake.functions.numbers import parse_number
 from orderlake.lake import Lake
+from orderlake.operators.joins import sift
 from orderlake.operators.shaping import curate
 from orderlake.quality.gate import pass_gate
 from orderlake.quality.rules import ORDER_RULES, Rule
@@ -65,14 +66,15 @@ def append_unpublished(
 def not_yet_in(
     table: PartitionedTable, orders: DataFrame, keys: Sequence[str] = ("order_id",)
 ) -> DataFrame:
-    """The rows whose key the table lacks. Only the table's key columns are read.
+    """Those of the cached ``orders`` whose key the table lacks. Only its key columns are read.
 
     Whatever a stopped run managed to write is registered first, and so counts as being there.
     """
     if not table.folders():
         return orders
     table.register()
-    return orders.join(table.read().select(*keys).distinct(), list(keys), "left_anti")
+    stored = sift(table.read().select(*keys), orders, keys).distinct()
+    return orders.join(stored, list(keys), "left_anti")
 
 
 def add_fields(lake: Lake, fields: StructType) -> None:

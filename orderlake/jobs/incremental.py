@@ -12,7 +12,7 @@ from orderlake.operators.shaping import curate
 from orderlake.quality.gate import QualityGateError, pass_gate
 from orderlake.quality.rules import ORDER_RULES, RowCount, Rule
 from orderlake.schema import ORDER_FIELDS
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import cached, materialize
 from orderlake.streaming.batches import for_each_batch
 from orderlake.streaming.running import drain
 
@@ -36,7 +36,8 @@ def curate_new_files(
     appended, refusals = [], []
 
     def publish(events: DataFrame, _batch_id: int) -> None:
-        orders = materialize(not_yet_in(lake.curated, curate(typed(events, further))), "increment")
+        with cached(curate(typed(events, further))) as shaped:
+            orders = materialize(not_yet_in(lake.curated, shaped), "increment")
         try:
             pass_gate(orders, lake.quality_log(CURATION), f"{run_id}/{len(appended)}", rules)
         except QualityGateError as refusal:

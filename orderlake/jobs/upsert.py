@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.lake import Lake
+from orderlake.operators.joins import sift
 from orderlake.operators.shaping import curate
 from orderlake.quality.gate import pass_gate
 from orderlake.sources.partitioned import PartitionedTable
@@ -11,10 +12,6 @@ from orderlake.sources.scratch import cached, materialize
 
 UPSERT = "upsert"
 
-# Up to this many incoming ids, their 8-byte digests are broadcast to sift the stored table as it is
-# scanned. Beyond it, all stored ids are aggregated and shuffled.
-_MAX_BROADCAST_IDS = 2_000_000
-
 
 def upsert_earliest(
     lake: Lake, events: DataFrame, run_id: str | None = None, action_column: str | None = None
@@ -61,10 +58,8 @@ def _compare_with_stored(table: PartitionedTable, orders: DataFrame, rank: Colum
     An id's set of partitions is bounded by the calendar, however many rows it has.
     """
     placed = ("order_id", rank.alias("rank"), table.partition_name().alias("partition"))
-    offered, candidates = orders.select(*placed), table.read().select(*placed)
-    if orders.count() <= _MAX_BROADCAST_IDS:
-        digests = F.broadcast(orders.select(F.xxhash64("order_id").alias("digest")))
-        candidates = candidates.join(digests, F.xxhash64("order_id") == F.col("digest"), "semi")
+    offered = orders.select(*placed)
+    candidates = sift(table.read(), orders, ["order_id"]).select(*placed)
     stored = candidates.groupBy("order_id").agg(
         F.min("rank").alias("stored_rank"), F.collect_set("partition").alias("stored_in")
     )

@@ -1,4 +1,4 @@
-"""Joining rows to facts about their groups, where one group may hold much of the table."""
+"""Joins that hold up when one key has much of a table, or one side dwarfs the other."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,9 @@ from orderlake.functions.columns import column
 # A key that holds this share of the rows is salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.02
 
+# The most 8-byte digests that are ever broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -49,3 +52,16 @@ def join_groups(
     aliases = {key: f"_group_key_{index}" for index, key in enumerate(keys)}
     same_group = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out a large table before it is shuffled to meet a ``wanted`` one that may be small.
+
+    ``wanted`` is counted, so it should be cached. If it is small, the digests of its keys are
+    broadcast and rows with other keys are dropped as they are scanned. If not, all rows stay.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    digest = F.xxhash64(*map(column, keys))
+    digests = F.broadcast(wanted.select(digest.alias("_digest")))
+    return rows.join(digests, digest == F.col("_digest"), "left_semi")

@@ -19,10 +19,16 @@ def start_session(
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session sized for one machine, whose disk lists folders faster than a job could."""
+    """A session for one machine, where fixed costs outweigh the data."""
     sized = {
         "spark.sql.shuffle.partitions": str(cores),
+        # A local disk lists folders faster than a Spark job could.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Let all jobs and streams share their generated code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Recording where each column expression was written costs more than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return start_session(f"local[{cores}]", {**sized, **(settings or {})})

@@ -10,7 +10,7 @@ from orderlake.lake import Lake
 from orderlake.schema import DATE_PARTS
 from orderlake.sources.raw_zone import ERROR_FILE_OPTIONS, lines_by_arrival, malformed, well_formed
 from orderlake.sources.writing import session_settings
-from orderlake.streaming.running import drain, run
+from orderlake.streaming.running import drain, keep_running
 
 Sink = Callable[[DataFrame, Lake], DataStreamWriter]
 
@@ -74,7 +74,9 @@ def land(
     Nothing is cleaned or deduplicated. Both destinations are file sinks, whose logs make a restart
     neither lose nor repeat a record.
     """
-    every_interval = f"{flush.interval_seconds} seconds"
-    writers = [sink(records, lake).trigger(processingTime=every_interval) for sink in sinks]
+    writers = [sink(records, lake) for sink in sinks]
     with session_settings(records.sparkSession, flush.task_settings()):
-        (run if follow else drain)(writers)
+        if follow:
+            keep_running(writers, flush.interval_seconds)
+        else:
+            drain(writers)

@@ -66,5 +66,7 @@ def track_hourly_revenue(
 
 def read_hourly_revenue(lake: Lake) -> DataFrame:
     """The hourly table as it stands, with revenue rounded to cents."""
-    totals = lake.entry(HOURLY_REVENUE).read().select("hour_start", "category", "events", "revenue")
+    table = lake.table(HOURLY_REVENUE, MONTH_PARTS)
+    table.register()
+    totals = table.read().select("hour_start", "category", "events", "revenue")
     return totals.withColumn("revenue", round_money(F.col("revenue")))

@@ -17,7 +17,7 @@ _POLL_SECONDS = 5
 _WAVE_ROWS_PER_CORE = 1_000_000
 
 
-def run(writers: Sequence[DataStreamWriter]) -> None:
+def _run(writers: Sequence[DataStreamWriter]) -> None:
     """Run writers side by side until all have ended. If one fails, stop the rest and raise."""
     queries = []
     try:
@@ -31,7 +31,12 @@ def run(writers: Sequence[DataStreamWriter]) -> None:
 
 def drain(writers: Sequence[DataStreamWriter]) -> None:
     """Process what has arrived since the writers' checkpoints, then stop."""
-    run([writer.trigger(availableNow=True) for writer in writers])
+    _run([writer.trigger(availableNow=True) for writer in writers])
+
+
+def keep_running(writers: Sequence[DataStreamWriter], interval_seconds: int) -> None:
+    """Process what has arrived at every interval, until the queries are stopped."""
+    _run([writer.trigger(processingTime=f"{interval_seconds} seconds") for writer in writers])
 
 
 def arriving(

@@ -1,14 +1,25 @@
 """The command line, from generated orders to a report."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from orderlake.cli import main
 from orderlake.plans.index import all_plans
+from orderlake.streaming.feeds import RECORD_JOBS
+from orderlake.streaming.health import read_health
+from orderlake.streaming.redeliveries import read_first_deliveries
+from orderlake.streaming.revenue import read_hourly_revenue
 from tests.rows import values
 
 
+@pytest.fixture
+def lake(lake):
+    """A lake with the default work path, as the commands below get it."""
+    return replace(lake, work_path=None)
+
+
 @pytest.fixture
 def run(lake, capsys):
     """Run a command on the test's lake, check its exit status and return what it printed."""
@@ -54,6 +65,16 @@ def test_maintenance_commands_keep_the_orders(run, lake):
     assert len(json.loads(run("superseded"))["superseded"]) == 3
 
 
+def test_all_streaming_jobs_run_side_by_side_on_the_inbox(run, lake):
+    sent = json.loads(run("generate", "--seed", "1"))["sent"]
+    run("stream", *RECORD_JOBS)
+    published = lake.orders().count()
+    assert 85 <= published <= 100
+    assert sum(values(read_health(lake), "records")) == sent
+    assert sum(values(read_hourly_revenue(lake), "events")) == published
+    assert published <= read_first_deliveries(lake).count() < sent
+
+
 def test_violations_stop_the_run(run, lake):
     run("generate", "--count", "1000", "--seed", "1", "--violations")
     assert "amount_not_negative" in run("end-to-end", status=1)

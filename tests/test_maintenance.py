@@ -4,12 +4,12 @@ from datetime import date
 
 import pytest
 
-from orderlake.jobs import upsert
 from orderlake.jobs.backfill import backfill
 from orderlake.jobs.compaction import compact
 from orderlake.jobs.repair import remove_repeats
 from orderlake.jobs.summary import build_summary, refresh_summary
 from orderlake.jobs.upsert import upsert_earliest
+from orderlake.operators import joins
 from orderlake.operators.load_testing import generate_orders
 from orderlake.operators.shaping import curate
 from orderlake.plans import maintenance, sql
@@ -66,7 +66,7 @@ def test_upsert_lets_the_earliest_event_win(spark, lake, stop_at):
 
 
 def test_an_upsert_too_large_to_broadcast_gives_the_same_table(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(upsert, "_MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     merged = maintenance.upsert_earliest_orders(spark, awkward_tables)
     assert_matches_sql(merged, maintenance.UPSERT_EARLIEST_ORDERS_SQL, awkward_tables)
 
