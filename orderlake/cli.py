@@ -29,7 +29,6 @@ from orderlake.plans.index import all_plans
 from orderlake.quality.gate import QualityGateError
 from orderlake.schema import CURATED_SCHEMA
 from orderlake.session import start_session
-from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.crawler import crawl
 from orderlake.sources.inbox import send_orders, stream_records
 from orderlake.sources.partitioned import SchemaChangeError
@@ -125,24 +124,24 @@ def _superseded(lake: Lake, _: Namespace) -> Result:
 
 def _register(lake: Lake, _: Namespace) -> Result:
     """Register the curated table and the analysts' view of it, and list the partitions."""
-    create_restricted_view(lake.analyst_view, _registered(lake))
+    lake.curated.register(CURATED_SCHEMA)
+    create_restricted_view(lake.analyst_view, lake.curated.entry)
     return lake.curated.entry.show_partitions()
 
 
 def _query(lake: Lake, args: Namespace) -> Result:
     """Run SQL on the table `curated` under a role, and store the result."""
-    return run_as(args.role, args.sql, _registered(lake), lake.result_folder(args.role))
+    return _submit(lake, args.role, args.sql)
 
 
 def _report(lake: Lake, args: Namespace) -> Result:
     """Run one of the two daily reports under a role, and store the result."""
-    statement = report_statements(args.day)[args.name]
-    return run_as(args.role, statement, _registered(lake), lake.result_folder(args.role))
+    return _submit(lake, args.role, report_statements(args.day)[args.name])
 
 
-def _registered(lake: Lake) -> CatalogEntry:
-    lake.curated.register(CURATED_SCHEMA)
-    return lake.curated.entry
+def _submit(lake: Lake, role: str, statement: str) -> DataFrame:
+    lake.curated.open(CURATED_SCHEMA)
+    return run_as(role, statement, lake.curated.entry, lake.result_folder(role))
 
 
 def _inbox(lake: Lake, args: Namespace) -> str:

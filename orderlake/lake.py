@@ -54,9 +54,8 @@ class Lake:
         return PartitionedTable(self.entry("curated"), self.curated_path.rstrip("/"))
 
     def orders(self) -> DataFrame:
-        """Register the curated table and read it. Before the first publication it is empty."""
-        self.curated.register(CURATED_SCHEMA)
-        return self.curated.read()
+        """The published orders, read by name. Before the first publication there are none."""
+        return self.curated.open(CURATED_SCHEMA)
 
     @property
     def analyst_view(self) -> CatalogEntry:

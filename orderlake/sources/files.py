@@ -1,6 +1,7 @@
-"""Small look-ups on whatever file system the session reaches. Nothing here deletes a file."""
+"""Small operations on whatever file system the session reaches. Nothing here deletes a file."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(target)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme and without a last slash."""
     file_system, located = _locate(spark, path)
@@ -45,22 +54,15 @@ def visible_entries(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, located = _locate(spark, path)
-    stream = file_system.open(located)
-    try:
+    with closing(file_system.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     folder, _, name = path.rpartition("/")
-    file_system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
-    try:
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, draft)
+    with closing(file_system.create(located, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    move(spark, draft, path)

@@ -62,11 +62,19 @@ class PartitionedTable:
         rows = self.entry.read()
         return rows if partitions is None else rows.where(self.partition_name().isin(*partitions))
 
+    def open(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows, for a reader: the table is registered only if the catalog lacks it."""
+        if self.entry.exists():
+            self.entry.refresh()
+        else:
+            self.register(schema)
+        return self.read()
+
     def register(self, schema: StructType | None = None) -> None:
         """Bring the catalog in line with the folder. Running it again changes nothing.
 
         A table that is not in the catalog takes its columns from its files, or from ``schema`` if
-        it has none. Jobs call this first, which also finishes what a stopped run left undone.
+        it has none. Writers call this first, which finishes what a stopped run left undone.
         """
         note = RewriteNote.newest(self.spark, self.path)
         folders = self._folders(note)

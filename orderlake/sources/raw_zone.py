@@ -35,6 +35,8 @@ ERROR_FILE_OPTIONS = {
 # gzip cannot be split, so a file must stay small enough for one task to read.
 MAX_LINES_PER_FILE = 1_000_000
 
+_STREAM_LOG = "_spark_metadata"
+
 
 def well_formed(records: DataFrame) -> DataFrame:
     """The records whose payload is exactly one JSON object, whatever its fields hold."""
@@ -47,13 +49,31 @@ def malformed(records: DataFrame) -> DataFrame:
 
 
 def lines_by_arrival(records: DataFrame) -> DataFrame:
-    """Payloads with the zero-padded UTC date of their arrival, the shape that lands."""
+    """Payloads with the zero-padded UTC date of their arrival, the shape that lands.
+
+    A line break in valid JSON is mere white space. It becomes a space, so an event stays one line.
+    """
     dated = records.withColumns(padded_date_parts(utc_date("arrived_at")))
-    return dated.select("payload", *DATE_PARTS)
+    line = F.replace(F.replace("payload", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return dated.select(line.alias("payload"), *DATE_PARTS)
+
+
+def is_streamed(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream writes the folder. Readers then see only the files in that stream's log."""
+    return files.exists(spark, f"{folder}/{_STREAM_LOG}")
+
+
+def require_writer(spark: SparkSession, folder: str, streaming: bool) -> None:
+    """Refuse to mix batch and stream files in a folder, as the former would never be read."""
+    in_use = is_streamed(spark, folder) or files.visible_entries(spark, folder)
+    if in_use and is_streamed(spark, folder) != streaming:
+        other_writer = "batch jobs" if streaming else "a stream"
+        raise ValueError(f"{folder} is already written by {other_writer}.")
 
 
 def append_lines(records: DataFrame, folder: str, compression: str = "gzip") -> None:
     """Append payloads, one per line, to arrival-date folders."""
+    require_writer(records.sparkSession, folder, streaming=False)
     lines = gather_partitions(lines_by_arrival(records), DATE_PARTS)
     with write_settings(records.sparkSession):
         writer = lines.write.mode("append").partitionBy(*DATE_PARTS)
@@ -112,6 +132,7 @@ class RawZone:
 
     def land_malformed(self, records: DataFrame) -> None:
         """Put the malformed ones among the records in the error folder."""
+        require_writer(self.spark, self.malformed_path, streaming=False)
         with write_settings(self.spark):
             writer = malformed(records).write.options(**ERROR_FILE_OPTIONS)
             writer.json(self.malformed_path, mode="append")
@@ -123,11 +144,12 @@ class RawZone:
         stream's log and skip the files of batches that were never committed.
         """
         schema, names = text_schema(fields), self._event_entries()
-        logs = files.matching(self.spark, self.path, "*/_spark_metadata")
-        streamed = {name for name in names if f"{name}/_spark_metadata" in logs}
-        groups = [*([name] for name in streamed), set(names) - streamed]
+        logs = files.matching(self.spark, self.path, f"*/{_STREAM_LOG}")
+        streamed = [[name] for name in names if f"{name}/{_STREAM_LOG}" in logs]
+        others = [name for name in names if [name] not in streamed]
+        groups = [*streamed, others] if others or not streamed else streamed
         scans = (
-            scan_json(self.spark, *(f"{self.path}/{name}" for name in sorted(group)), schema=schema)
+            scan_json(self.spark, *(f"{self.path}/{name}" for name in group), schema=schema)
             for group in groups
         )
         return reduce(DataFrame.union, scans)

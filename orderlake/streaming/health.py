@@ -48,6 +48,5 @@ def monitor_health(records: DataFrame, lake: Lake) -> list[DataStreamWriter]:
 
 def read_health(lake: Lake) -> DataFrame:
     """The health table as it stands, the hour in progress included."""
-    table = lake.table(FEED_HEALTH, MONTH_PARTS)
-    table.register()
-    return table.read().select("hour_start", *_COUNTERS, "max_lag_seconds")
+    hours = lake.table(FEED_HEALTH, MONTH_PARTS).open()
+    return hours.select("hour_start", *_COUNTERS, "max_lag_seconds")

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.lake import Lake
 from orderlake.schema import DATE_PARTS
-from orderlake.sources.raw_zone import ERROR_FILE_OPTIONS, lines_by_arrival, malformed, well_formed
+from orderlake.sources.raw_zone import (
+    ERROR_FILE_OPTIONS,
+    lines_by_arrival,
+    malformed,
+    require_writer,
+    well_formed,
+)
 from orderlake.sources.writing import session_settings
 from orderlake.streaming.running import drain, keep_running
 
@@ -46,6 +52,7 @@ class FlushPolicy:
 
 def land_events(records: DataFrame, lake: Lake) -> DataStreamWriter:
     """Write well-formed payloads as gzip lines in folders by arrival date."""
+    require_writer(lake.spark, lake.raw.events_path, streaming=True)
     writer = lines_by_arrival(well_formed(records)).writeStream.partitionBy(*DATE_PARTS)
     return writer.format("text").options(
         path=lake.raw.events_path,
@@ -56,6 +63,7 @@ def land_events(records: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def route_errors(records: DataFrame, lake: Lake) -> DataStreamWriter:
     """Write the records that are not one JSON object to the error folder."""
+    require_writer(lake.spark, lake.raw.malformed_path, streaming=True)
     writer = malformed(records).writeStream.format("json").options(**ERROR_FILE_OPTIONS)
     return writer.options(
         path=lake.raw.malformed_path, checkpointLocation=lake.checkpoint("route_errors")

@@ -66,7 +66,6 @@ def track_hourly_revenue(
 
 def read_hourly_revenue(lake: Lake) -> DataFrame:
     """The hourly table as it stands, with revenue rounded to cents."""
-    table = lake.table(HOURLY_REVENUE, MONTH_PARTS)
-    table.register()
-    totals = table.read().select("hour_start", "category", "events", "revenue")
+    hours = lake.table(HOURLY_REVENUE, MONTH_PARTS).open()
+    totals = hours.select("hour_start", "category", "events", "revenue")
     return totals.withColumn("revenue", round_money(F.col("revenue")))

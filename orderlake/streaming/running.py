@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderlake.sources import files
 from orderlake.sources.scratch import new_folder
-from orderlake.sources.writing import append_rows, session_settings
+from orderlake.sources.writing import session_settings
 
 StreamingJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
@@ -44,17 +44,22 @@ def arriving(
 ) -> Iterator[DataFrame]:
     """A stored table as a stream in order of ``arrived_at``, yielded anew as each wave arrives.
 
-    The waves are of equal duration.
+    The table is cut into waves of about equal size in one pass. Each is then moved into the folder
+    that the stream reads. That folder starts with an empty file, so a job runs at least one batch.
     """
     spark = rows.sparkSession
-    feed = new_folder(spark, "replay")
+    waiting, feed = new_folder(spark, "waves"), new_folder(spark, "feed")
     arrival = F.unix_micros("arrived_at")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    cuts = [first + (last + 1 - first) * wave // waves for wave in range(waves + 1)]
-    for start, end in pairwise(cuts):
-        ends = (F.timestamp_micros(F.lit(micros)) for micros in (start, end - 1))
-        append_rows(rows.where(F.col("arrived_at").between(*ends)), feed)
-        yield spark.readStream.schema(rows.schema).options(**source_options or {}).parquet(feed)
+    [ends] = rows.agg(F.percentile_approx(arrival, [n / waves for n in range(waves)], 100)).first()
+    wave = sum(((arrival > end).cast("int") for end in (ends or [])[1:]), F.lit(0))
+    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
+    rows.limit(0).write.parquet(feed)
+
+    reader = spark.readStream.schema(rows.schema).options(**source_options or {})
+    for number in range(waves):
+        if files.exists(spark, f"{waiting}/wave={number}"):
+            files.move(spark, f"{waiting}/wave={number}", f"{feed}/wave-{number}")
+        yield reader.parquet(feed, recursiveFileLookup=True)
 
 
 def replay(rows: DataFrame, job: StreamingJob, waves: int = 2) -> None:

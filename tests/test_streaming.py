@@ -5,6 +5,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderlake.jobs.curation import run_curation
 from orderlake.jobs.incremental import curate_new_files
+from orderlake.lake import Lake
 from orderlake.operators.load_testing import generate_orders
 from orderlake.plans.index import all_plans
 from orderlake.sources.crawler import crawl
@@ -98,6 +100,19 @@ def test_many_restarts_and_a_replay_of_every_batch_change_nothing(
     assert_matches_sql(read(lake), PLANS[name].sql, faulty_tables)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_several_batches_in_one_run_change_nothing(spark, lake, awkward_tables, name):
+    module, job_name, table, read = JOBS[name]
+    rows = load_table(spark, awkward_tables, table)
+    for start, end in pairwise(map(at, ["2026-01-01", "2026-06-25", "2026-06-26", "2027-01-01"])):
+        wave = rows.where((rows.arrived_at >= start) & (rows.arrived_at < end))
+        wave.write.parquet(lake.folder("feed"), mode="append")
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+    backlog = reader.parquet(lake.folder("feed"))
+    drain(getattr(module, job_name)(backlog, lake))
+    assert_matches_sql(read(lake), PLANS[name].sql, awkward_tables)
+
+
 def land_now(lake, delivered, **options) -> None:
     delivered.write.parquet(lake.folder("feed"), mode="append")
     stream = lake.spark.readStream.schema(delivered.schema).parquet(lake.folder("feed"))
@@ -116,6 +131,21 @@ def test_payloads_land_unchanged_as_gzip_lines_and_malformed_records_whole(spark
     assert bag(lake.raw.read_malformed()) == bag(delivered.where("length(payload) < 5"))
 
 
+def test_batch_and_stream_files_are_never_mixed_in_one_folder(spark, lake):
+    delivered, other_lake = records(spark, event("a")), Lake.scratch(spark)
+    land_now(lake, delivered)
+    with pytest.raises(ValueError, match="by a stream"):
+        lake.raw.land(delivered)
+    other_lake.raw.land(delivered)
+    with pytest.raises(ValueError, match="by batch jobs"):
+        land_now(other_lake, delivered)
+
+
+def test_a_pretty_printed_payload_lands_as_one_line(spark, lake):
+    land_now(lake, records(spark, '{\r\n  "order_id": "a\\nb"\n}\n'))
+    assert values(lake.raw.read_events(), "order_id") == ["a\nb"]
+
+
 def test_the_flush_size_bounds_the_files_but_not_what_one_batch_takes(spark, lake):
     flush, inbox = FlushPolicy(size_bytes=100_000), lake.folder("inbox")
     send_orders(generate_orders(spark, 3_000, "2026-07-04", seed=1).rows, inbox, max_records=100)
