@@ -69,7 +69,10 @@ def run_as(role: str, statement: str, table: CatalogEntry, result_path: str) ->
     """Run a query under a role, store its result in a new folder, and return the stored rows."""
     result = query_as(role, statement, table)
     result.write.parquet(result_path)
-    return table.spark.read.schema(result.schema).parquet(result_path)
+    stored = table.spark.read.schema(result.schema).parquet(result_path)
+    # Spark reads the largest file first, whereas a sorted result lies in the order of file names.
+    several_files = len(stored.inputFiles()) > 1
+    return stored.orderBy("_metadata.file_name", "_metadata.row_index") if several_files else stored
 
 
 def _without_database(query: str, table: CatalogEntry) -> str:

@@ -20,10 +20,6 @@ class Footprint(NamedTuple):
     files: int
     size_bytes: int
 
-    def is_fragmented(self, target_bytes: int) -> bool:
-        """Whether its files, apart from one, average under half the target size."""
-        return self.files > 1 + 2 * self.size_bytes / target_bytes
-
 
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the fragmented partitions with files of about the target size, changing no row.
@@ -33,11 +29,12 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
     """
     table.register()
     before = _footprints(table, table.entry.partitions())
-    after, latest = dict(before), before
-    while fragmented := {name: it for name, it in latest.items() if it.is_fragmented(target_bytes)}:
+    after, fragmented = dict(before), _fragmented(before, target_bytes)
+    while fragmented:
         table.replace(_deal_to_files(table, fragmented, target_bytes), fragmented, keep_layout=True)
-        latest = _footprints(table, fragmented)
-        after |= latest
+        rewritten = _footprints(table, fragmented)
+        after |= rewritten
+        fragmented = _fragmented(rewritten, target_bytes)
     report = (
         {
             "partition_name": name,
@@ -56,6 +53,15 @@ def _footprints(table: PartitionedTable, partitions: Collection[str]) -> dict[st
     return {name: Footprint(files, size_bytes) for name, files, size_bytes in totals}
 
 
+def _fragmented(partitions: Mapping[str, Footprint], target_bytes: int) -> dict[str, Footprint]:
+    """The partitions whose files, apart from one, average under half the target size."""
+    return {
+        name: footprint
+        for name, footprint in partitions.items()
+        if footprint.files > 1 + 2 * footprint.size_bytes / target_bytes
+    }
+
+
 def _deal_to_files(
     table: PartitionedTable, partitions: Mapping[str, Footprint], target_bytes: int
 ) -> DataFrame:
@@ -68,7 +74,8 @@ def _deal_to_files(
         files = math.ceil(footprint.size_bytes / target_bytes)
         shares.append({"_partition": name, "_first_file": planned, "_files": files})
         planned += files
-    full_files = math.ceil(sum(it.size_bytes for it in partitions.values()) / target_bytes)
+    total_bytes = sum(footprint.size_bytes for footprint in partitions.values())
+    full_files = math.ceil(total_bytes / target_bytes)
     tasks = min(planned, max(full_files, table.spark.sparkContext.defaultParallelism))
 
     rows = table.read(partitions)

@@ -19,8 +19,8 @@ from orderlake.quality.rules import (
     Rule,
     broken_rule_names,
     evaluate,
-    judge,
     measure,
+    to_outcomes,
 )
 from orderlake.sources.scratch import cached, materialize
 
@@ -33,13 +33,13 @@ def gate_each_batch(
 ) -> DataFrame:
     """Treat every ``batch_id`` as a run of its own, publishing it whole or not at all.
 
-    All batches are shaped and judged together, in one pass. Returns a verdict per batch.
+    All batches are shaped and checked together, in one pass. Returns a verdict per batch.
     """
     keys = ("batch_id", "order_id")
     received = events.groupBy("batch_id").agg(F.count("*").alias("rows_in"))
     with cached(curate(events, keys)) as orders:
         measured = received.join(measure(orders, rules, by=["batch_id"]), "batch_id", "left")
-        outcomes = judge(materialize(measured, "batch-measures"), rules)
+        outcomes = to_outcomes(materialize(measured, "batch-measures"), rules)
         lake.quality_log(BATCH_GATE).record(outcomes, F.col("batch_id"))
         verdicts = _batch_verdicts(outcomes, rules)
         passing = verdicts.where("published").select("batch_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.lake import Lake
-from orderlake.operators.joins import sift
+from orderlake.operators.joins import find_hot, join_groups, sift
 from orderlake.operators.shaping import curate
 from orderlake.quality.gate import pass_gate
 from orderlake.sources.partitioned import PartitionedTable
@@ -12,6 +12,8 @@ from orderlake.sources.scratch import cached, materialize
 
 UPSERT = "upsert"
 
+_KEY = ["order_id"]
+
 
 def upsert_earliest(
     lake: Lake, events: DataFrame, run_id: str | None = None, action_column: str | None = None
@@ -46,8 +48,10 @@ def merge_lowest(
     table.widen(incoming.schema)
 
     rewritten = table.partition_name().isin(*partitions)
-    staying = table.read(partitions).join(beaten, "order_id", "left_anti")
-    table.replace(incoming.where(rewritten).unionByName(staying), partitions)
+    if partitions:
+        stored = table.read(partitions)
+        staying = join_groups(stored, beaten, _KEY, "left_anti", hot=find_hot(stored, _KEY))
+        table.replace(incoming.where(rewritten).unionByName(staying), partitions)
     table.append(incoming.where(~rewritten))
     return partitions
 
@@ -59,7 +63,7 @@ def _compare_with_stored(table: PartitionedTable, orders: DataFrame, rank: Colum
     """
     placed = ("order_id", rank.alias("rank"), table.partition_name().alias("partition"))
     offered = orders.select(*placed)
-    candidates = sift(table.read(), orders, ["order_id"]).select(*placed)
+    candidates = sift(table.read(), orders, _KEY).select(*placed)
     stored = candidates.groupBy("order_id").agg(
         F.min("rank").alias("stored_rank"), F.collect_set("partition").alias("stored_in")
     )

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import or_zero
 from orderlake.schema import CATEGORIES, COUNTRIES, PAYMENT_METHODS
-from orderlake.sources.tables import collect_bounded
 
-MAX_CATEGORIES = 500
+# The model chooses among this many of the commonest categories. Rarer ones are typing mistakes.
+MAX_CATEGORIES = 50
 
 # The values that count as evidence. A null or any other value says nothing about the category.
 EVIDENCE = {"quantity": (1, 2, 3, 4, 5), "country": COUNTRIES, "payment_method": PAYMENT_METHODS}
@@ -45,13 +45,14 @@ class CategoryModel:
             F.array(*(F.count_if(F.col(name) == value) for value in values)).alias(name)
             for name, values in EVIDENCE.items()
         )
-        statistics = orders.dropna(subset=["category", "unit_price"]).groupBy("category").agg(
+        labelled = orders.dropna(subset=["category", "unit_price"])
+        statistics = labelled.groupBy("category").agg(
             F.count("*").alias("orders"),
             F.avg(_price_scale()).alias("mean"),
             F.var_pop(_price_scale()).alias("variance"),
             *evidence,
         )
-        return cls(sorted(collect_bounded(statistics, MAX_CATEGORIES, "categories")))
+        return cls(statistics.orderBy(F.desc("orders"), "category").take(MAX_CATEGORIES))
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_category`` and its ``confidence``. An untrained model returns no rows."""

@@ -56,7 +56,8 @@ def segment_customers(
 
 def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     """The features scaled to mean 0 and variance 1 over the rows. A constant one becomes 0."""
-    moments = rows.agg(*(F.array(F.avg(it), F.stddev_pop(it)) for it in features)).first()
+    pairs = (F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)
+    moments = rows.agg(*pairs).first()
     return [
         (feature - mean) / deviation if (deviation or 0) > _CONSTANT else F.lit(0.0)
         for feature, (mean, deviation) in zip(features, moments)

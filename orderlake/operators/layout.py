@@ -18,11 +18,10 @@ _PARTITION_FOLDER = r"^(raw/events|curated)/year=(\d{4})/month=(\d\d?)/day=(\d\d
 
 def partition_manifest(events: DataFrame, prefix: str) -> DataFrame:
     """The number of events per zero-padded date folder. Events without a valid time have none."""
-    dates = parse_event_time(events).select(utc_date("event_time").alias("event_date"))
-    counts = dates.groupBy("event_date").agg(F.count("event_date").alias("row_count"))
-    return counts.where(F.col("row_count") > 0).select(
-        partition_path(prefix, "event_date").alias("partition_path"), "row_count"
-    )
+    timed = parse_event_time(events).where(F.col("event_time").isNotNull())
+    counts = timed.groupBy(utc_date("event_time").alias("event_date")).count()
+    path = partition_path(prefix, "event_date")
+    return counts.select(path.alias("partition_path"), F.col("count").alias("row_count"))
 
 
 def _data_files(objects: DataFrame) -> DataFrame:
@@ -44,9 +43,9 @@ def small_files(
             F.count_if(F.col("size_bytes") < small_bytes).alias("small_files"),
         )
     )
-    return folders.withColumn(
-        "target_files", F.greatest(F.ceil(F.col("total_bytes") / target_bytes), F.lit(1))
-    ).withColumn("files_saved", F.greatest(F.col("files") - F.col("target_files"), F.lit(0)))
+    target_files = F.greatest(F.ceil(F.col("total_bytes") / target_bytes), F.lit(1))
+    files_saved = F.greatest(F.col("files") - target_files, F.lit(0))
+    return folders.withColumns({"target_files": target_files, "files_saved": files_saved})
 
 
 def partition_repairs(objects: DataFrame, registered: DataFrame) -> DataFrame:
@@ -65,7 +64,8 @@ def partition_repairs(objects: DataFrame, registered: DataFrame) -> DataFrame:
         .withColumns({part: piece.try_cast("int") for part, piece in zip(DATE_PARTS, pieces[1:])})
     )
     partition = ["table_name", *DATE_PARTS]
-    known = registered.select(*partition, F.rtrim("folder", F.lit("/")).alias("registered_folder"))
+    without_slashes = F.regexp_replace("folder", r"/+\z", "")
+    known = registered.select(*partition, without_slashes.alias("registered_folder"))
     unreachable = ~F.col("folder").eqNullSafe(F.col("registered_folder"))
     action = F.when(F.count("registered_folder") == 0, "add").when(F.count("folder") == 0, "drop")
     return (

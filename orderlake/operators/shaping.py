@@ -1,4 +1,4 @@
-"""Shaping raw order events into curated orders. Nothing here judges a value; the gate does that."""
+"""Shaping raw order events into curated orders. Validating them is left to the gate."""
 
 from collections.abc import Mapping, Sequence
 

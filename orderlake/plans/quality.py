@@ -191,7 +191,7 @@ DQ_CUSTOM_RULESETS_SQL = f"""
                               if(unit_price = 0, 0, unit_price) AS unit_price)
             FROM curated_orders))
         UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))),
-    judged AS (
+    tallied AS (
         SELECT rule_id, ruleset, CASE
             WHEN rule_kind = 'row_count'
                 THEN (NOT {_compares("(SELECT count(*) FROM curated_orders)")})::BIGINT
@@ -212,7 +212,7 @@ DQ_CUSTOM_RULESETS_SQL = f"""
            CASE WHEN violations = 0 THEN 'Passed' WHEN violations > 0 THEN 'Failed' ELSE 'Error' END
                AS outcome,
            violations
-    FROM judged"""
+    FROM tallied"""
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ class Rule(ABC):
 
     @abstractmethod
     def tally(self) -> Column:
-        """The aggregate that the rule is judged by. It is zero for no rows."""
+        """The aggregate that decides the rule. It is zero for no rows."""
 
     def violations(self, tally: Column) -> Column:
         """How often the rule is broken, given its tally."""
@@ -159,7 +159,7 @@ def measure(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> D
     return rows.groupBy(*by).agg(F.count("*").alias("rows_checked"), tallies.alias("tallies"))
 
 
-def judge(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def to_outcomes(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Turn measurements into outcomes. A group whose measurements are null has no rows."""
     results = [
         F.struct(
@@ -186,7 +186,7 @@ def evaluate(
     rows: DataFrame, rules: Sequence[Rule] = ORDER_RULES, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and rule: ``outcome``, ``rows_checked``, ``violations`` and a reason."""
-    return judge(measure(rows, rules, by), rules)
+    return to_outcomes(measure(rows, rules, by), rules)
 
 
 def broken_rule_names(rules: Sequence[RowRule] = VALUE_RULES) -> Column:

@@ -36,7 +36,8 @@ def infer_schema(zone: RawZone) -> StructType:
     if not zone.has_events():
         return StructType()
     with session_settings(zone.spark, {"spark.sql.caseSensitive": "true"}):
-        return _one_spelling_per_field(scan_json(zone.spark, zone.events_path).schema)
+        events = scan_json(zone.spark, zone.events_path).drop("_corrupt_record")
+        return _one_spelling_per_field(events.schema)
 
 
 def _one_spelling_per_field(data_type: DataType) -> DataType:
@@ -45,7 +46,7 @@ def _one_spelling_per_field(data_type: DataType) -> DataType:
         return ArrayType(_one_spelling_per_field(data_type.elementType))
     if not isinstance(data_type, StructType):
         return data_type
-    fields = {field.name.lower(): field for field in sorted(data_type, key=lambda it: it.name)}
+    fields = {name.lower(): data_type[name] for name in sorted(data_type.names)}
     return StructType(
         [
             StructField(field.name, _one_spelling_per_field(field.dataType))

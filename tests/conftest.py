@@ -15,9 +15,9 @@ def spark(tmp_path_factory):
     """A session half an hour off any UTC hour, so that a slip into session time shows."""
     scratch = tmp_path_factory.mktemp("spark")
     session = local_session(
-        cores=4,
         settings={
             "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.session.timeZone": "Asia/Kolkata",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.models.amount_bounds import fit_amount_bounds, implausible_amounts
-from orderlake.models.categories import CategoryModel, category_repairs
+from orderlake.models.categories import MAX_CATEGORIES, CategoryModel, category_repairs
 from orderlake.models.segments import segment_customers
 from orderlake.models.volume import forecast_orders, volume_anomalies
 from orderlake.plans import models, shaping, sql
@@ -65,10 +65,10 @@ def test_flagged_amounts_are_exactly_those_outside_the_bounds(spark, sample_tabl
     assert values(flagged, "order_id", "finding") == expected != []
 
 
-def test_amounts_that_cannot_be_judged_are_not_flagged(spark):
+def test_amounts_without_a_limit_or_a_logarithm_are_not_flagged(spark):
     bounds = fit_amount_bounds(orders(spark, event("a"), event("b", category=None)))
-    unjudged = [event("x", amount=None), event("y", amount=0.0), event("z", category="home")]
-    incoming = orders(spark, *unjudged, event("same"), event("wild", category=None, amount=1200.0))
+    exempt = [event("x", amount=None), event("y", amount=0.0), event("z", category="home")]
+    incoming = orders(spark, *exempt, event("same"), event("wild", category=None, amount=1200.0))
     assert values(implausible_amounts(incoming, bounds), "order_id") == ["wild"]
 
 
@@ -119,6 +119,13 @@ def test_odd_rows_get_a_prediction_that_ignores_their_own_category(spark):
     assert CategoryModel.fit(orders(spark)).predict(training).count() == 0
 
 
+def test_a_flood_of_one_off_categories_does_not_swell_the_model(spark):
+    junk = [event("a", category=f"junk {n}", unit_price=1.0 + n) for n in range(2_000)]
+    model = CategoryModel.fit(orders(spark, *junk, *[event("b")] * 30))
+    assert len(model.categories) == MAX_CATEGORIES
+    assert values(model.predict(orders(spark, event("c"))), "predicted_category") == ["books"]
+
+
 def test_the_forecast_beats_repeating_last_week_and_never_sees_the_future(spark, sample_tables):
     published = load_table(spark, sample_tables, "curated_orders")
     counts = bag(published.select("category", F.make_date("year", "month", "day")))

@@ -1,19 +1,25 @@
 """Every plan that has a SQL statement must return exactly what the statement does."""
 
+import re
+
 import pytest
 
 from orderlake.plans.index import all_plans
 from tests.comparing import assert_matches_sql
+from tests.rows import physical_plan
 
 PLANS = all_plans()
 TABLE_FIXTURES = ["sample_tables", "awkward_tables", "faulty_tables", "empty_tables"]
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|collect_list"
 
 
 @pytest.mark.parametrize("tables", TABLE_FIXTURES)
 @pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if plan.sql])
 def test_plan_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(PLANS[name].run(spark, data_dir), PLANS[name].sql, data_dir)
+    result = PLANS[name].run(spark, data_dir)
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+    assert_matches_sql(result, PLANS[name].sql, data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if not plan.sql])
