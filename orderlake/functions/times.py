@@ -7,7 +7,7 @@ HOUR = 3_600
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 

@@ -17,6 +17,10 @@ from orderlake.sources.scratch import materialize
 _SETTLED = 0.02
 _MAX_STEPS = 50
 
+# No further start is tried once at most this share of the variance lies within the segments.
+_TIGHT_ENOUGH = 0.3
+_MAX_STARTS = 4
+
 # A smaller standard deviation is the noise of summing equal values.
 _CONSTANT = 1e-9
 
@@ -47,13 +51,26 @@ def segment_customers(
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.select(array_to_vector(F.array(*features)).alias("features"))
-    k_means = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=_MAX_STEPS, solver="row")
-    centres = sorted(k_means.fit(points).clusterCenters(), key=lambda centre: centre[-1])
-    distances = F.array(*(_squared_distance(features, centre.tolist()) for centre in centres))
+    centres = sorted(_fit_centres(points, segments, seed), key=lambda centre: centre[-1])
+    distances = F.array(*(_squared_distance(features, centre) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return customers.withColumn("segment", nearest.cast("int"))
 
 
+def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """k-means centres of standardized points, starting anew if it ends in a poor local optimum."""
+    k_means = KMeans(k=segments, tol=_SETTLED, maxIter=_MAX_STEPS, solver="row")
+    count, fits = points.count(), []
+    for start in range(_MAX_STARTS):
+        model = k_means.setSeed(seed + start).fit(points)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        unexplained = model.summary.trainingCost / (count * len(centres[0]))
+        fits.append((unexplained, centres))
+        if unexplained <= _TIGHT_ENOUGH:
+            break
+    return min(fits)[1]
+
+
 def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     """The features scaled to mean 0 and variance 1 over the rows. A constant one becomes 0."""
     pairs = (F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.draws import draw_below
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import find_hot, join_groups
 from orderlake.operators.numbering import evenly_picked, number_rows
 from orderlake.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         draw_below(F.count("*"), seed, "start", F.min("seq")).alias("_start"),
     )
     return (
-        join_groups(numbered, materialize(quotas, "quotas"), strata)
+        join_groups(numbered, materialize(quotas, "quotas"), strata, hot=find_hot(numbered, strata))
         .where(evenly_picked(F.col("seq"), picks, size, F.col("_start")))
         .withColumn("weight", size / picks)
         .drop("seq", "_size", "_picks", "_start")

@@ -51,7 +51,7 @@ def instant(text: str) -> str:
     """Valid ISO-8601 text as a timestamp, else null."""
     trimmed = f"trim({text}, ' ')"
     return rf"""CASE
-        WHEN NOT regexp_full_match({trimmed}, '{_TIME}') THEN NULL
+        WHEN NOT regexp_full_match({trimmed}, '{_TIME}') OR {trimmed} LIKE '0000%' THEN NULL
         WHEN regexp_matches({trimmed}, '(Z|[+-]\d\d:\d\d)$') THEN try_cast({trimmed} AS TIMESTAMPTZ)
         ELSE try_cast({trimmed} AS TIMESTAMP) AT TIME ZONE 'UTC' END"""
 

@@ -68,6 +68,7 @@ JUNK_TIMES = [
     "2026-06-25Z",
     "\t2026-06-25",
     "2026-6-5",
+    "0000-01-01",
 ]
 JUNK_NUMBERS = ["", "NaN", "Infinity", "1e999", "$5", "12,50", "1d", "0x10", "\t3", "3000000000"]
 DAMAGE = [
