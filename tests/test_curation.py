@@ -12,13 +12,15 @@ from orderlake.jobs.curation import run_curation
 from orderlake.jobs.incremental import curate_new_files
 from orderlake.jobs.recovery import recover_malformed
 from orderlake.jobs.scheduled import RetryPolicy, run_scheduled
+from orderlake.plans.curation import RERUN_CURATION_APPEND_SQL, rerun_curation_append
 from orderlake.plans.ingestion import recover_error_records
-from orderlake.quality.gate import QualityGateError
+from orderlake.quality.gate import QualityGateError, pass_gate
 from orderlake.quality.rules import InSet
 from orderlake.sources.crawler import crawl
 from orderlake.sources.partitioned import PartitionedTable, SchemaChangeError
 from orderlake.sources.tables import load_table
 from orderlake.sources.writing import append_partitioned
+from tests.comparing import assert_matches_sql
 from tests.rows import Stopped, data_files, dicts, event, parses_as_object, records, values
 
 NO_WAIT = RetryPolicy(first_wait_seconds=0)
@@ -84,6 +86,20 @@ def test_a_retry_after_a_stop_in_mid_write_publishes_each_order_once(spark, lake
     assert lake.raw_table.read().count() == 3
 
 
+def test_losing_the_executors_after_the_gate_changes_nothing(spark, awkward_tables, monkeypatch):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def pass_gate_and_lose_everything(*arguments):
+        pass_gate(*arguments)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+
+    monkeypatch.setattr(curation, "pass_gate", pass_gate_and_lose_everything)
+    table = rerun_curation_append(spark, awkward_tables)
+    assert_matches_sql(table, RERUN_CURATION_APPEND_SQL, awkward_tables)
+
+
 def test_retries_back_off_and_then_give_up(lake, monkeypatch):
     attempts, waits = [], []
 
