@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlake.governance.grants import DEFAULT_ROLES, read_rights
 from orderlake.governance.statements import AccessDenied, run_as
 from orderlake.governance.views import create_restricted_view
 from orderlake.jobs import curation
@@ -131,17 +132,18 @@ def _register(lake: Lake, _: Namespace) -> Result:
 
 def _query(lake: Lake, args: Namespace) -> Result:
     """Run SQL on the table `curated` under a role, and store the result."""
-    return _submit(lake, args.role, args.sql)
+    return _submit(lake, args, args.sql)
 
 
 def _report(lake: Lake, args: Namespace) -> Result:
     """Run one of the two daily reports under a role, and store the result."""
-    return _submit(lake, args.role, report_statements(args.day)[args.name])
+    return _submit(lake, args, report_statements(args.day)[args.name])
 
 
-def _submit(lake: Lake, role: str, statement: str) -> DataFrame:
+def _submit(lake: Lake, args: Namespace, statement: str) -> DataFrame:
+    roles = read_rights(lake.spark.read.parquet(args.grants)) if args.grants else DEFAULT_ROLES
     lake.curated.open(CURATED_SCHEMA)
-    return run_as(role, statement, lake.curated.entry, lake.result_folder(role))
+    return run_as(args.role, statement, lake.curated.entry, lake.result_folder(args.role), roles)
 
 
 def _inbox(lake: Lake, args: Namespace) -> str:
@@ -174,7 +176,8 @@ def _parser() -> ArgumentParser:
     gated = ArgumentParser(add_help=False)
     gated.add_argument("--run-id", help="the name under which rule outcomes are recorded")
     role = ArgumentParser(add_help=False)
-    role.add_argument("--role", required=True, help="owner or analyst")
+    role.add_argument("--role", required=True, help="owner, analyst or a grantee")
+    role.add_argument("--grants", help="a Parquet table of grants that replaces the default roles")
 
     parser = ArgumentParser(prog="orderlake", description="Run the jobs of an order-event lake.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -1,19 +1,17 @@
-"""Running a user's SQL against a table under the column rights of a role."""
+"""Running a user's SQL against a table under the rights of a role."""
 
 import re
-from collections.abc import Collection, Mapping
+import uuid
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import quoted
-from orderlake.governance.views import SENSITIVE_COLUMNS
+from orderlake.governance.grants import DEFAULT_ROLES, Rights
 from orderlake.sources.catalog import CatalogEntry
 
-# The columns that each role may not read.
-ROLES = {"owner": (), "analyst": SENSITIVE_COLUMNS}
-
 # The kinds of plan leaves that read no stored data.
 _DATA_FREE_LEAVES = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
 
@@ -28,51 +26,70 @@ class AccessDenied(PermissionError):
 
 
 def query_as(
-    role: str, statement: str, table: CatalogEntry, roles: Mapping[str, Collection[str]] = ROLES
+    role: str, statement: str, table: CatalogEntry, roles: Sequence[Rights] = DEFAULT_ROLES
 ) -> DataFrame:
-    """Resolve a query in which the table's name stands for the columns that the role may read.
+    """Resolve a query in which the table's name stands for what the role may read of it.
 
-    The query is first resolved against a stand-in that has those columns and no data. It is refused
-    if that fails for want of a hidden column, wherever it is used, or if it still reaches stored
-    data, as through a view or a file path. Of commands, only SHOW PARTITIONS is understood.
+    Of commands, only SHOW PARTITIONS is understood, which every known role may run.
     """
-    if role not in roles:
+    rights = next((rights for rights in roles if rights.grantee == role), None)
+    if rights is None:
         raise AccessDenied(f"There is no role {role!r}.")
     query = _without_database(statement.strip().rstrip(";"), table)
     if query.replace("`", "").lower().split() == ["show", "partitions", table.table.lower()]:
         return table.show_partitions()
-    fields = table.read().schema.fields
-    hidden = {name.lower() for name in roles[role]}
-    allowed = [field for field in fields if field.name.lower() not in hidden]
+    if not rights.grants:
+        raise AccessDenied(f"The role {role!r} may not read {table.table}.")
+
+    visible, view_name = rights.view(table.read()), f"visible_{uuid.uuid4().hex}"
+    _rehearse(query, table, visible.schema, role)
+    visible.createTempView(view_name)
+    try:
+        return _resolve(query, table, f"TABLE {view_name}")
+    finally:
+        table.spark.catalog.dropTempView(view_name)
+
+
+def run_as(
+    role: str,
+    statement: str,
+    table: CatalogEntry,
+    result_path: str,
+    roles: Sequence[Rights] = DEFAULT_ROLES,
+) -> DataFrame:
+    """Run a query under a role, store its result in a new folder, and return the stored rows."""
+    result = query_as(role, statement, table, roles)
+    result.write.parquet(result_path)
+    stored = table.spark.read.schema(result.schema).parquet(result_path)
+    # Spark reads the largest file first, whereas a sorted result lies in the order of file names.
+    several_files = len(stored.inputFiles()) > 1
+    return stored.orderBy("_metadata.file_name", "_metadata.row_index") if several_files else stored
+
 
-    def resolve(source: str) -> DataFrame:
-        return table.spark.sql(f"WITH {quoted(table.table)} AS ({source}) (\n{query}\n)")
+def _rehearse(query: str, table: CatalogEntry, allowed: StructType, role: str) -> None:
+    """Try the query on a stand-in that has the allowed columns and no data.
 
+    It is refused if that fails for want of a hidden column, wherever the column is used, or if it
+    still reaches stored data, as through a view or a file path.
+    """
     try:
-        rehearsal = resolve(_stand_in(allowed))
-    except ParseException:
-        raise
+        rehearsal = _resolve(query, table, _stand_in(allowed))
     except AnalysisException as error:
         # A mistake that has nothing to do with rights fails again here, and is reported as such.
-        resolve(_stand_in(fields))
-        names = ", ".join(sorted(hidden))
-        raise AccessDenied(f"The role {role!r} may not read {names}.") from error
+        whole_table = table.read()
+        _resolve(query, table, _stand_in(whole_table.schema))
+        hidden = ", ".join(whole_table.drop(*allowed.names).columns)
+        raise AccessDenied(f"The role {role!r} may not read {hidden}.") from error
     plan = rehearsal._jdf.queryExecution().analyzed()
     if _reads_stored_data(plan):
         raise AccessDenied(f"Only the table {table.table} may be read, and only by that name.")
     if _RUNS_CODE.search(plan.toJSON()):
         raise AccessDenied("A query may not call Java methods or run scripts.")
-    return resolve(f"SELECT {', '.join(quoted(field.name) for field in allowed)} FROM {table.name}")
 
 
-def run_as(role: str, statement: str, table: CatalogEntry, result_path: str) -> DataFrame:
-    """Run a query under a role, store its result in a new folder, and return the stored rows."""
-    result = query_as(role, statement, table)
-    result.write.parquet(result_path)
-    stored = table.spark.read.schema(result.schema).parquet(result_path)
-    # Spark reads the largest file first, whereas a sorted result lies in the order of file names.
-    several_files = len(stored.inputFiles()) > 1
-    return stored.orderBy("_metadata.file_name", "_metadata.row_index") if several_files else stored
+def _resolve(query: str, table: CatalogEntry, source: str) -> DataFrame:
+    """The query, with ``source`` under the table's name. No command can stand in the brackets."""
+    return table.spark.sql(f"WITH {quoted(table.table)} AS ({source}) (\n{query}\n)")
 
 
 def _without_database(query: str, table: CatalogEntry) -> str:
@@ -81,9 +98,8 @@ def _without_database(query: str, table: CatalogEntry) -> str:
     return re.sub(f"({_QUOTED_TEXT})|{prefix}", r"\1", query, flags=re.IGNORECASE)
 
 
-def _stand_in(fields: Collection[StructField]) -> str:
-    schema = StructType(list(fields)).toNullable().toDDL()
-    return f"SELECT inline(CAST(array() AS array<struct<{schema}>>))"
+def _stand_in(schema: StructType) -> str:
+    return f"SELECT inline(CAST(array() AS array<struct<{schema.toNullable().toDDL()}>>))"
 
 
 def _reads_stored_data(plan) -> bool:

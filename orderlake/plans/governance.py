@@ -1,5 +1,6 @@
 """What each role may read of the curated orders."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.governance import grants
-from orderlake.governance.statements import ROLES, AccessDenied, run_as
+from orderlake.governance.statements import AccessDenied, run_as
 from orderlake.governance.views import SENSITIVE_COLUMNS, create_restricted_view, without_columns
 from orderlake.lake import Lake
 from orderlake.operators.daily_reports import report_statements
@@ -16,6 +17,11 @@ from orderlake.plans.reports import ORDERS_BY_COUNTRY_SQL, REPORT_DAY, REVENUE_B
 from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.tables import load_table, register_table, small_table
 
+_REPORT_LINE = """
+    role_name string, report string, group_value string, status string, orders bigint,
+    measure double
+"""
+
 
 def exclude_columns(
     spark: SparkSession, data_dir: str, excluded: tuple[str, ...] = SENSITIVE_COLUMNS
@@ -46,27 +52,27 @@ def _catalogued_orders(lake: Lake, data_dir: str) -> CatalogEntry:
 
 def run_governed_reports(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Submit both daily reports as SQL under every role, storing the results that are allowed."""
+    return _submit_reports(spark, data_dir, day, grants.DEFAULT_ROLES)
+
+
+def _submit_reports(
+    spark: SparkSession, data_dir: str, day: date, roles: Sequence[grants.Rights]
+) -> DataFrame:
     lake = Lake.scratch(spark)
     orders = _catalogued_orders(lake, data_dir)
 
     def submit(role: str, report: str, statement: str) -> DataFrame:
         try:
-            status, lines = "ok", run_as(role, statement, orders, lake.result_folder(role))
+            status, lines = "ok", run_as(role, statement, orders, lake.result_folder(role), roles)
         except AccessDenied:
             blank_line = small_table(spark, [{}], "key string, orders bigint, measure double")
             status, lines = "denied", blank_line
-        return lines.toDF("group_value", "orders", "measure").select(
-            F.lit(role).alias("role_name"),
-            F.lit(report).alias("report"),
-            "group_value",
-            F.lit(status).alias("status"),
-            "orders",
-            "measure",
-        )
+        key, *figures = lines.columns
+        return lines.select(F.lit(role), F.lit(report), key, F.lit(status), *figures)
 
     statements = report_statements(day).items()
-    results = (submit(role, report, text) for role in ROLES for report, text in statements)
-    return reduce(DataFrame.union, results)
+    results = (submit(role.grantee, report, text) for role in roles for report, text in statements)
+    return reduce(DataFrame.union, results, small_table(spark, [], _REPORT_LINE))
 
 
 RUN_GOVERNED_REPORTS_SQL = f"""
@@ -100,6 +106,36 @@ _COVERED_ROWS = f"""(
 GOVERNED_ORDER_VIEWS_SQL = f"SELECT grantee, {_SHOWN_CELLS} FROM {_COVERED_ROWS}"
 
 
+def reports_by_grant(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """Submit both daily reports under each grantee's own column, row and cell grants."""
+    roles = grants.read_rights(load_table(spark, data_dir, "access_grants"))
+    return _submit_reports(spark, data_dir, day, roles)
+
+
+def _report_by_grant_sql(report: str, key: str, measured: str, measure: str) -> str:
+    readable = " AND ".join(
+        f"bool_or(permission = 'SELECT' AND list_contains(excluded_columns, '{name}') IS NOT TRUE)"
+        for name in (key, measured)
+    )
+    allowed = f"(SELECT grantee FROM access_grants GROUP BY grantee HAVING {readable})"
+    return f"""
+        SELECT grantee AS role_name, '{report}' AS report, {key} AS group_value, 'ok' AS status,
+               count(*) AS orders, {measure} AS measure
+        FROM seen SEMI JOIN {allowed} USING (grantee) GROUP BY grantee, {key}
+        UNION ALL
+        SELECT DISTINCT grantee, '{report}', NULL, 'denied', NULL, NULL
+        FROM access_grants ANTI JOIN {allowed} USING (grantee)"""
+
+
+REPORTS_BY_GRANT_SQL = f"""
+    WITH seen AS (
+        SELECT grantee, {_SHOWN_CELLS} FROM {_COVERED_ROWS} AS covered
+        WHERE {sql.day_of("covered.event_time")} = '{REPORT_DAY}')
+    {_report_by_grant_sql("revenue_by_category", "category", "amount", sql.REVENUE)}
+    UNION ALL
+    {_report_by_grant_sql("orders_by_country", "country", "quantity", sql.AVERAGE_ITEMS)}"""
+
+
 def hidden_amount_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many hidden totals each grantee can work out from quantity and unit price."""
     rights = grants.read_rights(load_table(spark, data_dir, "access_grants"))

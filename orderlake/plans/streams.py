@@ -81,7 +81,7 @@ def stream_feed_gaps(
 ) -> DataFrame:
     """Report delivery outages: stretches of over an hour in which a country sent no event."""
     lake = Lake.scratch(spark)
-    events = load_table(spark, data_dir, "order_events")
+    events = load_table(spark, data_dir, "order_events").select(*gaps.INPUT_COLUMNS)
     replay(events, lambda stream: gaps.alert_on_gaps(stream, lake, gap_seconds), waves)
     return gaps.read_gaps(lake)
 
@@ -96,7 +96,7 @@ STREAM_FEED_GAPS_SQL = """
 def stream_double_submit_alerts(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Alert when a customer's basket comes again within ten minutes under a new order id."""
     lake = Lake.scratch(spark)
-    events = load_table(spark, data_dir, "order_events")
+    events = load_table(spark, data_dir, "order_events").select(*double_submits.INPUT_COLUMNS)
     replay(events, lambda stream: double_submits.alert_on_double_submits(stream, lake), waves)
     return double_submits.read_double_submits(lake)
 

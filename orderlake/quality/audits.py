@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import parse_number, round_money
 from orderlake.functions.times import parse_instant, utc_date
+from orderlake.operators.joins import find_hot, join_groups, sift
 from orderlake.operators.shaping import curate, keyed, normalize_category, parse_event_time
 from orderlake.quality.profiling import with_every_column
 from orderlake.schema import NUMBER_TYPES, ORDER_FIELDS
+from orderlake.sources.scratch import materialize
 
 
 def cast_losses(events: DataFrame) -> DataFrame:
@@ -94,9 +96,13 @@ def curation_funnel(events: DataFrame) -> DataFrame:
 def duplicate_conflicts(events: DataFrame) -> DataFrame:
     """The orders whose copies disagree, the fields they differ in, and whether the earliest ties.
 
-    Two aggregations with fixed-size results do it, so no order's copies are ever gathered.
+    Most orders come once, and a count over the id column alone sets them aside. The others go
+    through two aggregations with fixed-size results, so no order's copies are ever gathered.
     """
-    versions = normalize_category(keyed(events)).groupBy(*ORDER_FIELDS).count()
+    key = ["order_id"]
+    repeated = materialize(events.groupBy(key).count().where("count > 1"), "repeated-ids")
+    copies = join_groups(sift(events, repeated, key), repeated, key, "semi", find_hot(events, key))
+    versions = normalize_category(keyed(copies)).groupBy(*ORDER_FIELDS).count()
     compared = sorted(set(ORDER_FIELDS) - {"order_id"})
 
     def varies(name: str) -> Column:

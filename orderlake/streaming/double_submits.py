@@ -25,6 +25,7 @@ from orderlake.streaming.batches import (
 )
 
 DOUBLE_SUBMITS = "double_submits"
+INPUT_COLUMNS = ("order_id", "event_time", "arrived_at", *BASKET)
 
 
 def alert_on_double_submits(
@@ -62,8 +63,7 @@ def alert_on_double_submits(
             dated = matchable.withColumn("seen_on", utc_date("last_time"))
             append_partitioned(dated, recent_path, ["seen_on"])
 
-    needed = events.select("order_id", "event_time", "arrived_at", *BASKET)
-    return [for_each_batch(needed, alert, lake.checkpoint(DOUBLE_SUBMITS))]
+    return [for_each_batch(events.select(*INPUT_COLUMNS), alert, lake.checkpoint(DOUBLE_SUBMITS))]
 
 
 def read_double_submits(lake: Lake) -> DataFrame:

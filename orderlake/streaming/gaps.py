@@ -11,6 +11,7 @@ from orderlake.sources.writing import append_missing
 from orderlake.streaming.batches import for_each_batch
 
 FEED_GAPS = "feed_gaps"
+INPUT_COLUMNS = ("country", "arrived_at")
 
 
 def active_slots(arrivals: DataFrame, gap_seconds: int) -> DataFrame:
@@ -52,8 +53,7 @@ def alert_on_gaps(events: DataFrame, lake: Lake, gap_seconds: int = HOUR) -> lis
             latest = slots.groupBy("country").agg(F.max("last_arrival").alias("arrived_at"))
             append_missing(latest, last_arrivals(batch_id))
 
-    arrivals = events.select("country", "arrived_at")
-    return [for_each_batch(arrivals, alert, lake.checkpoint(FEED_GAPS))]
+    return [for_each_batch(events.select(*INPUT_COLUMNS), alert, lake.checkpoint(FEED_GAPS))]
 
 
 def read_gaps(lake: Lake) -> DataFrame:
