@@ -59,11 +59,13 @@ def merge_lowest(
 def _compare_with_stored(table: PartitionedTable, orders: DataFrame, rank: Column) -> DataFrame:
     """For each id on both sides: whether the new row ``wins``, and the ``partitions`` involved.
 
-    An id's set of partitions is bounded by the calendar, however many rows it has.
+    Of the whole table only the id column is scanned; ranks are read where that finds a match. An
+    id's set of partitions is bounded by the calendar, however many rows it has.
     """
     placed = ("order_id", rank.alias("rank"), table.partition_name().alias("partition"))
     offered = orders.select(*placed)
-    candidates = sift(table.read(), orders, _KEY).select(*placed)
+    with_matches = table.partitions_of(sift(table.read(), orders, _KEY))
+    candidates = sift(table.read(with_matches), orders, _KEY).select(*placed)
     stored = candidates.groupBy("order_id").agg(
         F.min("rank").alias("stored_rank"), F.collect_set("partition").alias("stored_in")
     )

@@ -55,7 +55,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows belong to. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self.partition_name()).distinct().collect()}
+        names = rows.select(*self.partition_by).distinct().select(self.partition_name())
+        return {name for (name,) in names.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
