@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -230,7 +231,10 @@ def _execute(spark: SparkSession, args: Namespace) -> Result:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if the gate, the schema or the role refuses it."""
+    """Run one command and return its exit status.
+
+    That is 1 if the gate, the schema or the role refuses it, and 2 if a path or the SQL is wrong.
+    """
     args = _parser().parse_args(argv)
     if args.command == "plans":
         print("\n".join(f"{name}: {plan.purpose}" for name, plan in all_plans().items()))
@@ -240,6 +244,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (QualityGateError, SchemaChangeError, AccessDenied) as refusal:
         print(refusal, file=sys.stderr)
         return 1
+    except (FileNotFoundError, AnalysisException) as mistake:
+        print(str(mistake).strip().splitlines()[0], file=sys.stderr)
+        return 2
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)
     elif isinstance(result, DataFrame):

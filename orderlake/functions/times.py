@@ -36,6 +36,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_bucket(instant, DAY).cast("int"))
 
 
+def utc_hour(instant: Column | str) -> Column:
+    """The UTC hour of the day, from 0 to 23."""
+    return F.pmod(time_bucket(instant, HOUR), F.lit(DAY // HOUR))
+
+
 def hour_start(instant: Column | str) -> Column:
     """An instant cut to its UTC hour."""
     return F.timestamp_seconds(time_bucket(instant, HOUR) * HOUR)

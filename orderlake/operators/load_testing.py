@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.draws import draw_below, draw_choice, draw_fraction, draw_uuid
@@ -26,25 +26,30 @@ UNKNOWN_CATEGORY = "UNKNOWN"
 
 def generate_orders(spark: SparkSession, count: int, event_time: str, seed: int) -> Numbered:
     """Valid orders with distinct ids, all placed at ``event_time``. Nothing is shuffled."""
+    numbers = spark.range(count).toDF("seq")
+    return Numbered(numbers.withColumns(_order_fields("seq", event_time, seed)), count)
 
-    def draw(purpose: str, ends: tuple[int, int]):
-        return ends[0] + draw_below(ends[1] - ends[0] + 1, seed, purpose, "seq")
+
+def _order_fields(number: str, event_time: str, seed: int) -> dict[str, Column]:
+    """The order that a number stands for."""
+
+    def draw(purpose: str, ends: tuple[int, int]) -> Column:
+        return ends[0] + draw_below(ends[1] - ends[0] + 1, seed, purpose, number)
 
     quantity, cents = draw("quantity", QUANTITIES), draw("price", PRICES_IN_CENTS)
     customer_number = F.lpad(draw("customer", CUSTOMER_NUMBERS).cast("string"), 4, "0")
-    fields = {
-        "order_id": draw_uuid(seed, "seq"),
+    return {
+        "order_id": draw_uuid(seed, number),
         "event_time": F.lit(event_time),
         "customer_id": F.concat(F.lit("cust_"), customer_number),
-        "category": draw_choice(CATEGORIES, seed, "category", "seq"),
+        "category": draw_choice(CATEGORIES, seed, "category", number),
         "quantity": quantity,
         "unit_price": cents / 100,
         "amount": quantity * cents / 100,
         "currency": F.lit(CURRENCY),
-        "country": draw_choice(COUNTRIES, seed, "country", "seq"),
-        "payment_method": draw_choice(PAYMENT_METHODS, seed, "payment", "seq"),
+        "country": draw_choice(COUNTRIES, seed, "country", number),
+        "payment_method": draw_choice(PAYMENT_METHODS, seed, "payment", number),
     }
-    return Numbered(spark.range(count).toDF("seq").withColumns(fields), count)
 
 
 def _share(count: int, rate: float) -> int:
@@ -105,8 +110,11 @@ def load_test_feed(
 
     Curation removes both faults. Only with ``violations`` are there values that fail the gate.
     """
-    feed = generate_orders(spark, count, event_time, seed)
-    feed = inject_null_keys(inject_duplicates(feed, seed, duplicate_rate), seed, null_key_rate)
+    # Copies are made of the bare numbers, so that no whole order is shuffled.
+    numbers = Numbered(spark.range(count).select("id", F.col("id").alias("seq")), count)
+    copied = inject_duplicates(numbers, seed, duplicate_rate)
+    orders = Numbered(copied.rows.withColumns(_order_fields("id", event_time, seed)), copied.count)
+    feed = inject_null_keys(orders, seed, null_key_rate)
     if violations:
         feed = inject_violations(feed, seed, violation_count(count))
     return feed.rows.select(*ORDER_FIELDS)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import HOUR, time_bucket
+from orderlake.functions.times import utc_hour
 from orderlake.jobs.recovery import recover_malformed
 from orderlake.lake import Lake
 from orderlake.operators.shaping import cast_numbers
@@ -109,7 +109,7 @@ def _lake_of_mixed_files(spark: SparkSession, data_dir: str) -> Lake:
     """A lake whose raw zone holds each morning's payloads plain and each afternoon's as gzip."""
     lake = Lake.scratch(spark)
     records = load_table(spark, data_dir, "delivery_records")
-    morning = time_bucket("arrived_at", 12 * HOUR) == 2 * time_bucket("arrived_at", 24 * HOUR)
+    morning = utc_hour("arrived_at") < 12
     append_lines(well_formed(records.where(morning)), lake.raw.events_path, "none")
     append_lines(well_formed(records.where(~morning)), lake.raw.events_path, "gzip")
     return lake

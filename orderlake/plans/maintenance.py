@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.times import DAY, HOUR, time_bucket
+from orderlake.functions.times import utc_hour
 from orderlake.jobs.backfill import backfill, dated_between
 from orderlake.jobs.compaction import compact
 from orderlake.jobs.curation import add_fields
@@ -91,12 +91,12 @@ def compact_curated_files(
     """Store the orders in one append per quarter of the day, then merge each partition's files."""
     table = Lake.scratch(spark).curated
     orders = load_table(spark, data_dir, "curated_orders")
-    hour = time_bucket("event_time", HOUR) - 24 * time_bucket("event_time", DAY)
     for first_hour in range(0, 24, 6):
-        table.append(orders.where(hour.between(first_hour, first_hour + 5)))
+        table.append(orders.where(utc_hour("event_time").between(first_hour, first_hour + 5)))
 
     file_counts = compact(table, target_bytes)
-    content = table.read().groupBy(*DATE_PARTS).agg(
+    by_date = table.read().groupBy(*DATE_PARTS)
+    content = by_date.agg(
         F.count("*").alias("row_count"), F.count_distinct("order_id").alias("orders"), revenue()
     )
     joined = content.join(file_counts, table.partition_name() == F.col("partition_name"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schema import ORDER_FIELDS
+from orderlake.sources import files
 from orderlake.sources.writing import write_settings
 
 # The most that the stream accepts in one chunk.
@@ -62,6 +63,7 @@ def read_chunks(spark: SparkSession, inbox: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, inbox: str, source_options: Mapping[str, str]) -> DataFrame:
     """The inbox as a stream of records, each arriving when its chunk was written."""
+    files.make_folder(spark, inbox)
     lines = spark.readStream.options(**source_options).text(inbox)
     return lines.select(
         F.xxhash64("_metadata.file_name", "value").alias("record_id"),

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over the order feed.
 
-Each job takes a streaming DataFrame and returns its writers, ready but not started, so the caller
-chooses between running them for good and draining what has arrived (see ``running``).
+A job takes a streaming DataFrame and a lake, and returns its writers ready but not started. The
+caller then drains what has arrived or keeps them running (see ``running``).
 """

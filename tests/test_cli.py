@@ -81,6 +81,12 @@ def test_violations_stop_the_run(run, lake):
     assert lake.orders().count() == 0
 
 
+def test_mistakes_get_one_line_and_an_empty_inbox_is_none(run):
+    assert run("compact", status=2).startswith("No partitions under")
+    assert run("query", "SELEC 1", "--role", "owner", status=2).count("\n") == 1
+    assert run("land") == ""
+
+
 def test_a_plan_can_be_listed_and_its_result_stored(spark, awkward_tables, tmp_path, capsys):
     assert main(["plans"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_plans())
