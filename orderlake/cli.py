@@ -1,233 +1,32 @@
-"""The command line: one subcommand for each job that runs on a lake."""
+"""The command line: reads the arguments, runs a command or a plan, and shows the result."""
 
 import json
-import secrets
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from orderlake.governance.grants import DEFAULT_ROLES, read_rights
-from orderlake.governance.statements import AccessDenied, run_as
-from orderlake.governance.views import create_restricted_view
-from orderlake.jobs import curation
-from orderlake.jobs.backfill import backfill
-from orderlake.jobs.compaction import compact
-from orderlake.jobs.end_to_end import stream_to_revenue
-from orderlake.jobs.incremental import curate_new_files
-from orderlake.jobs.recovery import recover_malformed
-from orderlake.jobs.repair import remove_repeats
-from orderlake.jobs.scheduled import run_scheduled
-from orderlake.jobs.upsert import upsert_earliest
+from orderlake.commands import COMMANDS, Option, Result, option
+from orderlake.governance.statements import AccessDenied
 from orderlake.lake import Lake
-from orderlake.operators.daily_reports import report_statements
-from orderlake.operators.layout import TARGET_FILE_BYTES
-from orderlake.operators.load_testing import load_test_feed
 from orderlake.plans.index import all_plans
 from orderlake.quality.gate import QualityGateError
-from orderlake.schema import CURATED_SCHEMA
-from orderlake.session import start_session
-from orderlake.sources.crawler import crawl
-from orderlake.sources.inbox import send_orders, stream_records
+from orderlake.session import local_session, start_session
 from orderlake.sources.partitioned import SchemaChangeError
-from orderlake.streaming.feeds import RECORD_JOBS
-from orderlake.streaming.landing import FlushPolicy, land
-from orderlake.streaming.running import drain, keep_running
 
-Result = DataFrame | dict | None
-
-
-def _generate(lake: Lake, args: Namespace) -> Result:
-    """Send made-up orders, some repeated and some without a key, to the inbox."""
-    seed = secrets.randbits(32) if args.seed is None else args.seed
-    event_time = args.event_time or datetime.now(UTC).isoformat()
-    feed = load_test_feed(lake.spark, args.count, event_time, seed, violations=args.violations)
-    sent = send_orders(feed, _inbox(lake, args))
-    return {"sent": sent, "seed": seed, "violations": args.violations}
-
-
-def _land(lake: Lake, args: Namespace) -> Result:
-    """Land the inbox in the raw zone, with malformed records apart."""
-    records, flush = _record_stream(lake, args)
-    land(records, lake, flush, follow=args.follow)
-
-
-def _stream(lake: Lake, args: Namespace) -> Result:
-    """Run streaming jobs on the inbox; their tables go under the work path."""
-    records, flush = _record_stream(lake, args)
-    writers = [writer for name in args.jobs for writer in RECORD_JOBS[name](records, lake)]
-    if args.follow:
-        keep_running(writers, flush.interval_seconds)
-    else:
-        drain(writers)
-
-
-def _crawl(lake: Lake, _: Namespace) -> Result:
-    """Register the raw zone as a table, finding its columns from the files."""
-    crawl(lake.raw, lake.raw_table)
-    return dict(lake.raw_table.read().dtypes)
-
-
-def _curate(lake: Lake, args: Namespace) -> Result:
-    """Shape and gate the raw zone, and append the orders that are not published yet."""
-    if args.add_fields:
-        curation.add_fields(lake, StructType.fromDDL(args.add_fields))
-    if args.adopt_new_fields:
-        curation.adopt_new_fields(lake)
-    job = curate_new_files if args.new_files_only else curation.run_curation
-    return {"published": job(lake, args.run_id)}
-
-
-def _scheduled(lake: Lake, args: Namespace) -> Result:
-    """Crawl, then curate with retries: the command for a daily scheduler."""
-    return {"published": run_scheduled(lake, args.run_id or datetime.now(UTC).isoformat())}
-
-
-def _end_to_end(lake: Lake, args: Namespace) -> Result:
-    """Land the inbox, curate, and report revenue per day and category."""
-    records, flush = _record_stream(lake, args)
-    return stream_to_revenue(records, lake, flush).orderBy("event_date", "category")
-
-
-def _upsert(lake: Lake, args: Namespace) -> Result:
-    """Merge the raw zone into the curated table so that each order's earliest event wins."""
-    rewritten = upsert_earliest(lake, curation.read_raw_orders(lake), args.run_id)
-    return {"rewritten": sorted(rewritten)}
-
-
-def _backfill(lake: Lake, args: Namespace) -> Result:
-    """Rebuild a range of event dates from the raw zone."""
-    backfill(lake, curation.read_raw_orders(lake), args.first, args.last, args.run_id)
-
-
-def _repair(lake: Lake, _: Namespace) -> Result:
-    """Remove repeated orders from the curated table."""
-    return remove_repeats(lake.curated)
-
-
-def _compact(lake: Lake, args: Namespace) -> Result:
-    """Merge the small files of the curated table."""
-    return compact(lake.curated, args.target_bytes)
-
-
-def _recover(lake: Lake, _: Namespace) -> Result:
-    """Salvage whole events from the error folder."""
-    return recover_malformed(lake)
-
-
-def _superseded(lake: Lake, _: Namespace) -> Result:
-    """List the folders that the curated table no longer reads."""
-    return {"superseded": lake.curated.superseded_folders()}
-
-
-def _register(lake: Lake, _: Namespace) -> Result:
-    """Register the curated table and the analysts' view of it, and list the partitions."""
-    lake.curated.register(CURATED_SCHEMA)
-    create_restricted_view(lake.analyst_view, lake.curated.entry)
-    return lake.curated.entry.show_partitions()
-
-
-def _query(lake: Lake, args: Namespace) -> Result:
-    """Run SQL on the table `curated` under a role, and store the result."""
-    return _submit(lake, args, args.sql)
-
-
-def _report(lake: Lake, args: Namespace) -> Result:
-    """Run one of the two daily reports under a role, and store the result."""
-    return _submit(lake, args, report_statements(args.day)[args.name])
-
-
-def _submit(lake: Lake, args: Namespace, statement: str) -> DataFrame:
-    roles = read_rights(lake.spark.read.parquet(args.grants)) if args.grants else DEFAULT_ROLES
-    lake.curated.open(CURATED_SCHEMA)
-    return run_as(args.role, statement, lake.curated.entry, lake.result_folder(args.role), roles)
-
-
-def _inbox(lake: Lake, args: Namespace) -> str:
-    return args.inbox or lake.folder("inbox")
-
-
-def _record_stream(lake: Lake, args: Namespace) -> tuple[DataFrame, FlushPolicy]:
-    flush = FlushPolicy(args.flush_seconds, args.flush_bytes)
-    return stream_records(lake.spark, _inbox(lake, args), flush.source_options()), flush
-
-
-def _parser() -> ArgumentParser:
-    output = ArgumentParser(add_help=False)
-    output.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
-    output.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
-
-    lake = ArgumentParser(add_help=False, parents=[output])
-    lake.add_argument("--raw-path", required=True, help="the raw zone's folder")
-    lake.add_argument("--curated-path", required=True, help="the curated table's folder")
-    lake.add_argument("--database", required=True, help="the database that names both")
-    lake.add_argument("--work-path", help="the folder for results, logs and checkpoints")
-
-    inbox = ArgumentParser(add_help=False)
-    inbox.add_argument("--inbox", help="the stream's inbox; by default under the work path")
-    flush = ArgumentParser(add_help=False, parents=[inbox])
-    flush.add_argument("--flush-seconds", type=int, default=FlushPolicy.interval_seconds)
-    flush.add_argument("--flush-bytes", type=int, default=FlushPolicy.size_bytes)
-    follow = ArgumentParser(add_help=False, parents=[flush])
-    follow.add_argument("--follow", action="store_true", help="keep running")
-    gated = ArgumentParser(add_help=False)
-    gated.add_argument("--run-id", help="the name under which rule outcomes are recorded")
-    role = ArgumentParser(add_help=False)
-    role.add_argument("--role", required=True, help="owner, analyst or a grantee")
-    role.add_argument("--grants", help="a Parquet table of grants that replaces the default roles")
-
-    parser = ArgumentParser(prog="orderlake", description="Run the jobs of an order-event lake.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def command(name: str, job: Callable, *options: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=[lake, *options], help=job.__doc__)
-        added.set_defaults(job=job)
-        return added
-
-    generate = command("generate", _generate, inbox)
-    generate.add_argument("--count", type=int, default=100, help="orders, before copies are added")
-    generate.add_argument("--seed", type=int, help="by default a new one")
-    generate.add_argument("--event-time", help="ISO-8601 text; by default now")
-    generate.add_argument("--violations", action="store_true", help="plant rule-breaking values")
-    command("land", _land, follow)
-    command("stream", _stream, follow).add_argument("jobs", nargs="+", choices=list(RECORD_JOBS))
-    command("crawl", _crawl)
-    curate = command("curate", _curate, gated)
-    curate.add_argument("--add-fields", metavar="DDL", help='such as "channel string"')
-    curate.add_argument("--adopt-new-fields", action="store_true", help="add all that raw has")
-    curate.add_argument("--new-files-only", action="store_true", help="skip files taken before")
-    command("scheduled", _scheduled, gated)
-    command("end-to-end", _end_to_end, flush)
-    command("upsert", _upsert, gated)
-    date_range = command("backfill", _backfill, gated)
-    date_range.add_argument("first", type=date.fromisoformat)
-    date_range.add_argument("last", type=date.fromisoformat)
-    command("repair", _repair)
-    command("compact", _compact).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
-    command("recover", _recover)
-    command("superseded", _superseded)
-    command("register", _register)
-    command("query", _query, role).add_argument("sql")
-    report = command("report", _report, role)
-    report.add_argument("name", choices=list(report_statements(date.min)))
-    report.add_argument("day", type=date.fromisoformat)
-
-    commands.add_parser("plans", help="List the ready-made plans.")
-    plan = commands.add_parser("plan", parents=[output], help="Run a plan over exported tables.")
-    plan.add_argument("name", choices=list(all_plans()), metavar="NAME")
-    plan.add_argument("data_dir")
-    return parser
-
-
-def _execute(spark: SparkSession, args: Namespace) -> Result:
-    if args.command == "plan":
-        return all_plans()[args.name].run(spark, args.data_dir)
-    lake = Lake(spark, args.raw_path, args.curated_path, args.database, args.work_path)
-    return args.job(lake, args)
+_LAKE = (
+    option("--raw-path", required=True, help="the raw zone's folder"),
+    option("--curated-path", required=True, help="the curated table's folder"),
+    option("--database", required=True, help="the database that names both"),
+    option("--work-path", help="the folder for results, logs and checkpoints"),
+)
+_COMMON = (
+    option("--rows", type=int, default=50, help="how many rows of a result to show"),
+    option("--output", help="a new folder to write the whole result to, as Parquet"),
+    option("--local-cores", type=int, help="run on this machine, in a session tuned for that"),
+)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -239,18 +38,48 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "plans":
         print("\n".join(f"{name}: {plan.purpose}" for name, plan in all_plans().items()))
         return 0
+    if spark is None:
+        spark = local_session(args.local_cores) if args.local_cores else start_session()
     try:
-        result = _execute(spark or start_session(), args)
+        _deliver(_execute(spark, args), args)
     except (QualityGateError, SchemaChangeError, AccessDenied) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     except (FileNotFoundError, AnalysisException) as mistake:
         print(str(mistake).strip().splitlines()[0], file=sys.stderr)
         return 2
+    return 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="orderlake", description="Run the jobs of an order-event lake.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, purpose: str, *options: Option) -> None:
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
+        for add_option in options:
+            add_option(subparser)
+
+    for name, (handler, options) in COMMANDS.items():
+        add(name, handler.__doc__, *_LAKE, *options, *_COMMON)
+    add("plans", "List the ready-made plans.")
+    plan_name = option("name", choices=list(all_plans()), metavar="NAME")
+    add("plan", "Run a plan over exported tables.", plan_name, option("data_dir"), *_COMMON)
+    return parser
+
+
+def _execute(spark: SparkSession, args: Namespace) -> Result:
+    if args.command == "plan":
+        return all_plans()[args.name].run(spark, args.data_dir)
+    lake = Lake(spark, args.raw_path, args.curated_path, args.database, args.work_path)
+    handler, _ = COMMANDS[args.command]
+    return handler(lake, args)
+
+
+def _deliver(result: Result, args: Namespace) -> None:
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)
     elif isinstance(result, DataFrame):
         result.show(args.rows, truncate=False)
     elif result is not None:
         print(json.dumps(result))
-    return 0

@@ -24,48 +24,53 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 
 
 def revenue_restatements(events: DataFrame) -> DataFrame:
-    """The lines of each day's revenue report that changed after it was first issued at midnight.
+    """The lines of each day's revenue report that changed after it was first issued at midnight."""
 
-    No report is replayed. An order is in the final report of its earliest event date. It is in the
-    first report of every date for which a copy had arrived by midnight while no copy of an earlier
-    date had. Both follow from one row per order and event date.
-    """
+    def orders_in(report: str) -> Column:
+        return F.count_if(F.col("report") == report).alias(f"{report}_orders")
+
+    def revenue_in(report: str) -> Column:
+        total = F.sum(F.when(F.col("report") == report, F.col("amount")))
+        return or_zero(round_money(total)).alias(f"{report}_revenue")
+
+    return (
+        _reported_orders(_best_versions_by_date(events))
+        .groupBy("event_date", "category")
+        .agg(orders_in("first"), orders_in("final"), revenue_in("first"), revenue_in("final"))
+        .where("first_orders != final_orders OR first_revenue != final_revenue")
+    )
+
+
+def _best_versions_by_date(events: DataFrame) -> DataFrame:
+    """Per order and event date: the best version at midnight (``first``) and in the end."""
     copies = clean_values(keyed(events)).withColumns(
         {"event_date": utc_date("event_time"), "arrival_date": utc_date("arrived_at")}
     )
     # Amount and category are the first two tie-breakers, and all that a report reads.
     rank = nulls_last_key(map(F.col, ("event_time", "amount", "category")))
     version = F.struct(rank.alias("rank"), "category", "amount")
-    by_date = copies.groupBy("order_id", "event_date").agg(
+    return copies.groupBy("order_id", "event_date").agg(
         F.min(version).alias("final"),
         F.min(F.when(F.col("arrival_date") <= F.col("event_date"), version)).alias("first"),
         F.min("arrival_date").alias("known_from"),
     )
 
+
+def _reported_orders(by_date: DataFrame) -> DataFrame:
+    """The orders in each date's first and final ``report``, found without replaying any.
+
+    An order is in the final report of its earliest event date. It is in the first report of every
+    date for which a copy had arrived by midnight while no copy of an earlier date had.
+    """
     in_date_order = Window.partitionBy("order_id").orderBy("event_date")
     earlier_dates = in_date_order.rowsBetween(Window.unboundedPreceding, -1)
-    outdated_from = F.col("outdated_from")
-    is_earliest = outdated_from.isNull()
-    looked_earliest = is_earliest | (outdated_from > F.col("event_date"))
-    lines = (
+    is_earliest = F.col("outdated_from").isNull()
+    looked_earliest = is_earliest | (F.col("outdated_from") > F.col("event_date"))
+    return (
         by_date.withColumn("outdated_from", F.min("known_from").over(earlier_dates))
-        .select(
-            "event_date",
-            F.when(looked_earliest, F.col("first")).alias("first"),
-            F.when(is_earliest, F.col("final")).alias("final"),
-        )
+        .withColumn("first", F.when(looked_earliest, F.col("first")))
+        .withColumn("final", F.when(is_earliest, F.col("final")))
         .unpivot("event_date", ["first", "final"], "report", "order")
         .where(F.col("order").isNotNull())
+        .select("event_date", "report", "order.category", "order.amount")
     )
-
-    def orders_in(report: str) -> Column:
-        return F.count_if(F.col("report") == report).alias(f"{report}_orders")
-
-    def revenue_in(report: str) -> Column:
-        total = F.sum(F.when(F.col("report") == report, F.col("order.amount")))
-        return or_zero(round_money(total)).alias(f"{report}_revenue")
-
-    reports = lines.groupBy("event_date", F.col("order.category").alias("category")).agg(
-        orders_in("first"), orders_in("final"), revenue_in("first"), revenue_in("final")
-    )
-    return reports.where("first_orders != final_orders OR first_revenue != final_revenue")
