@@ -85,7 +85,7 @@ def _deal_to_files(
     task = (F.col("_first_file") + F.pmod("_origin", "_files")) % tasks
     return (
         rows.withColumn("_origin", origin)
-        .join(one_per_date, table.partition_name() == F.col("_partition"))
+        .join(F.broadcast(one_per_date), table.partition_name() == F.col("_partition"))
         .repartitionById(tasks, task.cast("int"))
         .drop("_origin", *one_per_date.columns)
     )

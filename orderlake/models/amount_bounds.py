@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import join_groups
+from orderlake.operators.joins import broadcast_if_small, join_groups
 from orderlake.sources.scratch import materialize
 
 # A value exactly on a limit stays, even if floating-point noise puts it a hair outside.
@@ -46,7 +46,7 @@ def fit_amount_bounds(orders: DataFrame, deviations: float = 3.0) -> DataFrame:
 def implausible_amounts(orders: DataFrame, bounds: DataFrame) -> DataFrame:
     """The orders whose positive amount lies outside the fitted bounds of their category."""
     amount = F.col("amount")
-    limits = bounds.select("category", "lower_bound", "upper_bound")
+    limits = broadcast_if_small(bounds.select("category", "lower_bound", "upper_bound"))
     priced = orders.where(amount > 0).select("order_id", "event_time", "category", "amount")
     finding = F.when(amount > F.col("upper_bound"), "too_high").otherwise("too_low")
     outside = ~amount.between(F.col("lower_bound"), F.col("upper_bound"))

@@ -10,8 +10,9 @@ from orderlake.functions.columns import column
 # A key that holds this share of the rows is salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.02
 
-# The most 8-byte digests that are ever broadcast.
+# The most 8-byte digests, and the most narrow rows, that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -54,6 +55,12 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """Count a table that is cheap to count, and mark it for broadcast if it has few enough rows."""
+    small = narrow_rows.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(narrow_rows) if small else narrow_rows
+
+
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Thin out a large table before it is shuffled to meet a ``wanted`` one that may be small.
 

@@ -49,8 +49,9 @@ def number_rows(rows: DataFrame, seed: int, grouped_by: Sequence[str] = ()) -> N
         shifts.append({"_range": index, "_shift": count - first_id})
         count += size
     one_per_task = small_table(rows.sparkSession, shifts, "_range int, _shift bigint")
-    shifted = stored.join(one_per_task, "_range").withColumn("seq", F.col("_id") + F.col("_shift"))
-    return Numbered(shifted.drop("_range", "_id", "_shift"), count)
+    shifted = stored.join(F.broadcast(one_per_task), "_range")
+    numbered = shifted.withColumn("seq", F.col("_id") + F.col("_shift"))
+    return Numbered(numbered.drop("_range", "_id", "_shift"), count)
 
 
 def evenly_picked(

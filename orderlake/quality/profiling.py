@@ -9,7 +9,6 @@ from pyspark.sql.types import IntegralType, NumericType
 from orderlake.functions.columns import column
 from orderlake.functions.numbers import or_zero
 from orderlake.functions.times import week_start
-from orderlake.operators.joins import join_groups
 from orderlake.sources.tables import small_table
 
 
@@ -89,14 +88,14 @@ def weekly_drift(orders: DataFrame, names: Sequence[str]) -> DataFrame:
             F.sum(F.when(F.col("ago") == 1, F.col("count")).otherwise(0)).alias("before"),
         )
     )
-    totals = (
+    one_per_column_and_week = (
         sides.groupBy(*week)
         .agg(F.sum(now).alias("row_count"), F.sum(before).alias("rows_before"))
         .where("row_count > 0 AND rows_before > 0")
     )
     shift = F.abs(now / F.col("row_count") - before / F.col("rows_before"))
     return (
-        join_groups(sides, totals, week)
+        sides.join(F.broadcast(one_per_column_and_week), week)
         .groupBy(*week, "row_count")
         .agg(
             F.least(F.sum(shift) / 2, F.lit(1.0)).alias("distance"),

@@ -154,27 +154,24 @@ ORDER_RULES = (
 
 
 def measure(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, or for the whole table: ``rows_checked`` and the rules' ``tallies``."""
-    tallies = F.array(*(rule.tally() for rule in rules))
-    return rows.groupBy(*by).agg(F.count("*").alias("rows_checked"), tallies.alias("tallies"))
+    """Per group, or for the whole table: ``rows_checked`` and the ``violations_by_rule``."""
+    violations = F.array(*(rule.violations(rule.tally()) for rule in rules))
+    return rows.groupBy(*by).agg(
+        F.count("*").alias("rows_checked"), violations.alias("violations_by_rule")
+    )
 
 
 def to_outcomes(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Turn measurements into outcomes. A group whose measurements are null has no rows."""
-    results = [
-        F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.lit(rule.requirement).alias("requirement"),
-            rule.violations(or_zero(F.get("tallies", index))).alias("violations"),
-        )
-        for index, rule in enumerate(rules)
-    ]
-    groups = measured.drop("rows_checked", "tallies").columns
+    without_rows = F.array(*(rule.violations(F.lit(0)) for rule in rules))
+    each_rule = F.posexplode(F.coalesce("violations_by_rule", without_rows))
+    name = F.get(F.lit([rule.name for rule in rules]), "index")
+    requirement = F.get(F.lit([rule.requirement for rule in rules]), "index")
+    reason = F.format_string("%s (violations: %d)", requirement, "violations")
     failed = F.col("violations") > 0
-    reason = F.format_string("%s (violations: %d)", "requirement", "violations")
-    return measured.select("*", F.inline(F.array(*results))).select(
-        *groups,
-        "rule",
+    return measured.select("*", each_rule.alias("index", "violations")).select(
+        *measured.drop("rows_checked", "violations_by_rule").columns,
+        name.alias("rule"),
         F.when(failed, FAILED).otherwise(PASSED).alias("outcome"),
         or_zero("rows_checked").alias("rows_checked"),
         "violations",
