@@ -7,7 +7,6 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.schema import DATE_PARTS
-from orderlake.sources import files
 
 # Shuffle slots for dates. There are enough that a small date seldom shares one with a large date,
 # which would cut it into as many files. The volume is handled by splitting and merging slots.
@@ -67,12 +66,3 @@ def append_rows(rows: DataFrame, path: str) -> None:
     """Append rows to a folder of plain Parquet."""
     with write_settings(rows.sparkSession):
         rows.write.parquet(path, mode="append")
-
-
-def append_missing(distinct_rows: DataFrame, path: str) -> None:
-    """Append the rows that a Parquet folder does not hold yet, so that a replay adds nothing."""
-    spark = distinct_rows.sparkSession
-    if files.exists(spark, path):
-        stored = spark.read.schema(distinct_rows.schema).parquet(path)
-        distinct_rows = distinct_rows.subtract(stored)
-    append_rows(distinct_rows, path)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.times import DAY, MICROS_PER_SECOND, date_parts, micros_between, utc_date
+from orderlake.operators.joins import sift
+from orderlake.sources import files
 from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.scratch import cached
-from orderlake.sources.writing import session_settings
+from orderlake.sources.writing import append_rows, session_settings
 
 # An event that arrives more than this long after it happened is late.
 LATE_AFTER_SECONDS = DAY
@@ -60,6 +62,17 @@ def once_per_group(
     )
 
 
+def append_missing(distinct_rows: DataFrame, path: str) -> None:
+    """Append the rows that a Parquet folder does not hold yet, so that a replay adds nothing."""
+    spark = distinct_rows.sparkSession
+    if not files.exists(spark, path):
+        append_rows(distinct_rows, path)
+        return
+    with cached(distinct_rows) as rows:
+        stored = spark.read.schema(rows.schema).parquet(path)
+        append_rows(rows.subtract(sift(stored, rows, rows.columns)), path)
+
+
 def fold_into_hourly_table(
     table: PartitionedTable,
     batch: DataFrame,

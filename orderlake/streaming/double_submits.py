@@ -16,10 +16,11 @@ from orderlake.operators.resubmissions import (
 from orderlake.operators.shaping import keyed
 from orderlake.sources import files
 from orderlake.sources.scratch import cached
-from orderlake.sources.writing import append_missing, append_partitioned
+from orderlake.sources.writing import append_partitioned
 from orderlake.streaming.batches import (
     DISORDER_SECONDS,
     LATE_AFTER_SECONDS,
+    append_missing,
     for_each_batch,
     is_late,
 )

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderlake.functions.times import HOUR, seconds_between, time_bucket
 from orderlake.lake import Lake
 from orderlake.sources.scratch import cached
-from orderlake.sources.writing import append_missing
-from orderlake.streaming.batches import for_each_batch
+from orderlake.streaming.batches import append_missing, for_each_batch
 
 FEED_GAPS = "feed_gaps"
 INPUT_COLUMNS = ("country", "arrived_at")

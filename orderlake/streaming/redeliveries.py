@@ -7,8 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderlake.functions.times import DAY, MICROS_PER_SECOND, micros_between
 from orderlake.lake import Lake
 from orderlake.sources.raw_zone import RECORD_SCHEMA
-from orderlake.sources.writing import append_missing
-from orderlake.streaming.batches import DISORDER_SECONDS, for_each_batch, once_per_group
+from orderlake.streaming.batches import (
+    DISORDER_SECONDS,
+    append_missing,
+    for_each_batch,
+    once_per_group,
+)
 
 FIRST_DELIVERIES = "first_deliveries"
 

@@ -48,6 +48,17 @@ def test_generated_orders_reach_the_reports(run, lake):
     assert "may not read amount" in refusal
 
 
+def test_a_widened_incremental_table_is_queried_under_a_grant_table(run, sample_tables):
+    run("generate", "--seed", "1")
+    run("land")
+    run("curate", "--new-files-only", "--add-fields", "channel string")
+    statement = "SELECT country, count(channel) FROM curated GROUP BY country"
+    grants = ("--grants", f"{sample_tables}/access_grants.parquet")
+    shown = run("query", statement, "--role", "reseller", *grants)
+    assert "FR" in shown and "US" not in shown
+    assert "no role" in run("query", statement, "--role", "owner", *grants, status=1)
+
+
 def test_maintenance_commands_keep_the_orders(run, lake):
     for seed, hour in (("1", "10"), ("2", "11")):
         run("generate", "--seed", seed, "--event-time", f"2026-06-25T{hour}:00:00Z")
