@@ -1,25 +1,23 @@
 """Predicting an order's category from its other fields, to propose repairs for unknown ones.
 
 The model is naive Bayes: a normal distribution of the price on a logarithmic scale, and smoothed
-frequencies of quantity, country and payment method. It trains in one aggregation, and predicting
-is a plain column expression.
+frequencies of every value seen in some further fields. Both parts are tables, which Spark joins to
+the orders, so no category and no value is left out.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.columns import column, computed_once
 from orderlake.functions.numbers import or_zero
-from orderlake.schema import CATEGORIES, COUNTRIES, PAYMENT_METHODS
+from orderlake.operators.joins import HOT_SHARE, join_groups
+from orderlake.schema import CATEGORIES
+from orderlake.sources.scratch import materialize
 
-# The model chooses among this many of the commonest categories. Rarer ones are typing mistakes.
-MAX_CATEGORIES = 50
-
-# The values that count as evidence. A null or any other value says nothing about the category.
-EVIDENCE = {"quantity": (1, 2, 3, 4, 5), "country": COUNTRIES, "payment_method": PAYMENT_METHODS}
+EVIDENCE_FIELDS = ("quantity", "country", "payment_method")
 
 # Each category starts out with this many imagined rows of the overall mix, and with one imagined
 # price at this squared distance, so that a rare category cannot look certain by chance.
@@ -32,57 +30,88 @@ def _price_scale() -> Column:
     return F.signum("unit_price") * F.log1p(F.abs("unit_price") * 100)
 
 
+def _clue(field: str) -> Column:
+    """A short stand-in for a field's value, which may be of any type and length."""
+    return F.when(column(field).isNotNull(), F.xxhash64(F.lit(field), column(field).cast("string")))
+
+
 @dataclass(frozen=True)
 class CategoryModel:
-    """Per training category: its row count, price statistics and evidence counts."""
+    """``categories`` has the statistics of each category.
 
-    categories: Sequence[Row]
+    ``clues`` has each value seen, with the logarithms of its ``shares`` in the categories.
+    """
+
+    fields: Sequence[str]
+    categories: DataFrame
+    clues: DataFrame
 
     @classmethod
-    def fit(cls, orders: DataFrame) -> "CategoryModel":
+    def fit(cls, orders: DataFrame, fields: Sequence[str] = EVIDENCE_FIELDS) -> "CategoryModel":
         """Learn from the orders that have a category and a unit price."""
-        evidence = (
-            F.array(*(F.count_if(F.col(name) == value) for value in values)).alias(name)
-            for name, values in EVIDENCE.items()
-        )
         labelled = orders.dropna(subset=["category", "unit_price"])
-        statistics = labelled.groupBy("category").agg(
-            F.count("*").alias("orders"),
+        size = F.count("*")
+        categories = labelled.groupBy("category").agg(
+            size.alias("orders"),
             F.avg(_price_scale()).alias("mean"),
-            F.var_pop(_price_scale()).alias("variance"),
-            *evidence,
+            ((F.var_pop(_price_scale()) * size + _PRIOR_VARIANCE) / (size + 1)).alias("variance"),
+            F.array(*(F.count(column(name)) for name in fields)).alias("filled"),
         )
-        return cls(statistics.orderBy(F.desc("orders"), "category").take(MAX_CATEGORIES))
+        categories = materialize(categories, "categories")
+
+        each_clue = F.posexplode(F.array(*map(_clue, fields))).alias("field", "_clue")
+        counts = labelled.select("category", each_clue).dropna().groupBy("field", "_clue", "category")
+        seen = counts.count().groupBy("field", "_clue").agg(
+            F.sum("count").alias("uses"),
+            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
+        )
+        listed = F.col("listed")
+        total = F.aggregate(listed, F.lit(0.0), lambda so_far, it: so_far + F.get(it.filled, "field"))
+
+        def log_share(category: Column) -> Column:
+            own = or_zero(F.col("counts")[category.category]) + _PRIOR_ROWS * F.col("overall")
+            return F.log(own / (F.get(category.filled, "field") + _PRIOR_ROWS))
+
+        clues = (
+            seen.withColumn("listed", _listed(categories))
+            .withColumn("overall", F.col("uses") / total)
+            .select("_clue", "overall", F.transform(listed, log_share).alias("_shares"))
+        )
+        return cls(fields, categories, materialize(clues, "clues"))
 
     def predict(self, orders: DataFrame) -> DataFrame:
-        """Add ``predicted_category`` and its ``confidence``. An untrained model returns no rows."""
-        scores = F.array(*map(self._log_likelihood, self.categories)).cast("array<double>")
-        names = F.lit([category.category for category in self.categories]).cast("array<string>")
-        best = F.array_max("_scores")
-        odds = (F.exp(F.get("_scores", index) - best) for index in range(len(self.categories)))
-        winner = F.array_position("_scores", best).cast("int") - 1
-        predicted = orders.withColumn("_scores", scores).withColumns(
-            {
-                "predicted_category": F.get(names, winner),
-                "confidence": F.try_divide(F.lit(1.0), sum(odds, F.lit(0.0))),
-            }
+        """Add ``predicted_category`` and its ``confidence``. An untrained model returns no rows.
+
+        A null, or a value that training never saw, says nothing about the category.
+        """
+
+        def by_price(category: Column) -> Column:
+            misfit = F.pow(_price_scale() - category.mean, 2) / category.variance
+            return F.log(category.orders) - or_zero(misfit + F.log(category.variance)) / 2
+
+        common = self.clues.where(F.col("overall") >= HOT_SHARE).select("_clue").collect()
+        hot, clues = F.col("_clue").isin([clue for (clue,) in common]), self.clues.drop("overall")
+        scored = orders.withColumn("_listed", _listed(self.categories))
+        scored = scored.withColumn("_scores", F.transform("_listed", by_price)).drop("_listed")
+        for field in self.fields:
+            joined = join_groups(scored.withColumn("_clue", _clue(field)), clues, ["_clue"], "left", hot)
+            updated = F.coalesce(F.zip_with("_scores", "_shares", lambda a, b: a + b), "_scores")
+            scored = joined.withColumn("_scores", updated).drop("_clue", "_shares")
+
+        best = F.col("_best")
+        odds = F.aggregate("_scores", F.lit(0.0), lambda so_far, it: so_far + F.exp(it - best))
+        winner = F.element_at(_listed(self.categories), F.array_position("_scores", best).cast("int"))
+        return (
+            scored.withColumn("_best", computed_once(F.array_max("_scores")))
+            .where(best.isNotNull())
+            .withColumns({"predicted_category": winner.category, "confidence": 1 / odds})
+            .drop("_scores", "_best")
         )
-        return predicted.where(F.lit(bool(self.categories))).drop("_scores")
-
-    def _log_likelihood(self, category: Row) -> Column:
-        variance = (category.variance * category.orders + _PRIOR_VARIANCE) / (category.orders + 1)
-        distance = _price_scale() - category.mean
-        terms = [-(distance * distance / variance + math.log(variance)) / 2]
-        for name, values in EVIDENCE.items():
-            log_shares = F.lit(self._log_shares(category, name))
-            terms.append(F.map_from_arrays(F.lit(list(values)), log_shares)[F.col(name)])
-        return sum(map(or_zero, terms), F.lit(math.log(category.orders)))
-
-    def _log_shares(self, category: Row, name: str) -> list[float]:
-        overall = [1 + sum(counts) for counts in zip(*(other[name] for other in self.categories))]
-        imagined = [_PRIOR_ROWS * count / sum(overall) for count in overall]
-        smoothed = [own + extra for own, extra in zip(category[name], imagined)]
-        return [math.log(count / sum(smoothed)) for count in smoothed]
+
+
+def _listed(categories: DataFrame) -> Column:
+    """All categories' statistics as one array, in the order of their names."""
+    return categories.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
 
 def category_repairs(orders: DataFrame, published: DataFrame) -> DataFrame:

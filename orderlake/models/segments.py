@@ -1,6 +1,8 @@
 """Segmenting customers by how recently, how often and how much they order."""
 
+import warnings
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -15,16 +17,29 @@ from orderlake.sources.scratch import materialize
 
 # k-means stops once no centre moves by more than this many standard deviations.
 _SETTLED = 0.02
-_MAX_STEPS = 50
-
-# No further start is tried once at most this share of the variance lies within the segments.
-_TIGHT_ENOUGH = 0.3
-_MAX_STARTS = 4
 
 # A smaller standard deviation is the noise of summing equal values.
 _CONSTANT = 1e-9
 
 
+@dataclass(frozen=True)
+class Search:
+    """How hard k-means tries.
+
+    It starts anew until at most the share ``goal`` of the variance lies within the segments. If
+    even the best start leaves more than ``acceptable`` there, ``LooseSegmentsWarning`` says so.
+    """
+
+    max_steps: int = 50
+    max_starts: int = 4
+    goal: float = 0.3
+    acceptable: float = 0.35
+
+
+class LooseSegmentsWarning(UserWarning):
+    """The segments explain less of the customers' differences than was asked."""
+
+
 def customer_activity(orders: DataFrame, as_of: date) -> DataFrame:
     """Per customer: ``orders``, ``revenue`` and the days since the latest order."""
     return (
@@ -39,7 +54,7 @@ def customer_activity(orders: DataFrame, as_of: date) -> DataFrame:
 
 
 def segment_customers(
-    orders: DataFrame, as_of: date, segments: int = 5, seed: int = 0
+    orders: DataFrame, as_of: date, segments: int = 5, seed: int = 0, search: Search = Search()
 ) -> DataFrame:
     """Customer activity with a k-means ``segment``, numbered from the lowest revenue upward."""
     customers = materialize(customer_activity(orders, as_of), "customers")
@@ -51,24 +66,28 @@ def segment_customers(
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.select(array_to_vector(F.array(*features)).alias("features"))
-    centres = sorted(_fit_centres(points, segments, seed), key=lambda centre: centre[-1])
+    centres = sorted(_fit_centres(points, segments, seed, search), key=lambda centre: centre[-1])
     distances = F.array(*(_squared_distance(features, centre) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return customers.withColumn("segment", nearest.cast("int"))
 
 
-def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+def _fit_centres(points: DataFrame, segments: int, seed: int, search: Search) -> list[list[float]]:
     """k-means centres of standardized points, starting anew if it ends in a poor local optimum."""
-    k_means = KMeans(k=segments, tol=_SETTLED, maxIter=_MAX_STEPS, solver="row")
+    k_means = KMeans(k=segments, tol=_SETTLED, maxIter=search.max_steps, solver="row")
     count, fits = points.count(), []
-    for start in range(_MAX_STARTS):
+    for start in range(search.max_starts):
         model = k_means.setSeed(seed + start).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
         unexplained = model.summary.trainingCost / (count * len(centres[0]))
         fits.append((unexplained, centres))
-        if unexplained <= _TIGHT_ENOUGH:
+        if unexplained <= search.goal:
             break
-    return min(fits)[1]
+    unexplained, centres = min(fits)
+    if unexplained > search.acceptable:
+        message = f"{unexplained:.0%} of the variance lies within the segments."
+        warnings.warn(message, LooseSegmentsWarning, stacklevel=3)
+    return centres
 
 
 def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:

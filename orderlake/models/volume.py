@@ -5,12 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.operators.calendar import each_date, fill_dates
+from orderlake.operators.calendar import each_date
 from orderlake.operators.daily_reports import order_count, with_event_date
 from orderlake.schema import DATE_PARTS
+from orderlake.sources.scratch import materialize
 
 WEEKS_AROUND = 4
-HISTORY_DAYS = 140
+HALF_LIFE_DAYS = 180
 
 # A day is left out of the forecast's fit if it is off by more than this share of the usual count
 # plus this many standard deviations of counting noise.
@@ -45,31 +46,40 @@ def volume_anomalies(orders: DataFrame, first: date, last: date, factor: float =
 
 
 def forecast_orders(
-    orders: DataFrame, start: date, days: int = 14, history_days: int = HISTORY_DAYS
+    orders: DataFrame, start: date, days: int = 14, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """Forecast each category's daily count from ``start`` on, beside what really came.
 
-    The forecast is a straight trend times a weekday factor, fitted to the days before ``start``
-    with spikes and outages left out. Every window runs over one category's daily counts.
+    The forecast is a straight trend times a weekday factor, fitted to all days before ``start``.
+    A day's weight halves with every ``half_life_days`` of its age. Spikes and outages have none,
+    nor do the days before a category sold regularly, so a stray early date does no harm. Every
+    window runs over one category's daily counts.
     """
-    first, last = start - timedelta(days=history_days), start + timedelta(days=days - 1)
+    day, in_history = F.col("event_date"), F.col("event_date") < start
     known = orders.where(F.col("category").isNotNull())
     daily = with_event_date(known.groupBy(*DATE_PARTS, "category").agg(order_count()))
-    in_history = F.col("event_date") < start
-    trained = daily.withColumn("trained", F.bool_or(in_history).over(_category())).where("trained")
+    daily = materialize(daily, "daily-orders")
+    span = F.sequence(F.min(day), F.lit(start + timedelta(days=days - 1))).alias("span")
+    spans = daily.where(in_history).groupBy("category").agg(span)
 
-    on_sale = F.sum("orders").over(_category().orderBy("event_date")) > 0
+    opened = F.min(F.when(F.col("usual") > 0, day)).over(_category())
     seen, usual = F.col("seen"), F.col("usual")
     ordinary = F.abs(seen - usual) <= _ODD_SHARE * usual + _ODD_DEVIATIONS * F.sqrt(usual + 1)
-    weekday = _category(F.weekday("event_date"))
-    rhythm = F.try_divide(F.avg("clean").over(weekday), F.avg("clean").over(_category()))
-    trend = _trend(F.try_divide("clean", "rhythm"), F.datediff("event_date", F.lit(start)))
+    offset = F.datediff(day, F.lit(start)).cast("double")
+    rhythm = F.try_divide(_mean(seen, _category(F.weekday(day))), _mean(seen, _category()))
+    trend = _trend(F.try_divide(seen, "rhythm"), offset)
     return (
-        fill_dates(trained, "category", "orders", first, last)
-        .withColumn("seen", F.when(in_history & on_sale, F.col("orders")))
+        spans.select("category", F.explode("span").alias("event_date"))
+        .join(daily, ["category", "event_date"], "left")
+        .fillna(0, ["orders"])
+        .repartition("category")
+        .withColumn("seen", F.when(in_history, F.col("orders")))
+        .withColumn("usual", F.when(in_history, usual_count("seen", "category")))
+        .withColumn("seen", F.when(~(day < opened).eqNullSafe(True), seen))
         .withColumn("usual", usual_count("seen", "category"))
-        .withColumn("clean", F.when(ordinary, seen))
+        .withColumn("weight", F.when(ordinary, F.pow(2.0, offset / half_life_days)))
         .withColumn("rhythm", F.coalesce(rhythm, F.lit(1.0)))
+        .withColumn("weight", F.when(F.col("rhythm") > 0, F.col("weight")))
         .withColumn("forecast_orders", F.greatest(trend * F.col("rhythm"), F.lit(0.0)))
         .where(~in_history)
         .select("category", "event_date", F.col("orders").alias("actual_orders"), "forecast_orders")
@@ -80,10 +90,14 @@ def _category(*within: Column) -> WindowSpec:
     return Window.partitionBy("category", *within)
 
 
+def _mean(value: Column, days: WindowSpec) -> Column:
+    return F.try_divide(F.sum(value * F.col("weight")).over(days), F.sum("weight").over(days))
+
+
 def _trend(level: Column, day: Column) -> Column:
-    """A category's least-squares line, at this row's day."""
-    mean_day, mean_level, spread, covariation = (
-        statistic(level, day).over(_category())
-        for statistic in (F.regr_avgx, F.regr_avgy, F.regr_sxx, F.regr_sxy)
-    )
-    return mean_level + covariation / (spread + _SLOPE_DAMPING) * (day - mean_day)
+    """A category's weighted least-squares line, at this row's day."""
+    mean_day, mean_level = _mean(day, _category()), _mean(level, _category())
+    variance = _mean(day * day, _category()) - mean_day * mean_day
+    covariance = _mean(day * level, _category()) - mean_day * mean_level
+    damping = F.try_divide(F.lit(_SLOPE_DAMPING), F.sum("weight").over(_category()))
+    return mean_level + covariance / (variance + damping) * (day - mean_day)

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.models.amount_bounds import fit_amount_bounds, implausible_amounts
-from orderlake.models.categories import MAX_CATEGORIES, CategoryModel, category_repairs
-from orderlake.models.segments import segment_customers
+from orderlake.models.categories import CategoryModel, category_repairs
+from orderlake.models.segments import LooseSegmentsWarning, Search, segment_customers
 from orderlake.models.volume import forecast_orders, volume_anomalies
 from orderlake.plans import models, shaping, sql
 from orderlake.sources.tables import load_table
@@ -119,13 +119,22 @@ def test_odd_rows_get_a_prediction_that_ignores_their_own_category(spark):
     assert CategoryModel.fit(orders(spark)).predict(training).count() == 0
 
 
-def test_a_flood_of_one_off_categories_does_not_swell_the_model(spark):
+def test_a_flood_of_one_off_categories_does_not_drown_a_common_one(spark):
     junk = [event("a", category=f"junk {n}", unit_price=1.0 + n) for n in range(2_000)]
     model = CategoryModel.fit(orders(spark, *junk, *[event("b")] * 30))
-    assert len(model.categories) == MAX_CATEGORIES
+    assert model.categories.count() == 2_001
     assert values(model.predict(orders(spark, event("c"))), "predicted_category") == ["books"]
 
 
+def test_all_of_sixty_categories_are_told_apart_by_price_or_by_unlisted_values(spark):
+    rows = [
+        event("a", category=f"kind {n}", unit_price=3.0 ** (n // 2), country=f"land {n % 2}")
+        for n in range(60)
+    ]
+    predicted = CategoryModel.fit(orders(spark, *rows * 30)).predict(orders(spark, *rows))
+    assert bag(predicted.select(F.col("category") == F.col("predicted_category"))) == {(True,): 60}
+
+
 def test_the_forecast_beats_repeating_last_week_and_never_sees_the_future(spark, sample_tables):
     published = load_table(spark, sample_tables, "curated_orders")
     counts = bag(published.select("category", F.make_date("year", "month", "day")))
@@ -169,6 +178,17 @@ def test_a_young_shop_is_not_forecast_from_the_days_before_it_opened(spark):
         assert row["forecast_orders"] == pytest.approx(row["actual_orders"], rel=0.05)
 
 
+def test_the_oldest_days_count_but_a_stray_date_does_not(spark):
+    def forecast(counts: dict[date, int]) -> list[float]:
+        return values(forecast_orders(daily_orders(spark, counts), JUNE), "forecast_orders")
+
+    counts = growing_with_weekends(range(-182, 0))
+    busier_december = {day: count + 8 * (day.month == 12) for day, count in counts.items()}
+    plain = forecast(counts)
+    assert forecast(busier_december) != pytest.approx(plain, abs=0.5)
+    assert forecast(counts | {date(1970, 1, 1): 1}) == pytest.approx(plain)
+
+
 def test_only_the_odd_days_are_flagged(spark):
     odd = {date(2026, 6, 10): 170, date(2026, 6, 20): 0}
     published = daily_orders(spark, growing_with_weekends(range(60)) | odd)
@@ -196,3 +216,9 @@ def test_segments_are_tight_and_customers_are_nearest_their_own(spark, sample_ta
 def test_fewer_distinct_customers_than_segments_are_no_obstacle(spark):
     rows = [event("a", customer_id="", amount=None), event("a", customer_id="b", amount=-4.0)]
     assert values(segment_customers(orders(spark, *rows), JUNE), "segment") == [0, 0]
+
+
+def test_segments_that_miss_the_mark_are_reported(spark):
+    rows = [event("a", customer_id=str(n), amount=2.0**n) for n in range(20)]
+    with pytest.warns(LooseSegmentsWarning):
+        segment_customers(orders(spark, *rows), JUNE, 2, search=Search(acceptable=0.1))
