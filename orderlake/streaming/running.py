@@ -1,20 +1,18 @@
 """Starting streaming jobs, and replaying stored history through them."""
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.sources import files
 from orderlake.sources.scratch import new_folder
-from orderlake.sources.writing import session_settings
+from orderlake.sources.writing import gather_partitions, session_settings
 
 StreamingJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
 _POLL_SECONDS = 5
-_WAVE_ROWS_PER_CORE = 1_000_000
 
 
 def _run(writers: Sequence[DataStreamWriter]) -> None:
@@ -39,20 +37,25 @@ def keep_running(writers: Sequence[DataStreamWriter], interval_seconds: int) ->
     _run([writer.trigger(processingTime=f"{interval_seconds} seconds") for writer in writers])
 
 
+def wave_number(rows: DataFrame, waves: int) -> Column:
+    """Which of so many equally long spans of the table's arrival times a row falls into."""
+    arrival = F.unix_micros("arrived_at")
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+    return F.call_function("div", arrival - first, F.lit((last - first) // waves + 1))
+
+
 def arriving(
     rows: DataFrame, waves: int = 2, source_options: Mapping[str, str] | None = None
 ) -> Iterator[DataFrame]:
     """A stored table as a stream in order of ``arrived_at``, yielded anew as each wave arrives.
 
-    The table is cut into waves of about equal size in one pass. Each is then moved into the folder
-    that the stream reads. That folder starts with an empty file, so a job runs at least one batch.
+    The table is cut into waves in one pass. Each is then moved into the folder that the stream
+    reads. That folder starts with an empty file, so a job runs at least one batch.
     """
     spark = rows.sparkSession
     waiting, feed = new_folder(spark, "waves"), new_folder(spark, "feed")
-    arrival = F.unix_micros("arrived_at")
-    [ends] = rows.agg(F.percentile_approx(arrival, [n / waves for n in range(waves)], 100)).first()
-    wave = sum(((arrival > end).cast("int") for end in (ends or [])[1:]), F.lit(0))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
+    in_waves = gather_partitions(rows.withColumn("wave", wave_number(rows, waves)), ["wave"])
+    in_waves.write.partitionBy("wave").parquet(waiting)
     rows.limit(0).write.parquet(feed)
 
     reader = spark.readStream.schema(rows.schema).options(**source_options or {})
@@ -66,11 +69,10 @@ def replay(rows: DataFrame, job: StreamingJob, waves: int = 2) -> None:
     """Feed a stored table to a streaming job, wave by wave.
 
     The job stops after each wave and starts again from its checkpoint, as it would if a scheduler
-    ran it. A large table gets more waves than asked for, so that state expires along the way.
+    ran it. State expires between waves, so give a long history many of them.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    waves = max(waves, math.ceil(rows.count() / (cores * _WAVE_ROWS_PER_CORE)))
     settings = {
         # Every state store is committed in every batch, so Spark's default of 200 is costly.
         "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions", str(cores)),

@@ -29,7 +29,7 @@ from orderlake.streaming import (
     revenue,
 )
 from orderlake.streaming.landing import FlushPolicy, land
-from orderlake.streaming.running import arriving, drain
+from orderlake.streaming.running import arriving, drain, wave_number
 from tests.comparing import assert_matches_sql
 from tests.rows import Stopped, at, bag, data_files, event, events, records, values
 
@@ -113,6 +113,12 @@ def test_several_batches_in_one_run_change_nothing(spark, lake, awkward_tables,
     assert_matches_sql(read(lake), PLANS[name].sql, awkward_tables)
 
 
+def test_thousands_of_waves_are_distinct_and_in_order(spark):
+    rows = spark.range(50_000).selectExpr("id", "timestamp_seconds(id * 100) AS arrived_at")
+    waves = [wave for _, wave in values(rows.select("id", wave_number(rows, 5_000)))]
+    assert waves == sorted(waves) and set(waves) == set(range(5_000))
+
+
 def land_now(lake, delivered, **options) -> None:
     delivered.write.parquet(lake.folder("feed"), mode="append")
     stream = lake.spark.readStream.schema(delivered.schema).parquet(lake.folder("feed"))
