@@ -5,6 +5,7 @@ and, as the kind needs them, ``column_name``, ``comparison``, ``threshold`` and
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +21,15 @@ from orderlake.quality.rules import (
     Unique,
     evaluate,
 )
-from orderlake.sources.tables import collect_bounded, small_table
+from orderlake.sources.tables import small_table
 
 ERROR = "Error"
-MAX_RULES = 5_000
+RULES_PER_SCAN = 500
 
 
 def read_definitions(rule_table: DataFrame) -> list[dict]:
-    """The rows of a rule table."""
-    return [row.asDict() for row in collect_bounded(rule_table, MAX_RULES, "quality rules")]
+    """The rows of a rule table. Each becomes an expression, so all are needed here."""
+    return [row.asDict() for row in rule_table.toLocalIterator()]
 
 
 def to_rule(definition: Mapping, schema: StructType) -> Rule | None:
@@ -53,8 +54,10 @@ def to_rule(definition: Mapping, schema: StructType) -> Rule | None:
     return None
 
 
-def evaluate_definitions(rows: DataFrame, definitions: Sequence[Mapping]) -> DataFrame:
-    """The ``outcome`` and ``violations`` of every defined rule, from one scan of the rows.
+def evaluate_definitions(
+    rows: DataFrame, definitions: Sequence[Mapping], rules_per_scan: int = RULES_PER_SCAN
+) -> DataFrame:
+    """The ``outcome`` and ``violations`` of every defined rule, with one scan for so many rules.
 
     A rule that cannot be evaluated has the outcome Error and does not affect the others.
     """
@@ -63,6 +66,7 @@ def evaluate_definitions(rows: DataFrame, definitions: Sequence[Mapping]) -> Dat
     if not rules:
         no_count = F.lit(None).cast("bigint")
         return listed.withColumns({"outcome": F.lit(ERROR), "violations": no_count})
-    outcomes = evaluate(rows, rules)
+    groups = (rules[at : at + rules_per_scan] for at in range(0, len(rules), rules_per_scan))
+    outcomes = reduce(DataFrame.union, (evaluate(rows, group) for group in groups))
     by_id = outcomes.selectExpr("CAST(rule AS bigint) AS rule_id", "outcome", "violations")
     return listed.join(by_id, "rule_id", "left").fillna(ERROR, ["outcome"])
