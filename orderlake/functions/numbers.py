@@ -1,4 +1,4 @@
-"""Reading numbers from dirty text, and rounding money."""
+"""Reading numbers from dirty text, and summing and rounding money."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,17 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
+def money_sum(amount: Column | str) -> Column:
+    """Aggregate: the sum to eight decimal places, the same in whatever order rows are added.
+
+    Whole cents and the millionths of a cent left over are summed apart. Both are integers, which
+    doubles add exactly up to 90 trillion in money, and beyond that roughly instead of overflowing.
+    """
+    cents = (F.col(amount) if isinstance(amount, str) else amount) * 100
+    rest = F.nanvl(F.rint((cents - F.rint(cents)) * 1e6), F.lit(0.0))
+    return (F.sum(F.rint(cents)) + F.sum(rest) / 1e6) / 100
+
+
 def round_money(value: Column) -> Column:
     """Round to cents, half away from zero, as if the arithmetic had been decimal.
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.numbers import round_money, rounded_mean
+from orderlake.functions.numbers import money_sum, round_money, rounded_mean
 from orderlake.schema import DATE_PARTS
 
 
@@ -16,7 +16,7 @@ def order_count() -> Column:
 
 def revenue() -> Column:
     """Aggregate ``revenue``: the summed amount, rounded to cents; null if no row has one."""
-    return round_money(F.sum("amount")).alias("revenue")
+    return round_money(money_sum("amount")).alias("revenue")
 
 
 def additive_totals() -> list[Column]:
@@ -25,14 +25,14 @@ def additive_totals() -> list[Column]:
         order_count(),
         F.count("quantity").alias("orders_with_items"),
         F.sum("quantity").alias("items"),
-        F.sum("amount").alias("revenue"),
+        money_sum("amount").alias("revenue"),
     ]
 
 
 def summed_totals() -> list[Column]:
     """Aggregates that add up ``additive_totals`` under the same names."""
-    names = ("orders", "orders_with_items", "items", "revenue")
-    return [F.sum(name).alias(name) for name in names]
+    counts = (F.sum(name).alias(name) for name in ("orders", "orders_with_items", "items"))
+    return [*counts, money_sum("revenue").alias("revenue")]
 
 
 def on_day(orders: DataFrame, day: date) -> DataFrame:
@@ -85,8 +85,9 @@ def report_statements(day: date, table: str = "curated") -> dict[str, str]:
             f"GROUP BY {key} ORDER BY {sorted_by} DESC, {key} NULLS LAST"
         )
 
-    # Rounding to six places first removes the binary noise of the sum.
-    total = "round(round(sum(amount), 6), 2) AS revenue"
+    # Decimals add up alike in any order. Amounts too large for them have no cents to lose.
+    exact = "round(try_sum(try_cast(amount AS decimal(28, 8))), 2)"
+    total = f"if(max(abs(amount)) < 1e15, double({exact}), sum(amount)) AS revenue"
     mean = "round(avg(quantity), 2) AS avg_items"
     return {
         "revenue_by_category": report("category", total, "revenue"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.numbers import or_zero, round_money, rounded_ratio
+from orderlake.functions.numbers import money_sum, or_zero, round_money, rounded_ratio
 from orderlake.functions.times import month_start, utc_date
 from orderlake.operators.calendar import fill_dates
 from orderlake.operators.daily_reports import additive_totals, order_count, revenue, summed_totals
@@ -40,7 +40,7 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("orders"),
             F.count("customer_id").alias("customers"),
-            round_money(F.sum("revenue")).alias("revenue"),
+            round_money(money_sum("revenue")).alias("revenue"),
             rounded_ratio(F.sum("items"), F.sum("orders_with_items")).alias("avg_items"),
         )
     )
@@ -52,7 +52,7 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
     The orders are read once; the windows run over one row per category and date.
     """
     by_date = orders.groupBy("category", utc_date("event_time").alias("event_date"))
-    daily = materialize(by_date.agg(F.sum("amount").alias("amount")), "daily-revenue")
+    daily = materialize(by_date.agg(money_sum("amount").alias("amount")), "daily-revenue")
     first, last = daily.agg(F.min("event_date"), F.max("event_date")).first()
 
     in_date_order = Window.partitionBy("category").orderBy("event_date")

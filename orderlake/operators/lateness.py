@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import nulls_last_key
-from orderlake.functions.numbers import or_zero, round_money
+from orderlake.functions.numbers import money_sum, or_zero, round_money
 from orderlake.functions.times import utc_date
 from orderlake.operators.daily_reports import order_count
 from orderlake.operators.shaping import clean_values, keep_earliest, keyed
@@ -30,7 +30,7 @@ def revenue_restatements(events: DataFrame) -> DataFrame:
         return F.count_if(F.col("report") == report).alias(f"{report}_orders")
 
     def revenue_in(report: str) -> Column:
-        total = F.sum(F.when(F.col("report") == report, F.col("amount")))
+        total = money_sum(F.when(F.col("report") == report, F.col("amount")))
         return or_zero(round_money(total)).alias(f"{report}_revenue")
 
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderlake.functions.numbers import or_zero, round_money
+from orderlake.functions.numbers import money_sum, or_zero, round_money
 from orderlake.functions.times import hour_start
 from orderlake.lake import Lake
 from orderlake.operators.shaping import clean_values, keyed
@@ -50,9 +50,9 @@ def track_hourly_revenue(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy(hour_start("event_time").alias("hour_start"), "category").agg(
-            F.count("*").alias("events"), F.sum(or_zero("amount")).alias("revenue")
+            F.count("*").alias("events"), money_sum(or_zero("amount")).alias("revenue")
         )
-        sums = [F.sum(name).alias(name) for name in ("events", "revenue")]
+        sums = [F.sum("events").alias("events"), money_sum("revenue").alias("revenue")]
         fold_into_hourly_table(table, totals, batch_id, ["hour_start", "category"], sums)
 
     counted = distinct_on_time_events(events, late_after_seconds)
