@@ -189,7 +189,7 @@ def _register(lake: Lake, _: Namespace) -> Result:
 
 @_command("query", *_ROLE, option("sql"))
 def _query(lake: Lake, args: Namespace) -> Result:
-    """Run SQL on the table `curated` under a role, and store the result."""
+    """Run a query or a catalog statement on `curated` under a role, and store the result."""
     return _submit(lake, args, args.sql)
 
 
@@ -205,7 +205,9 @@ def _report(lake: Lake, args: Namespace) -> Result:
 
 
 def _submit(lake: Lake, args: Namespace, statement: str) -> DataFrame:
-    roles = read_rights(lake.spark.read.parquet(args.grants)) if args.grants else DEFAULT_ROLES
+    roles = DEFAULT_ROLES
+    if args.grants:
+        roles = read_rights(lake.spark.read.parquet(args.grants), args.role)
     lake.curated.open(CURATED_SCHEMA)
     return run_as(args.role, statement, lake.curated.entry, lake.result_folder(args.role), roles)
 

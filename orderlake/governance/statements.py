@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from orderlake.functions.columns import quoted
 from orderlake.governance.grants import DEFAULT_ROLES, Rights
 from orderlake.sources.catalog import CatalogEntry
+from orderlake.sources.tables import small_table
 
 # The kinds of plan leaves that read no stored data.
 _DATA_FREE_LEAVES = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
@@ -18,6 +19,14 @@ _DATA_FREE_LEAVES = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef
 # How SQL that calls Java methods or shell commands shows in a plan's JSON form.
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|ScriptTransformation)"')
 
+# The catalog statements that are answered, by the name that Spark's parser gives them.
+_CATALOG_STATEMENTS = {
+    "ShowTables": ("SHOW TABLES", "SHOW TABLES IN {database}"),
+    "DescribeRelation": ("DESCRIBE {table}", "DESCRIBE {database}.{table}"),
+    "ShowPartitions": ("SHOW PARTITIONS {table}", "SHOW PARTITIONS {database}.{table}"),
+}
+
+_COMMENT = r"--.*|/\*[\s\S]*?\*/"
 _QUOTED_TEXT = r"'(?:[^'\\]|\\.)*'" + r'|"(?:[^"\\]|\\.)*"'
 
 
@@ -30,25 +39,38 @@ def query_as(
 ) -> DataFrame:
     """Resolve a query in which the table's name stands for what the role may read of it.
 
-    Of commands, only SHOW PARTITIONS is understood, which every known role may run.
+    Of commands, SHOW TABLES, DESCRIBE and SHOW PARTITIONS are understood, in their plain forms.
     """
     rights = next((rights for rights in roles if rights.grantee == role), None)
     if rights is None:
         raise AccessDenied(f"There is no role {role!r}.")
     query = _without_database(statement.strip().rstrip(";"), table)
-    if query.replace("`", "").lower().split() == ["show", "partitions", table.table.lower()]:
-        return table.show_partitions()
+    parsed = table.spark._jsparkSession.sessionState().sqlParser().parsePlan(query)
+    if parsed.nodeName() in _CATALOG_STATEMENTS:
+        return _browse(parsed, table, rights)
     if not rights.grants:
         raise AccessDenied(f"The role {role!r} may not read {table.table}.")
 
     visible, view_name = rights.view(table.read()), f"visible_{uuid.uuid4().hex}"
-    _rehearse(query, table, visible.schema, role)
     visible.createTempView(view_name)
     try:
-        return _resolve(query, table, f"TABLE {view_name}")
+        result = _resolve(query, table, f"TABLE {view_name}")
+    except AnalysisException as error:
+        # A mistake that has nothing to do with rights fails again here, and is reported as such.
+        _resolve(query, table, _stand_in(table.read().schema))
+        hidden = ", ".join(table.read().drop(*visible.columns).columns)
+        raise AccessDenied(f"The role {role!r} may not read {hidden}.") from error
     finally:
         table.spark.catalog.dropTempView(view_name)
 
+    # A text can resolve differently each time, so the plan that is checked must be the one that runs.
+    plan = result._jdf.queryExecution().analyzed()
+    if _reads_around(view_name, plan):
+        raise AccessDenied(f"Only the table {table.table} may be read, and only by that name.")
+    if _RUNS_CODE.search(plan.toJSON()):
+        raise AccessDenied("A query may not call Java methods or run scripts.")
+    return result
+
 
 def run_as(
     role: str,
@@ -66,25 +88,32 @@ def run_as(
     return stored.orderBy("_metadata.file_name", "_metadata.row_index") if several_files else stored
 
 
-def _rehearse(query: str, table: CatalogEntry, allowed: StructType, role: str) -> None:
-    """Try the query on a stand-in that has the allowed columns and no data.
+def _browse(parsed, table: CatalogEntry, rights: Rights) -> DataFrame:
+    """Answer a catalog statement from the table's entry. The statement itself is never run."""
+    if not rights.may_describe:
+        raise AccessDenied(f"The role {rights.grantee!r} may not look at the catalog.")
+    parser, kind = table.spark._jsparkSession.sessionState().sqlParser(), parsed.nodeName()
+    names = {"table": quoted(table.table), "database": quoted(table.database)}
+    known = (parser.parsePlan(form.format(**names)) for form in _CATALOG_STATEMENTS[kind])
+    if _outline(parsed) not in map(_outline, known):
+        raise AccessDenied(f"Only plain questions about the table {table.table} are answered.")
+
+    if kind == "ShowTables":
+        return small_table(table.spark, [{"table_name": table.table}], "table_name string")
+    if kind == "ShowPartitions":
+        if not all(map(rights.shows, table.partition_columns())):
+            raise AccessDenied(f"The role {rights.grantee!r} may not see the partition columns.")
+        return table.show_partitions()
+    visible = [(name, data_type) for name, data_type in table.read().dtypes if rights.shows(name)]
+    if not visible:
+        raise AccessDenied(f"The role {rights.grantee!r} may not see any column.")
+    columns = ({"column_name": name, "data_type": data_type} for name, data_type in visible)
+    return small_table(table.spark, columns, "column_name string, data_type string")
 
-    It is refused if that fails for want of a hidden column, wherever the column is used, or if it
-    still reaches stored data, as through a view or a file path.
-    """
-    try:
-        rehearsal = _resolve(query, table, _stand_in(allowed))
-    except AnalysisException as error:
-        # A mistake that has nothing to do with rights fails again here, and is reported as such.
-        whole_table = table.read()
-        _resolve(query, table, _stand_in(whole_table.schema))
-        hidden = ", ".join(whole_table.drop(*allowed.names).columns)
-        raise AccessDenied(f"The role {role!r} may not read {hidden}.") from error
-    plan = rehearsal._jdf.queryExecution().analyzed()
-    if _reads_stored_data(plan):
-        raise AccessDenied(f"Only the table {table.table} may be read, and only by that name.")
-    if _RUNS_CODE.search(plan.toJSON()):
-        raise AccessDenied("A query may not call Java methods or run scripts.")
+
+def _outline(parsed) -> str:
+    """A parsed statement as text, without the case of its names or the numbers of its columns."""
+    return re.sub(r"#\d+", "", parsed.toString()).lower()
 
 
 def _resolve(query: str, table: CatalogEntry, source: str) -> DataFrame:
@@ -95,17 +124,21 @@ def _resolve(query: str, table: CatalogEntry, source: str) -> DataFrame:
 def _without_database(query: str, table: CatalogEntry) -> str:
     """Shorten ``database.table`` outside quoted text. A spelling that this misses gets refused."""
     prefix = rf"(?<![\w.`])`?{re.escape(table.database)}`?\.(?=`?{re.escape(table.table)}\b)"
-    return re.sub(f"({_QUOTED_TEXT})|{prefix}", r"\1", query, flags=re.IGNORECASE)
+    return re.sub(f"({_COMMENT}|{_QUOTED_TEXT})|{prefix}", r"\1", query, flags=re.IGNORECASE)
 
 
 def _stand_in(schema: StructType) -> str:
     return f"SELECT inline(CAST(array() AS array<struct<{schema.toNullable().toDDL()}>>))"
 
 
-def _reads_stored_data(plan) -> bool:
-    plans = [plan, *_elements(plan.subqueriesAll())]
-    leaves = {leaf.nodeName() for part in plans for leaf in _elements(part.collectLeaves())}
-    return not leaves <= _DATA_FREE_LEAVES
+def _reads_around(view_name: str, plan) -> bool:
+    """Whether the plan, subqueries included, reaches stored data other than through the view."""
+    if plan.nodeName() == "View" and plan.desc().identifier().table() == view_name:
+        return False
+    children = _elements(plan.children())
+    if not children and plan.nodeName() not in _DATA_FREE_LEAVES:
+        return True
+    return any(_reads_around(view_name, it) for it in children + _elements(plan.subqueries()))
 
 
 def _elements(scala_sequence) -> list:

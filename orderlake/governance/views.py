@@ -4,7 +4,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from orderlake.functions.columns import quoted
 from orderlake.sources.catalog import CatalogEntry
 
 # What analysts may not see. Quantity and unit price stay visible, and together they imply it.
@@ -23,11 +22,9 @@ def without_columns(rows: DataFrame, excluded: Collection[str] = SENSITIVE_COLUM
 def create_restricted_view(
     view: CatalogEntry, table: CatalogEntry, excluded: Collection[str] = SENSITIVE_COLUMNS
 ) -> None:
-    """Publish a view of all but the excluded columns. Columns the table gains later show up too."""
-    hidden = {name.lower() for name in excluded}
-    present = [quoted(name) for name in table.read().columns if name.lower() in hidden]
-    columns = f"* EXCEPT ({', '.join(present)})" if present else "*"
-    view.spark.sql(
-        f"CREATE OR REPLACE VIEW {view.name} WITH SCHEMA EVOLUTION "
-        f"AS SELECT {columns} FROM {table.name}"
-    )
+    """Publish a view of all but the excluded columns, which the table need not have yet.
+
+    The view names the columns that it shows, so nothing appears in it unasked. It is rebuilt when
+    the library widens the table; after any other change, call this again.
+    """
+    table.publish_view(view.name, excluded)

@@ -1,19 +1,19 @@
 """What each role may read of the curated orders."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.governance import grants
+from orderlake.governance import grants, overviews
 from orderlake.governance.statements import AccessDenied, run_as
 from orderlake.governance.views import SENSITIVE_COLUMNS, create_restricted_view, without_columns
 from orderlake.lake import Lake
 from orderlake.operators.daily_reports import report_statements
 from orderlake.plans import sql
 from orderlake.plans.reports import ORDERS_BY_COUNTRY_SQL, REPORT_DAY, REVENUE_BY_CATEGORY_SQL
+from orderlake.plans.staging import lake_with_orders
 from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.tables import load_table, register_table, small_table
 
@@ -52,13 +52,7 @@ def _catalogued_orders(lake: Lake, data_dir: str) -> CatalogEntry:
 
 def run_governed_reports(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Submit both daily reports as SQL under every role, storing the results that are allowed."""
-    return _submit_reports(spark, data_dir, day, grants.DEFAULT_ROLES)
-
-
-def _submit_reports(
-    spark: SparkSession, data_dir: str, day: date, roles: Sequence[grants.Rights]
-) -> DataFrame:
-    lake = Lake.scratch(spark)
+    lake, roles = Lake.scratch(spark), grants.DEFAULT_ROLES
     orders = _catalogued_orders(lake, data_dir)
 
     def submit(role: str, report: str, statement: str) -> DataFrame:
@@ -88,8 +82,8 @@ RUN_GOVERNED_REPORTS_SQL = f"""
 
 def governed_order_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply column, row and cell grants to the curated orders, giving what each grantee sees."""
-    rights = grants.read_rights(load_table(spark, data_dir, "access_grants"))
-    return grants.visible_orders(load_table(spark, data_dir, "curated_orders"), rights)
+    granted = load_table(spark, data_dir, "access_grants")
+    return grants.visible_orders(load_table(spark, data_dir, "curated_orders"), granted)
 
 
 _SEEN_CELLS = ", ".join(
@@ -107,9 +101,9 @@ GOVERNED_ORDER_VIEWS_SQL = f"SELECT grantee, {_SHOWN_CELLS} FROM {_COVERED_ROWS}
 
 
 def reports_by_grant(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Submit both daily reports under each grantee's own column, row and cell grants."""
-    roles = grants.read_rights(load_table(spark, data_dir, "access_grants"))
-    return _submit_reports(spark, data_dir, day, roles)
+    """Give both daily reports under each grantee's own column, row and cell grants."""
+    granted = load_table(spark, data_dir, "access_grants")
+    return overviews.reports_by_grantee(load_table(spark, data_dir, "curated_orders"), granted, day)
 
 
 def _report_by_grant_sql(report: str, key: str, measured: str, measure: str) -> str:
@@ -138,8 +132,8 @@ REPORTS_BY_GRANT_SQL = f"""
 
 def hidden_amount_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many hidden totals each grantee can work out from quantity and unit price."""
-    rights = grants.read_rights(load_table(spark, data_dir, "access_grants"))
-    return grants.amount_leaks(load_table(spark, data_dir, "curated_orders"), rights)
+    granted = load_table(spark, data_dir, "access_grants")
+    return grants.amount_leaks(load_table(spark, data_dir, "curated_orders"), granted)
 
 
 HIDDEN_AMOUNT_LEAK_AUDIT_SQL = f"""
@@ -156,3 +150,35 @@ HIDDEN_AMOUNT_LEAK_AUDIT_SQL = f"""
                AS leaked_revenue
     FROM (SELECT DISTINCT grantee FROM access_grants) LEFT JOIN covered USING (grantee)
     GROUP BY ALL"""
+
+
+def browse_catalog_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each grantee list the tables, columns and partitions, as far as their grants allow."""
+    table = lake_with_orders(spark, data_dir).curated.entry
+    return overviews.catalog_by_grantee(table, load_table(spark, data_dir, "access_grants"))
+
+
+BROWSE_CATALOG_BY_ROLE_SQL = """
+    WITH visible AS (
+        SELECT DISTINCT grantee, column_name,
+               CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                    WHEN 'DOUBLE' THEN 'double' ELSE 'timestamp' END AS data_type
+        FROM access_grants JOIN (DESCRIBE curated_orders)
+            ON list_contains(excluded_columns, column_name) IS NOT TRUE
+        WHERE permission = 'SELECT'),
+    items AS (
+        SELECT grantee, 'columns' AS statement, column_name AS item, data_type FROM visible
+        UNION SELECT grantee, 'tables', 'curated', NULL FROM access_grants
+        UNION SELECT grantee, 'partitions',
+            unnest((SELECT list(DISTINCT format('year={}/month={}/day={}', year, month, day))
+                    FROM curated_orders)), NULL
+        FROM visible WHERE column_name IN ('year', 'month', 'day')
+        GROUP BY grantee HAVING count(*) = 3),
+    verdicts AS (
+        SELECT grantee, unnest(['tables', 'columns', 'partitions']) AS statement,
+               bool_or(permission = 'DESCRIBE') AND unnest([true, count(column_name) > 0,
+                   list_has_all(list(column_name), ['year', 'month', 'day'])]) AS ok
+        FROM access_grants LEFT JOIN visible USING (grantee) GROUP BY grantee)
+    SELECT items.*, 'ok' AS status FROM items JOIN verdicts USING (grantee, statement) WHERE ok
+    UNION ALL
+    SELECT grantee, statement, NULL, NULL, 'denied' FROM verdicts WHERE NOT ok"""

@@ -16,6 +16,9 @@ from orderlake.sources import files
 
 _CONCURRENT_STATEMENTS = 8
 
+# The table property that lists a table's restricted views, each with the columns that it lacks.
+_VIEWS = "orderlake.views"
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -92,15 +95,17 @@ class CatalogEntry:
         """Add columns, which read as null in the files written so far."""
         columns = StructType(list(fields)).toNullable().toDDL()
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+        self._build_views()
 
-    def get_property(self, key: str) -> str | None:
-        """One of the table's properties, if it is set."""
-        return self._details().get("table_properties", {}).get(key)
+    def publish_view(self, name: str, excluded: Collection[str]) -> None:
+        """Keep a view of all the table's columns but some, also as the table gains more."""
+        views = _literal(json.dumps(self._views() | {name: [it.lower() for it in excluded]}))
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VIEWS}' = {views})")
+        self._build_views()
 
-    def set_property(self, key: str, value: str) -> None:
-        """Set one of the table's properties."""
-        setting = f"{_literal(key)} = {_literal(value)}"
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
+    def partition_columns(self) -> list[str]:
+        """The names of the columns that the table is partitioned by."""
+        return self._details().get("partition_columns", [])
 
     def show_partitions(self) -> DataFrame:
         """The registered partitions, in one column ``partition_name``."""
@@ -135,5 +140,21 @@ class CatalogEntry:
             dropped = ", ".join(map(_spec, partitions))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {dropped}")
 
+    def _views(self) -> dict[str, list[str]]:
+        # DESCRIBE would blank out a list that names a column such as "password".
+        stored = self._catalog().getTableMetadata(self._identifier()).properties().get(_VIEWS)
+        return json.loads(stored.get()) if stored.isDefined() else {}
+
+    def _build_views(self) -> None:
+        for name, excluded in self._views().items():
+            shown = ", ".join(quoted(it) for it in self.read().columns if it.lower() not in excluded)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM {self.name}")
+
+    def _catalog(self):
+        return self.spark._jsparkSession.sessionState().catalog()
+
+    def _identifier(self):
+        return self.spark._jsparkSession.sessionState().sqlParser().parseTableIdentifier(self.name)
+
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
