@@ -70,7 +70,7 @@ def not_yet_in(
 
     Whatever a stopped run managed to write is registered first, and so counts as being there.
     """
-    if not table.folders():
+    if not table.exists():
         return orders
     table.register()
     stored = sift(table.read().select(*keys), orders, keys).distinct()

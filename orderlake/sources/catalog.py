@@ -78,13 +78,15 @@ class CatalogEntry:
         location = _literal(files.qualified(self.spark, path))
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 
-    def require_location(self, path: str) -> None:
-        """Refuse to go on if the name stands for anything but an external table at ``path``."""
+    def require_location(self, path: str, or_under: str | None = None) -> str:
+        """The table's location. It must be an external one, at ``path`` or in its named subfolder."""
         details = self._details()
-        location = details.get("location") if details["type"] == "EXTERNAL" else None
         wanted = files.qualified(self.spark, path)
-        if location is None or files.qualified(self.spark, location) != wanted:
-            raise ValueError(f"{self.name} exists, but not as an external table at {wanted}.")
+        if details["type"] == "EXTERNAL":
+            location = files.qualified(self.spark, details["location"])
+            if location == wanted or (or_under and location.startswith(f"{wanted}/{or_under}/")):
+                return location
+        raise ValueError(f"{self.name} exists, but not as an external table at {wanted}.")
 
     def forget(self, path: str) -> None:
         """Remove the entry of the external table at ``path``. Its files stay."""
@@ -115,6 +117,17 @@ class CatalogEntry:
         """The names of the registered partitions."""
         return {row.partition_name for row in self.show_partitions().collect()}
 
+    def partition_folders(self) -> dict[str, str]:
+        """The folder that each registered partition points at."""
+        jvm = self.spark._jvm
+        listed = self._catalog().listPartitions(self._identifier(), jvm.scala.Option.empty())
+        path, parts, folders = jvm.org.apache.hadoop.fs.Path, self.partition_columns(), {}
+        for partition in jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed):
+            value_of = partition.spec().apply
+            name = "/".join(f"{part}={value_of(part)}" for part in parts)
+            folders[name] = path(partition.location()).toString()
+        return folders
+
     def recover_partitions(self) -> None:
         """Register every partition folder under the table's location."""
         self.spark.catalog.recoverPartitions(self.name)

@@ -13,11 +13,9 @@ from orderlake.functions.columns import column
 from orderlake.schema import DATE_PARTS
 from orderlake.sources import files
 from orderlake.sources.catalog import CatalogEntry
-from orderlake.sources.rewrites import RewriteNote
+from orderlake.sources.rewrites import REWRITES, RewriteNote
 from orderlake.sources.writing import gather_partitions, write_settings
 
-_REGISTERED_REWRITE = "orderlake.rewrite"
-
 
 class SchemaChangeError(ValueError):
     """A write would drop one of the table's columns or alter its type."""
@@ -59,13 +57,22 @@ class PartitionedTable:
         return {name for (name,) in names.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of some partitions."""
-        rows = self.entry.read()
-        return rows if partitions is None else rows.where(self.partition_name().isin(*partitions))
+        """The table's rows, or only those of some partitions, as of one whole rewrite.
+
+        The catalog learns of a rewrite partition by partition. So once there has been one, only the
+        columns are taken from there, and the folders from the note.
+        """
+        rows, note = self.entry.read(), RewriteNote.newest(self.spark, self.path)
+        if not note.number:
+            return rows if partitions is None else rows.where(self.partition_name().isin(*partitions))
+        folders = self._folders(note)
+        wanted = [folders[name] for name in folders if partitions is None or name in partitions]
+        reader = self.spark.read.schema(rows.schema)
+        return reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True).parquet(*wanted)
 
     def open(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows, for a reader: the table is registered only if the catalog lacks it."""
-        if self.entry.exists():
+        """The current rows, for a reader. SQL on the table's name then gives the same ones."""
+        if self.entry.exists() and not RewriteNote.newest(self.spark, self.path).number:
             self.entry.refresh()
         else:
             self.register(schema)
@@ -79,8 +86,10 @@ class PartitionedTable:
         """
         note = RewriteNote.newest(self.spark, self.path)
         folders = self._folders(note)
+        location = files.qualified(self.spark, self.path)
+        home = f"{location}/{note.home}".rstrip("/")
         if self.entry.exists():
-            self.entry.require_location(self.path)
+            location = self.entry.require_location(self.path, or_under=REWRITES)
         else:
             schema = self._stored_schema(folders.values()) if folders else schema
             if schema is None:
@@ -88,20 +97,21 @@ class PartitionedTable:
             files.make_folder(self.spark, self.path)
             self.entry.create(schema, "parquet", self.path, self.partition_by)
 
-        registered = self.entry.partitions()
+        if location != home:
+            self.entry.relocate(home)
+        # Until the first rewrite, a partition has only one folder that it could point at.
+        pointed = self.entry.partition_folders() if note.number else {}
+        registered = pointed.keys() if note.number else self.entry.partitions()
+        astray = (name for name in folders.keys() & pointed.keys() if pointed[name] != folders[name])
         self.entry.add_partitions({name: folders[name] for name in folders.keys() - registered})
         self.entry.drop_partitions(registered - folders.keys())
         if note.number:
-            known = int(self.entry.get_property(_REGISTERED_REWRITE) or 0)
-            newer = {name for name, rewrite in note.partitions.items() if rewrite.number > known}
-            moved = newer & registered & folders.keys()
-            self.entry.move_partitions({name: folders[name] for name in moved})
-            self.entry.set_property(_REGISTERED_REWRITE, str(note.number))
+            self.entry.move_partitions({name: folders[name] for name in astray})
         self.entry.refresh()
 
     def widen(self, schema: StructType) -> None:
         """Add the columns that ``schema`` has beyond the table's, and refuse any other change."""
-        stored = dict(self.read().dtypes)
+        stored = dict(self.entry.read().dtypes)
         offered = {field.name: field.dataType.simpleString() for field in schema}
         refused = [
             f"{name} {data_type} would " + (f"be {offered[name]}" if name in offered else "be lost")
@@ -118,20 +128,12 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows as new files, register their partitions, and return how many there were."""
         rows = self._prepare(rows)
-        # Rows for an emptied partition must go to its new folder, not join the files it had.
-        note = RewriteNote.newest(self.spark, self.path)
-        root = files.qualified(self.spark, self.path)
-        emptied = {name: f"{root}/{folder}" for name, folder in note.emptied().items()}
-        self.entry.add_partitions(emptied)
-
         written = Observation()
         gathered = gather_partitions(rows, self.partition_by)
         counted = gathered.observe(written, F.count("*").alias("rows"))
         with write_settings(rows.sparkSession):
             rows.sparkSession.catalog.refreshTable(self.entry.name)
             counted.write.insertInto(self.entry.name)
-        if emptied:
-            self.entry.drop_partitions(emptied.keys() - self._folders(note).keys())
         self.entry.refresh()
         return written.get["rows"]
 
@@ -154,8 +156,11 @@ class PartitionedTable:
         written = self._partition_folders(f"{self.path}/{folder}").keys()
         if strays := written - set(partitions):
             raise ValueError(f"Rows lie outside the partitions to replace: {sorted(strays)}")
-        emptied = self.entry.partitions().intersection(partitions) - written
-        note.followed_by(folder, written, emptied).save(self.spark, self.path)
+        at_home = self._partition_folders(f"{self.path}/{note.home}") if note.number else {}
+        left_behind = {name: f"{note.home}/{name}" for name in at_home}
+        replaced = dict.fromkeys(written | (self._folders(note).keys() & set(partitions)))
+        moved = note.moved | left_behind | replaced
+        RewriteNote(note.number + 1, folder, moved).save(self.spark, self.path)
         self.register()
 
     def folders(self) -> dict[str, str]:
@@ -188,16 +193,15 @@ class PartitionedTable:
         """Ready the catalog for a write, and put the rows' columns in the table's order."""
         self.register(rows.schema)
         self.widen(rows.schema)
-        return rows.select(*map(column, self.read().columns))
+        return rows.select(*map(column, self.entry.read().columns))
 
     def _folders(self, note: RewriteNote) -> dict[str, str]:
         root = files.qualified(self.spark, self.path)
         folders = self._partition_folders(root)
-        for name, rewrite in note.partitions.items():
-            folders[name] = f"{root}/{rewrite.folder}"
-            if rewrite.emptied and not files.visible_entries(self.spark, folders[name]):
-                del folders[name]
-        return folders
+        if note.number:
+            folders |= {name: folder and f"{root}/{folder}" for name, folder in note.moved.items()}
+            folders |= self._partition_folders(f"{root}/{note.home}")
+        return {name: folder for name, folder in folders.items() if folder}
 
     def _partition_folders(self, root: str) -> dict[str, str]:
         """The partition folders under ``root`` by name.

@@ -1,13 +1,12 @@
 """The note that says which partitions of a table were rewritten, and where they now lie.
 
-Rewritten partitions go to a fresh folder under ``<table>/rewrites/``. Saving the note is the moment
-at which a rewrite takes effect, for all its partitions at once. The catalog can be rebuilt from the
-newest note, so a job may stop at any point without losing or repeating a row.
+Rewritten partitions go to a fresh folder under ``<table>/rewrites/``, which from then on is the
+table's home: the place for new partitions, and the only one that a catalog repair searches. Saving
+the note is the moment at which a rewrite takes effect, for all its partitions at once.
 """
 
 import json
 import uuid
-from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -17,21 +16,17 @@ from orderlake.sources import files
 REWRITES = "rewrites"
 
 
-@dataclass(frozen=True)
-class Rewritten:
-    """The latest rewrite of one partition. ``folder`` is relative to the table."""
-
-    number: int
-    folder: str
-    emptied: bool
-
-
 @dataclass(frozen=True)
 class RewriteNote:
-    """Every rewritten partition of a table, as of rewrite ``number``."""
+    """A table as of rewrite ``number``. Folders are relative to the table.
+
+    A partition lies in the ``home``, or else where ``moved`` says, None meaning nowhere, or else
+    directly under the table.
+    """
 
     number: int = 0
-    partitions: dict[str, Rewritten] = field(default_factory=dict)
+    home: str = ""
+    moved: dict[str, str | None] = field(default_factory=dict)
 
     @classmethod
     def newest(cls, spark: SparkSession, table_path: str) -> "RewriteNote":
@@ -39,13 +34,7 @@ class RewriteNote:
         names = files.matching(spark, f"{table_path}/{REWRITES}", "[0-9]*.json")
         if not names:
             return cls()
-        saved = json.loads(files.read_text(spark, f"{table_path}/{REWRITES}/{names[-1]}"))
-        partitions = {name: Rewritten(**entry) for name, entry in saved["partitions"].items()}
-        return cls(saved["number"], partitions)
-
-    def emptied(self) -> dict[str, str]:
-        """The partitions that their latest rewrite left without rows, and where new rows belong."""
-        return {name: last.folder for name, last in self.partitions.items() if last.emptied}
+        return cls(**json.loads(files.read_text(spark, f"{table_path}/{REWRITES}/{names[-1]}")))
 
     def next_folder(self) -> str:
         """A folder for the next rewrite that no stopped attempt has written to."""
@@ -57,17 +46,6 @@ class RewriteNote:
         unfinished = f"{REWRITES}/{self.number + 1:010d}"
         return [f"{table_path}/{folder}" for folder in attempts if folder < unfinished]
 
-    def followed_by(
-        self, folder: str, written: Collection[str], emptied: Collection[str]
-    ) -> "RewriteNote":
-        """The note after one more rewrite."""
-        number = self.number + 1
-        changed = {
-            name: Rewritten(number, f"{folder}/{name}", name in emptied)
-            for name in (*written, *emptied)
-        }
-        return RewriteNote(number, self.partitions | changed)
-
     def save(self, spark: SparkSession, table_path: str) -> None:
         """Put the note in force. This fails if another writer has taken its number."""
         path = f"{table_path}/{REWRITES}/{self.number:010d}.json"

@@ -33,7 +33,7 @@ def on(day: int, order_id: str, hour: int = 12, **changes) -> dict:
 
 def rewritten_days(table) -> list[int]:
     note = RewriteNote.newest(table.spark, table.path)
-    return sorted(int(name.rpartition("=")[2]) for name in note.partitions)
+    return sorted(int(name.rpartition("=")[2]) for name in note.moved)
 
 
 def run_with_a_stop(job, stop_at):

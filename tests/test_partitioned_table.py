@@ -76,18 +76,45 @@ def test_appends_follow_rewritten_partitions_and_revive_no_old_row(spark, table)
 
 @pytest.mark.parametrize(
     ("owner", "step", "expected"),
-    [(RewriteNote, "save", ["a", "b"]), (CatalogEntry, "move_partitions", ["x"])],
+    [
+        (RewriteNote, "save", ["a", "b"]),
+        (CatalogEntry, "relocate", ["a", "x"]),
+        (CatalogEntry, "add_partitions", ["a", "x"]),
+        (CatalogEntry, "drop_partitions", ["a", "x"]),
+        (CatalogEntry, "move_partitions", ["a", "x"]),
+    ],
 )
-def test_a_stopped_rewrite_takes_effect_whole_or_not_at_all(spark, table, owner, step, expected):
+def test_a_stopped_rewrite_takes_effect_whole_or_not_at_all(lake, table, owner, step, expected):
+    def stop_if_there_is_work(_self, work, *_more):
+        if work:
+            stop()
+
+    rows = orders(lake.spark, event("x", "2026-06-06"), event("a", "2026-06-07"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(owner, step, stop)
-        table.replace(orders(spark, event("x", "2026-06-05")), {FIFTH, SIXTH})
+        patch.setattr(owner, step, stop_if_there_is_work)
+        table.replace(rows, {FIFTH, SIXTH, "year=2026/month=6/day=7"})
+    for read in (table.read, lake.orders, table.entry.read):
+        assert values(read(), "order_id") == expected
+
+
+def test_a_catalog_repair_revives_no_superseded_row(spark, lake, table):
+    table.replace(orders(spark, event("x", "2026-06-05")), {FIFTH})
+    table.append(orders(spark, event("c", "2026-06-07")))
+    table.replace(orders(spark, event("b", "2026-06-05")), {FIFTH, SIXTH})
+    spark.sql(f"MSCK REPAIR TABLE {table.entry.name}")
+    for read in (table.entry.read, lake.orders):
+        assert values(read(), "order_id", "day") == [("b", 5), ("c", 7)]
+
+
+def test_registering_points_a_stray_partition_back(spark, table):
+    table.replace(orders(spark, event("x", "2026-06-05")), {FIFTH})
+    table.entry.move_partitions({FIFTH: f"{table.path}/{FIFTH}"})
     table.register()
-    assert values(table.read(), "order_id") == expected
+    assert values(table.entry.read(), "order_id") == ["b", "x"]
 
 
 def test_two_writers_cannot_both_save_the_same_rewrite(spark, table):
-    note = RewriteNote().followed_by("rewrites/mine", [], [FIFTH])
+    note = RewriteNote(1, "rewrites/mine", {FIFTH: None})
     note.save(spark, table.path)
     with pytest.raises(FileExistsError):
         note.save(spark, table.path)
