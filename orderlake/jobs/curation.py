@@ -89,7 +89,7 @@ def add_fields(lake: Lake, fields: StructType) -> None:
 def adopt_new_fields(lake: Lake) -> list[str]:
     """Add every field that the raw events have and the curated table lacks, and return their names.
 
-    This costs a pass over the raw zone to infer their types.
+    This costs a pass over the raw files that no crawl has read yet.
     """
     known = {name.lower() for name in lake.orders().columns}
     new = StructType([field for field in infer_schema(lake.raw) if field.name.lower() not in known])

@@ -45,12 +45,11 @@ def curate_new_files(
             raise
         appended.append(lake.curated.append(stamped(orders, run_id) if stamp_run else orders))
 
-    # One folder after the other, because the table takes one writer at a time.
-    for folder, events in lake.raw.stream_events([*ORDER_FIELDS, *further.names]).items():
-        try:
-            drain([for_each_batch(events, publish, lake.checkpoint(f"curate_new_files/{folder}"))])
-        except StreamingQueryException:
-            if refusals:
-                raise refusals[0] from None
-            raise
+    new_events = lake.raw.stream_events([*ORDER_FIELDS, *further.names])
+    try:
+        drain([for_each_batch(new_events, publish, lake.checkpoint("curate_new_files/events"))])
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise
     return sum(appended)

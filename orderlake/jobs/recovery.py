@@ -31,9 +31,9 @@ def diagnose(malformed: DataFrame) -> DataFrame:
 def recover_malformed(lake: Lake) -> DataFrame:
     """Land the events found in records not examined before, and return the findings on all records.
 
-    Recovered events go to the raw zone under their record's arrival date, where the next curation
-    finds them. The error folder is left as it is. Findings are noted last: a run that stops may
-    deliver an event twice, which curation absorbs, but never loses one.
+    Recovered events go to the raw zone under their record's arrival date, where the next crawl
+    and curation find them. The error folder is left as it is. Findings are noted last: a run that
+    stops may deliver an event twice, which curation absorbs, but never loses one.
     """
     spark, findings_path = lake.spark, lake.folder("recovery_findings")
     records = lake.raw.read_malformed()
@@ -42,7 +42,7 @@ def recover_malformed(lake: Lake) -> DataFrame:
     examined = materialize(diagnose(records).drop("payload"), "recovery")
 
     events = examined.select("arrived_at", F.explode("objects").alias("payload"))
-    append_lines(events, lake.raw.recovered_path)
+    append_lines(events, lake.raw.events_path)
     findings = examined.select(
         "record_id",
         "error_kind",

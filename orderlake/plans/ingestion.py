@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import utc_hour
+from orderlake.functions.times import HOUR, utc_hour
 from orderlake.jobs.recovery import recover_malformed
 from orderlake.lake import Lake
 from orderlake.operators.shaping import cast_numbers
@@ -16,21 +16,21 @@ from orderlake.schema import DATE_PARTS, TEXT_FIELDS
 from orderlake.sources.crawler import crawl
 from orderlake.sources.raw_zone import append_lines, scan_lines, well_formed
 from orderlake.sources.tables import load_table
-from orderlake.streaming.landing import FlushPolicy, Sink, land, land_events, route_errors
+from orderlake.streaming.landing import FlushPolicy, land, read_deliveries
 from orderlake.streaming.running import arriving
 
 
 def _streamed_lake(
     spark: SparkSession,
     data_dir: str,
-    sinks: Sequence[Sink] = (land_events, route_errors),
     flush: FlushPolicy = FlushPolicy(),
+    log_deliveries: bool = False,
 ) -> Lake:
     """A scratch lake into which the delivery records were streamed, with a restart midway."""
     lake = Lake.scratch(spark)
     records = load_table(spark, data_dir, "delivery_records")
     for stream in arriving(records, 2, flush.source_options()):
-        land(stream, lake, flush, sinks)
+        land(stream, lake, flush, log_deliveries=log_deliveries)
     return lake
 
 
@@ -38,7 +38,7 @@ def ingest_order_stream(
     spark: SparkSession, data_dir: str, flush: FlushPolicy = FlushPolicy()
 ) -> DataFrame:
     """Stream every record into the raw zone or its error folder, and list what landed where."""
-    return _streamed_lake(spark, data_dir, flush=flush).raw.contents()
+    return _streamed_lake(spark, data_dir, flush).raw.contents()
 
 
 INGEST_ORDER_STREAM_SQL = f"""
@@ -51,7 +51,7 @@ INGEST_ORDER_STREAM_SQL = f"""
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the well-formed payloads, unchanged, into gzip files by arrival date."""
-    return _streamed_lake(spark, data_dir, [land_events]).raw.contents()
+    return _streamed_lake(spark, data_dir).raw.contents()
 
 
 STREAM_LAND_RAW_SQL = f"FROM ({INGEST_ORDER_STREAM_SQL}) WHERE folder LIKE 'events/%'"
@@ -59,12 +59,22 @@ STREAM_LAND_RAW_SQL = f"FROM ({INGEST_ORDER_STREAM_SQL}) WHERE folder LIKE 'even
 
 def stream_route_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records that are not one JSON object into the error folder, whole."""
-    return _streamed_lake(spark, data_dir, [route_errors]).raw.read_malformed()
+    return _streamed_lake(spark, data_dir).raw.read_malformed()
 
 
 STREAM_ROUTE_ERRORS_SQL = f"FROM delivery_records WHERE NOT {sql.IS_OBJECT}"
 
 
+def stream_buffered_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flush the stream to files on size or time, and log which file holds each record.
+
+    So that both limits come into play, the interval is 12 hours and the size one byte per record.
+    """
+    records = load_table(spark, data_dir, "delivery_records").count()
+    flush = FlushPolicy(12 * HOUR, min(max(records, 1), 5_000_000), by_arrival=True)
+    return read_deliveries(_streamed_lake(spark, data_dir, flush, log_deliveries=True))
+
+
 def _crawled_table(spark: SparkSession, data_dir: str, needed: Sequence[str]) -> DataFrame:
     """The raw table after a crawl, with null for any needed field that no line carries."""
     lake = lake_with_records(spark, data_dir)

@@ -1,12 +1,40 @@
-"""Finding the raw zone's columns and partitions, and registering them as a table."""
+"""Finding the raw zone's columns and partitions, and registering them as a table.
 
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
+Each crawl leaves, in a hidden folder of the zone, the files it has read and the fields found so
+far. The next one opens only the files that came since.
+"""
+
+import json
+import logging
+import re
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    NullType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from orderlake.functions.json_text import text_schema
 from orderlake.schema import DATE_PARTS, ORDER_FIELDS
+from orderlake.sources import files
 from orderlake.sources.catalog import CatalogEntry
-from orderlake.sources.raw_zone import RawZone, scan_json
-from orderlake.sources.writing import session_settings
+from orderlake.sources.raw_zone import RawZone, scan_lines
+
+_CRAWLS = "_crawls"
+
+_log = logging.getLogger(__name__)
 
 
 def crawl(zone: RawZone, entry: CatalogEntry) -> None:
@@ -15,41 +43,93 @@ def crawl(zone: RawZone, entry: CatalogEntry) -> None:
     The columns come from all files, so crawling again picks up new fields, changed types and new
     days. The error folder lies outside the table.
     """
-    columns = [field for field in infer_schema(zone) if field.name.lower() not in DATE_PARTS]
     partition_columns = [StructField(part, IntegerType()) for part in DATE_PARTS]
-    schema = StructType([*(columns or text_schema(ORDER_FIELDS)), *partition_columns])
+    schema = StructType([*(infer_schema(zone) or text_schema(ORDER_FIELDS)), *partition_columns])
 
     if entry.exists():
         entry.require_location(zone.events_path)
         if entry.read().schema != schema:
             entry.forget(zone.events_path)
     if not entry.exists():
-        # Created directly over a stream's log, a table would lose its declared partition columns.
-        entry.create(schema, "json", zone.path, DATE_PARTS)
-        entry.relocate(zone.events_path)
-    if zone.has_events():
-        entry.recover_partitions()
+        files.make_folder(zone.spark, zone.events_path)
+        entry.create(schema, "json", zone.events_path, DATE_PARTS)
+    entry.recover_partitions()
 
 
 def infer_schema(zone: RawZone) -> StructType:
-    """The fields and types of all event files, in a form that the catalog accepts."""
+    """The fields of all event files, each with a type under which none of its values is lost.
+
+    A field of mixed kinds is text. The catalog ignores case and has the date parts for partitions,
+    so a field whose name clashes that way cannot be a column; a warning in the log names it.
+    """
     if not zone.has_events():
         return StructType()
-    with session_settings(zone.spark, {"spark.sql.caseSensitive": "true"}):
-        events = scan_json(zone.spark, zone.events_path).drop("_corrupt_record")
-        return _one_spelling_per_field(events.schema)
-
-
-def _one_spelling_per_field(data_type: DataType) -> DataType:
-    """The catalog ignores case, so of ``Channel`` and ``channel`` only the latter is kept."""
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_one_spelling_per_field(data_type.elementType))
-    if not isinstance(data_type, StructType):
-        return data_type
-    fields = {name.lower(): data_type[name] for name in sorted(data_type.names)}
-    return StructType(
-        [
-            StructField(field.name, _one_spelling_per_field(field.dataType))
-            for _, field in sorted(fields.items())
-        ]
-    )
+    spark, folder = zone.spark, f"{zone.path}/{_CRAWLS}"
+    notes = files.matching(spark, folder, "[0-9]*.json")
+    listing = spark.read.format("binaryFile").load(zone.events_path, recursiveFileLookup=True)
+    unread, known, lists = listing.select("path"), StructType(), []
+    if notes:
+        note = json.loads(files.read_text(spark, f"{folder}/{notes[-1]}"))
+        known, lists = StructType.fromJson(note["fields"]), note["lists"]
+        read = spark.read.schema(unread.schema).parquet(*(f"{folder}/{name}" for name in lists))
+        unread = unread.join(read, "path", "left_anti")
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in unread.collect()]
+        if not paths:
+            return _columns(known, taken=DATE_PARTS)
+        lines = spark.read.schema("payload string").text(paths)
+    else:
+        lines = scan_lines(spark, zone.events_path)
+
+    found, name = _merged(known, _observed(lines)), uuid.uuid4().hex
+    unread.write.parquet(f"{folder}/{name}")
+    note = {"fields": found.jsonValue(), "lists": [*lists, name]}
+    files.create_text(spark, f"{folder}/{len(notes):010d}.json", json.dumps(note))
+    return _columns(found, taken=DATE_PARTS)
+
+
+def _observed(lines: DataFrame) -> DataType:
+    """The type of the objects among the lines. A field of mixed kinds is a variant.
+
+    The JSON reader's own inference will not do: it overlooks empty texts and empty objects.
+    """
+    objects = lines.where(F.col("payload").rlike(r"^\s*\{"))
+    [described] = objects.agg(F.schema_of_variant_agg(F.try_parse_json("payload"))).first()
+    return DataType.fromDDL(re.sub("(`[^`]*`)|OBJECT<", lambda it: it[1] or "STRUCT<", described))
+
+
+def _merged(one: DataType, other: DataType) -> DataType:
+    match one, other:
+        case (NullType(), known) | (known, NullType()):
+            return known
+        case ArrayType(), ArrayType():
+            return ArrayType(_merged(one.elementType, other.elementType))
+        case StructType(), StructType():
+            types = {field.name: field.dataType for field in one}
+            for field in other:
+                types[field.name] = _merged(types.get(field.name, NullType()), field.dataType)
+            return StructType([StructField(*field) for field in types.items()])
+        case NumericType(), NumericType() if one != other:
+            return DoubleType()
+    return one if one == other else VariantType()
+
+
+def _columns(observed: StructType, taken: tuple[str, ...] = ()) -> StructType:
+    """The fields in a form that the catalog accepts. Of ``Channel`` and ``channel``, the latter."""
+    spellings = {name.lower(): name for name in sorted(observed.names)}
+    kept = [name for key, name in sorted(spellings.items()) if key not in taken]
+    if clashing := sorted(set(observed.names) - set(kept)):
+        _log.warning("These fields clash with other columns and are left out: %s", clashing)
+    return StructType([StructField(name, _column_type(observed[name].dataType)) for name in kept])
+
+
+def _column_type(observed: DataType) -> DataType:
+    match observed:
+        case LongType() | BooleanType():
+            return observed
+        case NumericType():
+            return DoubleType()
+        case ArrayType():
+            return ArrayType(_column_type(observed.elementType))
+        case StructType() if observed.fields:
+            return _columns(observed)
+    return StringType()

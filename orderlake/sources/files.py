@@ -1,6 +1,7 @@
 """Small operations on whatever file system the session reaches. Nothing here deletes a file."""
 
 import uuid
+from collections.abc import Mapping
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -26,10 +27,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, at which there must be nothing yet."""
-    file_system, old = _locate(spark, source)
-    _, new = _locate(spark, target)
-    if file_system.exists(new) or not file_system.rename(old, new):
-        raise FileExistsError(target)
+    move_all(spark, {source: target})
+
+
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move each path to its target on the same file system, making the folders that are missing."""
+    if not targets:
+        return
+    file_system, _ = _locate(spark, next(iter(targets)))
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for source, target in targets.items():
+        new = path(target)
+        file_system.mkdirs(new.getParent())
+        if file_system.exists(new) or not file_system.rename(path(source), new):
+            raise FileExistsError(target)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -5,23 +5,23 @@ A *record* is one delivery from the stream: ``record_id``, ``arrived_at`` and ``
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.functions.columns import computed_once
 from orderlake.functions.json_text import STRICT_JSON, is_json_object, text_schema
 from orderlake.functions.paths import padded_date_parts
 from orderlake.functions.times import utc_date
 from orderlake.schema import DATE_PARTS, ORDER_FIELDS
 from orderlake.sources import files
+from orderlake.sources.scratch import cached
 from orderlake.sources.writing import gather_partitions, write_settings
 
 RECORD_SCHEMA = "record_id bigint, arrived_at timestamp, payload string"
 
 EVENTS = "events"
-RECOVERED = "recovered"
 ERRORS = "errors"
 MALFORMED = f"{ERRORS}/malformed_json"
 
@@ -35,46 +35,27 @@ ERROR_FILE_OPTIONS = {
 # gzip cannot be split, so a file must stay small enough for one task to read.
 MAX_LINES_PER_FILE = 1_000_000
 
-_STREAM_LOG = "_spark_metadata"
-
 
 def well_formed(records: DataFrame) -> DataFrame:
     """The records whose payload is exactly one JSON object, whatever its fields hold."""
     return records.where(is_json_object(F.col("payload")))
 
 
-def malformed(records: DataFrame) -> DataFrame:
-    """The records that ``well_formed`` leaves out."""
-    return records.where(~is_json_object(F.col("payload")))
-
-
-def lines_by_arrival(records: DataFrame) -> DataFrame:
-    """Payloads with the zero-padded UTC date of their arrival, the shape that lands.
-
-    A line break in valid JSON is mere white space. It becomes a space, so an event stays one line.
-    """
-    dated = records.withColumns(padded_date_parts(utc_date("arrived_at")))
-    line = F.replace(F.replace("payload", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    return dated.select(line.alias("payload"), *DATE_PARTS)
-
-
-def is_streamed(spark: SparkSession, folder: str) -> bool:
-    """Whether a stream writes the folder. Readers then see only the files in that stream's log."""
-    return files.exists(spark, f"{folder}/{_STREAM_LOG}")
+def classified(records: DataFrame) -> DataFrame:
+    """The records with a flag ``well_formed``, for which each payload is parsed only once."""
+    verdict = is_json_object(F.col("payload")).eqNullSafe(True)
+    return records.withColumn("well_formed", computed_once(verdict))
 
 
-def require_writer(spark: SparkSession, folder: str, streaming: bool) -> None:
-    """Refuse to mix batch and stream files in a folder, as the former would never be read."""
-    in_use = is_streamed(spark, folder) or files.visible_entries(spark, folder)
-    if in_use and is_streamed(spark, folder) != streaming:
-        other_writer = "batch jobs" if streaming else "a stream"
-        raise ValueError(f"{folder} is already written by {other_writer}.")
+def event_line() -> Column:
+    """The payload as one line. A line break in valid JSON is mere white space, so it may go."""
+    return F.replace(F.replace("payload", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def append_lines(records: DataFrame, folder: str, compression: str = "gzip") -> None:
     """Append payloads, one per line, to arrival-date folders."""
-    require_writer(records.sparkSession, folder, streaming=False)
-    lines = gather_partitions(lines_by_arrival(records), DATE_PARTS)
+    dated = records.withColumns(padded_date_parts(utc_date("arrived_at")))
+    lines = gather_partitions(dated.select(event_line().alias("payload"), *DATE_PARTS), DATE_PARTS)
     with write_settings(records.sparkSession):
         writer = lines.write.mode("append").partitionBy(*DATE_PARTS)
         writer.option("maxRecordsPerFile", MAX_LINES_PER_FILE).text(folder, compression)
@@ -116,50 +97,31 @@ class RawZone:
         """Where records that are not one JSON object land."""
         return f"{self.path}/{MALFORMED}"
 
-    @property
-    def recovered_path(self) -> str:
-        """Where events salvaged from malformed records land."""
-        return f"{self.path}/{RECOVERED}"
-
     def has_events(self) -> bool:
         """Whether any well-formed payload has landed."""
         return bool(files.visible_entries(self.spark, self.events_path))
 
     def land(self, records: DataFrame) -> None:
         """Land a table of records in one batch, in the layout that the stream writes."""
-        append_lines(well_formed(records), self.events_path)
-        self.land_malformed(records)
+        with cached(classified(records)) as flagged:
+            append_lines(flagged.where("well_formed"), self.events_path)
+            self._append_malformed(flagged)
 
     def land_malformed(self, records: DataFrame) -> None:
         """Put the malformed ones among the records in the error folder."""
-        require_writer(self.spark, self.malformed_path, streaming=False)
-        with write_settings(self.spark):
-            writer = malformed(records).write.options(**ERROR_FILE_OPTIONS)
-            writer.json(self.malformed_path, mode="append")
+        self._append_malformed(classified(records))
 
     def read_events(self, fields: Iterable[str] = ORDER_FIELDS) -> DataFrame:
-        """Read fields, as text, from every line in the zone outside the error folder.
-
-        A folder that a stream writes is read alone, because only then does Spark consult the
-        stream's log and skip the files of batches that were never committed.
-        """
-        schema, names = text_schema(fields), self._event_entries()
-        logs = files.matching(self.spark, self.path, f"*/{_STREAM_LOG}")
-        streamed = [[name] for name in names if f"{name}/{_STREAM_LOG}" in logs]
-        others = [name for name in names if [name] not in streamed]
-        groups = [*streamed, others] if others or not streamed else streamed
-        scans = (
-            scan_json(self.spark, *(f"{self.path}/{name}" for name in group), schema=schema)
-            for group in groups
-        )
-        return reduce(DataFrame.union, scans)
-
-    def stream_events(self, fields: Iterable[str] = ORDER_FIELDS) -> dict[str, DataFrame]:
-        """The landed and the recovered events as streams of new files, by their folder's name."""
+        """Read fields, as text, from every line in the zone outside the error folder."""
+        names = files.visible_entries(self.spark, self.path)
+        roots = (f"{self.path}/{name}" for name in names if name != ERRORS)
+        return scan_json(self.spark, *roots, schema=text_schema(fields))
+
+    def stream_events(self, fields: Iterable[str] = ORDER_FIELDS) -> DataFrame:
+        """The landed events as a stream of new files."""
+        files.make_folder(self.spark, self.events_path)
         reader = self.spark.readStream.schema(text_schema(fields))
-        reader = reader.options(recursiveFileLookup=True, **STRICT_JSON)
-        present = set(self._event_entries()).intersection([EVENTS, RECOVERED])
-        return {name: reader.json(f"{self.path}/{name}") for name in sorted(present)}
+        return reader.options(recursiveFileLookup=True, **STRICT_JSON).json(self.events_path)
 
     def read_malformed(self) -> DataFrame:
         """The records in the error folder."""
@@ -174,5 +136,7 @@ class RawZone:
         )
         return events.union(self.read_malformed().select(F.lit(MALFORMED), "payload"))
 
-    def _event_entries(self) -> list[str]:
-        return [name for name in files.visible_entries(self.spark, self.path) if name != ERRORS]
+    def _append_malformed(self, flagged: DataFrame) -> None:
+        rejected = flagged.where("NOT well_formed").drop("well_formed")
+        with write_settings(self.spark):
+            rejected.write.options(**ERROR_FILE_OPTIONS).json(self.malformed_path, mode="append")

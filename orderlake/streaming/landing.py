@@ -1,90 +1,147 @@
-"""Landing the record stream in the raw zone, unchanged and exactly once."""
+"""Landing the record stream in the raw zone, unchanged and exactly once.
 
-from collections.abc import Callable, Sequence
+Each micro-batch is classified once and dealt into files by size, whatever its source looks like.
+The files are written to a hidden folder. A receipt then names that attempt, and its files are moved
+into place. A replayed batch finds the receipt and only finishes the moves.
+"""
+
+import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from orderlake.functions.paths import partition_path
+from orderlake.functions.times import time_bucket, utc_date
 from orderlake.lake import Lake
-from orderlake.schema import DATE_PARTS
-from orderlake.sources.raw_zone import (
-    ERROR_FILE_OPTIONS,
-    lines_by_arrival,
-    malformed,
-    require_writer,
-    well_formed,
-)
-from orderlake.sources.writing import session_settings
+from orderlake.operators.joins import join_groups
+from orderlake.sources import files
+from orderlake.sources.raw_zone import ERROR_FILE_OPTIONS, EVENTS, MALFORMED, classified, event_line
+from orderlake.sources.scratch import cached
+from orderlake.sources.writing import write_settings
+from orderlake.streaming.batches import for_each_batch
 from orderlake.streaming.running import drain, keep_running
 
-Sink = Callable[[DataFrame, Lake], DataStreamWriter]
+LANDING = "landing"
+
+_ATTEMPTS = "_landing"
+_DELIVERIES = "_deliveries/batches"
+_DELIVERY_SCHEMA = "record_id bigint, arrival_date date, line_bytes bigint, file string"
 
-# A backlog is worked off in batches of at most this many flushes, each a task.
-_FLUSHES_PER_BATCH = 20_000
-# However small the source's files, one flush takes at most this many of them.
-_FILES_PER_FLUSH = 64
+# What arrives together is spread over tasks that each fill about this many files.
+_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class FlushPolicy:
-    """A landed file holds what came in one interval, or ``size_bytes`` of it if that is less.
+    """A landed file holds what came in one interval, but at most ``size_bytes`` before compression.
 
-    The size is measured on the source's files. It cuts a batch into more tasks and files, and so
-    never holds back a stream that delivers more.
+    Only a line that is larger by itself exceeds that, and it goes alone. The interval runs on the
+    wall clock, so a backlog is cut by size alone; with ``by_arrival``, it runs on the records' own
+    times. A backlog is worked off in batches of ``batch_bytes`` of the source's files.
     """
 
     interval_seconds: int = 60
     size_bytes: int = 5 * 2**20
+    by_arrival: bool = False
+    batch_bytes: int = 20 * 2**30
 
     def source_options(self) -> dict[str, str]:
         """Options for the file source that the records come from."""
-        return {"maxBytesPerTrigger": str(self.size_bytes * _FLUSHES_PER_BATCH)}
-
-    def task_settings(self) -> dict[str, str]:
-        """Session settings that give each task one flush's worth of input."""
-        return {
-            "spark.sql.files.maxPartitionBytes": str(self.size_bytes),
-            "spark.sql.files.openCostInBytes": str(self.size_bytes // _FILES_PER_FLUSH),
-            "spark.sql.files.minPartitionNum": "1",
-        }
-
-
-def land_events(records: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Write well-formed payloads as gzip lines in folders by arrival date."""
-    require_writer(lake.spark, lake.raw.events_path, streaming=True)
-    writer = lines_by_arrival(well_formed(records)).writeStream.partitionBy(*DATE_PARTS)
-    return writer.format("text").options(
-        path=lake.raw.events_path,
-        compression="gzip",
-        checkpointLocation=lake.checkpoint("land_events"),
-    )
-
-
-def route_errors(records: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Write the records that are not one JSON object to the error folder."""
-    require_writer(lake.spark, lake.raw.malformed_path, streaming=True)
-    writer = malformed(records).writeStream.format("json").options(**ERROR_FILE_OPTIONS)
-    return writer.options(
-        path=lake.raw.malformed_path, checkpointLocation=lake.checkpoint("route_errors")
-    )
+        return {"maxBytesPerTrigger": str(self.batch_bytes)}
 
 
 def land(
     records: DataFrame,
     lake: Lake,
     flush: FlushPolicy = FlushPolicy(),
-    sinks: Sequence[Sink] = (land_events, route_errors),
     follow: bool = False,
+    log_deliveries: bool = False,
 ) -> None:
     """Land what has arrived since the last run; with ``follow``, go on flushing at every interval.
 
-    Nothing is cleaned or deduplicated. Both destinations are file sinks, whose logs make a restart
-    neither lose nor repeat a record.
+    Well-formed payloads go to gzip files by arrival date, and other records whole to the error
+    folder. Nothing is cleaned or deduplicated.
     """
-    writers = [sink(records, lake) for sink in sinks]
-    with session_settings(records.sparkSession, flush.task_settings()):
-        if follow:
-            keep_running(writers, flush.interval_seconds)
-        else:
-            drain(writers)
+    checkpoint = lake.checkpoint(LANDING)
+
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        receipt = f"{checkpoint}/receipts/{batch_id}"
+        if not files.exists(lake.spark, receipt):
+            attempt = uuid.uuid4().hex
+            _write_attempt(batch, f"{lake.raw.path}/{_ATTEMPTS}/{attempt}", flush, log_deliveries)
+            files.create_text(lake.spark, receipt, attempt)
+        _move_into_place(lake, files.read_text(lake.spark, receipt))
+
+    writers = [for_each_batch(records, land_batch, checkpoint)]
+    if follow:
+        keep_running(writers, flush.interval_seconds)
+    else:
+        drain(writers)
+
+
+def read_deliveries(lake: Lake) -> DataFrame:
+    """For each event landed with ``log_deliveries``: its size, and its ``file`` in the raw zone."""
+    folder = f"{lake.raw.path}/{_DELIVERIES}"
+    present = [folder] if files.exists(lake.spark, folder) else []
+    return lake.spark.read.schema(_DELIVERY_SCHEMA).parquet(*present, recursiveFileLookup=True)
+
+
+def _write_attempt(batch: DataFrame, folder: str, flush: FlushPolicy, log_deliveries: bool) -> None:
+    with cached(_lines(batch, flush)) as lines, write_settings(batch.sparkSession):
+        dealt = _deal_to_files(lines, flush.size_bytes, attempt=folder.rpartition("/")[2])
+        dealt.select("line", "file").write.partitionBy("file").text(f"{folder}/lines", "gzip")
+        if log_deliveries:
+            events = dealt.where(F.col("arrival_date").isNotNull())
+            logged = events.select("record_id", "arrival_date", "line_bytes", "file")
+            logged.write.parquet(f"{folder}/deliveries")
+
+
+def _lines(records: DataFrame, flush: FlushPolicy) -> DataFrame:
+    """Each record as the line that lands. A malformed one has no ``arrival_date``."""
+    good = F.col("well_formed")
+    whole_record = F.to_json(F.struct("record_id", "arrived_at", "payload"), ERROR_FILE_OPTIONS)
+    interval = F.when(good & flush.by_arrival, time_bucket("arrived_at", flush.interval_seconds))
+    lines = classified(records).select(
+        "record_id",
+        "arrived_at",
+        F.when(good, utc_date("arrived_at")).alias("arrival_date"),
+        interval.alias("interval"),
+        F.when(good, event_line()).otherwise(whole_record).alias("line"),
+    )
+    return lines.withColumn("line_bytes", F.octet_length("line").cast("bigint") + len("\n"))
+
+
+def _deal_to_files(lines: DataFrame, size_bytes: int, attempt: str) -> DataFrame:
+    """Name each line's ``file``. Lines of one date and interval fill files in order of arrival.
+
+    A line starts a new file where less room is left than the longest needs. Lines of over half the
+    size would waste too much that way, so each of them gets a file of its own.
+    """
+    buffer, size = ["arrival_date", "interval"], F.col("line_bytes")
+    lanes = F.ceil(F.sum(size) / (size_bytes * _FILES_PER_TASK)).alias("lanes")
+    spread = join_groups(lines, lines.groupBy(buffer).agg(lanes), buffer).withColumns(
+        {"lane": F.pmod(F.xxhash64("record_id"), "lanes"), "alone": size * 2 > size_bytes}
+    )
+    lane = Window.partitionBy(*buffer, "lane", "alone")
+    in_order = lane.orderBy("arrived_at", "record_id", size)
+    before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
+    shared = F.floor(before / (size_bytes + 1 - F.max(size).over(lane)))
+    number = F.when(F.col("alone"), -F.row_number().over(in_order)).otherwise(shared)
+
+    name = F.concat_ws("_", F.lit(f"/part-{attempt}"), "interval", "lane", number)
+    folder = F.coalesce(partition_path(EVENTS, "arrival_date"), F.lit(MALFORMED))
+    return spread.withColumn("file", F.concat(folder, name, F.lit(".json.gz")))
+
+
+def _move_into_place(lake: Lake, attempt: str) -> None:
+    zone = lake.raw.path
+    folder = f"{zone}/{_ATTEMPTS}/{attempt}"
+    targets = {
+        f"{folder}/lines/{written}": f"{zone}/{unquote(written.split('/')[0].removeprefix('file='))}"
+        for written in files.matching(lake.spark, f"{folder}/lines", "file=*/part-*")
+    }
+    if files.exists(lake.spark, f"{folder}/deliveries"):
+        targets[f"{folder}/deliveries"] = f"{zone}/{_DELIVERIES}/{attempt}"
+    files.move_all(lake.spark, targets)

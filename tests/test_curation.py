@@ -170,6 +170,32 @@ def test_a_later_crawl_finds_new_days_fields_and_types(spark, lake):
     assert len(lake.raw_table.partitions()) == 3
 
 
+def test_empty_texts_and_objects_count_as_present(spark, lake):
+    lake.raw.land(records(spark, {"channel": "", "note": {}, "id": ""}, {"channel": 7, "a b": None}))
+    crawl(lake.raw, lake.raw_table)
+    lake.raw.land(records(spark, {"id": 5, "a b": 1, "tags": [1, ""], "deep": {"in": {}}}))
+    crawl(lake.raw, lake.raw_table)
+    table = lake.raw_table.read()
+    assert values(table, "channel", "note", "id", "a b", "deep.in") == [
+        ("", "{}", "", None, None),
+        ("7", None, None, None, None),
+        (None, None, "5", 1, "{}"),
+    ]
+    assert table.where("id = '5'").first().tags == ["1", ""]
+
+
+def test_a_second_crawl_opens_no_old_file_and_names_what_it_leaves_out(spark, lake, caplog):
+    lake.raw.land(records(spark, {"size": 1}))
+    crawl(lake.raw, lake.raw_table)
+    for crawled in data_files(lake.raw.events_path):
+        # Deliberately corrupted, so that reading it again would fail the crawl.
+        crawled.write_text("not gzip")
+        crawled.with_name("hand [made].json").write_text('{"Size": 2, "day": 3, "gift": true}')
+    crawl(lake.raw, lake.raw_table)
+    assert lake.raw_table.read().dtypes[:-3] == [("gift", "boolean"), ("size", "bigint")]
+    assert "['Size', 'day']" in caplog.text
+
+
 def test_recovered_events_land_once_and_reach_the_next_curation(spark, lake):
     a, b, c = (json.dumps(event(name)) for name in "abc")
     # Made-up damaged payloads.
@@ -184,10 +210,12 @@ def test_recovered_events_land_once_and_reach_the_next_curation(spark, lake):
         ("unreadable", 0, None),
         ("wrapped", 1, "a"),
     ]
-    landed = spark.read.text(f"{lake.raw.recovered_path}/year=2026/month=07/day=04")
+    landed = spark.read.text(f"{lake.raw.events_path}/year=2026/month=07/day=04")
     assert values(landed, "value") == [a, b, c]
     assert values(lake.raw.read_malformed(), "payload") == sorted(damaged)
     assert run_curation(lake) == 3
+    crawl(lake.raw, lake.raw_table)
+    assert values(lake.raw_table.read(), "order_id") == ["a", "b", "c"]
 
 
 def split_by_trying_every_cut(text: str) -> list[dict] | None:

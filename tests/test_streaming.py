@@ -1,8 +1,8 @@
 """Streaming jobs: batch boundaries, restarts and replayed batches must change nothing."""
 
 import gzip
-import shutil
 import time
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
@@ -13,9 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from orderlake.jobs.curation import run_curation
 from orderlake.jobs.incremental import curate_new_files
-from orderlake.lake import Lake
 from orderlake.operators.load_testing import generate_orders
 from orderlake.plans.index import all_plans
+from orderlake.sources import files
 from orderlake.sources.crawler import crawl
 from orderlake.sources.inbox import send_orders, stream_records
 from orderlake.sources.tables import load_table
@@ -28,10 +28,21 @@ from orderlake.streaming import (
     redeliveries,
     revenue,
 )
-from orderlake.streaming.landing import FlushPolicy, land
+from orderlake.streaming.landing import FlushPolicy, land, read_deliveries
 from orderlake.streaming.running import arriving, drain, wave_number
 from tests.comparing import assert_matches_sql
-from tests.rows import Stopped, at, bag, data_files, event, events, records, values
+from tests.rows import (
+    Stopped,
+    at,
+    bag,
+    data_files,
+    dicts,
+    event,
+    events,
+    parses_as_object,
+    records,
+    values,
+)
 
 PLANS = all_plans()
 
@@ -137,14 +148,12 @@ def test_payloads_land_unchanged_as_gzip_lines_and_malformed_records_whole(spark
     assert bag(lake.raw.read_malformed()) == bag(delivered.where("length(payload) < 5"))
 
 
-def test_batch_and_stream_files_are_never_mixed_in_one_folder(spark, lake):
-    delivered, other_lake = records(spark, event("a")), Lake.scratch(spark)
-    land_now(lake, delivered)
-    with pytest.raises(ValueError, match="by a stream"):
-        lake.raw.land(delivered)
-    other_lake.raw.land(delivered)
-    with pytest.raises(ValueError, match="by batch jobs"):
-        land_now(other_lake, delivered)
+def test_batch_jobs_and_the_stream_can_share_the_zone(spark, lake):
+    land_now(lake, records(spark, event("a"), "cut {"))
+    lake.raw.land(records(spark, event("b"), "cut ["))
+    land_now(lake, records(spark, event("c")))
+    assert values(lake.raw.read_events(), "order_id") == ["a", "b", "c"]
+    assert lake.raw.read_malformed().count() == 2
 
 
 def test_a_pretty_printed_payload_lands_as_one_line(spark, lake):
@@ -160,7 +169,44 @@ def test_the_flush_size_bounds_the_files_but_not_what_one_batch_takes(spark, lak
     texts = [gzip.decompress(path.read_bytes()) for path in data_files(lake.raw.events_path)]
     assert sum(text.count(b"\n") for text in texts) == 3_000
     assert flush.size_bytes / 2 < max(map(len, texts)) <= flush.size_bytes
-    assert len(list(Path(lake.checkpoint("land_events"), "commits").glob("[0-9]*"))) == 1
+    assert len(list(Path(lake.checkpoint("landing"), "commits").glob("[0-9]*"))) == 1
+
+
+@pytest.mark.parametrize("source_files", [1, 12])
+def test_on_a_parquet_source_the_size_alone_decides_the_files(spark, lake, source_files):
+    payloads = [{"order_id": f"{n:04d}", "note": "x" * 67} for n in range(1_500)]
+    delivered = records(spark, *payloads, {"note": "y" * 30_000}).repartition(source_files)
+    land_now(lake, delivered, flush=FlushPolicy(size_bytes=20_000), log_deliveries=True)
+
+    sizes = {
+        str(path.relative_to(lake.raw_path)): len(gzip.decompress(path.read_bytes()))
+        for path in data_files(lake.raw.events_path)
+    }
+    assert len(sizes) == 9 and sorted(sizes.values())[-2] <= 20_000
+    assert dict(read_deliveries(lake).groupBy("file").sum("line_bytes").collect()) == sizes
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "faulty_tables"])
+def test_buffered_delivery_keeps_both_limits_with_few_files(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    sent = {it["record_id"]: it for it in dicts(load_table(spark, data_dir, "delivery_records"))}
+    log = dicts(PLANS["stream_buffered_delivery"].run(spark, data_dir))
+    good = [number for number, record in sent.items() if parses_as_object(record["payload"])]
+    assert sorted(row["record_id"] for row in log) == sorted(good)
+
+    in_file, day_bytes = defaultdict(list), Counter()
+    for row in log:
+        record = sent[row["record_id"]]
+        assert row["line_bytes"] == len(record["payload"].encode()) + 1
+        assert row["arrival_date"] == record["arrived_at"].date()
+        in_file[row["file"]].append(record | row)
+        day_bytes[row["arrival_date"]] += row["line_bytes"]
+    for rows in in_file.values():
+        times = sorted(row["arrived_at"] for row in rows)
+        assert times[-1] - times[0] < timedelta(hours=12) and times[-1].date() == times[0].date()
+        assert len(rows) == 1 or sum(row["line_bytes"] for row in rows) <= len(sent)
+    day_files = Counter(rows[0]["arrival_date"] for rows in in_file.values())
+    assert all(count <= 6 + 3 * day_bytes[day] / len(sent) for day, count in day_files.items())
 
 
 def test_a_following_landing_flushes_at_every_interval(spark, lake):
@@ -168,7 +214,7 @@ def test_a_following_landing_flushes_at_every_interval(spark, lake):
     with ThreadPoolExecutor() as pool:
         options = {"flush": FlushPolicy(interval_seconds=1), "follow": True}
         following = pool.submit(land_now, lake, records(spark, event("b")), **options)
-        while len(spark.streams.active) < 2 and not following.done():
+        while not spark.streams.active and not following.done():
             time.sleep(0.1)
         records(spark, event("c")).write.parquet(lake.folder("feed"), mode="append")
         for query in spark.streams.active:
@@ -178,13 +224,25 @@ def test_a_following_landing_flushes_at_every_interval(spark, lake):
     assert values(lake.raw.read_events(), "order_id") == ["a", "b", "c"]
 
 
-def test_files_of_a_batch_that_never_committed_are_not_read(spark, lake):
-    land_now(lake, records(spark, event("a")))
-    [landed] = data_files(lake.raw.events_path)
-    shutil.copy(landed, landed.with_name("part-uncommitted.txt.gz"))
-    landed.with_name("part-torn.txt.gz").write_bytes(landed.read_bytes()[:-9])
-    land_now(lake, records(spark, event("c"), arrived="2026-07-05"))
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2, 5])
+def test_a_landing_stopped_at_any_move_loses_and_repeats_nothing(spark, lake, moves_before_the_stop):
+    move_all, allowed = files.move_all, iter(range(moves_before_the_stop))
+
+    def move_some(session, targets):
+        for source, target in targets.items():
+            if next(allowed, None) is None:
+                raise Stopped
+            move_all(session, {source: target})
+        if len(targets) > 1:
+            raise Stopped
+
+    delivered = records(spark, event("a"), "{").union(records(spark, event("c"), arrived="2026-07-05"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "move_all", move_some)
+        land_now(lake, delivered, log_deliveries=True)
+    land_now(lake, delivered.limit(0), log_deliveries=True)
 
+    assert (lake.raw.read_malformed().count(), read_deliveries(lake).count()) == (1, 2)
     crawl(lake.raw, lake.raw_table)
     crawl(lake.raw, lake.raw_table)
     assert values(lake.raw_table.read(), "order_id", "day") == [("a", 4), ("c", 5)]
