@@ -1,14 +1,16 @@
 """Load-test data: valid orders in any number, and the faults that a real feed brings."""
 
 import math
+from dataclasses import replace
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.draws import draw_below, draw_choice, draw_fraction, draw_uuid
+from orderlake.functions.draws import draw_below, draw_bits, draw_choice, draw_fraction, draw_uuid
 from orderlake.functions.numbers import unsigned_zero
-from orderlake.operators.numbering import Numbered, evenly_picked
+from orderlake.operators.numbering import Numbered, among_lowest
 from orderlake.schema import CATEGORIES, COUNTRIES, CURRENCY, ORDER_FIELDS, PAYMENT_METHODS
 
 # The ranges that generated orders are drawn from, both ends included.
@@ -27,7 +29,7 @@ UNKNOWN_CATEGORY = "UNKNOWN"
 def generate_orders(spark: SparkSession, count: int, event_time: str, seed: int) -> Numbered:
     """Valid orders with distinct ids, all placed at ``event_time``. Nothing is shuffled."""
     numbers = spark.range(count).toDF("seq")
-    return Numbered(numbers.withColumns(_order_fields("seq", event_time, seed)), count)
+    return Numbered(numbers.withColumns(_order_fields("seq", event_time, seed)), numbers, count)
 
 
 def _order_fields(number: str, event_time: str, seed: int) -> dict[str, Column]:
@@ -58,14 +60,36 @@ def _share(count: int, rate: float) -> int:
 
 
 def inject_duplicates(orders: Numbered, seed: int, rate: float = DUPLICATE_RATE) -> Numbered:
-    """Add exact copies, drawn with replacement and marked ``is_copy``, as redelivery would."""
-    total = orders.count + _share(orders.count, rate)
-    draws = orders.rows.sparkSession.range(orders.count, total).select(
-        draw_below(orders.count, seed, "copy of", "id").alias("seq"), F.col("id").alias("_own_seq")
-    )
-    copies = orders.rows.join(draws, "seq").drop("seq").withColumnRenamed("_own_seq", "seq")
-    originals = orders.rows.withColumn("is_copy", F.lit(False))
-    return Numbered(originals.unionByName(copies.withColumn("is_copy", F.lit(True))), total)
+    """Add exact copies, drawn with replacement and marked ``is_copy``, as redelivery would.
+
+    Every row bids a Poisson number of times, and the lowest bids win. That is a draw with
+    replacement, and needs no join. The bids fall short with a chance below 1 in 10 ** 20.
+    """
+    wanted = _share(orders.count, rate)
+    mean = (wanted + 10 * math.sqrt(wanted) + 100) / max(orders.count, 1)
+    bid, bids = F.col("_bid"), _poisson(mean, draw_fraction(seed, "bids", "seq"))
+    ticket = draw_bits(seed, "copy", "seq", bid)
+
+    def with_bids(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bid", F.explode(F.sequence(F.lit(0), bids)))
+
+    wins = among_lowest(ticket, with_bids(orders.numbers).where(bid > 0), wanted)
+
+    def with_copies(rows: DataFrame) -> DataFrame:
+        marks = {"seq": F.when(bid > 0, ticket).otherwise(F.col("seq")), "is_copy": bid > 0}
+        return with_bids(rows).where((bid == 0) | wins).withColumns(marks).drop("_bid")
+
+    numbers = with_copies(orders.numbers).drop("is_copy")
+    return Numbered(with_copies(orders.rows), numbers, orders.count + wanted)
+
+
+def _poisson(mean: float, fraction: Column) -> Column:
+    """The Poisson count that a uniform fraction stands for."""
+    counts = range(math.ceil(mean + 10 * math.sqrt(mean)) + 10)
+    chances = (math.exp(it * math.log(mean) - mean - math.lgamma(it + 1)) for it in counts)
+    limits = list(accumulate(chances))
+    reached = F.size(F.filter(F.lit(limits), lambda limit: limit <= fraction))
+    return F.when(fraction < limits[0], 0).otherwise(reached)
 
 
 def inject_null_keys(orders: Numbered, seed: int, rate: float = NULL_KEY_RATE) -> Numbered:
@@ -75,7 +99,7 @@ def inject_null_keys(orders: Numbered, seed: int, rate: float = NULL_KEY_RATE) -
     lost_key = draw_choice(keys, seed, "key", "seq")
     marked = orders.rows.withColumn("nulled_column", F.when(hit, lost_key))
     blanked = {key: F.when(~F.col("nulled_column").eqNullSafe(key), F.col(key)) for key in keys}
-    return Numbered(marked.withColumns(blanked), orders.count)
+    return replace(orders, rows=marked.withColumns(blanked))
 
 
 def violation_count(orders: int, rate: float = VIOLATION_RATE) -> int:
@@ -86,15 +110,14 @@ def violation_count(orders: int, rate: float = VIOLATION_RATE) -> int:
 def inject_violations(orders: Numbered, seed: int, count: int | None = None) -> Numbered:
     """Give exactly ``count`` rows a negative amount or an unknown category, named in ``fault``."""
     count = violation_count(orders.count) if count is None else count
-    total = max(1, orders.count)
-    picked = evenly_picked(F.col("seq"), count, total, draw_below(total, seed, "first violation"))
+    picked = among_lowest(draw_bits(seed, "violation", "seq"), orders.numbers, count)
     fault = draw_choice(("negative_amount", "unknown_category"), seed, "fault", "seq")
     negated = F.when(F.col("fault") == "negative_amount", unsigned_zero(-F.abs("amount")))
     unknown = F.when(F.col("fault") == "unknown_category", UNKNOWN_CATEGORY)
     faulty = orders.rows.withColumn("fault", F.when(picked, fault)).withColumns(
         {"amount": F.coalesce(negated, "amount"), "category": F.coalesce(unknown, "category")}
     )
-    return Numbered(faulty, orders.count)
+    return replace(orders, rows=faulty)
 
 
 def load_test_feed(
@@ -110,10 +133,7 @@ def load_test_feed(
 
     Curation removes both faults. Only with ``violations`` are there values that fail the gate.
     """
-    # Copies are made of the bare numbers, so that no whole order is shuffled.
-    numbers = Numbered(spark.range(count).select("id", F.col("id").alias("seq")), count)
-    copied = inject_duplicates(numbers, seed, duplicate_rate)
-    orders = Numbered(copied.rows.withColumns(_order_fields("id", event_time, seed)), copied.count)
+    orders = inject_duplicates(generate_orders(spark, count, event_time, seed), seed, duplicate_rate)
     feed = inject_null_keys(orders, seed, null_key_rate)
     if violations:
         feed = inject_violations(feed, seed, violation_count(count))

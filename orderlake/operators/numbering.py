@@ -1,65 +1,84 @@
-"""Numbering a table's rows in a seeded order that depends only on what they hold.
+"""Giving every row a number of its own that depends only on what it holds, and drawing by it.
 
 Draws keyed by that number treat equal rows separately, and still give the same result however the
-input is ordered or split.
+input is ordered or split. Nothing is sorted as a whole, and no copy of the table is written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import comparable
+from orderlake.functions.columns import column, comparable
 from orderlake.functions.draws import draw_bits
-from orderlake.operators.joins import shuffle_width
-from orderlake.sources.scratch import materialize
-from orderlake.sources.tables import small_table
+from orderlake.operators.joins import join_groups
+from orderlake.sources.scratch import cached, materialize
+
+# Equal rows are merged before the shuffle, and written out again in portions of this many.
+_COPIES_PER_TASK = 10_000
+
+# Tickets are counted by their top bits, and ranked only where the last winner lies.
+_BUCKET_BITS = 16
 
 
 @dataclass(frozen=True)
 class Numbered:
-    """Rows whose column ``seq`` takes each value from 0 to ``count`` - 1 once."""
+    """``count`` rows with a column ``seq`` that tells them apart. ``numbers`` has just that."""
 
     rows: DataFrame
+    numbers: DataFrame
     count: int
 
 
-def number_rows(rows: DataFrame, seed: int, grouped_by: Sequence[str] = ()) -> Numbered:
-    """Shuffle rows by a seeded hash and number them. Each group gets consecutive numbers.
+def number_rows(rows: DataFrame, seed: int, keeping: Sequence[str] = ()) -> Numbered:
+    """Number each row by a hash of its content and of its index among the rows equal to it.
 
-    Every task numbers its own range of the order, and only the ranges' sizes are collected. Equal
-    rows are interchangeable, so a mass of them is split over ranges by the task it came from.
+    ``numbers`` also has the columns ``keeping``. For it, only digests of the rows are shuffled.
     """
-    content = [comparable(rows, name) for name in rows.columns]
-    order = [*grouped_by, "_draw", *content]
-    in_order = (
-        rows.withColumn("_draw", draw_bits(seed, "order", *content))
-        .withColumn("_from", F.spark_partition_id())
-        # Without a fixed number, ranges of equal rows compress so well that they are merged again.
-        .repartitionByRange(shuffle_width(rows.sparkSession), *order, "_from")
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    stored = materialize(in_order.drop("_draw", "_from"), "numbered")
-
-    shifts, count = [], 0
-    ranges = stored.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    for index, first_id, size in sorted(ranges):
-        shifts.append({"_range": index, "_shift": count - first_id})
-        count += size
-    one_per_task = small_table(rows.sparkSession, shifts, "_range int, _shift bigint")
-    shifted = stored.join(F.broadcast(one_per_task), "_range")
-    numbered = shifted.withColumn("seq", F.col("_id") + F.col("_shift"))
-    return Numbered(numbered.drop("_range", "_id", "_shift"), count)
-
-
-def evenly_picked(
-    position: Column, picks: Column | int, total: Column | int, start: Column
-) -> Column:
-    """True for exactly ``picks`` of any ``total`` consecutive positions, at even distances.
-
-    If ``start`` is uniform below ``total``, every position is equally likely to be picked.
+    values = [comparable(rows, name) for name in rows.columns]
+    content = [part for value in values for part in (value.isNull(), value)]
+    halves = {name: draw_bits(seed, name, *content) for name in ("_high", "_low")}
+    seq = F.xxhash64(*halves, "_index")
+    whole = _index_copies(rows).withColumns(halves).withColumn("seq", seq)
+    digests = _index_copies(rows.withColumns(halves).select(*keeping, *halves))
+    numbers = digests.select(*keeping, seq.alias("seq"))
+    return Numbered(whole.drop("_index", *halves), numbers, rows.count())
+
+
+def _index_copies(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy(*map(column, rows.columns)).agg((F.count("*") - 1).alias("_last"))
+    firsts = F.sequence(F.lit(0), "_last", F.lit(_COPIES_PER_TASK))
+    portions, few = merged.withColumn("_first", F.explode(firsts)), F.col("_last") < _COPIES_PER_TASK
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spread = portions.where(few).union(portions.where(~few).repartition(tasks))
+    indexes = F.sequence("_first", F.least("_last", F.col("_first") + _COPIES_PER_TASK - 1))
+    return spread.withColumn("_index", F.explode(indexes)).drop("_first", "_last")
+
+
+def last_winners(tickets: DataFrame, winners: Callable[[Column], Column]) -> DataFrame:
+    """For each group: its ``size``, and the highest ``ticket`` among its ``winners(size)`` lowest.
+
+    Tickets are random 64-bit numbers; the other columns name the group. A group without winners
+    has no row. A histogram tells which bucket holds the last winner, and only that one is ranked.
     """
-    wide_position = position.cast("decimal(18,0)")
-    return (wide_position * F.lit(picks).cast("decimal(18,0)") + start) % total < picks
+    groups = [name for name in tickets.columns if name != "ticket"]
+    bucket = F.shiftright("ticket", 64 - _BUCKET_BITS)
+    group = Window.partitionBy(*groups)
+    with cached(tickets.withColumn("bucket", bucket)) as placed:
+        histogram = placed.groupBy(*groups, "bucket").count()
+        below = F.sum("count").over(group.orderBy("bucket")) - F.col("count")
+        boundaries = (
+            histogram.withColumn("size", F.sum("count").over(group))
+            .withColumn("place", F.least(winners(F.col("size")), "size") - below)
+            .where(F.col("place").between(1, F.col("count")))
+        )
+        rank = F.row_number().over(Window.partitionBy(*groups, "bucket").orderBy("ticket"))
+        ranked = join_groups(placed, boundaries, [*groups, "bucket"]).withColumn("rank", rank)
+        return materialize(ranked.where("rank = place").select(*groups, "size", "ticket"), "winners")
+
+
+def among_lowest(ticket: Column, numbers: DataFrame, count: int) -> Column:
+    """A condition that holds for exactly the ``count`` lowest of the numbers' tickets, or all."""
+    last = last_winners(numbers.select(ticket.alias("ticket")), lambda _: F.lit(count)).first()
+    return ticket <= last.ticket if last else F.lit(False)

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.draws import draw_below
-from orderlake.operators.joins import find_hot, join_groups
-from orderlake.operators.numbering import evenly_picked, number_rows
-from orderlake.sources.scratch import materialize
+from orderlake.operators.joins import broadcast_if_small, join_groups
+from orderlake.operators.numbering import last_winners, number_rows
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
@@ -16,16 +14,12 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
 
     Each drawn row's ``weight`` is the number of rows it stands for. No stratum has to fit one task.
     """
-    numbered = number_rows(rows, seed, grouped_by=strata).rows
-    size, picks = F.col("_size"), F.col("_picks")
-    quotas = numbered.groupBy(*strata).agg(
-        F.count("*").alias("_size"),
-        F.ceil(F.count("*") / one_in).alias("_picks"),
-        draw_below(F.count("*"), seed, "start", F.min("seq")).alias("_start"),
-    )
-    return (
-        join_groups(numbered, materialize(quotas, "quotas"), strata, hot=find_hot(numbered, strata))
-        .where(evenly_picked(F.col("seq"), picks, size, F.col("_start")))
-        .withColumn("weight", size / picks)
-        .drop("seq", "_size", "_picks", "_start")
-    )
+
+    def picks(size: Column) -> Column:
+        return F.ceil(size / one_in)
+
+    numbered = number_rows(rows, seed, keeping=strata)
+    last = last_winners(numbered.numbers.withColumnRenamed("seq", "ticket"), picks)
+    weight = (F.col("size") / picks(F.col("size"))).alias("weight")
+    limits = broadcast_if_small(last.select(*strata, F.col("ticket").alias("_limit"), weight))
+    return join_groups(numbered.rows, limits, strata).where("seq <= _limit").drop("seq", "_limit")

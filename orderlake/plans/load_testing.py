@@ -22,14 +22,6 @@ def generate_load_test_orders(
     return load_testing.generate_orders(spark, count, event_time, seed).rows
 
 
-def generate_orders(
-    spark: SparkSession, data_dir: str, seed: int = SEED, event_time: str = EVENT_TIME
-) -> DataFrame:
-    """Build a load-test feed the size of the raw events, with redeliveries and missing keys."""
-    count = load_table(spark, data_dir, "order_events").count()
-    return load_testing.load_test_feed(spark, count, event_time, seed)
-
-
 def _numbered_orders(spark: SparkSession, data_dir: str, seed: int) -> Numbered:
     return number_rows(load_table(spark, data_dir, "curated_orders").select(*ORDER_FIELDS), seed)
 

@@ -1,5 +1,6 @@
 """The stream's inbox: a folder of JSON-line chunks that producers write and the landing reads."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from orderlake.sources.writing import write_settings
 MAX_CHUNK_RECORDS = 500
 MAX_CHUNK_BYTES = 4_000_000
 
+_CHUNKS_PER_FOLDER = 1_000
+
 _LINE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -33,40 +36,50 @@ def send_orders(
 ) -> int:
     """Write every row to the inbox, one file per chunk, and return how many were sent.
 
-    Nothing is shuffled. Lines so short that a full chunk of them fits the size limit need only be
-    counted off. If there are longer ones, a second pass sends those in smaller chunks; a line that
-    exceeds the limit by itself goes alone.
+    It takes one pass and no shuffle. Each task sorts its lines into size classes, by how many of
+    them fit a chunk, and counts them off; a line that exceeds the limit by itself goes alone. Chunks
+    lie in folders of bounded size, and Spark commits each folder in one step.
     """
-    lines = orders.select(order_json().alias("payload"))
-    size = F.octet_length("payload") + len("\n")
-    short_line = max_bytes // max_records
-
-    seen = Observation()
-    measured = lines.observe(seen, F.count("*").alias("lines"), F.max(size).alias("longest"))
-    _write_chunks(measured.where(size <= short_line), inbox, max_records)
-    longest = seen.get["longest"] or 0
-    if longest > short_line:
-        _write_chunks(lines.where(size > short_line), inbox, max(1, max_bytes // longest))
-    return seen.get["lines"]
-
-
-def _write_chunks(lines: DataFrame, inbox: str, lines_per_chunk: int) -> None:
-    with write_settings(lines.sparkSession):
-        lines.write.mode("append").option("maxRecordsPerFile", lines_per_chunk).text(inbox)
+    fitting = F.greatest(max_bytes / (F.octet_length("payload") + len("\n")), F.lit(1))
+    capacity = F.when(fitting >= max_records, max_records).otherwise(2 ** F.floor(F.log2(fitting)))
+    # The writer cuts chunks at one record limit only, so smaller ones need a folder each.
+    chunks = F.when(F.col("capacity") == max_records, _CHUNKS_PER_FOLDER).otherwise(1)
+    task, position = F.shiftright("line", 33), F.col("line") % 2**33
+    number = F.floor(position / (F.col("capacity") * chunks))
+
+    sent = Observation()
+    sharded = (
+        orders.select(order_json().alias("payload"))
+        .observe(sent, F.count("*").alias("lines"))
+        .withColumn("capacity", capacity.cast("int"))
+        .sortWithinPartitions(F.desc("capacity"))
+        .withColumn("line", F.monotonically_increasing_id())
+        .withColumn("shard", F.concat_ws("-", F.lit(uuid.uuid4().hex), task, "capacity", number))
+    )
+    with write_settings(orders.sparkSession):
+        writer = sharded.select("payload", "shard").write.mode("append").partitionBy("shard")
+        writer.option("maxRecordsPerFile", max_records).text(inbox)
+    return sent.get["lines"]
 
 
 def read_chunks(spark: SparkSession, inbox: str) -> DataFrame:
     """Every line in the inbox as ``payload``, with the name of its ``chunk``."""
-    lines = spark.read.schema("payload string").text(inbox)
-    return lines.select("payload", F.col("_metadata.file_name").alias("chunk"))
+    lines = spark.read.schema("payload string").text(inbox, recursiveFileLookup=True)
+    return lines.select("payload", _chunk_name())
 
 
 def stream_records(spark: SparkSession, inbox: str, source_options: Mapping[str, str]) -> DataFrame:
     """The inbox as a stream of records, each arriving when its chunk was written."""
     files.make_folder(spark, inbox)
-    lines = spark.readStream.options(**source_options).text(inbox)
-    return lines.select(
-        F.xxhash64("_metadata.file_name", "value").alias("record_id"),
+    reader = spark.readStream.options(**source_options)
+    lines = reader.text(inbox, wholetext=True, recursiveFileLookup=True).select(
+        _chunk_name(),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("payload"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")),
     )
+    record_id = F.xxhash64("chunk", "pos").alias("record_id")
+    return lines.select(record_id, "arrived_at", F.col("col").alias("payload"))
+
+
+def _chunk_name() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -2).alias("chunk")

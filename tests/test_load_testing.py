@@ -15,9 +15,10 @@ from orderlake.operators.shaping import curate
 from orderlake.plans import load_testing as plans
 from orderlake.quality.rules import evaluate
 from orderlake.schema import CATEGORIES, COUNTRIES, ORDER_FIELDS, PAYMENT_METHODS
-from orderlake.sources.inbox import send_orders
+from orderlake.sources.inbox import send_orders, stream_records
 from orderlake.sources.tables import load_table
 from orderlake.sources.writing import session_settings
+from orderlake.streaming.landing import land, read_deliveries
 from tests.rows import bag, data_files, dicts, event, events, orders, values
 
 NOON = "2026-06-25T12:00:00+00:00"
@@ -164,3 +165,17 @@ def test_chunks_keep_to_the_size_limit_and_an_oversized_line_goes_alone(spark, t
     assert max(map(len, chunks)) == 10
     received = [json.loads(line) for lines in chunks for line in lines]
     assert sorted(received, key=lambda row: int(row["order_id"])) == rows
+
+
+def test_one_huge_line_does_not_give_every_long_line_a_file(spark, tmp_path):
+    lengths = [9_000] * 100 + [2_100_000] + [9_000] * 100
+    rows = [event("a", payment_method="x" * length) for length in lengths]
+    assert send_orders(events(spark, *rows).coalesce(1), str(tmp_path)) == 201
+    assert len(data_files(str(tmp_path))) == 2
+
+
+def test_equal_lines_of_one_chunk_become_different_records(spark, lake):
+    send_orders(events(spark, *[event("a")] * 3).coalesce(1), lake.folder("inbox"))
+    land(stream_records(spark, lake.folder("inbox"), {}), lake, log_deliveries=True)
+    assert len(set(values(read_deliveries(lake), "record_id"))) == 3
+    assert lake.raw.read_malformed().count() == 0
