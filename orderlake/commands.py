@@ -19,6 +19,7 @@ from orderlake.jobs.incremental import curate_new_files
 from orderlake.jobs.recovery import recover_malformed
 from orderlake.jobs.repair import remove_repeats
 from orderlake.jobs.scheduled import run_scheduled
+from orderlake.jobs.summary import DAILY_SUMMARY, refresh_summary
 from orderlake.jobs.upsert import upsert_earliest
 from orderlake.lake import Lake
 from orderlake.operators.daily_reports import report_statements
@@ -155,6 +156,13 @@ def _backfill(lake: Lake, args: Namespace) -> None:
     backfill(lake, curation.read_raw_orders(lake), args.first, args.last, args.run_id)
 
 
+@_command("summarize", option("--rewritten", nargs="*", default=(), help="partitions to redo"))
+def _summarize(lake: Lake, args: Namespace) -> Result:
+    """Bring the table `daily_summary` up to date with the published orders."""
+    refreshed = refresh_summary(lake.table(DAILY_SUMMARY), lake.curated, args.rewritten)
+    return {"refreshed": sorted(refreshed)}
+
+
 @_command("repair")
 def _repair(lake: Lake, _: Namespace) -> Result:
     """Remove repeated orders from the curated table."""

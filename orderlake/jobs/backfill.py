@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import utc_date
 from orderlake.lake import Lake
+from orderlake.operators.joins import sift
 from orderlake.operators.shaping import curate, keyed
 from orderlake.quality.gate import pass_gate
 from orderlake.schema import DATE_PARTS
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import cached, materialize
 
 BACKFILL = "backfill"
 
+_KEY = ["order_id"]
+
 
 def dated_between(first: date, last: date) -> Column:
     """Whether a curated row's partition lies in the range, both ends included."""
@@ -25,18 +28,21 @@ def backfill(
 ) -> None:
     """Replace all stored rows of the range by what the events imply, if that passes the gate.
 
-    An order belongs to the range only if its earliest event does, so earlier events take part in
-    deduplication; later ones cannot win and are dropped before the shuffle. An order that is stored
-    outside the range stays there.
+    An order belongs to the range only if its earliest event does, and one that is stored outside
+    the range stays there. Only the range's own events are shuffled whole. Of earlier events and of
+    the other partitions just the ids are read, and those are first thinned to the range's.
     """
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}.")
     table = lake.curated
     in_range = dated_between(first, last)
-    orders = curate(keyed(events).where(utc_date("event_time") <= last)).where(in_range)
-    table.register(orders.schema)
-    stored_outside = table.read().where(~in_range).select("order_id").distinct()
-    rebuilt = materialize(orders.join(stored_outside, "order_id", "left_anti"), "backfill")
+    dated, day = keyed(events), utc_date("event_time")
+    with cached(curate(dated.where(day.between(first, last)))) as orders:
+        table.register(orders.schema)
+        earlier, stored_outside = dated.where(day < first), table.read().where(~in_range)
+        elsewhere = earlier.select(_KEY).union(stored_outside.select(_KEY))
+        taken = sift(elsewhere, orders, _KEY).distinct()
+        rebuilt = materialize(orders.join(taken, _KEY, "left_anti"), "backfill")
 
     pass_gate(rebuilt, lake.quality_log(BACKFILL), run_id)
     days = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))

@@ -1,11 +1,15 @@
 """A stored summary from which both daily reports can be answered for any date."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.operators.daily_reports import additive_totals, summed_totals
 from orderlake.schema import DATE_PARTS
 from orderlake.sources.partitioned import PartitionedTable
-from orderlake.sources.scratch import materialize
+
+DAILY_SUMMARY = "daily_summary"
 
 _GROUPS = (*DATE_PARTS, "category", "country")
 
@@ -15,23 +19,20 @@ def summarize(orders: DataFrame) -> DataFrame:
     return orders.groupBy(*_GROUPS).agg(*additive_totals())
 
 
-def build_summary(summary: PartitionedTable, published: DataFrame) -> None:
-    """Store the summary of all published orders, in place of whatever the table held."""
-    totals = materialize(summarize(published), "summary")
-    summary.register(totals.schema)
-    summary.replace(totals, summary.entry.partitions() | summary.partitions_of(totals))
-
-
-def refresh_summary(summary: PartitionedTable, published: DataFrame, orders: DataFrame) -> set[str]:
-    """Take in the curated ``orders`` whose id is not published, and return the dates that changed.
+def refresh_summary(
+    summary: PartitionedTable, published: PartitionedTable, rewritten: Collection[str] = ()
+) -> set[str]:
+    """Summarize afresh the dates that differ from the published table, and return them.
 
-    Those dates are summarized afresh from their published and new rows rather than incremented,
-    so a retry counts nothing twice. Refresh before appending the orders to the published table.
+    Run it after publishing. A date differs if its number of orders does, which costs no column to
+    find out, so it does not matter how many runs, or failed refreshes, lie in between. Name the
+    dates that were ``rewritten``, as their number of orders may be the same.
     """
-    new = orders.join(published.select("order_id").distinct(), "order_id", "left_anti")
-    new_totals = materialize(summarize(new), "new-totals")
-    partitions = summary.partitions_of(new_totals)
-    old_totals = summarize(published.where(summary.partition_name().isin(*partitions)))
-    totals = old_totals.unionByName(new_totals).groupBy(*_GROUPS).agg(*summed_totals())
-    summary.replace(totals, partitions)
-    return partitions
+    orders = published.open()
+    summary.register(summarize(orders).schema)
+    counted = orders.select(*DATE_PARTS, F.lit(1).alias("orders"))
+    balance = counted.union(summary.read().select(*DATE_PARTS, -F.col("orders")))
+    surplus = balance.groupBy(*DATE_PARTS).agg(F.sum("orders").alias("surplus"))
+    stale = summary.partitions_of(surplus.where("surplus != 0")) | set(rewritten)
+    summary.replace(summarize(published.read(stale)), stale)
+    return stale

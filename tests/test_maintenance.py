@@ -6,8 +6,9 @@ import pytest
 
 from orderlake.jobs.backfill import backfill
 from orderlake.jobs.compaction import compact
+from orderlake.jobs.curation import publish
 from orderlake.jobs.repair import remove_repeats
-from orderlake.jobs.summary import build_summary, refresh_summary
+from orderlake.jobs.summary import refresh_summary, summarize
 from orderlake.jobs.upsert import upsert_earliest
 from orderlake.operators import joins
 from orderlake.operators.load_testing import generate_orders
@@ -143,16 +144,20 @@ def test_compacted_partitions_hold_the_same_rows(spark, request, tables):
     assert max(values(report, "files_before")) > 1
 
 
-def test_a_summary_refresh_touches_only_dates_with_new_orders_and_can_be_repeated(spark, lake):
-    summary, published = lake.table("daily_summary"), orders(spark, on(1, "a"), on(2, "b"))
-    build_summary(summary, published)
-    first_folders = summary.folders()
-    arrived = orders(spark, on(1, "a", amount=99.0), on(2, "c"), on(3, "d", amount=None))
-    for _ in range(2):
-        changed = refresh_summary(summary, published, arrived)
+def test_a_summary_follows_successive_runs_and_touches_only_dates_with_new_orders(spark, lake):
+    summary = lake.table("daily_summary")
+    lake.curated.append(orders(spark, on(1, "a"), on(2, "b"), on(3, "free", amount=None)))
+    refresh_summary(summary, lake.curated)
+    for new in ("c", "d"):
+        before = summary.folders()
+        publish(lake, events(spark, on(1, "a", amount=99.0), on(2, new)))
+        assert refresh_summary(summary, lake.curated) == {"year=2026/month=6/day=2"}
+        assert len(summary.folders().items() - before.items()) == 1
 
     totals = values(summary.read(), "day", "orders", "revenue")
-    assert totals == [(1, 1, 12), (2, 2, 24), (3, 1, None)]
-    assert {name for name, _ in summary.folders().items() - first_folders.items()} == changed
-    assert "year=2026/month=6/day=1" not in changed
-    assert refresh_summary(summary, published.union(arrived), arrived) == set()
+    assert totals == [(1, 1, 12), (2, 3, 36), (3, 1, None)]
+    assert refresh_summary(summary, lake.curated) == set()
+
+    rewritten = upsert_earliest(lake, events(spark, on(1, "a", hour=1, amount=5.0), on(2, "free")))
+    refresh_summary(summary, lake.curated, rewritten)
+    assert bag(summary.read(), *summarize(lake.orders()).columns) == bag(summarize(lake.orders()))
