@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import column
 
 # A key that holds this share of the rows is salted. Milder skew is left to adaptive execution.
-HOT_SHARE = 0.02
+HOT_SHARE = 0.005
 
 # The most 8-byte digests, and the most narrow rows, that are ever broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -21,7 +21,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def find_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition on the keys that holds for every hot one, and for a few dozen others at most.
+    """A condition on the keys that holds for every hot one, and for a few hundred others at most.
 
     It costs one pass over the key columns with a fixed number of counters, and no shuffle of rows.
     """

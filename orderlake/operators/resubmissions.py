@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import MICROS_PER_SECOND, micros_between, time_bucket
 from orderlake.operators.components import connected_components
-from orderlake.operators.joins import find_hot, join_groups
+from orderlake.operators.joins import find_hot, join_groups, shuffle_width
 from orderlake.operators.shaping import drop_unkeyed, keyed
 from orderlake.sources.scratch import materialize
 
@@ -39,13 +39,12 @@ def merge_sightings(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*_SLOT, "order_id").agg(*_span_ends())
 
 
-def matching_pairs(
-    fresh: DataFrame, known: DataFrame, window_seconds: int = WINDOW_SECONDS
-) -> DataFrame:
-    """The distinct pairs of matching ids with one merged sighting in each table.
+def meetings(fresh: DataFrame, known: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The pairs of matching ids with one merged sighting in each table. A pair may come twice.
 
     Sightings meet only those of the same basket in the same stretch of a few slots. One at the
-    edge of its stretch also visits the adjoining one.
+    edge of its stretch also visits the adjoining one. The fresh sightings of a flooded basket are
+    dealt over all tasks, each of which gets a copy of its known ones.
     """
     before, own, after = (F.floor((F.col("slot") + step) / _STRETCH) for step in (-1, 0, 1))
     others = known.withColumn("stretch", own).withColumnsRenamed(
@@ -54,9 +53,15 @@ def matching_pairs(
     distance = F.greatest(
         micros_between("last_time", "other_first"), micros_between("other_last", "first_time")
     )
+    tasks, keys = shuffle_width(fresh.sparkSession), [*BASKET, "stretch", "salt"]
+    salts = F.when(find_hot(fresh, BASKET), tasks).otherwise(1)
+    copies = others.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # The number of tasks is fixed, or Spark would merge them for their small input.
     return (
         fresh.withColumn("stretch", F.explode(F.sequence(before, after)))
-        .join(others, [*BASKET, "stretch"])
+        .withColumn("salt", F.pmod(F.hash("order_id"), salts))
+        .repartition(tasks, *keys)
+        .join(copies, keys)
         .where(F.col("order_id") != F.col("other_id"))
         .where(distance <= window_seconds * MICROS_PER_SECOND)
         .select(
@@ -64,7 +69,6 @@ def matching_pairs(
             F.least("order_id", "other_id").alias("order_id_a"),
             F.greatest("order_id", "other_id").alias("order_id_b"),
         )
-        .distinct()
     )
 
 

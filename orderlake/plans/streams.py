@@ -19,7 +19,7 @@ def stream_curate_earliest(spark: SparkSession, data_dir: str, waves: int = 3) -
     lake = Lake.scratch(spark)
     events = load_table(spark, data_dir, "order_events")
     replay(events, lambda stream: curation.curate_earliest(stream, lake), waves)
-    return lake.curated.read()
+    return curation.read_live_orders(lake)
 
 
 STREAM_CURATE_EARLIEST_SQL = f"SELECT {sql.COLUMNS} FROM {sql.curated('order_events')}"

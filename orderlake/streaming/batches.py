@@ -42,21 +42,18 @@ def for_each_batch(
     return writer.foreachBatch(handle_adaptively)
 
 
-def once_per_group(
-    stream: DataFrame, keys: Sequence[str], *aggregates: Column, opened_by: Column | None = None
-) -> DataFrame:
-    """Emit each group once, in the batch that brings its first row, or its first ``opened_by``.
+def once_per_group(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Emit each group once, in the batch that brings its first row.
 
     This deduplicates like ``dropDuplicates``, but copies are merged before the shuffle, so a flood
     of one row does not land on one task. A batch is known by its time, which the checkpoint records
     and a replay therefore repeats.
     """
     batch_time = F.current_timestamp()
-    opened_in = batch_time if opened_by is None else F.when(opened_by, batch_time)
     return (
-        stream.withColumn("opened_in", opened_in)
+        stream.withColumn("opened_in", batch_time)
         .groupBy(*keys)
-        .agg(F.min("opened_in").alias("opened_in"), *aggregates)
+        .agg(F.min("opened_in").alias("opened_in"))
         .where(F.col("opened_in") == batch_time)
         .drop("opened_in")
     )

@@ -1,26 +1,45 @@
 """Curating incrementally, so that no run has to read the whole raw zone again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.columns import nulls_last_key
 from orderlake.jobs.upsert import merge_lowest
 from orderlake.lake import Lake
 from orderlake.operators.shaping import curate, precedence
-from orderlake.schema import ORDER_FIELDS
+from orderlake.schema import DATE_PARTS, ORDER_FIELDS
+from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.scratch import cached
 from orderlake.streaming.batches import for_each_batch
 
+ID_BUCKETS = 4
 
-def curate_earliest(events: DataFrame, lake: Lake) -> list[DataStreamWriter]:
-    """Keep the curated table equal to what curating all events so far would give. No gate applies.
+
+def live_table(lake: Lake) -> PartitionedTable:
+    """The stream's own table of orders, by event date and then by a hash of the id."""
+    return lake.table("live_orders", (*DATE_PARTS, "id_bucket"))
+
+
+def curate_earliest(
+    events: DataFrame, lake: Lake, id_buckets: int = ID_BUCKETS
+) -> list[DataStreamWriter]:
+    """Keep the live table equal to what curating all events so far would give. No gate applies.
 
     No event is too late to win, so the memory of past orders is the table itself rather than
-    stream state. A replayed batch finds its rows stored and changes nothing.
+    stream state. A replayed batch finds its rows stored and changes nothing. A replaced order costs
+    the rewrite of one bucket of its day. ``id_buckets`` may be raised at any time as the days grow.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with cached(curate(batch)) as orders:
-            merge_lowest(lake.curated, orders, nulls_last_key(precedence(orders)))
+        shaped = curate(batch)
+        bucket = F.pmod(F.hash("order_id"), F.lit(id_buckets))
+        with cached(shaped.withColumn("id_bucket", bucket)) as orders:
+            merge_lowest(live_table(lake), orders, nulls_last_key(precedence(shaped)))
 
     return [for_each_batch(events.select(*ORDER_FIELDS), merge, lake.checkpoint("curate_earliest"))]
+
+
+def read_live_orders(lake: Lake) -> DataFrame:
+    """The live table as it stands, with the columns of the curated one."""
+    return live_table(lake).open().drop("id_bucket")

@@ -6,28 +6,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.times import utc_date
 from orderlake.lake import Lake
+from orderlake.operators.joins import sift
 from orderlake.operators.resubmissions import (
     BASKET,
     WINDOW_SECONDS,
-    matching_pairs,
+    meetings,
     merge_sightings,
     sightings,
 )
 from orderlake.operators.shaping import keyed
 from orderlake.sources import files
-from orderlake.sources.scratch import cached
+from orderlake.sources.scratch import cached, materialize
 from orderlake.sources.writing import append_partitioned
-from orderlake.streaming.batches import (
-    DISORDER_SECONDS,
-    LATE_AFTER_SECONDS,
-    append_missing,
-    for_each_batch,
-    is_late,
-)
+from orderlake.streaming.batches import DISORDER_SECONDS, LATE_AFTER_SECONDS, for_each_batch, is_late
 
 DOUBLE_SUBMITS = "double_submits"
 INPUT_COLUMNS = ("order_id", "event_time", "arrived_at", *BASKET)
 
+_PAIR = ["customer_id", "order_id_a", "order_id_b"]
+
+# Alerts are stored by a hash of the customer, so that a batch looks only where its own could be.
+_ALERT_BUCKETS = 32
+
 
 def alert_on_double_submits(
     events: DataFrame,
@@ -58,8 +58,7 @@ def alert_on_double_submits(
         on_time = keyed(batch).where(~is_late(late_after_seconds))
         with cached(merge_sightings(sightings(on_time, window_seconds))) as fresh:
             known = fresh.unionByName(recent_since(first_arrival - matchable_seconds, fresh))
-            pairs = matching_pairs(fresh, known, window_seconds)
-            append_missing(pairs, lake.folder(DOUBLE_SUBMITS))
+            _report_once(lake, meetings(fresh, known, window_seconds).distinct())
             matchable = fresh.where(F.unix_seconds("last_time") >= last_arrival - matchable_seconds)
             dated = matchable.withColumn("seen_on", utc_date("last_time"))
             append_partitioned(dated, recent_path, ["seen_on"])
@@ -69,4 +68,19 @@ def alert_on_double_submits(
 
 def read_double_submits(lake: Lake) -> DataFrame:
     """The pairs reported so far."""
-    return lake.spark.read.parquet(lake.folder(DOUBLE_SUBMITS))
+    return _alerts(lake).drop("bucket")
+
+
+def _alerts(lake: Lake) -> DataFrame:
+    files.make_folder(lake.spark, lake.folder(DOUBLE_SUBMITS))
+    schema = ", ".join(f"{name} string" for name in _PAIR) + ", bucket int"
+    return lake.spark.read.schema(schema).parquet(lake.folder(DOUBLE_SUBMITS))
+
+
+def _report_once(lake: Lake, pairs: DataFrame) -> None:
+    bucket = F.pmod(F.hash("customer_id"), F.lit(_ALERT_BUCKETS))
+    found = materialize(pairs.withColumn("bucket", bucket), "pairs")
+    if buckets := [number for (number,) in found.select("bucket").distinct().collect()]:
+        reported = sift(_alerts(lake).where(F.col("bucket").isin(buckets)), found, _PAIR)
+        new = found.join(reported, _PAIR, "left_anti")
+        append_partitioned(new, lake.folder(DOUBLE_SUBMITS), ["bucket"])

@@ -1,58 +1,111 @@
-"""Removing at-least-once redeliveries from the record stream with one day of memory."""
+"""Removing at-least-once redeliveries from the record stream with one day of memory.
 
+``dropDuplicatesWithinWatermark`` will not do: it keeps an arbitrary copy of a batch, and lets no
+repeat prolong the memory. Here the state is one digest and last-seen time per payload. Payloads are
+dealt into shards, so that Python handles arrays of them rather than one at a time.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlake.functions.times import DAY, MICROS_PER_SECOND, micros_between
+from orderlake.functions.times import DAY, MICROS_PER_SECOND
 from orderlake.lake import Lake
 from orderlake.sources.raw_zone import RECORD_SCHEMA
-from orderlake.streaming.batches import (
-    DISORDER_SECONDS,
-    append_missing,
-    for_each_batch,
-    once_per_group,
-)
+from orderlake.streaming.batches import DISORDER_SECONDS, append_missing, for_each_batch
 
 FIRST_DELIVERIES = "first_deliveries"
+SHARDS = 256
+
+_REMEMBERED = np.dtype([("digest", "S32"), ("last", "<i8")])
+
+# Tasks carry this module's functions with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def first_deliveries(records: DataFrame, memory_seconds: int = DAY) -> DataFrame:
+def first_deliveries(
+    records: DataFrame, memory_seconds: int = DAY, shards: int = SHARDS
+) -> DataFrame:
     """The records whose payload did not also arrive, passed on or not, within the memory span.
 
-    ``dropDuplicatesWithinWatermark`` will not do: it keeps an arbitrary copy of a batch and lets no
-    repeat prolong the memory. Instead, time is cut into periods of one span. Only a payload's first
-    record in a period can pass, and does if its last one in the period before is old enough. The
-    watermark drops a payload's text when its period ends, and its digest one period later.
+    A payload is forgotten once the watermark is one span past its last arrival. A shard takes 40
+    bytes for each payload that it remembers. Their number must stay the same for a checkpoint.
     """
     span = memory_seconds * MICROS_PER_SECOND
-    two_periods = F.window("arrived_at", f"{2 * span} microseconds", f"{span} microseconds")
-    in_later_period = micros_between("periods.start", "arrived_at") >= span
-    record = F.struct("arrived_at", "record_id", "payload")
-    placed = (
-        records.withWatermark("arrived_at", f"{DISORDER_SECONDS} seconds")
-        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        .withColumn("periods", two_periods)
+
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_merge_spells(batch, span) for batch in batches)
+
+    def pass_on(_shard: tuple, batches: Iterator, state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = _merge_spells(pd.concat(batches), span)
+        arrived["digest"] = arrived["digest"].map(str.encode)
+        stored = np.frombuffer(state.get[0] if state.exists else b"", _REMEMBERED)
+        last_seen = pd.Series(stored["last"], stored["digest"].astype(object))
+        before = last_seen.reindex(arrived["digest"], fill_value=np.iinfo(np.int64).min).to_numpy()
+        yield arrived.loc[arrived["first"] - span > before, ["record_id", "first", "payload"]]
+
+        latest = pd.concat([last_seen, arrived.set_index("digest")["last"]]).groupby(level=0).max()
+        _remember(state, latest[(latest + span) // 1000 >= state.getCurrentWatermarkMs()], span)
+
+    spells = records.select(
+        F.pmod(F.xxhash64("payload"), F.lit(shards)).alias("shard"),
+        F.coalesce(F.substring(F.sha2("payload", 256), 1, 32), F.lit("null")).alias("digest"),
+        F.unix_micros("arrived_at").alias("first"),
+        F.unix_micros("arrived_at").alias("last"),
+        "record_id",
+        "payload",
     )
-    firsts = once_per_group(
-        placed,
-        ["digest", "periods"],
-        F.min(F.when(in_later_period, record)).alias("first"),
-        F.max(F.when(~in_later_period, F.col("arrived_at"))).alias("seen_before"),
-        opened_by=in_later_period,
+    passed = (
+        spells.mapInPandas(thin, spells.schema)
+        .withColumn("clock", F.timestamp_micros("last"))
+        .withWatermark("clock", f"{DISORDER_SECONDS} seconds")
+        .groupBy("shard")
+        .applyInPandasWithState(
+            pass_on,
+            "record_id bigint, first bigint, payload string",
+            "remembered binary",
+            "update",
+            GroupStateTimeout.EventTimeTimeout,
+        )
     )
-    repeats = micros_between("seen_before", "first.arrived_at") <= span
-    passed = firsts.where(~repeats.eqNullSafe(True))
-    return passed.select("first.record_id", "first.arrived_at", "first.payload")
+    return passed.select("record_id", F.timestamp_micros("first").alias("arrived_at"), "payload")
+
+
+def _merge_spells(spells: pd.DataFrame, span: int) -> pd.DataFrame:
+    """Join a payload's arrivals that are at most a span apart into the first, which alone can pass.
+
+    This also runs before the shuffle, so a flood of one payload does not land on one task.
+    """
+    ordered = spells.sort_values(["digest", "first", "record_id"], ignore_index=True)
+    reach = ordered.groupby("digest", sort=False)["last"].cummax()
+    other_payload = ordered["digest"] != ordered["digest"].shift()
+    opens = other_payload | (ordered["first"] - span > reach.shift(fill_value=0))
+    return ordered[opens].assign(last=reach[opens.shift(-1, fill_value=True)].to_numpy())
+
+
+def _remember(state: GroupState, last_seen: pd.Series, span: int) -> None:
+    if last_seen.empty:
+        state.remove()
+        return
+    state.update((np.rec.fromarrays([last_seen.index, last_seen], _REMEMBERED).tobytes(),))
+    state.setTimeoutTimestamp(max(int(last_seen.min() + span) // 1000, 1))
 
 
-def drop_redeliveries(records: DataFrame, lake: Lake) -> list[DataStreamWriter]:
+def drop_redeliveries(records: DataFrame, lake: Lake, shards: int = SHARDS) -> list[DataStreamWriter]:
     """Write the first deliveries of a stream in arrival order, in one folder per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_missing(batch, lake.folder(f"{FIRST_DELIVERIES}/batch-{batch_id}"))
 
-    return [for_each_batch(first_deliveries(records), write, lake.checkpoint(FIRST_DELIVERIES))]
+    passed = first_deliveries(records, shards=shards)
+    return [for_each_batch(passed, write, lake.checkpoint(FIRST_DELIVERIES))]
 
 
 def read_first_deliveries(lake: Lake) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from orderlake.cli import main
 from orderlake.plans.index import all_plans
+from orderlake.streaming.curation import read_live_orders
 from orderlake.streaming.feeds import RECORD_JOBS
 from orderlake.streaming.health import read_health
 from orderlake.streaming.redeliveries import read_first_deliveries
@@ -79,7 +80,7 @@ def test_maintenance_commands_keep_the_orders(run, lake):
 def test_all_streaming_jobs_run_side_by_side_on_the_inbox(run, lake):
     sent = json.loads(run("generate", "--seed", "1"))["sent"]
     run("stream", *RECORD_JOBS)
-    published = lake.orders().count()
+    published = read_live_orders(lake).count()
     assert 85 <= published <= 100
     assert sum(values(read_health(lake), "records")) == sent
     assert sum(values(read_hourly_revenue(lake), "events")) == published

@@ -10,7 +10,7 @@ from orderlake.operators import components
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import find_hot, join_groups
 from orderlake.operators.numbering import number_rows
-from orderlake.operators.resubmissions import resubmission_groups
+from orderlake.operators.resubmissions import meetings, resubmission_groups, sightings
 from orderlake.plans import governance, reports
 from orderlake.sources.tables import load_table, small_table
 from orderlake.sources.writing import append_partitioned, session_settings
@@ -85,9 +85,18 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(lopside
 
 def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(lopsided):
     numbered = number_rows(lopsided.select("key"), seed=1)
-    assert values(numbered.rows, "seq") == list(range(90_000))
-    per_file = numbered.rows.sparkSession.read.parquet(*numbered.rows.inputFiles())
-    assert max(values(per_file.groupBy(F.input_file_name()).count(), "count")) < 20_000
+    assert len(bag(numbered.rows, "seq")) == 90_000
+    assert bag(numbered.rows, "seq") == bag(numbered.numbers)
+    assert max(bag(numbered.rows.where("key < 0").select(F.spark_partition_id())).values()) < 20_000
+    assert "Sort" not in physical_plan(numbered.rows) and not numbered.rows.inputFiles()
+
+
+def test_the_pairs_of_a_flooded_basket_are_formed_by_many_tasks(spark, lopsided):
+    fields = {name: F.lit(value) for name, value in event("").items()}
+    flood = spark.range(400).withColumns(fields | {"order_id": F.col("id").cast("string")})
+    spans = sightings(flood)
+    per_task = bag(meetings(spans, spans).select(F.spark_partition_id()))
+    assert per_task.total() == 400 * 399 and max(per_task.values()) < per_task.total() / 4
 
 
 def test_one_basket_under_very_many_ids_forms_no_pairs(spark):

@@ -48,7 +48,12 @@ PLANS = all_plans()
 
 # For each plan: its job's module and function, the table it streams, and the result's reader.
 JOBS = {
-    "stream_curate_earliest": (curation, "curate_earliest", "order_events", lambda it: it.orders()),
+    "stream_curate_earliest": (
+        curation,
+        "curate_earliest",
+        "order_events",
+        curation.read_live_orders,
+    ),
     "stream_drop_redeliveries": (
         redeliveries,
         "drop_redeliveries",
@@ -258,9 +263,11 @@ def test_every_repeat_prolongs_the_memory_and_silence_ends_it(spark, lake):
     passed = values(redeliveries.read_first_deliveries(lake), "arrived_at")
     assert passed == [at(arrivals[0]), at(arrivals[-1])]
 
-    days_later = records(spark, "other", arrived="2026-07-07")
-    [query] = feed(lake, redeliveries.drop_redeliveries, days_later)
-    assert state_rows(query) == 2
+    day_and_disorder_later = records(spark, "other", arrived="2026-07-05T19:05:01")
+    [query] = feed(lake, redeliveries.drop_redeliveries, day_and_disorder_later)
+    state = spark.read.format("statestore").load(lake.checkpoint(redeliveries.FIRST_DELIVERIES))
+    assert state_rows(query) == 1
+    assert [len(row.value.groupState.remembered) for row in state.collect()] == [40]
 
 
 def test_a_clock_running_ahead_makes_no_other_event_late(spark, lake):
@@ -291,9 +298,19 @@ def test_a_clock_running_ahead_makes_no_other_event_late(spark, lake):
 def test_an_earlier_event_moves_a_stored_order_whenever_it_arrives(spark, lake):
     feed(lake, curation.curate_earliest, events(spark, event("a", "2026-06-25")))
     feed(lake, curation.curate_earliest, events(spark, event("a", "2020-01-01", amount=9.0)))
-    assert lake.curated.entry.partitions() == {"year=2020/month=1/day=1"}
+    [partition] = curation.live_table(lake).entry.partitions()
+    assert partition.startswith("year=2020/month=1/day=1/")
     feed(lake, curation.curate_earliest, events(spark, event("a", "2020-01-01", amount=8.0)))
-    assert values(lake.curated.read(), "year", "amount") == [(2020, 8.0)]
+    assert values(curation.read_live_orders(lake), "year", "amount") == [(2020, 8.0)]
+
+
+def test_one_moved_order_does_not_rewrite_its_whole_day(spark, lake):
+    feed(lake, curation.curate_earliest, events(spark, *(event(str(n)) for n in range(100))))
+    before = set(curation.read_live_orders(lake).inputFiles())
+    feed(lake, curation.curate_earliest, events(spark, event("7", "2026-06-24")))
+    after = curation.read_live_orders(lake)
+    assert after.count() == 100
+    assert (len(before), len(before - set(after.inputFiles()))) == (curation.ID_BUCKETS, 1)
 
 
 def test_a_gap_is_found_across_batches_in_which_its_country_is_silent(spark, lake):
