@@ -181,6 +181,19 @@ def _recover(lake: Lake, _: Namespace) -> Result:
     return recover_malformed(lake)
 
 
+@_command(
+    "quality",
+    option("--context", help="only this job's outcomes, such as curation"),
+    option("--run-id", help="only this run's"),
+    option("--scorecard", action="store_true", help="sum all runs up by job and rule instead"),
+)
+def _quality(lake: Lake, args: Namespace) -> Result:
+    """Show the recorded outcomes of the quality rules."""
+    if args.scorecard:
+        return lake.quality_results.scorecard().orderBy("context", "rule")
+    return lake.quality_results.read(args.context, args.run_id).orderBy("context", "run_id", "rule")
+
+
 @_command("superseded")
 def _superseded(lake: Lake, _: Namespace) -> Result:
     """List the folders that the curated table no longer reads."""

@@ -22,6 +22,7 @@ from orderlake.quality.rules import (
     measure,
     to_outcomes,
 )
+from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.scratch import cached, materialize
 
 BATCH_GATE = "batch_gate"
@@ -79,6 +80,19 @@ def check_each_day(lake: Lake, events: DataFrame, rules: Sequence[Rule] = VALUE_
     lake.quality_log(DAILY_CHECK).record(evaluate(dated, rules, ["run_date"]), F.col("run_date"))
 
 
+def rehearse_each_day(
+    lake: Lake, events: DataFrame, context: str, rules: Sequence[Rule] = ORDER_RULES
+) -> None:
+    """Record what the gate would say to each arrival date as a run of its own. Nothing is published.
+
+    A date whose rows are all dropped is a run too.
+    """
+    dated = events.withColumn("run_date", utc_date("arrived_at")).select("run_date", *ORDER_FIELDS)
+    measured = measure(curate(dated, ("run_date", "order_id")), rules, by=["run_date"])
+    runs = dated.select("run_date").distinct().join(measured, "run_date", "left")
+    lake.quality_log(context).record(to_outcomes(runs, rules), F.col("run_date"))
+
+
 def daily_history(lake: Lake) -> DataFrame:
     """Every recorded daily outcome, with how long its rule has been failing and when it passed."""
     runs = lake.quality_log(DAILY_CHECK).read().withColumn("run_date", F.col("run_id").cast("date"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.quality.gate import QualityLog
+from orderlake.quality.gate import QualityLog, QualityResults
 from orderlake.schema import CURATED_SCHEMA, DATE_PARTS, MONTH_PARTS
 from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.partitioned import PartitionedTable
@@ -67,9 +67,14 @@ class Lake:
         """Orders held back for breaking a rule."""
         return self.table("quarantine", MONTH_PARTS)
 
+    @property
+    def quality_results(self) -> QualityResults:
+        """The rule outcomes of all jobs."""
+        return QualityResults(self.entry("quality_results"), self.folder("quality_results"))
+
     def quality_log(self, context: str) -> QualityLog:
         """The table of rule outcomes, as seen by the job named ``context``."""
-        return QualityLog(self.spark, self.folder("quality_results"), context)
+        return QualityLog(self.quality_results, context)
 
     def table(self, name: str, partition_by: Sequence[str] = DATE_PARTS) -> PartitionedTable:
         """A derived table under the work path."""

@@ -14,6 +14,8 @@ from orderlake.quality.suggestions import suggest_rules
 from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.tables import load_table, small_table
 
+FEEDS_BY_CONTEXT = {"curated_etl": "order_events", "batch_feed": "order_batches"}
+
 
 def dq_evaluate_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the seven rules on the raw events as they are, where all of them can fail."""
@@ -172,6 +174,38 @@ DQ_DAILY_HISTORY_SQL = f"""
     FROM runs"""
 
 
+def dq_results_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record each arrival date of both feeds as a run, and show how each rule stands in each."""
+    lake = Lake.scratch(spark)
+    for context, feed in FEEDS_BY_CONTEXT.items():
+        screening.rehearse_each_day(lake, load_table(spark, data_dir, feed), context)
+    dates = {name: F.col(name).cast("date") for name in ("latest_run", "last_failed")}
+    return lake.quality_results.scorecard().withColumns(dates)
+
+
+def _scorecard_sql(context: str, feed: str) -> str:
+    dated = f"(SELECT {sql.FIELDS}, {sql.day_of('arrived_at')} AS run FROM {feed})"
+    tallies = " UNION ALL ".join(
+        f"""SELECT run, '{rule}' AS rule, coalesce(kept, 0) AS checked,
+                   coalesce(broken, {int(rule == "has_rows")}) AS broken
+            FROM (SELECT DISTINCT run FROM {dated}) LEFT JOIN (
+                SELECT run, count(*) AS kept, {broken} AS broken FROM orders GROUP BY run)
+            USING (run)"""
+        for rule, broken in sql.VIOLATIONS.items()
+    )
+    return f"""(
+        WITH orders AS {sql.curated(dated, "run, order_id")}
+        SELECT '{context}' AS context, rule, count(*) AS runs,
+               count(*) FILTER (broken > 0) AS failed_runs, sum(checked)::BIGINT AS rows_checked,
+               sum(broken)::BIGINT AS violations, max(run) AS latest_run,
+               if(arg_max(broken, run) > 0, 'Failed', 'Passed') AS latest_outcome,
+               max(run) FILTER (broken > 0) AS last_failed
+        FROM ({tallies}) GROUP BY rule)"""
+
+
+DQ_RESULTS_SCORECARD_SQL = " UNION ALL ".join(_scorecard_sql(*it) for it in FEEDS_BY_CONTEXT.items())
+
+
 def dq_custom_rulesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the rules that users keep as data against the curated orders, stopping for none."""
     definitions = read_definitions(load_table(spark, data_dir, "quality_rules"))

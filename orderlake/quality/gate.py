@@ -4,14 +4,22 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.quality.rules import FAILED, ORDER_RULES, Rule, evaluate
+from orderlake.sources import files
+from orderlake.sources.catalog import CatalogEntry
 from orderlake.sources.writing import append_rows
 
 OUTCOME_COLUMNS = ("rule", "outcome", "rows_checked", "violations", "failure_reason")
 
+_RESULT_SCHEMA = """
+    context string, run_id string, recorded_at timestamp, rule string, outcome string,
+    rows_checked bigint, violations bigint, failure_reason string
+"""
+
 
 class QualityGateError(RuntimeError):
     """Rules failed, so nothing was published. ``failed`` holds their outcomes."""
@@ -23,11 +31,49 @@ class QualityGateError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class QualityLog:
-    """The rule outcomes that one job, its ``context``, has recorded in a shared results table."""
+class QualityResults:
+    """The catalogued table of every recorded rule outcome, of all jobs and attempts."""
 
-    spark: SparkSession
+    entry: CatalogEntry
     path: str
+
+    def open(self) -> DataFrame:
+        """The table under its name, which is registered if need be and sees the latest runs."""
+        if self.entry.exists():
+            self.entry.refresh()
+        else:
+            files.make_folder(self.entry.spark, self.path)
+            self.entry.create(StructType.fromDDL(_RESULT_SCHEMA), "parquet", self.path)
+        return self.entry.read()
+
+    def read(self, context: str | None = None, run_id: str | None = None) -> DataFrame:
+        """One row per run and rule. Of a run that was tried again, the last attempt counts."""
+        recorded = self.open()
+        for name, wanted in {"context": context, "run_id": run_id}.items():
+            recorded = recorded if wanted is None else recorded.where(F.col(name) == wanted)
+        latest = F.max_by(F.struct(*OUTCOME_COLUMNS), "recorded_at").alias("latest")
+        runs = recorded.groupBy("context", "run_id", "rule").agg(latest)
+        return runs.select("context", "run_id", "latest.*")
+
+    def scorecard(self) -> DataFrame:
+        """How each rule stands in each context. Run ids are taken to sort in time order."""
+        failed = F.col("outcome") == FAILED
+        return self.read().groupBy("context", "rule").agg(
+            F.count("*").alias("runs"),
+            F.count_if(failed).alias("failed_runs"),
+            F.sum("rows_checked").alias("rows_checked"),
+            F.sum("violations").alias("violations"),
+            F.max("run_id").alias("latest_run"),
+            F.max_by("outcome", "run_id").alias("latest_outcome"),
+            F.max(F.when(failed, F.col("run_id"))).alias("last_failed"),
+        )
+
+
+@dataclass(frozen=True)
+class QualityLog:
+    """The rule outcomes that one job, its ``context``, has recorded among the results."""
+
+    results: QualityResults
     context: str
 
     def record(self, outcomes: DataFrame, run_id: str | Column) -> None:
@@ -38,14 +84,12 @@ class QualityLog:
             F.current_timestamp().alias("recorded_at"),
             *OUTCOME_COLUMNS,
         )
-        append_rows(stamped.hint("rebalance"), self.path)
+        append_rows(stamped.hint("rebalance"), self.results.path)
+        self.results.open()
 
     def read(self) -> DataFrame:
-        """One row per run and rule. Of a run that was tried again, the last attempt counts."""
-        recorded = self.spark.read.parquet(self.path).where(F.col("context") == self.context)
-        latest = F.max_by(F.struct(*OUTCOME_COLUMNS), "recorded_at").alias("latest")
-        runs = recorded.groupBy("context", "run_id", "rule").agg(latest)
-        return runs.select("context", "run_id", "latest.*")
+        """One row per run and rule."""
+        return self.results.read(self.context)
 
 
 def enforce(outcomes: DataFrame) -> None:

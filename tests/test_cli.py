@@ -68,6 +68,7 @@ def test_maintenance_commands_keep_the_orders(run, lake):
     run("compact")
     run("repair")
     run("recover")
+    assert json.loads(run("summarize")) == {"refreshed": ["year=2026/month=6/day=25"]}
     run("backfill", "2026-06-25", "2026-06-25")
     run("generate", "--seed", "1", "--event-time", "2026-06-24T10:00:00Z")
     run("land")
@@ -92,6 +93,13 @@ def test_violations_stop_the_run(run, lake):
     assert "amount_not_negative" in run("end-to-end", status=1)
     assert lake.orders().count() == 0
 
+    by_name = f"SELECT * FROM {lake.database}.quality_results WHERE outcome = 'Failed'"
+    assert lake.spark.sql(by_name).count() == 2
+    run("curate", "--run-id", "second", status=1)
+    assert lake.spark.sql(by_name).count() == 4
+    assert run("quality", "--context", "curation", "--run-id", "second").count("Failed") == 2
+    assert run("quality", "--scorecard").count("Passed") == 5
+
 
 def test_mistakes_get_one_line_and_an_empty_inbox_is_none(run):
     assert run("compact", status=2).startswith("No partitions under")
