@@ -49,17 +49,22 @@ class Training:
     """
 
     rank: int = 8
-    steps: int = 600
+    steps: int = 400
     batch_rows: int = 512
-    learning_rate: float = 1.0
+    learning_rate: float = 2.0
     factor_learning_rate: float = 0.1
-    weight_penalty: float = 0.3
-    factor_penalty: float = 3.0
+    weight_penalty: float = 1.0
+    factor_penalty: float = 5.0
     seed: int = 0
 
-    def fit(self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, size: int) -> Machine:
-        """Fit a machine over ``size`` features. The same rows in the same order give the same one."""
-        random, count = np.random.default_rng(self.seed), len(labels)
+    def fit(
+        self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, doubts: np.ndarray
+    ) -> Machine:
+        """Fit a machine. The same rows in the same order give the same one.
+
+        ``doubts`` has a factor on the weight penalty for each feature, as in the adaptive lasso.
+        """
+        random, count, size = np.random.default_rng(self.seed), len(labels), len(doubts)
         prior = np.log([(labels.sum() + 1) / (count - labels.sum() + 2)])
         machine = Machine(prior, np.zeros(size), random.normal(0, 0.01, (self.rank, size)))
         squares = [np.full_like(it, 1e-4) for it in machine]
@@ -73,7 +78,7 @@ class Training:
             squares = [so_far + slope**2 for so_far, slope in zip(squares, slopes)]
             paces = Machine(*(rate / np.sqrt(it) for rate, it in zip(rates, squares)))
             moved = Machine(*(it - pace * slope for it, pace, slope in zip(machine, paces, slopes)))
-            pull = paces.weights * self.weight_penalty / count
+            pull = paces.weights * doubts * self.weight_penalty / count
             machine = moved._replace(
                 weights=moved.weights - moved.weights.clip(-pull, pull),
                 factors=moved.factors / (1 + paces.factors * self.factor_penalty / count),

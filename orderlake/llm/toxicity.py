@@ -36,7 +36,8 @@ class Sample:
 
     About ``rows`` labelled documents are drawn by a hash of their id, half from each label where
     there are enough, and of those as many as have ``term_total`` terms together. The model keeps
-    the ``model_terms`` terms that tell most about the label, if their G statistic is ``evidence``.
+    the ``model_terms`` terms that tell most about the label, of those whose G statistic exceeds
+    ``evidence``.
     """
 
     rows: int = 20_000
@@ -82,8 +83,9 @@ def learn_toxicity(
     lists = examples["terms"].combine_chunks()
     hashes, bounds = lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
     toxic = examples["toxic"].to_numpy()
-    terms = _telling_terms(hashes, bounds, toxic, sample)
-    machine = training.fit(*_features(hashes, bounds, terms), toxic, len(terms))
+    terms, evidence = _telling_terms(hashes, bounds, toxic, sample)
+    doubts = (sample.evidence / evidence) ** 2
+    machine = training.fit(*_features(hashes, bounds, terms), toxic, doubts)
     return ToxicityModel(terms, machine._replace(bias=machine.bias - np.log(odds_factor)))
 
 
@@ -144,8 +146,8 @@ def _features(
 
 def _telling_terms(
     hashes: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, sample: Sample
-) -> np.ndarray:
-    """The terms whose presence depends most clearly on the label, by the G-test."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose presence depends most clearly on the label, and their G statistics."""
 
     def log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         mass = [count * np.log(np.maximum(count, 1)) for count in (hits, trials - hits, trials)]
@@ -158,4 +160,5 @@ def _telling_terms(
     apart = log_likelihood(hits, having) + log_likelihood(toxic.sum() - hits, len(toxic) - having)
     statistic = 2 * (apart - log_likelihood(toxic.sum(), len(toxic)))
     best = np.argsort(-statistic, kind="stable")[: sample.model_terms]
-    return np.sort(terms[best[statistic[best] >= sample.evidence]])
+    kept = np.sort(best[statistic[best] > sample.evidence])
+    return terms[kept], statistic[kept]
