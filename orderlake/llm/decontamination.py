@@ -111,7 +111,7 @@ def _search(texts: DataFrame, passages: tuple[tuple[int, str], ...], rule: LeakR
 
 
 def _leaks_in(texts: list[str], index: PassageIndex, items: tuple) -> Iterator[tuple]:
-    """(row, item id, start, end, edits). All texts are searched as one, with gaps too wide to span."""
+    """(row, item id, start, end, edits). Texts are searched as one, with gaps too wide to span."""
     folded, gap = Folded.of(texts, LETTERS_AND_NUMBERS), np.zeros(2 * index.strip, np.uint32)
     apart = [it for text in np.split(folded.codes, folded.bounds[:-1]) for it in (text, gap)]
     firsts = folded.bounds[:-1] + np.arange(1, len(texts) + 1) * len(gap)

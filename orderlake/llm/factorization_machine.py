@@ -29,8 +29,9 @@ class Machine(NamedTuple):
         chances, vectors, sums = self._forward(features, bounds)
         errors, rows, size = (chances - labels) / len(labels), rows_of(bounds), len(self.weights)
         pulls = (sums[:, rows] - vectors) * errors[rows]
-        by_factor = np.reshape([np.bincount(features, it, size) for it in pulls], self.factors.shape)
-        return Machine(errors.sum(keepdims=True), np.bincount(features, errors[rows], size), by_factor)
+        by_weight = np.bincount(features, errors[rows], size)
+        by_factor = np.array([np.bincount(features, it, size) for it in pulls])
+        return Machine(errors.sum(keepdims=True), by_weight, by_factor.reshape(self.factors.shape))
 
     def _forward(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         vectors = self.factors[:, features]

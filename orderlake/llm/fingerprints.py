@@ -51,7 +51,7 @@ class MinHash:
         """
 
         def packed(texts: pa.Array) -> pa.Array:
-            # Hashing the bin's number in keeps bins with one lender from agreeing by chance at once.
+            # With the bin's number hashed in, bins with one lender agree by chance independently.
             values = hash_pairs(densify(self.minima(utf8_of(texts))), np.arange(self.bins))
             low_bits = np.unpackbits(values.astype(np.uint8)[..., None], axis=2)[..., -self.bits :]
             rows = np.packbits(low_bits.reshape(len(texts), -1), axis=1)
@@ -65,8 +65,8 @@ class MinHash:
         lowest_of_each_bin = (2**_CHUNK_BITS - 1) // (2**self.bits - 1)
 
         def changed_bits(at: Column) -> Column:
-            parts = [F.conv(F.substring(it, at, digits), 16, 10).cast("long") for it in (one, other)]
-            return parts[0].bitwiseXOR(parts[1])
+            left, right = (F.conv(F.substring(it, at, digits), 16, 10) for it in (one, other))
+            return left.cast("long").bitwiseXOR(right.cast("long"))
 
         def changed_bins(bits: Column) -> Column:
             shifted = [F.shiftright(bits, shift) for shift in range(self.bits)]

@@ -7,7 +7,7 @@ One tree over all documents would neither fit a task nor prune enough, so there
    frequent ones as spares, which rids it of those that boilerplate explains.
 3. A node joins, for each signature left, the cell of the first node that has it. So near copies
    meet in a cell or two, however many signatures they share.
-4. A task indexes a cell's count vectors, bounds overlaps and verifies what is left (``count_tree``).
+4. A task indexes a cell's count vectors, bounds overlaps and verifies the rest (``count_tree``).
 
 A crowded cell is cut into blocks. For components, its members first meet in two blocks each, which
 connects a crowd of near copies. Only the members outside the crowd then meet all blocks.
@@ -131,7 +131,8 @@ class _Join:
         shared = stage(firsts.where("uses > 1"), "components")
         led = look_up(labelled.select("digest", "label"), shared, "label").select("digest", "lead")
         first = F.coalesce("lead", "first").alias("first")
-        by_set = stage(self.nodes.join(led, "digest", "left").select("digest", "uses", first), "firsts")
+        by_set = self.nodes.join(led, "digest", "left").select("digest", "uses", first)
+        by_set = stage(by_set, "firsts")
         rows = self.rows.select(*IDENTITY, "n_shingles", "digest")
         wordless = rows.where("n_shingles = 0").withColumn("first", _rank())
         return look_up(rows, by_set, "digest").drop("uses").unionByName(wordless)
@@ -251,4 +252,6 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     others = F.sequence(F.lit(0), F.when(loose, all_blocks).otherwise(loose_blocks) - 1)
     paired = members.withColumn("own", own).withColumn("other", F.explode(others))
     tile = F.least("own", "other") * all_blocks + F.greatest("own", "other")
-    return paired.where((F.col("own") != F.col("other")) | (all_blocks == 1)).withColumn("tile", tile)
+    # A block meets itself in every tile that it is part of.
+    needed = (F.col("own") != F.col("other")) | (all_blocks == 1)
+    return paired.where(needed).withColumn("tile", tile)

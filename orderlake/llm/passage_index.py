@@ -2,9 +2,9 @@
 
 After Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All e-Matches over a Given
 Length" (2006). An edit spoils at most q of a passage's m - q + 1 q-grams. So a match with k edits
-shares at least m - q + 1 - k * q of them, all within k + 1 neighbouring diagonals. Diagonals are cut
-into strips wider than k, and every two neighbouring strips form a band: one band holds all the hits
-of any match. Only bands with enough hits are aligned. No match is lost.
+shares at least m - q + 1 - k * q of them, all within k + 1 neighbouring diagonals. Diagonals are
+cut into strips wider than k, and every two neighbouring strips form a band: one band holds all the
+hits of any match. Only bands with enough hits are aligned. No match is lost.
 """
 
 from collections.abc import Iterator
@@ -55,7 +55,8 @@ class PassageIndex(NamedTuple):
         hashes = _gram_hashes(codes, q, bits)[places]
         order, filling = np.argsort(hashes), np.bincount(hashes, minlength=1 << bits)
         entries = (it[order].astype(np.int32) for it in (owners, places - bounds[owners]))
-        return cls(q, codes, bounds, budgets, filling > 0, bounds_of(filling).astype("i4"), *entries)
+        buckets = bounds_of(filling).astype(np.int32)
+        return cls(q, codes, bounds, budgets, filling > 0, buckets, *entries)
 
     @property
     def strip(self) -> int:

@@ -158,8 +158,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-            AS shingle
+        unnest([array_to_string(words[i:i + 2], ' ')
+            FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM split
     WHERE len(words) > 0
 ), sizes AS (
@@ -188,7 +188,8 @@ GROUP BY ALL
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark text, of which items, and where."""
     docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    spans = F.transform("leaks", lambda it: F.concat_ws(":", it.item_id, it.start, it.end, it.edits))
+    fields = ("item_id", "start", "end", "edits")
+    spans = F.transform("leaks", lambda leak: F.concat_ws(":", *(leak[it] for it in fields)))
     return find_leaks(docs, benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),

@@ -137,12 +137,12 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
             gained = F.get(gains, F.get(state.counts, entering))
             lost = F.coalesce(F.get(gains, F.get(state.counts, leaving) - 1), F.lit(0))
             mass = state.mass + F.when(entering == leaving, 0).otherwise(gained - lost)
-            counts = F.transform(
-                state.counts,
-                lambda count, it: count + (it == entering).cast("int") - (it == leaving).cast("int"),
-            )
             lowest = F.when(at >= window - 1, F.least(state.lowest, mass))
-            return _struct(counts=counts, mass=mass, lowest=lowest)
+
+            def recount(count: Column, symbol: Column) -> Column:
+                return count + (symbol == entering).cast("int") - (symbol == leaving).cast("int")
+
+            return _struct(counts=F.transform(state.counts, recount), mass=mass, lowest=lowest)
 
         empty = _struct(
             counts=F.array_repeat(F.lit(0), len(characters.alphabet)),

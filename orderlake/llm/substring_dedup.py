@@ -46,6 +46,7 @@ _STREAMED_PER_REFERENCE_BYTE = 16
 
 _PASSAGE = ["document", "start"]
 _VERDICTS = "document binary, start long, end long, text binary"
+_CUT = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 
 
 class _Stretch(NamedTuple):
@@ -63,16 +64,15 @@ def remove_repeats(
 ) -> DataFrame:
     """The corpus with repeated windows cut out of ``text``, each with the white space after it.
 
-    Adds or replaces ``n_words``, counted before the cut, ``n_removed``, and ``removed``: the maximal
-    spans as (start, end) in words, end exclusive. Windows are judged on the input. A null text stays
-    null and has no words. Null ids come last, texts under one id are ordered by their hash, and
-    rows with the same id and text are one document, so they all get the same result.
+    Adds or replaces ``n_words``, counted before the cut, ``n_removed``, and ``removed``: the
+    maximal spans as (start, end) in words, end exclusive. Windows are judged on the input. A null
+    text stays null and has no words. Null ids come last, and texts under one id are ordered by
+    their hash. Rows with the same id and text are one document, so they all get the same result.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
     spans = _repeated_spans(docs, window, automata_bytes)
-    returns = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
-    cut = map_texts(docs["text"], _cut_out, returns, spans["spans"])
+    cut = map_texts(docs["text"], _cut_out, _CUT, spans["spans"])
     joined = docs.join(spans, _document(docs) == spans["document"], "left")
     changed = {name: cut[name] for name in ("text", "n_words", "n_removed", "removed")}
     return joined.withColumns(changed).drop(spans["document"], spans["spans"])
@@ -111,7 +111,9 @@ def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
     runs = stage(map_blocks(passages, anchors, schema), "anchors").select(
         *_PASSAGE, F.inline(F.arrays_zip("anchor", "first", "count"))
     )
-    owners = runs.groupBy("anchor").agg(F.min("document").alias("owner"), F.count("*").alias("uses"))
+    owners = runs.groupBy("anchor").agg(
+        F.min("document").alias("owner"), F.count("*").alias("uses")
+    )
     shared = look_up(runs, stage(owners.where(F.col("uses") > 1), "owners"), "anchor")
     routes = F.sort_array(F.collect_set(F.struct("first", "count", "owner")))
     return stage(shared.groupBy(_PASSAGE).agg(routes.alias("routes")), "routes")
@@ -149,7 +151,8 @@ def _stretches(passages: DataFrame, routes: DataFrame, window: int) -> DataFrame
         joined = (np.diff(rows) == 0) & (np.diff(first) == count[:-1]) & (owner[1:] == owner[:-1])
         opens, closes = np.append(True, ~joined), np.append(~joined, True)
         rows, start, end = rows[opens], first[opens], (first + count)[closes] + window - 1
-        edges = zip(words.starts[words.bounds[rows] + start], words.ends[words.bounds[rows] + end - 1])
+        before = words.bounds[rows]
+        edges = zip(words.starts[before + start], words.ends[before + end - 1])
         return {
             "owner": owner[opens],
             "document": block["document"].take(rows),
@@ -203,8 +206,9 @@ def _stream_in_place(references: DataFrame, visitors: DataFrame, window: int) ->
 
 def _stream_at_shards(stretches: DataFrame, shards: DataFrame, window: int) -> DataFrame:
     """Bring each shard and its visitors together. One with many is copied to several tasks."""
-    share = F.greatest(F.col("size") * _STREAMED_PER_REFERENCE_BYTE, F.lit(_STREAMED_BYTES_PER_TASK))
-    busy = shards.select("owner", F.ceil(F.col("streamed") / share).alias("salts")).where("salts > 1")
+    worth_a_copy = F.col("size") * _STREAMED_PER_REFERENCE_BYTE
+    tasks = F.ceil(F.col("streamed") / F.greatest(worth_a_copy, F.lit(_STREAMED_BYTES_PER_TASK)))
+    busy = shards.select("owner", tasks.alias("salts")).where("salts > 1")
     salts = F.coalesce("salts", F.lit(1))
     every_salt, one_salt = F.sequence(F.lit(0), salts - 1), F.pmod(F.xxhash64(*_PASSAGE), salts)
     wanted = F.when(F.col("document") == F.col("owner"), every_salt).otherwise(F.array(one_salt))

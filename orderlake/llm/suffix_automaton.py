@@ -20,7 +20,7 @@ class SuffixAutomaton:
     last: int = 0
 
     def add(self, words: Iterable[bytes]) -> list[int]:
-        """Add a passage. For each word, tell the longest run ending there that also ends earlier."""
+        """Add a passage. For each word, give the longest run ending there and also earlier."""
         moves, links, lengths, last = self.moves, self.links, self.lengths, self.last
         separator = len(moves)
         repeated = []

@@ -22,7 +22,8 @@ _SAMPLES_PER_RANGE = 16
 
 def identity(docs: DataFrame) -> list[Column]:
     """The ``IDENTITY`` columns of a corpus."""
-    return [docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash")]
+    text_hash = F.xxhash64(docs["text"]).alias("text_hash")
+    return [docs["doc_id"].cast("long").alias("doc_id"), text_hash]
 
 
 def same_document(docs: DataFrame, facts: DataFrame) -> list[Column]:

@@ -16,9 +16,10 @@ def jaccard(one: str, other: str) -> float:
 
 
 def estimates(spark, kind: MinHash, pairs: list[tuple]) -> np.ndarray:
-    rows = table(spark, "n long, one string, other string", [(n, *it) for n, it in enumerate(pairs)])
-    marked = rows.select("n", kind.fingerprint("one").alias("a"), kind.fingerprint("other").alias("b"))
-    likeness = kind.likeness(marked.a, marked.b)
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = table(spark, "n long, one string, other string", numbered)
+    marked = rows.withColumns({name: kind.fingerprint(name) for name in ("one", "other")})
+    likeness = kind.likeness(marked.one, marked.other)
     return np.array([row[1] for row in sorted(marked.select("n", likeness).collect())])
 
 
@@ -56,7 +57,8 @@ def test_equal_unrelated_and_wordless_texts(spark):
 def test_a_fingerprint_is_packed_and_does_not_depend_on_other_rows(spark):
     def fingerprints(rows):
         docs = with_clashing_columns(corpus(spark, rows)).coalesce(1)
-        return [row[0] for row in docs.select(MinHash(bins=128, bits=2).fingerprint("text")).collect()]
+        marked = docs.select(MinHash(bins=128, bits=2).fingerprint("text"))
+        return [fingerprint for (fingerprint,) in marked.collect()]
 
     [alone] = fingerprints([(None, "two words")])
     assert len(bytes.fromhex(alone)) == 32

@@ -51,7 +51,8 @@ def test_many_sources_of_which_one_is_hot(spark):
         variance[row.source] += row.size**2 / 4
     targets = plain_targets(sizes)
     for row in planned:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         rate = row.target / row.source_size if row.source_size else 0
         assert math.floor(rate) <= row.copies <= math.ceil(rate) <= 3
     assert all(abs(taken[it] - targets[it]) <= 4 * variance[it] ** 0.5 for it in sizes)

@@ -74,7 +74,8 @@ def test_incremental_entropy_equals_counting_each_window_afresh(spark, character
         "".join(rng.choices(characters.alphabet[: rng.randint(1, 66)], k=rng.randint(width, 90)))
         for _ in range(40)
     ]
-    measured = corpus(spark, enumerate(runs)).select("text", peak_entropy(F.col("text"), characters))
+    docs = corpus(spark, enumerate(runs))
+    measured = docs.select("text", peak_entropy(F.col("text"), characters))
     for run, peak in measured.collect():
         windows = (Counter(run[at : at + width]) for at in range(len(run) - width + 1))
         entropies = (-sum(n / width * math.log2(n / width) for n in it.values()) for it in windows)

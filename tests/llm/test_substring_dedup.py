@@ -85,7 +85,8 @@ def test_boundaries_self_repeats_a_hot_passage_and_a_very_long_text(spark):
 
 
 def test_kept_text_keeps_its_spacing_and_odd_ids_have_an_order(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (None, "x\ta b c\n\ny  z\n"), (2, "p q r s"), (2, "p q r t")]
+    rows = [(1, "a b c"), (1, "a b c"), (2, "p q r s"), (2, "p q r t")]
+    rows += [(None, "x\ta b c\n\ny  z\n")]
     result = remove_repeats(corpus(spark, rows), window=3).collect()
     assert in_any_order((row.doc_id, row.n_removed) for row in result) == in_any_order(
         [(1, 0), (1, 0), (None, 3), (2, 0), (2, 3)]

@@ -9,7 +9,8 @@ from orderlake.llm.token_counts import count_tokens, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, corpus, in_any_order, prose, with_clashing_columns
 
 FRAGMENTS = [
-    *"it's I'LL 'd don 't 12345 ... <|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |> Σ İ ß".split(),
+    *"it's I'LL 'd don 't 12345 ... Σ İ ß".split(),
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |>".split(),
     *["e\u0301", "\u0301", "😀", "漢字", "\x00", "\x1c", "\x85", "\u00a0", "\u2003", "\u200b"],
     *[" ", " ", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x0c"],
 ]

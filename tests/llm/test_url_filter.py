@@ -64,7 +64,8 @@ def test_deeply_nested_rules_a_hot_url_and_odd_rows(spark):
 
 
 def test_incomplete_rules_and_another_default(spark):
-    rules = [("allow", "A.org", None), ("allow", None, "/"), (None, "org", "/"), ("maybe", "org", "")]
+    incomplete = [("allow", None, "/"), (None, "org", "/"), ("maybe", "org", "")]
+    rules = [("allow", "A.org", None), *incomplete]
     result = judge(spark, [(1, "x://a.org"), (2, "x://b.org/")], rules, default="block")
     assert [row[3:] for row in sorted(result.collect())] == [("a.org", "allow"), (None, "block")]
 
