@@ -63,7 +63,7 @@ def query_as(
     finally:
         table.spark.catalog.dropTempView(view_name)
 
-    # A text can resolve differently each time, so the plan that is checked must be the one that runs.
+    # A text can resolve differently each time, so check the very plan that will run.
     plan = result._jdf.queryExecution().analyzed()
     if _reads_around(view_name, plan):
         raise AccessDenied(f"Only the table {table.table} may be read, and only by that name.")

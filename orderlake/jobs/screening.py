@@ -83,9 +83,9 @@ def check_each_day(lake: Lake, events: DataFrame, rules: Sequence[Rule] = VALUE_
 def rehearse_each_day(
     lake: Lake, events: DataFrame, context: str, rules: Sequence[Rule] = ORDER_RULES
 ) -> None:
-    """Record what the gate would say to each arrival date as a run of its own. Nothing is published.
+    """Record what the gate would say to each arrival date as a run of its own.
 
-    A date whose rows are all dropped is a run too.
+    Nothing is published. A date whose rows are all dropped is a run too.
     """
     dated = events.withColumn("run_date", utc_date("arrived_at")).select("run_date", *ORDER_FIELDS)
     measured = measure(curate(dated, ("run_date", "order_id")), rules, by=["run_date"])

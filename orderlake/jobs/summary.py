@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.daily_reports import additive_totals, summed_totals
+from orderlake.operators.daily_reports import additive_totals
 from orderlake.schema import DATE_PARTS
 from orderlake.sources.partitioned import PartitionedTable
 

@@ -60,13 +60,14 @@ class CategoryModel:
         categories = materialize(categories, "categories")
 
         each_clue = F.posexplode(F.array(*map(_clue, fields))).alias("field", "_clue")
-        counts = labelled.select("category", each_clue).dropna().groupBy("field", "_clue", "category")
-        seen = counts.count().groupBy("field", "_clue").agg(
+        counts = labelled.select("category", each_clue).dropna()
+        counts = counts.groupBy("field", "_clue", "category").count()
+        seen = counts.groupBy("field", "_clue").agg(
             F.sum("count").alias("uses"),
             F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
         )
         listed = F.col("listed")
-        total = F.aggregate(listed, F.lit(0.0), lambda so_far, it: so_far + F.get(it.filled, "field"))
+        total = F.aggregate(listed.filled, F.lit(0.0), lambda done, it: done + F.get(it, "field"))
 
         def log_share(category: Column) -> Column:
             own = or_zero(F.col("counts")[category.category]) + _PRIOR_ROWS * F.col("overall")
@@ -94,13 +95,14 @@ class CategoryModel:
         scored = orders.withColumn("_listed", _listed(self.categories))
         scored = scored.withColumn("_scores", F.transform("_listed", by_price)).drop("_listed")
         for field in self.fields:
-            joined = join_groups(scored.withColumn("_clue", _clue(field)), clues, ["_clue"], "left", hot)
+            with_clue = scored.withColumn("_clue", _clue(field))
+            joined = join_groups(with_clue, clues, ["_clue"], "left", hot)
             updated = F.coalesce(F.zip_with("_scores", "_shares", lambda a, b: a + b), "_scores")
             scored = joined.withColumn("_scores", updated).drop("_clue", "_shares")
 
         best = F.col("_best")
         odds = F.aggregate("_scores", F.lit(0.0), lambda so_far, it: so_far + F.exp(it - best))
-        winner = F.element_at(_listed(self.categories), F.array_position("_scores", best).cast("int"))
+        winner = _listed(self.categories)[F.array_position("_scores", best).cast("int") - 1]
         return (
             scored.withColumn("_best", computed_once(F.array_max("_scores")))
             .where(best.isNotNull())

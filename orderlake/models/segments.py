@@ -65,21 +65,24 @@ def segment_customers(
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
 
-    points = customers.select(array_to_vector(F.array(*features)).alias("features"))
-    centres = sorted(_fit_centres(points, segments, seed, search), key=lambda centre: centre[-1])
+    centres = _fit_centres(customers, features, segments, seed, search)
+    centres.sort(key=lambda centre: centre[-1])
     distances = F.array(*(_squared_distance(features, centre) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return customers.withColumn("segment", nearest.cast("int"))
 
 
-def _fit_centres(points: DataFrame, segments: int, seed: int, search: Search) -> list[list[float]]:
+def _fit_centres(
+    rows: DataFrame, features: Sequence[Column], segments: int, seed: int, search: Search
+) -> list[list[float]]:
     """k-means centres of standardized points, starting anew if it ends in a poor local optimum."""
     k_means = KMeans(k=segments, tol=_SETTLED, maxIter=search.max_steps, solver="row")
-    count, fits = points.count(), []
+    points, fits = rows.select(array_to_vector(F.array(*features)).alias("features")), []
+    [variance] = rows.agg(F.sum(_squared_distance(features, [0.0] * len(features)))).first()
     for start in range(search.max_starts):
         model = k_means.setSeed(seed + start).fit(points)
         centres = [centre.tolist() for centre in model.clusterCenters()]
-        unexplained = model.summary.trainingCost / (count * len(centres[0]))
+        unexplained = model.summary.trainingCost / (variance or 1)
         fits.append((unexplained, centres))
         if unexplained <= search.goal:
             break

@@ -133,7 +133,8 @@ def load_test_feed(
 
     Curation removes both faults. Only with ``violations`` are there values that fail the gate.
     """
-    orders = inject_duplicates(generate_orders(spark, count, event_time, seed), seed, duplicate_rate)
+    originals = generate_orders(spark, count, event_time, seed)
+    orders = inject_duplicates(originals, seed, duplicate_rate)
     feed = inject_null_keys(orders, seed, null_key_rate)
     if violations:
         feed = inject_violations(feed, seed, violation_count(count))

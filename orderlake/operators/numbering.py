@@ -49,7 +49,8 @@ def number_rows(rows: DataFrame, seed: int, keeping: Sequence[str] = ()) -> Numb
 def _index_copies(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy(*map(column, rows.columns)).agg((F.count("*") - 1).alias("_last"))
     firsts = F.sequence(F.lit(0), "_last", F.lit(_COPIES_PER_TASK))
-    portions, few = merged.withColumn("_first", F.explode(firsts)), F.col("_last") < _COPIES_PER_TASK
+    portions = merged.withColumn("_first", F.explode(firsts))
+    few = F.col("_last") < _COPIES_PER_TASK
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     spread = portions.where(few).union(portions.where(~few).repartition(tasks))
     indexes = F.sequence("_first", F.least("_last", F.col("_first") + _COPIES_PER_TASK - 1))
@@ -75,7 +76,8 @@ def last_winners(tickets: DataFrame, winners: Callable[[Column], Column]) -> Dat
         )
         rank = F.row_number().over(Window.partitionBy(*groups, "bucket").orderBy("ticket"))
         ranked = join_groups(placed, boundaries, [*groups, "bucket"]).withColumn("rank", rank)
-        return materialize(ranked.where("rank = place").select(*groups, "size", "ticket"), "winners")
+        last = ranked.where("rank = place").select(*groups, "size", "ticket")
+        return materialize(last, "winners")
 
 
 def among_lowest(ticket: Column, numbers: DataFrame, count: int) -> Column:

@@ -203,7 +203,9 @@ def _scorecard_sql(context: str, feed: str) -> str:
         FROM ({tallies}) GROUP BY rule)"""
 
 
-DQ_RESULTS_SCORECARD_SQL = " UNION ALL ".join(_scorecard_sql(*it) for it in FEEDS_BY_CONTEXT.items())
+DQ_RESULTS_SCORECARD_SQL = " UNION ALL ".join(
+    _scorecard_sql(context, feed) for context, feed in FEEDS_BY_CONTEXT.items()
+)
 
 
 def dq_custom_rulesets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ class CatalogEntry:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 
     def require_location(self, path: str, or_under: str | None = None) -> str:
-        """The table's location. It must be an external one, at ``path`` or in its named subfolder."""
+        """The location of the table, which must be external and at ``path`` or a subfolder."""
         details = self._details()
         wanted = files.qualified(self.spark, path)
         if details["type"] == "EXTERNAL":
@@ -160,7 +160,8 @@ class CatalogEntry:
 
     def _build_views(self) -> None:
         for name, excluded in self._views().items():
-            shown = ", ".join(quoted(it) for it in self.read().columns if it.lower() not in excluded)
+            allowed = (column for column in self.read().columns if column.lower() not in excluded)
+            shown = ", ".join(map(quoted, allowed))
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM {self.name}")
 
     def _catalog(self):

@@ -37,8 +37,8 @@ def send_orders(
     """Write every row to the inbox, one file per chunk, and return how many were sent.
 
     It takes one pass and no shuffle. Each task sorts its lines into size classes, by how many of
-    them fit a chunk, and counts them off; a line that exceeds the limit by itself goes alone. Chunks
-    lie in folders of bounded size, and Spark commits each folder in one step.
+    them fit a chunk, and counts them off; a line that exceeds the limit by itself goes alone.
+    Chunks lie in folders of bounded size, and Spark commits each folder in one step.
     """
     fitting = F.greatest(max_bytes / (F.octet_length("payload") + len("\n")), F.lit(1))
     capacity = F.when(fitting >= max_records, max_records).otherwise(2 ** F.floor(F.log2(fitting)))

@@ -63,8 +63,10 @@ class PartitionedTable:
         columns are taken from there, and the folders from the note.
         """
         rows, note = self.entry.read(), RewriteNote.newest(self.spark, self.path)
+        if not note.number and partitions is None:
+            return rows
         if not note.number:
-            return rows if partitions is None else rows.where(self.partition_name().isin(*partitions))
+            return rows.where(self.partition_name().isin(*partitions))
         folders = self._folders(note)
         wanted = [folders[name] for name in folders if partitions is None or name in partitions]
         reader = self.spark.read.schema(rows.schema)
@@ -102,7 +104,7 @@ class PartitionedTable:
         # Until the first rewrite, a partition has only one folder that it could point at.
         pointed = self.entry.partition_folders() if note.number else {}
         registered = pointed.keys() if note.number else self.entry.partitions()
-        astray = (name for name in folders.keys() & pointed.keys() if pointed[name] != folders[name])
+        astray = folders.keys() & {name for name, _ in pointed.items() - folders.items()}
         self.entry.add_partitions({name: folders[name] for name in folders.keys() - registered})
         self.entry.drop_partitions(registered - folders.keys())
         if note.number:

@@ -18,7 +18,12 @@ from orderlake.operators.shaping import keyed
 from orderlake.sources import files
 from orderlake.sources.scratch import cached, materialize
 from orderlake.sources.writing import append_partitioned
-from orderlake.streaming.batches import DISORDER_SECONDS, LATE_AFTER_SECONDS, for_each_batch, is_late
+from orderlake.streaming.batches import (
+    DISORDER_SECONDS,
+    LATE_AFTER_SECONDS,
+    for_each_batch,
+    is_late,
+)
 
 DOUBLE_SUBMITS = "double_submits"
 INPUT_COLUMNS = ("order_id", "event_time", "arrived_at", *BASKET)

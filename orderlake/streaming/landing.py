@@ -138,10 +138,10 @@ def _deal_to_files(lines: DataFrame, size_bytes: int, attempt: str) -> DataFrame
 def _move_into_place(lake: Lake, attempt: str) -> None:
     zone = lake.raw.path
     folder = f"{zone}/{_ATTEMPTS}/{attempt}"
-    targets = {
-        f"{folder}/lines/{written}": f"{zone}/{unquote(written.split('/')[0].removeprefix('file='))}"
-        for written in files.matching(lake.spark, f"{folder}/lines", "file=*/part-*")
-    }
+    targets = {}
+    for written in files.matching(lake.spark, f"{folder}/lines", "file=*/part-*"):
+        name = unquote(written.partition("/")[0].removeprefix("file="))
+        targets[f"{folder}/lines/{written}"] = f"{zone}/{name}"
     if files.exists(lake.spark, f"{folder}/deliveries"):
         targets[f"{folder}/deliveries"] = f"{zone}/{_DELIVERIES}/{attempt}"
     files.move_all(lake.spark, targets)

@@ -44,7 +44,8 @@ def first_deliveries(
         return (_merge_spells(batch, span) for batch in batches)
 
     def pass_on(_shard: tuple, batches: Iterator, state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = _merge_spells(pd.concat(batches), span)
+        # A shard that only timed out gets an empty frame without types.
+        arrived = _merge_spells(pd.concat(batches).astype({"first": int, "last": int}), span)
         arrived["digest"] = arrived["digest"].map(str.encode)
         stored = np.frombuffer(state.get[0] if state.exists else b"", _REMEMBERED)
         last_seen = pd.Series(stored["last"], stored["digest"].astype(object))
@@ -98,7 +99,9 @@ def _remember(state: GroupState, last_seen: pd.Series, span: int) -> None:
     state.setTimeoutTimestamp(max(int(last_seen.min() + span) // 1000, 1))
 
 
-def drop_redeliveries(records: DataFrame, lake: Lake, shards: int = SHARDS) -> list[DataStreamWriter]:
+def drop_redeliveries(
+    records: DataFrame, lake: Lake, shards: int = SHARDS
+) -> list[DataStreamWriter]:
     """Write the first deliveries of a stream in arrival order, in one folder per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -36,6 +36,8 @@ def lake(spark):
 @pytest.fixture(scope="session")
 def sample_tables():
     """Realistic tables of about ten thousand events."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -171,7 +171,8 @@ def test_a_later_crawl_finds_new_days_fields_and_types(spark, lake):
 
 
 def test_empty_texts_and_objects_count_as_present(spark, lake):
-    lake.raw.land(records(spark, {"channel": "", "note": {}, "id": ""}, {"channel": 7, "a b": None}))
+    empties = {"channel": "", "note": {}, "id": ""}
+    lake.raw.land(records(spark, empties, {"channel": 7, "a b": None}))
     crawl(lake.raw, lake.raw_table)
     lake.raw.land(records(spark, {"id": 5, "a b": 1, "tags": [1, ""], "deep": {"in": {}}}))
     crawl(lake.raw, lake.raw_table)

@@ -229,9 +229,9 @@ def test_a_following_landing_flushes_at_every_interval(spark, lake):
     assert values(lake.raw.read_events(), "order_id") == ["a", "b", "c"]
 
 
-@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2, 5])
-def test_a_landing_stopped_at_any_move_loses_and_repeats_nothing(spark, lake, moves_before_the_stop):
-    move_all, allowed = files.move_all, iter(range(moves_before_the_stop))
+@pytest.mark.parametrize("moves", [0, 1, 2, 5])
+def test_a_landing_stopped_at_any_move_loses_and_repeats_nothing(spark, lake, moves):
+    move_all, allowed = files.move_all, iter(range(moves))
 
     def move_some(session, targets):
         for source, target in targets.items():
@@ -241,7 +241,8 @@ def test_a_landing_stopped_at_any_move_loses_and_repeats_nothing(spark, lake, mo
         if len(targets) > 1:
             raise Stopped
 
-    delivered = records(spark, event("a"), "{").union(records(spark, event("c"), arrived="2026-07-05"))
+    next_day = records(spark, event("c"), arrived="2026-07-05")
+    delivered = records(spark, event("a"), "{").union(next_day)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(files, "move_all", move_some)
         land_now(lake, delivered, log_deliveries=True)
