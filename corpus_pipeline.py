@@ -8,6 +8,8 @@ Each stage takes the session, the documents so far and the folder with the table
 neither duplicates nor leaks, and no stage fails on nulls, repeated rows or an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from orderlake.llm.mixing import mix_sources
 from orderlake.llm.secret_scan import redact_secrets
 from orderlake.llm.tables import stage
 from orderlake.llm.toxicity import learn_toxicity
+from orderlake.session import start_session
 from orderlake.sources.tables import load_table
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn a raw corpus into a training mix.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder to write the mix to, as Parquet")
+    args = parser.parse_args()
+    run(start_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
