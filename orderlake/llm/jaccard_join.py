@@ -10,11 +10,13 @@ One tree over all documents would neither fit a task nor prune enough, so there
 4. A task indexes a cell's count vectors, bounds overlaps and verifies the rest (``count_tree``).
 
 A crowded cell is cut into blocks. For components, its members first meet in two blocks each, which
-connects a crowd of near copies. Only the members outside the crowd then meet all blocks.
+connects a crowd of near copies. If the crowd is still small, as when copies resemble only their
+original, the other members meet it next. Only those that remain outside then meet all blocks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -37,6 +39,9 @@ BLOCK_SHINGLES = 1 << 16
 _SMALLEST_BLOCK = 8
 _SHINGLES_PER_ROW = 128
 
+# A crowd is small if the rest of its cell fills over this many times as many blocks.
+_SMALL_CROWD = 8
+
 
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -121,10 +126,8 @@ class _Join:
 
     def groups(self) -> DataFrame:
         """``rows`` with the rank of the ``first`` document of their component."""
-        labelled = self.nodes.withColumn("label", F.col("node"))
-        for merged in self._merges():
-            labelled = _relabel(labelled, merged)
-        labelled = stage(labelled, "labels")
+        alone = self.nodes.withColumn("label", F.col("node"))
+        labelled = stage(reduce(_relabel, self._merges(), alone), "labels")
         firsts = labelled.groupBy("label").agg(
             F.min("first").alias("lead"), F.count("*").alias("uses")
         )
@@ -144,12 +147,22 @@ class _Join:
         tile = F.explode(F.slice(F.array(*dealt), 1, F.least(blocks, F.lit(2)).cast("int")))
         members = self.members.withColumn("label", F.col("node"))
         found = connected_components(self._links(members.withColumn("tile", tile), spanning=True))
-        found = stage(found, "linked")
+        merges, crowded = [stage(found, "linked")], members.where(blocks > 1)
+
+        def unsettled() -> DataFrame:
+            return _outside_crowds(stage(reduce(_relabel, merges, crowded), "crowded"))
+
+        def connect(placed: DataFrame) -> None:
+            merges.append(connected_components(self._links(placed, spanning=True)))
 
-        unsettled = _outside_crowds(stage(_relabel(members.where(blocks > 1), found), "crowded"))
-        if unsettled.isEmpty():
-            return [found]
-        return [found, connected_components(self._links(_block_pairs(unsettled), spanning=True))]
+        left = unsettled()
+        scattered = left.where(F.col("loose_blocks") > F.col("crowd_blocks") * _SMALL_CROWD)
+        if not scattered.isEmpty():
+            connect(_block_pairs(scattered, among_loose=False))
+            left = unsettled()
+        if not left.isEmpty():
+            connect(_block_pairs(left))
+        return merges
 
     def _links(self, placed: DataFrame, spanning: bool) -> DataFrame:
         """The links within each tile, between labels. If ``spanning``, just enough to connect."""
@@ -242,14 +255,15 @@ def _outside_crowds(members: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Copy members to a ``tile`` for every two blocks of their cell of which one is loose."""
+def _block_pairs(members: DataFrame, among_loose: bool = True) -> DataFrame:
+    """Copy members to a ``tile`` for each loose block and each other one, or each of the crowd."""
     loose, loose_blocks = F.col("loose"), F.col("loose_blocks")
     all_blocks = loose_blocks + F.col("crowd_blocks")
     own = F.when(loose, draw_below(loose_blocks, 0, "block", "node")).otherwise(
         draw_below(F.col("crowd_blocks"), 0, "block", "node") + loose_blocks
     )
-    others = F.sequence(F.lit(0), F.when(loose, all_blocks).otherwise(loose_blocks) - 1)
+    lowest = F.when(loose & (not among_loose), loose_blocks).otherwise(0)
+    others = F.sequence(lowest, F.when(loose, all_blocks).otherwise(loose_blocks) - 1)
     paired = members.withColumn("own", own).withColumn("other", F.explode(others))
     tile = F.least("own", "other") * all_blocks + F.greatest("own", "other")
     # A block meets itself in every tile that it is part of.

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderlake.llm import jaccard_join
 from orderlake.llm.arrays import bounds_of
 from orderlake.llm.count_tree import CountTree, count_vectors, similar_sets
 from orderlake.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
@@ -116,5 +117,20 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_copies_that_resemble_only_their_original_do_not_all_meet(spark, monkeypatch):
+    base, links, rows_placed = prose(1, 96), jaccard_join._Join._links, []
+
+    def counting(join, placed, spanning):
+        rows_placed.append(placed.count())
+        return links(join, placed, spanning)
+
+    monkeypatch.setattr(jaccard_join._Join, "_links", counting)
+    copies = [f"{base} {prose(n, 9)}" for n in range(2, 1_500)]
+    groups = similar_groups(corpus(spark, enumerate([*copies, base])), Similarity(3, 90), 1)
+    assert {row.component_id for row in groups.collect()} == {0}
+    all_block_pairs_of_one_cell = len(copies) ** 2 / 8
+    assert len(rows_placed) == 2 and sum(rows_placed) < all_block_pairs_of_one_cell / 2
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
