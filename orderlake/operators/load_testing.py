@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.draws import draw_below, draw_bits, draw_choice, draw_fraction, draw_uuid
 from orderlake.functions.numbers import unsigned_zero
-from orderlake.operators.numbering import Numbered, among_lowest
+from orderlake.operators.numbering import Numbered, among_lowest, leeway
 from orderlake.schema import CATEGORIES, COUNTRIES, CURRENCY, ORDER_FIELDS, PAYMENT_METHODS
 
 # The ranges that generated orders are drawn from, both ends included.
@@ -63,17 +63,18 @@ def inject_duplicates(orders: Numbered, seed: int, rate: float = DUPLICATE_RATE)
     """Add exact copies, drawn with replacement and marked ``is_copy``, as redelivery would.
 
     Every row bids a Poisson number of times, and the lowest bids win. That is a draw with
-    replacement, and needs no join. The bids fall short with a chance below 1 in 10 ** 20.
+    replacement, and needs no join.
     """
     wanted = _share(orders.count, rate)
-    mean = (wanted + 10 * math.sqrt(wanted) + 100) / max(orders.count, 1)
+    all_bids = wanted + leeway(wanted)
+    mean = all_bids / max(orders.count, 1)
     bid, bids = F.col("_bid"), _poisson(mean, draw_fraction(seed, "bids", "seq"))
     ticket = draw_bits(seed, "copy", "seq", bid)
 
     def with_bids(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_bid", F.explode(F.sequence(F.lit(0), bids)))
 
-    wins = among_lowest(ticket, with_bids(orders.numbers).where(bid > 0), wanted)
+    wins = among_lowest(ticket, with_bids(orders.numbers).where(bid > 0), wanted, all_bids)
 
     def with_copies(rows: DataFrame) -> DataFrame:
         marks = {"seq": F.when(bid > 0, ticket).otherwise(F.col("seq")), "is_copy": bid > 0}
@@ -110,7 +111,7 @@ def violation_count(orders: int, rate: float = VIOLATION_RATE) -> int:
 def inject_violations(orders: Numbered, seed: int, count: int | None = None) -> Numbered:
     """Give exactly ``count`` rows a negative amount or an unknown category, named in ``fault``."""
     count = violation_count(orders.count) if count is None else count
-    picked = among_lowest(draw_bits(seed, "violation", "seq"), orders.numbers, count)
+    picked = among_lowest(draw_bits(seed, "violation", "seq"), orders.numbers, count, orders.count)
     fault = draw_choice(("negative_amount", "unknown_category"), seed, "fault", "seq")
     negated = F.when(F.col("fault") == "negative_amount", unsigned_zero(-F.abs("amount")))
     unknown = F.when(F.col("fault") == "unknown_category", UNKNOWN_CATEGORY)

@@ -4,23 +4,19 @@ Draws keyed by that number treat equal rows separately, and still give the same
 input is ordered or split. Nothing is sorted as a whole, and no copy of the table is written.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import column, comparable
 from orderlake.functions.draws import draw_bits
-from orderlake.operators.joins import join_groups
-from orderlake.sources.scratch import cached, materialize
 
 # Equal rows are merged before the shuffle, and written out again in portions of this many.
 _COPIES_PER_TASK = 10_000
 
-# Tickets are counted by their top bits, and ranked only where the last winner lies.
-_BUCKET_BITS = 16
-
 
 @dataclass(frozen=True)
 class Numbered:
@@ -57,30 +53,25 @@ def _index_copies(rows: DataFrame) -> DataFrame:
     return spread.withColumn("_index", F.explode(indexes)).drop("_first", "_last")
 
 
-def last_winners(tickets: DataFrame, winners: Callable[[Column], Column]) -> DataFrame:
-    """For each group: its ``size``, and the highest ``ticket`` among its ``winners(size)`` lowest.
+def among_lowest(ticket: Column, numbers: DataFrame, count: int, expected: float) -> Column:
+    """A condition that holds for exactly the ``count`` lowest of about ``expected`` tickets.
 
-    Tickets are random 64-bit numbers; the other columns name the group. A group without winners
-    has no row. A histogram tells which bucket holds the last winner, and only that one is ranked.
+    Tickets are random 64-bit numbers, so it is known closely where the last winner lies. One pass
+    counts the tickets below that band and ranks those in it, some 20 times the root of ``count``.
     """
-    groups = [name for name in tickets.columns if name != "ticket"]
-    bucket = F.shiftright("ticket", 64 - _BUCKET_BITS)
-    group = Window.partitionBy(*groups)
-    with cached(tickets.withColumn("bucket", bucket)) as placed:
-        histogram = placed.groupBy(*groups, "bucket").count()
-        below = F.sum("count").over(group.orderBy("bucket")) - F.col("count")
-        boundaries = (
-            histogram.withColumn("size", F.sum("count").over(group))
-            .withColumn("place", F.least(winners(F.col("size")), "size") - below)
-            .where(F.col("place").between(1, F.col("count")))
-        )
-        rank = F.row_number().over(Window.partitionBy(*groups, "bucket").orderBy("ticket"))
-        ranked = join_groups(placed, boundaries, [*groups, "bucket"]).withColumn("rank", rank)
-        last = ranked.where("rank = place").select(*groups, "size", "ticket")
-        return materialize(last, "winners")
-
-
-def among_lowest(ticket: Column, numbers: DataFrame, count: int) -> Column:
-    """A condition that holds for exactly the ``count`` lowest of the numbers' tickets, or all."""
-    last = last_winners(numbers.select(ticket.alias("ticket")), lambda _: F.lit(count)).first()
-    return ticket <= last.ticket if last else F.lit(False)
+    if not 0 < count < expected:
+        return F.lit(count > 0)
+    low, high = (
+        min(int(max(count + side * leeway(count), 0) / expected * 2**64), 2**64 - 1) - 2**63
+        for side in (-1, 1)
+    )
+    in_band = F.sort_array(F.collect_list(F.when(ticket.between(low, high), ticket)))
+    [last] = numbers.agg(F.get(in_band, (count - 1 - F.count_if(ticket < low)).cast("int"))).first()
+    if last is None:
+        raise ValueError("The tickets are not spread evenly.")
+    return ticket <= last
+
+
+def leeway(count: int) -> float:
+    """A random count strays this far from its mean with a chance below 1 in 10 ** 20."""
+    return 10 * math.sqrt(count) + 100

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import broadcast_if_small, join_groups
-from orderlake.operators.numbering import last_winners, number_rows
+from orderlake.operators.numbering import number_rows
+from orderlake.sources.scratch import cached, materialize
+
+_BUCKET_BITS = 16
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
@@ -14,12 +17,27 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
 
     Each drawn row's ``weight`` is the number of rows it stands for. No stratum has to fit one task.
     """
-
-    def picks(size: Column) -> Column:
-        return F.ceil(size / one_in)
-
     numbered = number_rows(rows, seed, keeping=strata)
-    last = last_winners(numbered.numbers.withColumnRenamed("seq", "ticket"), picks)
-    weight = (F.col("size") / picks(F.col("size"))).alias("weight")
-    limits = broadcast_if_small(last.select(*strata, F.col("ticket").alias("_limit"), weight))
+    limits = broadcast_if_small(_limits(numbered.numbers, strata, one_in))
     return join_groups(numbered.rows, limits, strata).where("seq <= _limit").drop("seq", "_limit")
+
+
+def _limits(numbers: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
+    """For each stratum: the highest of its random numbers that is drawn, and the ``weight``.
+
+    A histogram of the numbers' top bits tells which bucket holds it, and only that one is ranked.
+    """
+    stratum, filling = Window.partitionBy(*strata), F.col("_filling")
+    size, below = F.sum(filling).over(stratum), F.sum(filling).over(stratum.orderBy("_bucket"))
+    picks = F.ceil(size / one_in)
+    rank = F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("seq"))
+    with cached(numbers.withColumn("_bucket", F.shiftright("seq", 64 - _BUCKET_BITS))) as placed:
+        boundaries = (
+            placed.groupBy(*strata, "_bucket")
+            .agg(F.count("*").alias("_filling"))
+            .withColumns({"_place": picks - below + filling, "weight": size / picks})
+            .where(F.col("_place").between(1, filling))
+        )
+        ranked = join_groups(placed, boundaries, [*strata, "_bucket"]).withColumn("_rank", rank)
+        last = ranked.where("_rank = _place").withColumnRenamed("seq", "_limit")
+        return materialize(last.select(*strata, "_limit", "weight"), "limits")
