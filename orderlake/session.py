@@ -29,6 +29,12 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.sql.artifact.isolation.enabled": "false",
         # Recording where each column expression was written costs more than building it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Without native libraries, Hadoop starts a process for every checksum file and rename.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     return start_session(f"local[{cores}]", {**sized, **(settings or {})})
