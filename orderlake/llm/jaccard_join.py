@@ -3,15 +3,11 @@
 One tree over all documents would neither fit a task nor prune enough, so there is one per cell:
 
 1. Documents with equal sets become one node, so copies cost nothing further.
-2. Similar sets are sure to share a signature (``shingle_sets``). Each node gives up its most
-   frequent ones as spares, which rids it of those that boilerplate explains.
-3. A node joins, for each signature left, the cell of the first node that has it. So near copies
-   meet in a cell or two, however many signatures they share.
-4. A task indexes a cell's count vectors, bounds overlaps and verifies the rest (``count_tree``).
-
-A crowded cell is cut into blocks. For components, its members first meet in two blocks each, which
-connects a crowd of near copies. If the crowd is still small, as when copies resemble only their
-original, the other members meet it next. Only those that remain outside then meet all blocks.
+2. Similar sets are sure to share a signature (``shingle_sets``), which brings them into a cell.
+   A cell too large for one task is cut into tiles (``cells``).
+3. A task indexes a tile's count vectors, bounds overlaps and verifies the rest (``count_tree``).
+
+Components need only enough links to connect them, so a mass of near copies is never paired up.
 """
 
 from collections.abc import Iterator
@@ -23,25 +19,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.draws import draw_below
+from orderlake.llm import cells
 from orderlake.llm.blocks import blocks_of, map_blocks
+from orderlake.llm.cells import BLOCK_SHINGLES
 from orderlake.llm.count_tree import similar_sets
-from orderlake.llm.shingle_sets import Similarity, level_of, spares_at
+from orderlake.llm.shingle_sets import Similarity
 from orderlake.llm.tables import IDENTITY, drop_documents, identity, look_up, same_document, stage
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import broadcast_if_small
 
-BLOCK_SHINGLES = 1 << 16
-
-_SMALLEST_BLOCK = 8
-_SHINGLES_PER_ROW = 128
-
-# A crowd is small if the rest of its cell fills over this many times as many blocks.
-_SMALL_CROWD = 8
-
 
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -111,7 +100,7 @@ class _Join:
         copied = nodes.where("uses > 1").select("digest", "uses", "node")
         copies = stage(look_up(rows, copied, "digest").where("row <> node").select("row"), "copies")
         originals = rows.join(broadcast_if_small(copies), "row", "left_anti")
-        members = _cells(originals.withColumnRenamed("row", "node"), block_shingles)
+        members = cells.form_cells(originals.withColumnRenamed("row", "node"), block_shingles)
 
         wanted = rows.join(members, rows["row"] == members["node"], "left_semi")
         wanted = broadcast_if_small(stage(wanted.select("row", *IDENTITY), "candidates"))
@@ -120,9 +109,8 @@ class _Join:
 
     def pairs(self) -> DataFrame:
         """All links between nodes."""
-        alone = {"label": F.col("node"), "loose": F.lit(True), "crowd_blocks": F.lit(0)}
-        members = self.members.withColumns(alone | {"loose_blocks": F.col("blocks")})
-        return self._links(_block_pairs(members), spanning=False).distinct()
+        members = cells.all_loose(self.members.withColumn("label", F.col("node")))
+        return self._links(cells.block_pairs(members), spanning=False).distinct()
 
     def groups(self) -> DataFrame:
         """``rows`` with the rank of the ``first`` document of their component."""
@@ -141,27 +129,28 @@ class _Join:
         return look_up(rows, by_set, "digest").drop("uses").unionByName(wordless)
 
     def _merges(self) -> list[DataFrame]:
-        """Tables of (node, component) that, applied in turn, give each node its component."""
-        blocks = F.col("blocks")
-        dealt = [draw_below(blocks, turn, "block", "node") + turn * blocks for turn in (0, 1)]
-        tile = F.explode(F.slice(F.array(*dealt), 1, F.least(blocks, F.lit(2)).cast("int")))
-        members = self.members.withColumn("label", F.col("node"))
-        found = connected_components(self._links(members.withColumn("tile", tile), spanning=True))
-        merges, crowded = [stage(found, "linked")], members.where(blocks > 1)
+        """Tables of (node, component) that, applied in turn, give each node its component.
 
-        def unsettled() -> DataFrame:
-            return _outside_crowds(stage(reduce(_relabel, merges, crowded), "crowded"))
+        The first settles small cells and connects the crowd of a large one. If that crowd is small,
+        as when copies resemble only their original, the loose members meet it next. Only those that
+        remain loose then meet everyone.
+        """
+        members, merges = self.members.withColumn("label", F.col("node")), []
 
         def connect(placed: DataFrame) -> None:
-            merges.append(connected_components(self._links(placed, spanning=True)))
+            merges.append(stage(connected_components(self._links(placed, spanning=True)), "merges"))
+
+        def unconnected() -> DataFrame:
+            labelled = reduce(_relabel, merges, members.where("blocks > 1"))
+            return cells.unconnected(stage(labelled, "large-cells"))
 
-        left = unsettled()
-        scattered = left.where(F.col("loose_blocks") > F.col("crowd_blocks") * _SMALL_CROWD)
-        if not scattered.isEmpty():
-            connect(_block_pairs(scattered, among_loose=False))
-            left = unsettled()
+        connect(cells.dealt_twice(members))
+        left = unconnected()
+        if not (scattered := cells.with_small_crowds(left)).isEmpty():
+            connect(cells.block_pairs(scattered, among_loose=False))
+            left = unconnected()
         if not left.isEmpty():
-            connect(_block_pairs(left))
+            connect(cells.block_pairs(left))
         return merges
 
     def _links(self, placed: DataFrame, spanning: bool) -> DataFrame:
@@ -212,60 +201,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(sketches.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
 
-def _cells(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """Each ``node`` in each ``cell`` where it has company, and that cell's number of ``blocks``."""
-    signed = nodes.select("node", "n_shingles", F.explode("signatures").alias("signature"))
-    holders = signed.groupBy("signature").agg(
-        F.min("node").alias("cell"), F.count("*").alias("uses")
-    )
-    shared = look_up(signed, stage(holders.where("uses > 1"), "signatures"), "signature")
-
-    level = level_of(F.col("signature"))
-    by_frequency = Window.partitionBy("node", level).orderBy(F.desc("uses"), "signature")
-    ranked = shared.repartition("node").withColumn("place", F.row_number().over(by_frequency))
-    needed = ranked.where(F.col("place") > spares_at(level)).select("cell", "node", "n_shingles")
-    members = stage(needed.distinct(), "members")
-
-    by_size = F.ceil(F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW) / block_shingles)
-    blocks = F.least(by_size, F.ceil(F.count("*") / _SMALLEST_BLOCK))
-    cells = members.groupBy("cell").agg(F.count("*").alias("uses"), blocks.alias("blocks"))
-    in_company = look_up(members, stage(cells.where("uses > 1"), "cells"), "cell")
-    return in_company.select("cell", "node", "blocks")
-
-
 def _relabel(labelled: DataFrame, components: DataFrame) -> DataFrame:
     moves = broadcast_if_small(components.where("node <> component").toDF("label", "component"))
     moved = labelled.join(moves, "label", "left")
     return moved.withColumn("label", F.coalesce("component", "label")).drop("component")
-
-
-def _outside_crowds(members: DataFrame) -> DataFrame:
-    """The members of cells that are not yet connected. All but the largest class are ``loose``."""
-    classes = members.groupBy("cell", "label").count()
-    cells = classes.groupBy("cell").agg(
-        F.max(F.struct("count", "label")).alias("crowd"), F.sum("count").alias("uses")
-    )
-    crowd = F.col("crowd.count") / F.col("uses")
-    return look_up(members, stage(cells.where(crowd < 1), "crowds"), "cell").withColumns(
-        {
-            "loose": F.col("label") != F.col("crowd.label"),
-            "loose_blocks": F.ceil(F.col("blocks") * (1 - crowd)),
-            "crowd_blocks": F.ceil(F.col("blocks") * crowd),
-        }
-    )
-
-
-def _block_pairs(members: DataFrame, among_loose: bool = True) -> DataFrame:
-    """Copy members to a ``tile`` for each loose block and each other one, or each of the crowd."""
-    loose, loose_blocks = F.col("loose"), F.col("loose_blocks")
-    all_blocks = loose_blocks + F.col("crowd_blocks")
-    own = F.when(loose, draw_below(loose_blocks, 0, "block", "node")).otherwise(
-        draw_below(F.col("crowd_blocks"), 0, "block", "node") + loose_blocks
-    )
-    lowest = F.when(loose & (not among_loose), loose_blocks).otherwise(0)
-    others = F.sequence(lowest, F.when(loose, all_blocks).otherwise(loose_blocks) - 1)
-    paired = members.withColumn("own", own).withColumn("other", F.explode(others))
-    tile = F.least("own", "other") * all_blocks + F.greatest("own", "other")
-    # A block meets itself in every tile that it is part of.
-    needed = (F.col("own") != F.col("other")) | (all_blocks == 1)
-    return paired.where(needed).withColumn("tile", tile)
