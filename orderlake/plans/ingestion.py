@@ -14,7 +14,7 @@ from orderlake.plans.staging import lake_with_records
 from orderlake.quality import fields
 from orderlake.schema import DATE_PARTS, TEXT_FIELDS
 from orderlake.sources.crawler import crawl
-from orderlake.sources.raw_zone import append_lines, scan_lines, well_formed
+from orderlake.sources.raw_zone import MALFORMED, append_lines, scan_lines, well_formed
 from orderlake.sources.tables import load_table
 from orderlake.streaming.landing import FlushPolicy, land, read_deliveries
 from orderlake.streaming.running import arriving
@@ -51,7 +51,7 @@ INGEST_ORDER_STREAM_SQL = f"""
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the well-formed payloads, unchanged, into gzip files by arrival date."""
-    return _streamed_lake(spark, data_dir).raw.contents()
+    return _streamed_lake(spark, data_dir).raw.contents().where(F.col("folder") != MALFORMED)
 
 
 STREAM_LAND_RAW_SQL = f"FROM ({INGEST_ORDER_STREAM_SQL}) WHERE folder LIKE 'events/%'"
