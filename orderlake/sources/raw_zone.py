@@ -52,8 +52,15 @@ def event_line() -> Column:
     return F.replace(F.replace("payload", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def require_plain_folder(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that a file sink has written, as its log would hide all other files."""
+    if files.exists(spark, f"{folder}/_spark_metadata"):
+        raise ValueError(f"{folder} holds a file sink's log, so new files would never be read.")
+
+
 def append_lines(records: DataFrame, folder: str, compression: str = "gzip") -> None:
     """Append payloads, one per line, to arrival-date folders."""
+    require_plain_folder(records.sparkSession, folder)
     dated = records.withColumns(padded_date_parts(utc_date("arrived_at")))
     lines = gather_partitions(dated.select(event_line().alias("payload"), *DATE_PARTS), DATE_PARTS)
     with write_settings(records.sparkSession):
@@ -137,6 +144,7 @@ class RawZone:
         return events.union(self.read_malformed().select(F.lit(MALFORMED), "payload"))
 
     def _append_malformed(self, flagged: DataFrame) -> None:
+        require_plain_folder(self.spark, self.malformed_path)
         rejected = flagged.where("NOT well_formed").drop("well_formed")
         with write_settings(self.spark):
             rejected.write.options(**ERROR_FILE_OPTIONS).json(self.malformed_path, mode="append")

@@ -17,7 +17,14 @@ from orderlake.functions.times import time_bucket, utc_date
 from orderlake.lake import Lake
 from orderlake.operators.joins import join_groups
 from orderlake.sources import files
-from orderlake.sources.raw_zone import ERROR_FILE_OPTIONS, EVENTS, MALFORMED, classified, event_line
+from orderlake.sources.raw_zone import (
+    ERROR_FILE_OPTIONS,
+    EVENTS,
+    MALFORMED,
+    classified,
+    event_line,
+    require_plain_folder,
+)
 from orderlake.sources.scratch import cached
 from orderlake.sources.writing import write_settings
 from orderlake.streaming.batches import for_each_batch
@@ -65,6 +72,8 @@ def land(
     folder. Nothing is cleaned or deduplicated.
     """
     checkpoint = lake.checkpoint(LANDING)
+    for folder in (lake.raw.events_path, lake.raw.malformed_path):
+        require_plain_folder(lake.spark, folder)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         receipt = f"{checkpoint}/receipts/{batch_id}"

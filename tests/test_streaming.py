@@ -161,6 +161,13 @@ def test_batch_jobs_and_the_stream_can_share_the_zone(spark, lake):
     assert lake.raw.read_malformed().count() == 2
 
 
+def test_a_folder_whose_files_a_sink_log_would_hide_is_refused(spark, lake):
+    Path(lake.raw.events_path, "_spark_metadata").mkdir(parents=True)
+    for deliver in (lake.raw.land, lambda delivered: land_now(lake, delivered)):
+        with pytest.raises(ValueError, match="file sink's log"):
+            deliver(records(spark, event("a")))
+
+
 def test_a_pretty_printed_payload_lands_as_one_line(spark, lake):
     land_now(lake, records(spark, '{\r\n  "order_id": "a\\nb"\n}\n'))
     assert values(lake.raw.read_events(), "order_id") == ["a\nb"]
