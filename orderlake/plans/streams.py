@@ -7,7 +7,7 @@ from orderlake.lake import Lake
 from orderlake.plans import sql
 from orderlake.sources.tables import load_table
 from orderlake.streaming import curation, double_submits, gaps, health, redeliveries, revenue
-from orderlake.streaming.running import replay
+from orderlake.streaming.running import replay, waves_for
 
 _ON_TIME = f"""(
     FROM {sql.with_category(sql.keyed("order_events"))}
@@ -25,10 +25,13 @@ def stream_curate_earliest(spark: SparkSession, data_dir: str, waves: int = 3) -
 STREAM_CURATE_EARLIEST_SQL = f"SELECT {sql.COLUMNS} FROM {sql.curated('order_events')}"
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+def stream_drop_redeliveries(
+    spark: SparkSession, data_dir: str, waves: int | None = None
+) -> DataFrame:
     """Pass on the records whose payload did not also arrive in the 24 hours before."""
     lake = Lake.scratch(spark)
     records = load_table(spark, data_dir, "delivery_records")
+    waves = waves or waves_for(records)
     replay(records, lambda stream: redeliveries.drop_redeliveries(stream, lake), waves)
     return redeliveries.read_first_deliveries(lake)
 
@@ -41,10 +44,13 @@ STREAM_DROP_REDELIVERIES_SQL = """
           AND epoch_us(own.arrived_at) - epoch_us(other.arrived_at) <= 86400e6)"""
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+def stream_hourly_revenue(
+    spark: SparkSession, data_dir: str, waves: int | None = None
+) -> DataFrame:
     """Keep revenue per hour and category, ignoring redeliveries and setting late events aside."""
     lake = Lake.scratch(spark)
     events = load_table(spark, data_dir, "order_events")
+    waves = waves or waves_for(events)
     replay(events, lambda stream: revenue.track_hourly_revenue(stream, lake), waves)
     return revenue.read_hourly_revenue(lake)
 

@@ -18,21 +18,21 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlake.functions.times import DAY, MICROS_PER_SECOND
 from orderlake.lake import Lake
+from orderlake.operators.joins import shuffle_width
+from orderlake.sources import files
 from orderlake.sources.raw_zone import RECORD_SCHEMA
 from orderlake.streaming.batches import DISORDER_SECONDS, append_missing, for_each_batch
 
 FIRST_DELIVERIES = "first_deliveries"
-SHARDS = 256
 
+_SHARDS_PER_TASK = 8
 _REMEMBERED = np.dtype([("digest", "S32"), ("last", "<i8")])
 
 # Tasks carry this module's functions with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def first_deliveries(
-    records: DataFrame, memory_seconds: int = DAY, shards: int = SHARDS
-) -> DataFrame:
+def first_deliveries(records: DataFrame, shards: int, memory_seconds: int = DAY) -> DataFrame:
     """The records whose payload did not also arrive, passed on or not, within the memory span.
 
     A payload is forgotten once the watermark is one span past its last arrival. A shard takes 40
@@ -99,16 +99,21 @@ def _remember(state: GroupState, last_seen: pd.Series, span: int) -> None:
     state.setTimeoutTimestamp(max(int(last_seen.min() + span) // 1000, 1))
 
 
-def drop_redeliveries(
-    records: DataFrame, lake: Lake, shards: int = SHARDS
-) -> list[DataStreamWriter]:
-    """Write the first deliveries of a stream in arrival order, in one folder per batch."""
+def drop_redeliveries(records: DataFrame, lake: Lake) -> list[DataStreamWriter]:
+    """Write the first deliveries of a stream in arrival order, in one folder per batch.
+
+    Like Spark's own state stores, the shards follow the shuffle partitions of the first run.
+    """
+    spark, checkpoint = lake.spark, lake.checkpoint(FIRST_DELIVERIES)
+    shard_note = f"{checkpoint}/shards"
+    if not files.exists(spark, shard_note):
+        files.create_text(spark, shard_note, str(shuffle_width(spark) * _SHARDS_PER_TASK))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_missing(batch, lake.folder(f"{FIRST_DELIVERIES}/batch-{batch_id}"))
 
-    passed = first_deliveries(records, shards=shards)
-    return [for_each_batch(passed, write, lake.checkpoint(FIRST_DELIVERIES))]
+    passed = first_deliveries(records, int(files.read_text(spark, shard_note)))
+    return [for_each_batch(passed, write, checkpoint)]
 
 
 def read_first_deliveries(lake: Lake) -> DataFrame:

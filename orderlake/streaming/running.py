@@ -37,6 +37,12 @@ def keep_running(writers: Sequence[DataStreamWriter], interval_seconds: int) ->
     _run([writer.trigger(processingTime=f"{interval_seconds} seconds") for writer in writers])
 
 
+def waves_for(rows: DataFrame, rows_per_core: int = 1_000_000) -> int:
+    """Enough waves for a stateful job to hold one in its state, and at least one restart."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return 2 + rows.count() // (cores * rows_per_core)
+
+
 def wave_number(rows: DataFrame, waves: int) -> Column:
     """Which of so many equally long spans of the table's arrival times a row falls into."""
     arrival = F.unix_micros("arrived_at")
@@ -69,7 +75,7 @@ def replay(rows: DataFrame, job: StreamingJob, waves: int = 2) -> None:
     """Feed a stored table to a streaming job, wave by wave.
 
     The job stops after each wave and starts again from its checkpoint, as it would if a scheduler
-    ran it. State expires between waves, so give a long history many of them.
+    ran it. State expires between waves, so a stateful job wants ``waves_for`` the table.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
