@@ -9,11 +9,9 @@ Cutting and splitting are left to the ``tokenizers`` library, so the counts are
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -21,16 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm.arrays import bounds_of
-from orderlake.llm.blocks import block_slices, blocks_of
+from orderlake.llm.blocks import blocks_of
+from orderlake.llm.pre_tokens import ADDED, PreTokenizer
 from orderlake.llm.tables import BROADCAST_BYTES, look_up, stage
 
 # Within this much text, each distinct word is cut into pre-tokens only once.
 _BLOCK_BYTES = 24 << 20
 
-# Stands for an added token, such as an end-of-text mark, which is always one piece.
-_ADDED = ""
-
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in a folder, by default the one that TOKENIZER_DIR names."""
@@ -73,76 +68,6 @@ def count_tokens(
     )
 
 
-class PreTokenizer:
-    """The steps of a tokenizer that come before its vocabulary."""
-
-    def __init__(self, definition: dict) -> None:
-        added = definition.get("added_tokens") or []
-        flags = ["single_word", "lstrip", "rstrip"]
-        flags += ["normalized"] if definition.get("normalizer") else []
-        if any(token[flag] for token in added for flag in flags):
-            raise ValueError("Added tokens that depend on their surroundings are not supported.")
-        marks = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._marks = re.compile("|".join(map(re.escape, marks)) or "(?!)")
-        steps = {name: definition.get(name) for name in ("normalizer", "pre_tokenizer")}
-        no_vocabulary = {"type": "BPE", "vocab": {}, "merges": []}
-        self._steps = Tokenizer.from_str(json.dumps(steps | {"model": no_vocabulary}))
-
-        words = ["a", "B", "1", "2", ".", ".", "c"]
-        apart = [it for tokens in self.cut(words) for it in tokens]
-        spaced = self.cut([blank.join(words) for blank in (*" \t\n\v\f\r", "  ")])
-        self._drops_white_space = all(tokens == apart for tokens in spaced) and not any(
-            character.isspace() for character in "".join(marks)
-        )
-
-    def cut(self, texts: list[str]) -> list[list[str]]:
-        """The pre-tokens of each text."""
-        normalizer, splitter = self._steps.normalizer, self._steps.pre_tokenizer
-
-        def plain(text: str) -> list[str]:
-            normal = normalizer.normalize_str(text) if normalizer else text
-            parts = splitter.pre_tokenize_str(normal) if splitter and normal else [(normal, None)]
-            return [part for part, _ in parts if part]
-
-        def marked(text: str) -> list[str]:
-            return [it for part in self._marks.split(text) for it in (_ADDED, *plain(part))][1:]
-
-        return [marked(text) if self._marks.search(text) else plain(text) for text in texts]
-
-    def frequencies(self, texts: pa.Array) -> Iterator[tuple[slice, dict]]:
-        """For runs of the texts: each text's distinct pre-tokens, and how often it has them."""
-        runs = block_slices(texts)
-        parts = [self._parts(texts[rows].fill_null("")) for rows in runs]
-        owners = [pc.list_parent_indices(it).cast(pa.int32()) for it in parts]
-        parts = pa.chunked_array([it.flatten() for it in parts]).dictionary_encode()
-        tokens_of_part, spellings = self._cut_distinct(parts.chunk(0).dictionary)
-
-        for rows, owner, encoded in zip(runs, owners, parts.chunks, strict=True):
-            tokens = tokens_of_part.take(encoded.indices)
-            text_of_token = owner.take(pc.list_parent_indices(tokens)).to_numpy().astype(np.int64)
-            pairs = text_of_token << 32 | tokens.flatten().to_numpy()
-            pairs, counts = np.unique(pairs, return_counts=True)
-            bounds = bounds_of(np.bincount(pairs >> 32, minlength=rows.stop - rows.start))
-            pre_tokens = pa.ListArray.from_arrays(bounds, spellings.take(pairs & 0xFFFFFFFF))
-            frequencies = pa.ListArray.from_arrays(bounds, counts.astype(np.int32))
-            yield rows, {"pre_token": pre_tokens, "frequency": frequencies}
-
-    def _parts(self, texts: pa.Array) -> pa.Array:
-        """Parts that can be cut each by itself: words if white space is dropped, else texts."""
-        if self._drops_white_space:
-            return pc.ascii_split_whitespace(texts)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
-
-    def _cut_distinct(self, parts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Each part's pre-tokens as numbers, and the pre-token of each number."""
-        lists = pa.concat_arrays(
-            pa.array(self.cut(parts[rows].to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
-            for rows in block_slices(parts)
-        )
-        tokens = lists.flatten().dictionary_encode()
-        return pa.ListArray.from_arrays(lists.offsets, tokens.indices), tokens.dictionary
-
-
 def _pieces(definition: Broadcast) -> Column:
     """The number of pieces that the tokenizer's model makes of the column ``pre_token``."""
 
@@ -150,6 +75,6 @@ def _pieces(definition: Broadcast) -> Column:
         split = Tokenizer.from_str(definition.value).model.tokenize
         for batch in batches:
             pre_tokens = batch.to_numpy(zero_copy_only=False)
-            yield pa.array([1 if it == _ADDED else len(split(it)) for it in pre_tokens], pa.int64())
+            yield pa.array([1 if it == ADDED else len(split(it)) for it in pre_tokens], pa.int64())
 
     return F.arrow_udf(count, "long")("pre_token")

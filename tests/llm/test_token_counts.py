@@ -1,10 +1,15 @@
 """Token counts against the tokenizer library's own encoding of whole texts."""
 
+import json
 import random
+from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from orderlake.llm.pre_tokens import PreTokenizer
 from orderlake.llm.token_counts import count_tokens, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, corpus, in_any_order, prose, with_clashing_columns
 
@@ -35,5 +40,21 @@ def test_counts_equal_the_librarys(spark, name, broadcast_bytes):
     )
 
 
+@pytest.mark.parametrize("pattern", [None, r"\p{Lu}?\p{Ll}+|\S", r"\p{L}{1,6}|\S", r"\S+| "])
+def test_the_shortcuts_change_no_pre_token(pattern):
+    definition = json.loads(Path(tokenizer_path("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    if pattern:
+        definition["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": pattern}
+    cutter, rng = PreTokenizer(definition), random.Random(1)
+    pieces = [*FRAGMENTS * 10, *"aEstÉ'" * 100, *map(chr, range(0x600))]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(20_000)]
+    found = [
+        dict(zip(pre_tokens, counts))
+        for _, columns in cutter.frequencies(pa.array(texts))
+        for pre_tokens, counts in zip(*(it.to_pylist() for it in columns.values()))
+    ]
+    assert found == [Counter(cutter.cut(text)) for text in texts]
+
+
 def test_an_empty_table(spark):
     assert count_tokens(corpus(spark, []), tokenizer_path("word_bpe_49k.json")).collect() == []
