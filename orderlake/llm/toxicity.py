@@ -80,19 +80,24 @@ def learn_toxicity(
     text count once. Without any toxic example, every text scores below 0.5.
     """
     examples, odds_factor = _draw_examples(docs, labels, sample, training.seed)
-    lists = examples["terms"].combine_chunks()
-    hashes, bounds = lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
-    toxic = examples["toxic"].to_numpy()
-    terms, evidence = _telling_terms(hashes, bounds, toxic, sample)
+    terms, evidence = _telling_terms(examples, sample)
+
+    def numbered(lists: pa.Array) -> pa.Array:
+        features, bounds = _features(*_ragged(lists), terms)
+        return pa.ListArray.from_arrays(bounds, features.astype(np.int32))
+
+    features = F.arrow_udf(numbered, "array<int>")("terms").alias("features")
+    rows = examples.select("order", "toxic", features).toArrow().sort_by("order")
     doubts = (sample.evidence / evidence) ** 2
-    machine = training.fit(*_features(hashes, bounds, terms), toxic, doubts)
+    ragged = _ragged(rows["features"].combine_chunks())
+    machine = training.fit(*ragged, rows["toxic"].to_numpy(), doubts)
     return ToxicityModel(terms, machine._replace(bias=machine.bias - np.log(odds_factor)))
 
 
 def _draw_examples(
     docs: DataFrame, labels: DataFrame, sample: Sample, seed: int
-) -> tuple[pa.Table, float]:
-    """The sample's terms and labels in a fixed order, and by how much it raises the toxic odds."""
+) -> tuple[DataFrame, float]:
+    """The sample's ``terms``, label and fixed ``order``, and how much it raises the toxic odds."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     counts = dict(known.groupBy("toxic").count().collect())
     clean_share, toxic_share = (min(sample.rows / 2 / counts.get(it, 1), 1) for it in (False, True))
@@ -106,12 +111,13 @@ def _draw_examples(
         "toxic",
         map_texts("text", _distinct_terms, "array<int>").alias("terms"),
     )
-    examples = stage(examples.withColumn("size", F.size("terms")), "examples")
-    sizes = sorted(examples.select("order", "size").distinct().collect())
+    distinct = examples.dropDuplicates(["order"])
+    examples = stage(distinct.withColumn("size", F.size("terms")), "examples")
+    sizes = sorted(examples.select("order", "size").collect())
     totals = accumulate(size for _, size in sizes)
     beyond = [order for (order, _), total in zip(sizes, totals) if total > sample.term_total]
     fitting = examples.where(F.col("order") < beyond[0]) if beyond else examples
-    return fitting.dropDuplicates(["order"]).toArrow().sort_by("order"), toxic_share / clean_share
+    return fitting, toxic_share / clean_share
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,21 +150,28 @@ def _features(
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(bounds)))
 
 
-def _telling_terms(
-    hashes: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, sample: Sample
-) -> tuple[np.ndarray, np.ndarray]:
+def _ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+
+
+def _telling_terms(examples: DataFrame, sample: Sample) -> tuple[np.ndarray, np.ndarray]:
     """The terms whose presence depends most clearly on the label, and their G statistics."""
 
-    def log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-        mass = [count * np.log(np.maximum(count, 1)) for count in (hits, trials - hits, trials)]
+    def log_likelihood(hits: Column, trials: Column) -> Column:
+        mass = [it * F.log(F.greatest(it, F.lit(1))) for it in (hits, trials - hits, trials)]
         return mass[0] + mass[1] - mass[2]
 
-    terms, having = np.unique_counts(hashes)
-    terms, having = terms[having > 1], having[having > 1]
-    in_toxic = np.sort(hashes[np.repeat(toxic, np.diff(bounds))])
-    hits = np.searchsorted(in_toxic, terms, side="right") - np.searchsorted(in_toxic, terms)
-    apart = log_likelihood(hits, having) + log_likelihood(toxic.sum() - hits, len(toxic) - having)
-    statistic = 2 * (apart - log_likelihood(toxic.sum(), len(toxic)))
-    best = np.argsort(-statistic, kind="stable")[: sample.model_terms]
-    kept = np.sort(best[statistic[best] > sample.evidence])
-    return terms[kept], statistic[kept]
+    hits, having = F.count_if("toxic"), F.count("*")
+    toxic, total = map(F.lit, examples.agg(hits, having).first())
+    apart = log_likelihood(hits, having) + log_likelihood(toxic - hits, total - having)
+    statistic = F.when(having > 1, 2 * (apart - log_likelihood(toxic, total)))
+    best = (
+        examples.select("toxic", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(statistic.alias("statistic"))
+        .where(F.col("statistic") > sample.evidence)
+        .orderBy(F.desc("statistic"), "term")
+        .take(sample.model_terms)
+    )
+    terms, statistics = np.array(sorted(best)).reshape(-1, 2).T
+    return terms.astype(np.int32), statistics
