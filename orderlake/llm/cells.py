@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.draws import draw_below
 from orderlake.llm.shingle_sets import level_of, spares_at
-from orderlake.llm.tables import look_up, stage
+from orderlake.llm.tables import best_within, look_up, stage
+from orderlake.operators.joins import MAX_BROADCAST_ROWS
 
 BLOCK_SHINGLES = 1 << 16
 
 _SMALLEST_BLOCK = 8
 _SHINGLES_PER_ROW = 128
+_SAMPLE_ONE_IN = 64
 
 # A crowd is small if the rest of its cell fills over this many times as many blocks.
 _SMALL_CROWD = 8
@@ -27,18 +29,13 @@ def form_cells(nodes: DataFrame, block_shingles: int) -> DataFrame:
     """Each ``node`` in each ``cell`` where it has company, and that cell's number of ``blocks``.
 
     A node gives up its most frequent signatures as spares, which rids it of those that boilerplate
-    explains. For each one left, it joins the cell of the first node that has it. So near copies
+    explains. For each one left, it joins the cell of an early node that has it. So near copies
     meet in a few cells, however many signatures they share.
     """
-    signed = nodes.select("node", "n_shingles", F.explode("signatures").alias("signature"))
-    holders = signed.groupBy("signature").agg(
-        F.min("node").alias("cell"), F.count("*").alias("uses")
-    )
-    shared = look_up(signed, stage(holders.where("uses > 1"), "signatures"), "signature")
-
     level = level_of(F.col("signature"))
     by_frequency = Window.partitionBy("node", level).orderBy(F.desc("uses"), "signature")
-    ranked = shared.repartition("node").withColumn("place", F.row_number().over(by_frequency))
+    shared = _shared_signatures(nodes).repartition("node")
+    ranked = shared.withColumn("place", F.row_number().over(by_frequency))
     needed = ranked.where(F.col("place") > spares_at(level)).select("cell", "node", "n_shingles")
     members = stage(needed.distinct(), "members")
 
@@ -49,6 +46,30 @@ def form_cells(nodes: DataFrame, block_shingles: int) -> DataFrame:
     return in_company.select("cell", "node", "blocks")
 
 
+def _shared_signatures(nodes: DataFrame) -> DataFrame:
+    """Each node's signatures that others have too, with their ``cell`` and number of ``uses``.
+
+    Both need only be the same for all holders. So for frequent signatures they are taken from a
+    sample of the nodes and broadcast. All other signatures are shuffled once and counted, and none
+    of those is frequent enough to swamp a task.
+    """
+
+    def signed(some: DataFrame) -> DataFrame:
+        return some.select("node", "n_shingles", F.explode("signatures").alias("signature"))
+
+    sample = nodes.where(draw_below(_SAMPLE_ONE_IN, 0, "sample", "node") == 0)
+    estimate = (F.count("*") * _SAMPLE_ONE_IN).alias("uses")
+    seen = signed(sample).groupBy("signature").agg(F.min("node").alias("cell"), estimate)
+    seen = stage(seen.where(F.col("uses") > 2 * _SAMPLE_ONE_IN), "signatures")
+    fitting, _ = best_within(seen, F.col("uses"), F.lit(1), MAX_BROADCAST_ROWS)
+    frequent = F.broadcast(seen.where(fitting))
+
+    holders = Window.partitionBy("signature")
+    counted = {"cell": F.min("node").over(holders), "uses": F.count("*").over(holders)}
+    rare = signed(nodes).join(frequent, "signature", "left_anti").withColumns(counted)
+    return rare.where("uses > 1").unionByName(signed(nodes).join(frequent, "signature"))
+
+
 def dealt_twice(members: DataFrame) -> DataFrame:
     """Give each member a ``tile``: its cell, or each of two random parts of a larger cell.
 
