@@ -18,6 +18,7 @@ from orderlake.operators.joins import MAX_BROADCAST_ROWS
 BLOCK_SHINGLES = 1 << 16
 
 _SMALLEST_BLOCK = 8
+_PARTS_PER_BLOCK = 6
 _SHINGLES_PER_ROW = 128
 _SAMPLE_ONE_IN = 64
 
@@ -26,7 +27,7 @@ _SMALL_CROWD = 8
 
 
 def form_cells(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """Each ``node`` in each ``cell`` where it has company, and that cell's number of ``blocks``.
+    """Each ``node`` in each ``cell`` where it has company, with its ``size`` and ``blocks``.
 
     A node gives up its most frequent signatures as spares, which rids it of those that boilerplate
     explains. For each one left, it joins the cell of an early node that has it. So near copies
@@ -43,7 +44,7 @@ def form_cells(nodes: DataFrame, block_shingles: int) -> DataFrame:
     blocks = F.least(by_size, F.ceil(F.count("*") / _SMALLEST_BLOCK))
     cells = members.groupBy("cell").agg(F.count("*").alias("uses"), blocks.alias("blocks"))
     in_company = look_up(members, stage(cells.where("uses > 1"), "cells"), "cell")
-    return in_company.select("cell", "node", "blocks")
+    return in_company.select("cell", "node", "blocks", F.col("uses").alias("size"))
 
 
 def _shared_signatures(nodes: DataFrame) -> DataFrame:
@@ -75,9 +76,10 @@ def dealt_twice(members: DataFrame) -> DataFrame:
 
     The parts overlap, so at linear cost they connect a mass of sets that all resemble each other.
     """
-    parts = F.col("blocks")
-    tiles = F.array(*(draw_below(parts, turn, "part", "node") + turn * parts for turn in (0, 1)))
-    return members.withColumn("tile", F.explode(F.when(parts > 1, tiles).otherwise(F.lit([0]))))
+    parts = F.least(F.col("blocks") * _PARTS_PER_BLOCK, F.ceil(F.col("size") / _SMALLEST_BLOCK))
+    drawn = F.array(*(draw_below(parts, turn, "part", "node") + turn * parts for turn in (0, 1)))
+    tiles = F.when(F.col("blocks") > 1, drawn).otherwise(F.lit([0]))
+    return members.withColumn("tile", F.explode(tiles))
 
 
 def unconnected(members: DataFrame) -> DataFrame:
