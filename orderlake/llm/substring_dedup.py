@@ -71,24 +71,31 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    spans = _repeated_spans(docs, window, automata_bytes)
+    document, passages = _whole_documents(docs)
+    spans = _repeated_spans(passages, window, automata_bytes)
     cut = map_texts(docs["text"], _cut_out, _CUT, spans["spans"])
-    joined = docs.join(spans, _document(docs) == spans["document"], "left")
+    joined = docs.join(spans, document == spans["document"], "left")
     changed = {name: cut[name] for name in ("text", "n_words", "n_removed", "removed")}
     return joined.withColumns(changed).drop(spans["document"], spans["spans"])
 
 
-def _document(docs: DataFrame) -> Column:
-    """Sixteen bytes that name a document and sort from the earliest to the latest."""
+def _whole_documents(docs: DataFrame) -> tuple[Column, DataFrame]:
+    """Bytes that name a document and sort from earliest to latest, and each document as a passage.
+
+    The name travels with every anchor, so it holds the text's hash only if some id is repeated.
+    """
     doc_id, text_hash = identity(docs)
     unsigned_id = F.coalesce(doc_id, F.lit(2**63 - 1)).bitwiseXOR(-(2**63))
-    return F.unhex(F.concat(*(F.lpad(F.hex(it), 16, "0") for it in (unsigned_id, text_hash))))
+    unique = docs.groupBy(unsigned_id).count().where("count > 1").isEmpty()
+    parts = [unsigned_id] if unique else [unsigned_id, text_hash]
+    name = F.unhex(F.concat(*(F.lpad(F.hex(part), 16, "0") for part in parts)))
+    passages = docs.select(name, F.lit(0).cast("long"), docs["text"].cast("binary"))
+    passages = passages.toDF(*_PASSAGE, "text")
+    return name, passages if unique else stage(passages.dropDuplicates(_PASSAGE), "documents")
 
 
-def _repeated_spans(docs: DataFrame, window: int, automata_bytes: int) -> DataFrame:
+def _repeated_spans(passages: DataFrame, window: int, automata_bytes: int) -> DataFrame:
     """Each ``document`` that has repeats, with their ``spans`` in order. Spans may overlap."""
-    passages = docs.select(_document(docs), F.lit(0).cast("long"), docs["text"].cast("binary"))
-    passages = passages.toDF(*_PASSAGE, "text")
     found, anchor_words = None, max(1, round(window * _ANCHOR_SHARE))
     while found is None or not passages.isEmpty():
         stretches = _stretches(passages, _routes(passages, window, anchor_words), window)
@@ -115,7 +122,7 @@ def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
         F.min("document").alias("owner"), F.count("*").alias("uses")
     )
     shared = look_up(runs, stage(owners.where(F.col("uses") > 1), "owners"), "anchor")
-    routes = F.sort_array(F.collect_set(F.struct("first", "count", "owner")))
+    routes = F.sort_array(F.collect_list(F.struct("first", "count", "owner")))
     return stage(shared.groupBy(_PASSAGE).agg(routes.alias("routes")), "routes")
 
 
@@ -161,7 +168,7 @@ def _stretches(passages: DataFrame, routes: DataFrame, window: int) -> DataFrame
             "text": [words.data[left:right].tobytes() for left, right in edges],
         }
 
-    routed = passages.dropDuplicates(_PASSAGE).join(routes, _PASSAGE)
+    routed = passages.join(routes, _PASSAGE)
     schema = "owner binary, document binary, start long, words long, text binary"
     return stage(map_blocks(routed, cut, schema), "stretches")
 
