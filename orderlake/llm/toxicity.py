@@ -1,15 +1,16 @@
 """Scoring texts for toxicity with a factorization machine over hashed terms.
 
 A text's terms are its case-folded words and their stems, each counted once however long the text
-is. The machine learns a weight for each term and an interaction for each pair of terms, so an
-insult beside the name of a group can count for more than the two apart.
+is. One that recurs is also a second term, which tells a tirade from a stray word in a long text.
+The machine learns a weight for each term and an interaction for each pair of terms, so an insult
+beside the name of a group can count for more than the two apart.
 
 It is fitted on a bounded sample of the labelled texts. The model is broadcast, and scoring reads
 whole texts and shuffles nothing.
 """
 
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.draws import draw_bits, draw_fraction
-from orderlake.llm.arrays import bounds_of, hash_spans
+from orderlake.llm.arrays import bounds_of, hash_spans, rows_of
 from orderlake.llm.blocks import map_texts
 from orderlake.llm.factorization_machine import Machine, Training
 from orderlake.llm.tables import stage
@@ -26,9 +27,12 @@ from orderlake.operators.joins import broadcast_if_small
 
 THRESHOLD = 0.5
 
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6, 8)
 _SIEVE_SIZE = 1 << 20
 
+# A term recurs if a text has it at least twice, and at least once in so many words.
+_RECURRENCE_WORDS = 256
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -109,7 +113,7 @@ def _draw_examples(
     examples = labelled.select(
         draw_bits(seed, "order", "text", "toxic").alias("order"),
         "toxic",
-        map_texts("text", _distinct_terms, "array<int>").alias("terms"),
+        map_texts("text", _term_lists, "array<int>").alias("terms"),
     )
     distinct = examples.dropDuplicates(["order"])
     examples = stage(distinct.withColumn("size", F.size("terms")), "examples")
@@ -121,19 +125,29 @@ def _draw_examples(
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of all words and stems, and the bounds that group them by text."""
+    """The 32-bit hashes of each text's distinct terms, and the bounds that group them by text.
+
+    The lowest bit is set in the term that says that a word or stem recurs.
+    """
     folded = Folded.of(strings_of(texts), LETTERS_AND_NUMBERS).strings()
     words = Words.of([text.encode() for text in folded])
-    longer = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
-    stems = hash_spans(words.data, words.starts[longer], words.starts[longer] + _STEM_BYTES)
-    hashes = np.insert(words.hashes(), longer, stems)
-    return hashes.astype(np.int32), words.bounds + np.searchsorted(longer, words.bounds)
+    rows = rows_of(words.bounds).astype(np.uint64) << 32
+    keys = [rows | words.hashes() >> 33 << 1]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        stems = hash_spans(words.data, words.starts[longer], words.starts[longer] + size)
+        keys.append(rows[longer] | stems >> 33 << 1)
+
+    present, counts = np.unique_counts(np.concatenate(keys).view(np.int64))
+    dense = counts * _RECURRENCE_WORDS >= np.diff(words.bounds)[present >> 32]
+    recurring = np.flatnonzero(dense & (counts > 1))
+    terms = np.insert(present, recurring, present[recurring] | 1)
+    return terms.astype(np.int32), np.searchsorted(terms >> 32, np.arange(len(words.bounds)))
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _term_lists(texts: pa.Array) -> pa.Array:
     hashes, bounds = _terms(texts)
-    lists = [np.unique_counts(hashes[start:end]).values for start, end in pairwise(bounds)]
-    return pa.array(lists, pa.list_(pa.int32()))
+    return pa.ListArray.from_arrays(bounds, hashes)
 
 
 def _features(
@@ -145,9 +159,7 @@ def _features(
     likely = np.flatnonzero(sieve.take(hashes & _SIEVE_SIZE - 1))
     numbers = np.searchsorted(terms, hashes[likely])
     known = terms.take(numbers, mode="clip") == hashes[likely]
-    rows = np.searchsorted(bounds, likely[known], side="right") - 1
-    pairs = np.unique_counts(rows << 32 | numbers[known]).values
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(bounds)))
+    return numbers[known], np.searchsorted(likely[known], bounds)
 
 
 def _ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -72,6 +72,23 @@ def test_interactions_are_learned_that_linear_weights_miss(spark, model):
     assert accuracy(spark, learn(spark, examples(range(800)), training=Training(rank=0))) < 0.9
 
 
+def test_a_tirade_is_told_from_a_stray_word(spark):
+    def text(seed: int, uses: int) -> str:
+        return " ".join([prose(seed, 40), *["goblin"] * uses])
+
+    tirades = learn(spark, [(n, text(n, n % 3), int(n % 3 == 2)) for n in range(600)])
+    diluted = f"{text(900, 2)} {prose('filler', 2000)}"
+    *harmless, toxic = scores(spark, tirades, [text(900, 1), diluted, text(900, 3)])
+    assert max(harmless) < 0.5 < toxic
+
+
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    endings = [prose(f"ending {n}", 1) for n in range(400)]
+    rows = [(n, f"{prose(n, 20)} {'grok' * (n % 2)}{it}", n % 2) for n, it in enumerate(endings)]
+    clean, toxic = scores(spark, learn(spark, rows), ["quite zzyish", "quite grokzzyish"])
+    assert clean < 0.5 < toxic
+
+
 def test_odd_and_very_long_texts(spark, model):
     filler = prose("long", 200_000)
     *odd, clean, toxic = scores(spark, model, [*ODD_TEXTS, filler, f"{filler} SLIMY, Elves!"])
