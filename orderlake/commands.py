@@ -29,6 +29,7 @@ from orderlake.schema import CURATED_SCHEMA
 from orderlake.sources.crawler import crawl
 from orderlake.sources.inbox import send_orders, stream_records
 from orderlake.streaming.feeds import RECORD_JOBS
+from orderlake.streaming.following import follow_inbox
 from orderlake.streaming.landing import FlushPolicy, land
 from orderlake.streaming.running import drain, keep_running
 
@@ -87,7 +88,10 @@ def _generate(lake: Lake, args: Namespace) -> Result:
 def _land(lake: Lake, args: Namespace) -> None:
     """Land the inbox in the raw zone, with malformed records apart."""
     records, flush = _record_stream(lake, args)
-    land(records, lake, flush, follow=args.follow)
+    if args.follow:
+        follow_inbox(lake, _inbox(lake, args), flush)
+    else:
+        land(records, lake, flush)
 
 
 @_command("stream", *_STREAM, _FOLLOW, option("jobs", nargs="+", choices=list(RECORD_JOBS)))

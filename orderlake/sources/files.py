@@ -62,6 +62,12 @@ def visible_entries(spark: SparkSession, folder: str) -> list[str]:
     return matching(spark, folder, "[!._]*")
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, located = _locate(spark, path)
