@@ -56,6 +56,27 @@ def similar_pairs(
     return join.pairs(), members.select("doc_id", F.col("node").alias("set_id"))
 
 
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """For each row: ``doc_id``, and the number of other rows that it links with, ``n_links``.
+
+    Rows with one set are counted without being paired. A row without words has no links. Every
+    link between different sets is verified, so this costs as much as ``similar_pairs``.
+    """
+    join = _Join.prepare(docs, similarity, block_shingles)
+    pairs = stage(join.pairs(), "pairs")
+    both_ways = pairs.union(pairs.select("other", "one")).toDF("node", "other")
+    degrees = both_ways.groupBy("other").agg(F.count("*").alias("uses"))
+    sizes = degrees.join(join.nodes.select("node", "uses").toDF("other", "size"), "other")
+    sized = look_up(both_ways, stage(sizes, "partners"), "other")
+    partners = sized.groupBy("node").agg(F.sum("size").alias("partners"))
+    n_links = (F.col("uses") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
+    by_set = join.nodes.join(partners, "node", "left").select("digest", "uses", n_links)
+    linked = look_up(join.rows, stage(by_set, "link-counts"), "digest").select("doc_id", "n_links")
+    return linked.union(join.rows.where("n_shingles = 0").select("doc_id", F.lit(0)))
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:

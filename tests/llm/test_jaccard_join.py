@@ -1,7 +1,8 @@
 """The similarity join against comparing all pairs of shingle sets."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,12 @@ import pytest
 from orderlake.llm import jaccard_join
 from orderlake.llm.arrays import bounds_of
 from orderlake.llm.count_tree import CountTree, count_vectors, similar_sets
-from orderlake.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from orderlake.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    similar_groups,
+    similar_pairs,
+)
 from orderlake.llm.shingle_sets import Similarity
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -134,3 +140,13 @@ def test_copies_that_resemble_only_their_original_do_not_all_meet(spark, monkeyp
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    "texts", [[*drifting_texts(3, 4, 12), *ODD_TEXTS] * 2, []], ids=["copies", "empty"]
+)
+def test_link_counts_equal_those_of_all_pairs(spark, texts):
+    ids = [at % 50 or None for at in range(len(texts))]
+    counts = Counter(chain.from_iterable(plain_links(texts, Similarity())))
+    result = count_links(with_clashing_columns(corpus(spark, zip(ids, texts)))).collect()
+    assert in_any_order(result) == in_any_order((it, counts[at]) for at, it in enumerate(ids))
