@@ -1,8 +1,8 @@
 """Finding and dropping documents that hold a benchmark's text, even edited or in part.
 
-Both sides are compared without case, punctuation or spacing. Each benchmark item is cut into
-half-overlapping passages, and a document leaks it if it holds one of them within the edit budget.
-The search is in ``passage_index``.
+Both sides are compared without case, punctuation or spacing. A document leaks a benchmark item if
+it holds any passage of it within the edit budget, wherever in the item that starts and ends. The
+search is in ``passage_index``.
 
 The benchmark is indexed in blocks of bounded size. Each index is broadcast and the corpus is read
 past it, so no text is shuffled. A null or empty text leaks nothing.
@@ -11,7 +11,7 @@ past it, so no text is shuffled. A null or empty text leaks nothing.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import accumulate, groupby, tee
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,10 @@ _BLOCK_BYTES = 1 << 20
 class LeakRule:
     """What counts as a leak.
 
-    Passages have from ``passage_chars`` to twice as many characters, about 13 words or more, and
-    may differ in a share ``error_rate`` of them. A shorter item is one passage. An item under
-    ``shortest_item`` characters, or a null one, is no evidence and is ignored. One index holds
-    ``index_passages`` passages, in about 40 MB.
+    A passage is any ``passage_chars`` or more consecutive characters of an item, about 13 words,
+    and may differ in a share ``error_rate`` of them. A shorter item is one passage. An item under
+    ``shortest_item`` characters, or a null one, is no evidence and is ignored. One index holds as
+    much text as ``index_passages`` passages of the least length, in about 40 MB.
     """
 
     passage_chars: int = 80
@@ -50,14 +50,9 @@ class LeakRule:
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("The q-gram lemma needs an error rate below 1 / q.")
 
-    def passages(self, item: str | None) -> list[str]:
-        """An item's passages, folded. Every second one starts where the one before last ends."""
-        [folded] = Folded.of([item or ""], LETTERS_AND_NUMBERS).strings()
-        if len(folded) < self.shortest_item:
-            return []
-        halves = 2 * max(len(folded) // self.passage_chars, 1)
-        cuts = [len(folded) * half // halves for half in range(halves + 1)]
-        return [folded[start:end] for start, end in zip(cuts, cuts[2:])]
+    def index(self, items: list[str]) -> PassageIndex:
+        """An index that finds every passage of these folded items."""
+        return PassageIndex.of(items, self.q, self.error_rate, self.passage_chars)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -89,15 +84,18 @@ def drop_contaminated(
 
 def _leak_rows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
-    passages = ((item_id, it) for item_id, text in items for it in rule.passages(text))
+    folded = ((it, *Folded.of([text or ""], LETTERS_AND_NUMBERS).strings()) for it, text in items)
+    telling, measured = tee(it for it in folded if len(it[1]) >= rule.shortest_item)
+    totals = accumulate(len(text) for _, text in measured)
+    blocks = groupby(telling, lambda _: next(totals) // (rule.index_passages * rule.passage_chars))
     texts = docs.select(*identity(docs), "text")
-    searches = [_search(texts, block, rule) for block in batched(passages, rule.index_passages)]
+    searches = [_search(texts, tuple(block), rule) for _, block in blocks]
     return reduce(DataFrame.union, searches, small_table(docs.sparkSession, [], _LEAKS))
 
 
-def _search(texts: DataFrame, passages: tuple[tuple[int, str], ...], rule: LeakRule) -> DataFrame:
-    item_ids, spellings = zip(*dict.fromkeys(passages))
-    index = PassageIndex.of(list(spellings), rule.q, rule.error_rate)
+def _search(texts: DataFrame, items: tuple[tuple[int, str], ...], rule: LeakRule) -> DataFrame:
+    item_ids, spellings = zip(*dict.fromkeys(items))
+    index = rule.index(list(spellings))
     shared = texts.sparkSession.sparkContext.broadcast((item_ids, *index))
 
     def search(block: pa.RecordBatch) -> dict:

@@ -1,10 +1,12 @@
-"""Finding passages in texts within an edit budget, by q-gram filtering and banded alignment.
+"""Finding passages, or any long enough part of one, in texts within an edit budget.
 
 After Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All e-Matches over a Given
-Length" (2006). An edit spoils at most q of a passage's m - q + 1 q-grams. So a match with k edits
-shares at least m - q + 1 - k * q of them, all within k + 1 neighbouring diagonals. Diagonals are
-cut into strips wider than k, and every two neighbouring strips form a band: one band holds all the
-hits of any match. Only bands with enough hits are aligned. No match is lost.
+Length" (2006). An edit spoils at most q of the m - q + 1 q-grams of m characters. So a match with k
+edits shares at least m - q + 1 - k * q of them, all within k + 1 neighbouring diagonals. A match of
+twice the least length has a half that matches too, which bounds the m and k to provide for.
+Diagonals are cut into strips wider than k, and every two neighbouring strips form a band: one band
+holds all the hits of such a match. In bands with enough hits, each run of hits is extended both
+ways by banded alignment, with free ends in the text and in the passage. No match is lost.
 """
 
 from collections.abc import Iterator
@@ -12,14 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from orderlake.llm.arrays import bounds_of, ranges_from, rows_of
+from orderlake.llm.arrays import bounds_of, ranges_from, rows_of, run_bounds
 from orderlake.llm.words import code_points
 
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _MOST_BUCKET_BITS = 22
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 2048
-_ROWS_BETWEEN_PRUNINGS = 8
+_RUNS_AT_ONCE = 4096
 
 
 class Matches(NamedTuple):
@@ -32,31 +33,50 @@ class Matches(NamedTuple):
 
 
 class PassageIndex(NamedTuple):
-    """Passages as ragged code points with their edit budgets, and a hash table of their q-grams."""
+    """Passages as ragged code points, and a hash table of their q-grams.
+
+    For each passage, a match has at least ``shortest`` of its characters and ``needed`` of its
+    q-grams, and at most ``budgets`` edits.
+    """
 
     q: int
+    error_rate: float
     codes: np.ndarray
     bounds: np.ndarray
+    shortest: np.ndarray
+    needed: np.ndarray
     budgets: np.ndarray
     occupied: np.ndarray
     buckets: np.ndarray
+    gram_hashes: np.ndarray
     gram_passages: np.ndarray
     gram_offsets: np.ndarray
 
     @classmethod
-    def of(cls, passages: list[str], q: int, error_rate: float) -> "PassageIndex":
-        """Index passages of at least q characters. Budgets stop where one q-gram must survive."""
+    def of(
+        cls, passages: list[str], q: int, error_rate: float, part_chars: int | None = None
+    ) -> "PassageIndex":
+        """Index passages of at least q characters.
+
+        Any part of ``part_chars`` or more can match. A shorter passage must match whole, and so
+        must all if no length is given.
+        """
         sizes = np.array([len(it) for it in passages])
         codes, bounds = code_points("".join(passages)), bounds_of(sizes)
-        budgets = np.minimum((sizes * error_rate).astype(np.int64), sizes // q - 1)
+        shortest = np.minimum(sizes, part_chars or sizes)
+        longest = np.minimum(sizes, 2 * shortest - 1)
+        lengths = np.arange(longest.max() + 1)
+        surviving = lengths - q + 1 - _budgets(lengths, q, error_rate) * q
+        needed = np.array([surviving[low : high + 1].min() for low, high in zip(shortest, longest)])
+        limits = shortest, needed, _budgets(longest, q, error_rate)
         owners = rows_of(bounds_of(sizes - q + 1))
         places = ranges_from(bounds[:-1], sizes - q + 1)
         bits = min(len(places).bit_length() + 4, _MOST_BUCKET_BITS)
-        hashes = _gram_hashes(codes, q, bits)[places]
-        order, filling = np.argsort(hashes), np.bincount(hashes, minlength=1 << bits)
+        hashes = _gram_hashes(codes, q)[places]
+        order, filling = np.argsort(hashes), np.bincount(hashes >> 32 - bits, minlength=1 << bits)
         entries = (it[order].astype(np.int32) for it in (owners, places - bounds[owners]))
-        buckets = bounds_of(filling).astype(np.int32)
-        return cls(q, codes, bounds, budgets, filling > 0, buckets, *entries)
+        table = filling > 0, bounds_of(filling).astype(np.int32), hashes[order]
+        return cls(q, error_rate, codes, bounds, *limits, *table, *entries)
 
     @property
     def strip(self) -> int:
@@ -64,70 +84,123 @@ class PassageIndex(NamedTuple):
         return int(self.budgets.max()) + 1
 
     def search(self, text: np.ndarray) -> Matches:
-        """The best match of each band that has one. Neighbouring bands may find the same."""
+        """The closest match around each run of hits that has one. Matches may overlap."""
         found = [np.empty((4, 0), np.int64)]
-        for passages, diagonals in self.bands(text):
-            for first in range(0, len(passages), _BANDS_AT_ONCE):
-                some = slice(first, first + _BANDS_AT_ONCE)
-                found.append(self._align(text, passages[some], diagonals[some]))
+        for positions, entries in self.bands(text):
+            runs = self._runs(text, positions, entries)
+            for first in range(0, runs.shape[1], _RUNS_AT_ONCE):
+                found.append(self._align(text, *runs[:, first : first + _RUNS_AT_ONCE]))
         return Matches(*np.concatenate(found, axis=1))
 
     def bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of the bands that hold as many hits as the lemma asks."""
-        sizes, strip = np.diff(self.bounds), self.strip
-        needed, reach = sizes - self.q + 1 - self.budgets * self.q, int(sizes.max()) + strip
-        for positions, entries in self._hits(text, reach):
-            strips = (positions + reach - self.gram_offsets[entries]) // strip
+        """The text position and index entry of the hits in bands with as many as the lemma asks."""
+        strip, ahead = self.strip, int(np.diff(self.bounds).max())
+        for positions, entries in self._hits(text, 2 * int(self.shortest.max()) + strip):
+            strips = (positions + ahead - self.gram_offsets[entries]) // strip
             keys = self.gram_passages[entries].astype(np.int64) << 32 | strips
-            keys, hits = np.unique(keys, return_counts=True)
-            hits[:-1] += np.where(np.diff(keys) == 1, hits[1:], 0)
-            keys = keys[hits >= needed[keys >> 32]]
-            yield keys >> 32, (keys & 0xFFFFFFFF) * strip - reach
+            order = np.argsort(keys)
+            bounds = run_bounds(keys[order])
+            keys, hits = keys[order[bounds[:-1]]], np.diff(bounds)
+            adjoining = np.diff(keys) == 1
+            enough = hits + np.append(hits[1:] * adjoining, 0) >= self.needed[keys >> 32]
+            enough[1:] |= enough[:-1] & adjoining
+            kept = order[ranges_from(bounds[:-1][enough], hits[enough])]
+            yield positions[kept], entries[kept]
 
     def _hits(self, text: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Text positions paired with index entries, in portions that overlap by ``reach``."""
-        hashes = _gram_hashes(text, self.q, len(self.occupied).bit_length() - 1)
-        positions = np.flatnonzero(self.occupied.take(hashes))
-        firsts = self.buckets.take(hashes[positions])
-        counts = self.buckets.take(hashes[positions] + 1) - firsts
+        hashes = _gram_hashes(text, self.q)
+        slots = hashes >> 33 - len(self.occupied).bit_length()
+        positions = np.flatnonzero(self.occupied.take(slots))
+        firsts = self.buckets.take(slots[positions])
+        counts = self.buckets.take(slots[positions] + 1) - firsts
         totals, start = bounds_of(counts), 0
         while start < len(positions):
             stop = min(np.searchsorted(totals, totals[start] + _HITS_AT_ONCE), len(positions))
             some = slice(start, np.searchsorted(positions, positions[stop - 1] + reach))
-            yield np.repeat(positions[some], counts[some]), ranges_from(firsts[some], counts[some])
+            probes = np.repeat(positions[some], counts[some])
+            entries = ranges_from(firsts[some], counts[some])
+            same = np.flatnonzero(hashes.take(probes) == self.gram_hashes.take(entries))
+            yield probes[same], entries[same]
             start = stop
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align all bands together, one passage character at a time, with free ends in the text.
+    def _runs(self, text: np.ndarray, positions: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Join hits into exact runs: passage, start in ``codes`` and in the text, and size."""
+        passages = self.gram_passages[entries]
+        places = self.bounds[passages] + self.gram_offsets[entries]
+        equal = [text[positions + at] == self.codes[places + at] for at in range(self.q)]
+        order = np.lexsort((places, positions - places))
+        hits = np.stack([passages, places, positions])[:, order[np.all(equal, axis=0)[order]]]
+        firsts = np.flatnonzero((np.diff(hits[1:], prepend=-2) != 1).any(axis=0))
+        return np.vstack([hits[:, firsts], np.diff(firsts, append=hits.shape[1]) + self.q - 1])
+
+    def _align(
+        self,
+        text: np.ndarray,
+        passages: np.ndarray,
+        places: np.ndarray,
+        starts: np.ndarray,
+        sizes: np.ndarray,
+    ) -> np.ndarray:
+        """Of the matches that contain each run, the longest of those with the fewest edits."""
+        ends, beyond, shortest = starts + sizes, places + sizes, self.shortest[passages]
+        rooms = places - self.bounds[passages], self.bounds[passages + 1] - beyond
+        before, after = np.minimum(rooms, 2 * shortest)
+        left, text_left = self._extend(text, starts - 1, places - 1, before, -1)
+        right, text_right = self._extend(text, ends, beyond, after, 1)
+
+        found, unmatched = [], np.ones(len(passages), bool)
+        for edits in range(len(left)):
+            by_split = left[: edits + 1] + right[edits::-1]
+            lengths = by_split.max(axis=0) + sizes
+            fits = (lengths >= shortest) & (edits <= _budgets(lengths, self.q, self.error_rate))
+            runs = np.flatnonzero(fits & unmatched)
+            unmatched[runs], split = False, by_split[:, runs].argmax(axis=0)
+            first = starts[runs] - text_left[split, runs]
+            last = ends[runs] + text_right[edits - split, runs]
+            found.append(np.stack([passages[runs], first, last, np.full_like(runs, edits)]))
+        return np.concatenate(found, axis=1)
+
+    def _extend(
+        self, text: np.ndarray, origins: np.ndarray, places: np.ndarray, room: np.ndarray, step: int
+    ) -> np.ndarray:
+        """How many characters of the passage, and of the text, each number of edits can cover.
 
-        A cell holds edits * width + the diagonal where its path began. Hopeless bands drop out.
+        All alignments advance together, one passage character at a time, for ``room`` at most. A
+        cell holds the fewest edits on its diagonal. Hopeless alignments drop out.
         """
-        slack, width = self.strip - 1, 3 * self.strip - 2
-        across = np.arange(width, dtype=np.int32)[:, None]
-        cells, origins = np.repeat(across, len(passages), axis=1), diagonals - slack
-        sizes, found, row = np.diff(self.bounds)[passages], [np.empty((4, 0), np.int64)], 0
-        while len(passages):
-            seen = text.take(origins + row + across, mode="clip")
-            stepped = cells + (seen != self.codes[self.bounds[passages] + row]) * np.int32(width)
-            np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
-            cells = np.minimum.accumulate(stepped - across * width) + across * width
+        slack, going, row = self.strip - 1, np.flatnonzero(room), 0
+        covered = np.zeros((2, slack + 1, len(room)), np.int64)
+        narrow = np.min_scalar_type(-8 * self.strip**2)
+        across = np.arange(-slack, slack + 1, dtype=narrow)[:, None]
+        cells = np.repeat(np.where(across < 0, slack + 1, across), len(going), axis=1)
+        while len(going):
+            seen = text.take(origins[going] + (row + across) * step, mode="clip")
+            stepped = cells + (seen != self.codes[places[going] + row * step])
+            np.minimum(stepped[:-1], cells[1:] + 1, out=stepped[:-1])
+            for skipped in (1 << power for power in range(slack.bit_length())):
+                np.minimum(stepped[skipped:], stepped[:-skipped] + skipped, out=stepped[skipped:])
             row += 1
-            if (ended := sizes == row).any() or row % _ROWS_BETWEEN_PRUNINGS == 0:
-                edits, began = np.divmod(cells.min(axis=0), width)
-                hopeful = edits <= self.budgets[passages]
-                spans = [origins + began, origins + row + cells.argmin(axis=0)]
-                found.append(np.stack([passages, *spans, edits])[:, hopeful & ended])
-                going = hopeful & ~ended
-                passages, origins, sizes = passages[going], origins[going], sizes[going]
-                cells = cells.compress(going, axis=1)
-        return np.concatenate(found, axis=1)
+            best = (stepped * len(across) + (across + slack)).min(axis=0)
+            edits, diagonals = np.divmod(best, len(across))
+            hopeful = edits <= slack
+            covered[0, edits[hopeful], going[hopeful]] = row
+            covered[1, edits[hopeful], going[hopeful]] = row + diagonals[hopeful] - slack
+            further = hopeful & (room[going] > row)
+            going, cells = going[further], stepped.compress(further, axis=1)
+        return covered
+
+
+def _budgets(lengths: np.ndarray, q: int, error_rate: float) -> np.ndarray:
+    """The edits allowed in matches of these lengths. They stop where one q-gram must survive."""
+    return np.minimum((lengths * error_rate).astype(np.int64), lengths // q - 1)
 
 
-def _gram_hashes(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
-    """The bucket of each q-gram. Grams that share one only add hits, which loses nothing."""
+def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
+    """The hash of each q-gram. Grams that share one only add hits, which loses nothing."""
     count = max(len(codes) - q + 1, 0)
     hashes = np.zeros(count, np.uint32)
     for offset in range(q):
         hashes += codes[offset : offset + count]
         hashes *= _HASH_MULTIPLIER
-    return hashes >> 32 - bits
+    return hashes

@@ -67,8 +67,58 @@ def test_the_filter_loses_no_match_and_distances_are_exact(
             assert found == (edits if edits <= index.budgets[number] else None)
 
 
+def fewest_edits_of_a_part(item: str, text: str, shortest: int, rate: float) -> int | None:
+    codes, across, found = code_points(text), np.arange(len(text) + 1), []
+    costs = np.zeros((len(item), len(text) + 1), int)
+    for length in range(1, len(item) + 1):
+        letters = code_points(item)[length - 1 :, None]
+        costs = costs[: len(letters)]
+        stepped = costs + 1
+        stepped[:, 1:] = np.minimum(stepped[:, 1:], costs[:, :-1] + (codes != letters))
+        costs = np.minimum.accumulate(stepped - across, axis=1) + across
+        if length >= shortest and costs.min() <= length * rate:
+            found.append(costs.min())
+    return min(found, default=None)
+
+
+@pytest.mark.parametrize("hits_at_once", [20, 1 << 20])
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh"])
+def test_edited_parts_match_as_when_every_part_is_aligned(monkeypatch, letters, hits_at_once):
+    monkeypatch.setattr(passage_index, "_HITS_AT_ONCE", hits_at_once)
+    rng, item = random.Random(0), prose("item", 60, letters)[:220]
+    index, outcomes = LeakRule().index([item]), set()
+    for seed in range(40):
+        start, size = rng.randrange(120), rng.randint(70, 200)
+        part = item[start : start + size]
+        copy = mistyped(part, len(part) // 10 + rng.randint(-3, 6), rng)
+        text = f"|{prose(seed, seed % 4, letters)}{copy}{prose(seed + 50, seed % 3, letters)}|"
+        found = min(index.search(code_points(text)).edits, default=None)
+        assert found == fewest_edits_of_a_part(item, text, 80, 0.1)
+        outcomes.add(found is None)
+    assert outcomes == {False, True}
+
+
+@pytest.mark.parametrize("size", [156, 500])
+def test_the_shortest_quote_is_found_at_every_offset(spark, size):
+    item = ESSAY[:size]
+    quotes = [item[at : at + 80].strip() for at in range(size - 79)]
+    docs = corpus(spark, enumerate(f"0123456789 {it} 9876543210" for it in quotes))
+    items = benchmark(spark, [(1, item)])
+    for quote, row in zip(quotes, sorted(find_leaks(docs, items).collect()), strict=True):
+        [leak] = row.leaks
+        assert leak.edits == 0 and leak.start in (10, 11) and leak.end - len(quote) in (11, 12)
+    assert drop_contaminated(docs, items).isEmpty()
+
+
+def test_a_longer_quote_may_have_all_its_edits_in_the_middle():
+    index = LeakRule().index([ESSAY])
+    for edits, expected in [(12, {12}), (13, set())]:
+        text = f"|{ESSAY[300:354]}{'#' * edits}{ESSAY[354 + edits : 420]}|"
+        assert set(index.search(code_points(text)).edits) == expected
+
+
 def test_unrelated_text_is_never_aligned():
-    index = PassageIndex.of(LeakRule().passages(ESSAY), 8, 0.1)
+    index = LeakRule().index([ESSAY])
     assert sum(len(passages) for passages, _ in index.bands(code_points(prose(1, 50_000)))) == 0
 
 
