@@ -28,13 +28,13 @@ class Machine(NamedTuple):
         """The gradient of the mean logistic loss."""
         chances, vectors, sums = self._forward(features, bounds)
         errors, rows, size = (chances - labels) / len(labels), rows_of(bounds), len(self.weights)
-        pulls = (sums[:, rows] - vectors) * errors[rows]
+        pulls = (sums.take(rows, axis=1) - vectors) * errors[rows]
         by_weight = np.bincount(features, errors[rows], size)
         by_factor = np.array([np.bincount(features, it, size) for it in pulls])
         return Machine(errors.sum(keepdims=True), by_weight, by_factor.reshape(self.factors.shape))
 
     def _forward(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        vectors = self.factors[:, features]
+        vectors = self.factors.take(features, axis=1)
         sums = row_sums(vectors, bounds)
         alone = self.weights - (self.factors**2).sum(axis=0) / 2
         logits = self.bias + row_sums(alone[features], bounds) + (sums**2).sum(axis=0) / 2
@@ -59,17 +59,25 @@ class Training:
     seed: int = 0
 
     def fit(
-        self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, doubts: np.ndarray
+        self,
+        features: np.ndarray,
+        bounds: np.ndarray,
+        labels: np.ndarray,
+        doubts: np.ndarray,
+        scales: np.ndarray | float = 1.0,
     ) -> Machine:
         """Fit a machine. The same rows in the same order give the same one.
 
         ``doubts`` has a factor on the weight penalty for each feature, as in the adaptive lasso.
+        ``scales`` has the value with which each feature enters its pairs. It is folded into the
+        feature's vector, which then starts smaller, moves more slowly and is penalised more.
         """
         random, count, size = np.random.default_rng(self.seed), len(labels), len(doubts)
         prior = np.log([(labels.sum() + 1) / (count - labels.sum() + 2)])
-        machine = Machine(prior, np.zeros(size), random.normal(0, 0.01, (self.rank, size)))
+        machine = Machine(prior, np.zeros(size), random.normal(0, 0.01, (self.rank, size)) * scales)
         squares = [np.full_like(it, 1e-4) for it in machine]
-        rates = self.learning_rate, self.learning_rate, self.factor_learning_rate
+        rates = self.learning_rate, self.learning_rate, self.factor_learning_rate * scales
+        decay = self.factor_penalty / scales**2
 
         for _ in range(self.steps if size else 0):
             rows = random.choice(count, min(count, self.batch_rows), replace=False)
@@ -82,6 +90,6 @@ class Training:
             pull = paces.weights * doubts * self.weight_penalty / count
             machine = moved._replace(
                 weights=moved.weights - moved.weights.clip(-pull, pull),
-                factors=moved.factors / (1 + paces.factors * self.factor_penalty / count),
+                factors=moved.factors / (1 + paces.factors * decay / count),
             )
         return machine

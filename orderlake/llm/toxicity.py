@@ -29,6 +29,7 @@ THRESHOLD = 0.5
 
 _STEM_BYTES = (4, 6, 8)
 _SIEVE_SIZE = 1 << 20
+_LEAST_EVIDENCE = 1e-3
 
 # A term recurs if a text has it at least twice, and at least once in so many words.
 _RECURRENCE_WORDS = 256
@@ -41,13 +42,15 @@ class Sample:
     About ``rows`` labelled documents are drawn by a hash of their id, half from each label where
     there are enough, and of those as many as have ``term_total`` terms together. The model keeps
     the ``model_terms`` terms that tell most about the label, of those whose G statistic exceeds
-    ``evidence``.
+    ``evidence``. It also keeps every term that ``frequent_rows`` examples have, however little it
+    tells alone, since it may tell much in a pair.
     """
 
     rows: int = 20_000
     term_total: int = 8_000_000
     model_terms: int = 1 << 14
     evidence: float = 8.0
+    frequent_rows: int = 20
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ def learn_toxicity(
     text count once. Without any toxic example, every text scores below 0.5.
     """
     examples, odds_factor = _draw_examples(docs, labels, sample, training.seed)
-    terms, evidence = _telling_terms(examples, sample)
+    terms, evidence = _model_terms(examples, sample)
 
     def numbered(lists: pa.Array) -> pa.Array:
         features, bounds = _features(*_ragged(lists), terms)
@@ -92,9 +95,10 @@ def learn_toxicity(
 
     features = F.arrow_udf(numbered, "array<int>")("terms").alias("features")
     rows = examples.select("order", "toxic", features).toArrow().sort_by("order")
-    doubts = (sample.evidence / evidence) ** 2
+    doubts = (sample.evidence / np.maximum(evidence, _LEAST_EVIDENCE)) ** 2
     ragged = _ragged(rows["features"].combine_chunks())
-    machine = training.fit(*ragged, rows["toxic"].to_numpy(), doubts)
+    scales = np.where(evidence > sample.evidence, 1, _unit_scales(*ragged))
+    machine = training.fit(*ragged, rows["toxic"].to_numpy(), doubts, scales)
     return ToxicityModel(terms, machine._replace(bias=machine.bias - np.log(odds_factor)))
 
 
@@ -166,8 +170,17 @@ def _ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
 
 
-def _telling_terms(examples: DataFrame, sample: Sample) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose presence depends most clearly on the label, and their G statistics."""
+def _unit_scales(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each feature, one over the root of the mean size of its rows.
+
+    At this scale, the many pairs of ordinary words in a long text do not drown those that matter.
+    """
+    sizes = np.diff(bounds)
+    return np.sqrt(np.bincount(features) / np.bincount(features, np.repeat(sizes, sizes)))
+
+
+def _model_terms(examples: DataFrame, sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that are frequent or depend most clearly on the label, and their G statistics."""
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         mass = [it * F.log(F.greatest(it, F.lit(1))) for it in (hits, trials - hits, trials)]
@@ -177,13 +190,12 @@ def _telling_terms(examples: DataFrame, sample: Sample) -> tuple[np.ndarray, np.
     toxic, total = map(F.lit, examples.agg(hits, having).first())
     apart = log_likelihood(hits, having) + log_likelihood(toxic - hits, total - having)
     statistic = F.when(having > 1, 2 * (apart - log_likelihood(toxic, total)))
-    best = (
-        examples.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(statistic.alias("statistic"))
-        .where(F.col("statistic") > sample.evidence)
-        .orderBy(F.desc("statistic"), "term")
-        .take(sample.model_terms)
-    )
-    terms, statistics = np.array(sorted(best)).reshape(-1, 2).T
+    by_term = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+    measured = by_term.agg(statistic.alias("statistic"), having.alias("having")).dropna()
+    telling = F.col("statistic") > sample.evidence
+    frequent = F.col("having") >= sample.frequent_rows
+    kept = stage(measured.where(telling | frequent), "terms")
+    best = kept.where(telling).orderBy(F.desc("statistic"), "term").take(sample.model_terms)
+    chosen = {*best, *kept.where(frequent).collect()}
+    terms, statistics, _ = np.array(sorted(chosen)).reshape(-1, 3).T
     return terms.astype(np.int32), statistics

@@ -72,6 +72,14 @@ def test_interactions_are_learned_that_linear_weights_miss(spark, model):
     assert accuracy(spark, learn(spark, examples(range(800)), training=Training(rank=0))) < 0.9
 
 
+def test_a_pair_is_learned_whose_group_is_as_common_in_clean_as_in_toxic_rows(spark):
+    # Each group is named in exactly half of the toxic rows and half of the clean ones.
+    kinds = [it for it in PAIRS.items() if it[0]] + [("elves", 0), ("gnomes", 0)]
+    rows = [(n, f"{prose(n, 12)} {it}", toxic) for n, (it, toxic) in enumerate(kinds * 100)]
+    found = scores(spark, learn(spark, rows), [f"{prose(900, 12)} {it}" for it, _ in kinds])
+    assert found == pytest.approx([toxic for _, toxic in kinds], abs=0.3)
+
+
 def test_a_tirade_is_told_from_a_stray_word(spark):
     def text(seed: int, uses: int) -> str:
         return " ".join([prose(seed, 40), *["goblin"] * uses])
