@@ -2,8 +2,8 @@
 
 Three patterns find the usual forms. Secrets of other forms give themselves away by looking random:
 a window slides over each long run of one character class, and if the Shannon entropy in it ever
-reaches the class's threshold, the run is a secret of kind ``entropy``. An allow-list suppresses
-such finds where they are harmless. It never suppresses those of the patterns.
+reaches the class's threshold, the run is a secret of kind ``entropy``. An allow-list takes the
+harmless parts out of a run, and the rest is still measured. It never suppresses a pattern's find.
 
 Positions count code points from 0, and ends are exclusive. A null or empty text has no secrets.
 """
@@ -24,6 +24,11 @@ def _one_of(alphabet: str) -> str:
     return f"[{re.escape(alphabet)}]"
 
 
+def _word_with(pattern: str) -> str:
+    """An unbroken run of letters and digits that holds the pattern, in any case."""
+    return rf"(?i)(?<!\p{{Alnum}})(?>\p{{Alnum}}*?(?:{pattern}))\p{{Alnum}}*+"
+
+
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "entropy")
 
@@ -47,23 +52,28 @@ class CharacterClass:
     bits: float
 
 
-# Hexadecimal, upper-case keys and base 64. Each threshold lies a little under the mean entropy of
-# a random window, so a random key of usual length all but surely has a window that reaches it.
+# Hexadecimal, upper-case keys, lower-case keys and base 64. Each threshold lies a little under the
+# mean entropy of a random window. So a few random keys that barely fill a window fall short of it,
+# and longer ones hardly ever do.
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, window=24, bits=3.0),
     CharacterClass(string.ascii_uppercase + string.digits, window=20, bits=3.6),
+    CharacterClass(string.ascii_lowercase + string.digits, window=20, bits=3.6),
     CharacterClass(_BASE64, window=24, bits=4.0),
 )
 
-# What looks random but is no secret.
+# What looks random but is no secret. Each pattern matches the harmless part and no more.
 ALLOW_LIST = (
     r"^\D*$",  # words and identifiers
     r"^[^A-Za-z]*$",  # numbers
-    r"^(?!.*[A-Z])(?!.*[a-z0-9]{16})",  # paths and slugs
+    r"^(?!.*[A-Z])(?!.*[a-z0-9]{16}).*",  # paths and slugs
     r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
-    r"^sha(1|256|384|512)-",  # integrity digests
-    r"(?i)example|placeholder|xxxxxx",  # stand-ins in documentation
-    r"(?i)abcdefgh|12345678",  # alphabets
+    r"^sha1-(\p{XDigit}{40}|.{1,27})",  # integrity digests, hexadecimal or in base 64
+    r"^sha256-(\p{XDigit}{64}|.{1,43})",
+    r"^sha384-(\p{XDigit}{96}|.{1,64})",
+    r"^sha512-(\p{XDigit}{128}|.{1,86})",
+    _word_with("example|placeholder|xxxxxx"),  # stand-ins in documentation
+    _word_with("abcdefgh|12345678"),  # alphabets
 )
 
 
@@ -159,9 +169,18 @@ def _random_runs(
     text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]
 ) -> Column:
     """One pass over the text finds the candidates; only those are searched class by class."""
+    allowed = "|".join(f"(?:{it})" for it in allow_list) or "(?!)"
 
     def suspect(span: Column) -> Column:
-        return ~span.value.rlike("|".join(f"(?:{it})" for it in allow_list) or "(?!)")
+        return ~span.value.rlike(f"^(?:{allowed})$")
+
+    def masked(span: Column) -> Column:
+        """The span with blanks for its allowed parts, so that the rest keeps its positions."""
+        parts = F.split(F.regexp_replace(span.value, allowed, "\n$0\n"), "\n")
+        blanked = F.transform(
+            parts, lambda it, at: F.when(at % 2 == 0, it).otherwise(F.regexp_replace(it, ".", " "))
+        )
+        return _struct(start=span.start, value=F.array_join(blanked, ""))
 
     def random_in(candidate: Column, characters: CharacterClass) -> Column:
         pattern = f"{_one_of(characters.alphabet)}{{{characters.window},}}"
@@ -173,8 +192,9 @@ def _random_runs(
     alphabet = "".join(sorted({letter for each in classes for letter in each.alphabet}))
     shortest = min(each.window for each in classes)
     candidates = F.filter(_matches(text, f"{_one_of(alphabet)}{{{shortest},}}"), suspect)
+    remains = F.transform(candidates, masked)
     return F.flatten(
-        F.transform(candidates, lambda it: F.concat(*(random_in(it, each) for each in classes)))
+        F.transform(remains, lambda it: F.concat(*(random_in(it, each) for each in classes)))
     )
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -86,7 +87,7 @@ def test_random_keys_are_found_without_a_pattern(spark):
     rng = random.Random(2)
     keys = ["".join(rng.choices(it.alphabet, k=40)) for it in CHARACTER_CLASSES for _ in range(50)]
     found = scan(spark, [f"é {key} and on" for key in keys])
-    assert sum(("entropy", 2, 42) in spans for spans in found) >= 147
+    assert sum(("entropy", 2, 42) in spans for spans in found) >= len(keys) - 3
     assert scan(spark, ["z" * 500 + RANDOM_KEY]) == [[("entropy", 0, 531)]]
 
 
@@ -105,6 +106,24 @@ def test_the_allow_list_suppresses_harmless_finds_but_no_pattern(spark):
     assert everything_allowed == [[("assign", 0, 38)]]
 
 
+@pytest.mark.parametrize(("size", "share"), [(24, 0.94), (32, 0.98), (40, 0.99)])
+def test_keys_of_lower_case_letters_and_digits_are_found(spark, size, share):
+    # The keys are made up for the test.
+    rng, letters = random.Random(size), string.ascii_lowercase + string.digits
+    found = scan(spark, ["".join(rng.choices(letters, k=size)) for _ in range(500)])
+    assert sum(("entropy", 0, size) in spans for spans in found) >= share * len(found)
+
+
+def test_a_key_beside_an_allowed_part_is_still_found(spark):
+    # The key, the UUID and the paths are made up for the test.
+    uuid = "3F2504E0-4F89-41D3-9A0C-0305E82C3301"
+    parts = [uuid, "example", "my_Placeholder", "12345678", f"sha1-{RANDOM_KEY[:27]}"]
+    texts = [f"é {it}/{RANDOM_KEY} ok" for it in parts] + [f"{RANDOM_KEY}_{uuid}"]
+    redacted = sorted(redact_secrets(corpus(spark, enumerate(texts)), "#").collect())
+    assert [row.text for row in redacted] == [f"é {it}# ok" for it in parts] + [f"#{uuid}"]
+    assert scan(spark, [f"{RANDOM_KEY}EXAMPLE", f"Files/{uuid}/example"]) == [[], []]
+
+
 def test_redaction_removes_exactly_the_spans(spark):
     texts = [*ODD_TEXTS, f"a {RANDOM_KEY}\ufeff😀", *jumbles(100)]
     docs = with_clashing_columns(corpus(spark, enumerate(texts)))
