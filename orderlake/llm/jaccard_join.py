@@ -7,7 +7,8 @@ One tree over all documents would neither fit a task nor prune enough, so there
    A cell too large for one task is cut into tiles (``cells``).
 3. A task indexes a tile's count vectors, bounds overlaps and verifies the rest (``count_tree``).
 
-Components need only enough links to connect them, so a mass of near copies is never paired up.
+Components need only enough links to connect them, so a mass of near copies is paired up only
+where the links are listed or counted.
 """
 
 from collections.abc import Iterator
@@ -43,6 +44,18 @@ def similar_groups(
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
+def groups_with_link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The columns of ``similar_groups`` and the ``n_links`` of ``count_links``, from one join."""
+    join = _Join.prepare(docs, similarity, block_shingles)
+    grouped = join.groups()
+    linked = look_up(grouped, join.link_counts(), "digest").drop("uses")
+    wordless = grouped.where("n_shingles = 0").withColumn("n_links", F.lit(0))
+    component_id = F.col("first.doc_id").alias("component_id")
+    return linked.unionByName(wordless).select("doc_id", "n_shingles", component_id, "n_links")
+
+
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> tuple[DataFrame, DataFrame]:
@@ -65,15 +78,7 @@ def count_links(
     link between different sets is verified, so this costs as much as ``similar_pairs``.
     """
     join = _Join.prepare(docs, similarity, block_shingles)
-    pairs = stage(join.pairs(), "pairs")
-    both_ways = pairs.union(pairs.select("other", "one")).toDF("node", "other")
-    degrees = both_ways.groupBy("other").agg(F.count("*").alias("uses"))
-    sizes = degrees.join(join.nodes.select("node", "uses").toDF("other", "size"), "other")
-    sized = look_up(both_ways, stage(sizes, "partners"), "other")
-    partners = sized.groupBy("node").agg(F.sum("size").alias("partners"))
-    n_links = (F.col("uses") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
-    by_set = join.nodes.join(partners, "node", "left").select("digest", "uses", n_links)
-    linked = look_up(join.rows, stage(by_set, "link-counts"), "digest").select("doc_id", "n_links")
+    linked = look_up(join.rows, join.link_counts(), "digest").select("doc_id", "n_links")
     return linked.union(join.rows.where("n_shingles = 0").select("doc_id", F.lit(0)))
 
 
@@ -133,6 +138,18 @@ class _Join:
         members = cells.all_loose(self.members.withColumn("label", F.col("node")))
         return self._links(cells.block_pairs(members), spanning=False).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """Each set's ``digest`` and ``uses``, and the ``n_links`` of a row that has it."""
+        pairs = stage(self.pairs(), "pairs")
+        both_ways = pairs.union(pairs.select("other", "one")).toDF("node", "other")
+        degrees = both_ways.groupBy("other").agg(F.count("*").alias("uses"))
+        sizes = degrees.join(self.nodes.select("node", "uses").toDF("other", "size"), "other")
+        sized = look_up(both_ways, stage(sizes, "partners"), "other")
+        partners = sized.groupBy("node").agg(F.sum("size").alias("partners"))
+        n_links = (F.col("uses") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
+        by_set = self.nodes.join(partners, "node", "left").select("digest", "uses", n_links)
+        return stage(by_set, "link-counts")
+
     def groups(self) -> DataFrame:
         """``rows`` with the rank of the ``first`` document of their component."""
         alone = self.nodes.withColumn("label", F.col("node"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import find_leaks
-from orderlake.llm.jaccard_join import similar_groups
+from orderlake.llm.jaccard_join import groups_with_link_counts
 from orderlake.llm.language import learn_languages
 from orderlake.llm.mixing import plan_mix
 from orderlake.llm.secret_scan import PATTERN_KINDS, scan_secrets
@@ -145,9 +145,9 @@ FROM urls LEFT JOIN LATERAL (
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are linked by sharing nine tenths of their three-word shingles."""
+    """Group documents that share nine tenths of their three-word shingles, and count the links."""
     docs = load_table(spark, data_dir, "documents")
-    return similar_groups(docs, Similarity(shingle_words=3, percent=90))
+    return groups_with_link_counts(docs, Similarity(shingle_words=3, percent=90))
 
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
@@ -178,9 +178,11 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT doc_id, other FROM reach JOIN links USING (one)
+), degrees AS (
+    SELECT one AS doc_id, count(*) AS degree FROM links WHERE one <> other GROUP BY one
 )
-SELECT doc_id, n_shingles, min(one) AS component_id
-FROM sizes JOIN reach USING (doc_id)
+SELECT doc_id, n_shingles, min(one) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN reach USING (doc_id) LEFT JOIN degrees USING (doc_id)
 GROUP BY ALL
 """
 

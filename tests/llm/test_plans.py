@@ -39,6 +39,14 @@ def test_plan_matches_its_sql(spark, sample_tables, plan, statement):
     assert sorted_rows(actual) == sorted_rows(expected)
 
 
+def test_near_duplicate_groups_count_every_link(spark, tmp_path):
+    text = prose("original", 100)
+    texts = [text, text, f"{text} one", f"{text} two", prose("other", 100), None]
+    corpus(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(plans.near_duplicate_groups(spark, str(tmp_path)).collect())
+    assert [(row.component_id, row.n_links) for row in rows] == [(0, 3)] * 4 + [(4, 0), (5, 0)]
+
+
 def test_held_out_languages(spark, sample_tables):
     docs = load_table(spark, sample_tables, "documents")
     rows = plans.languages(spark, sample_tables).join(docs, "doc_id").where("held_out").collect()
