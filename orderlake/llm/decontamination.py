@@ -4,14 +4,15 @@ Both sides are compared without case, punctuation or spacing. A document leaks a
 it holds any passage of it within the edit budget, wherever in the item that starts and ends. The
 search is in ``passage_index``.
 
-The benchmark is indexed in blocks of bounded size. Each index is broadcast and the corpus is read
-past it, so no text is shuffled. A null or empty text leaks nothing.
+Tasks fold the benchmark and index it in blocks of bounded size, into the shared folder. One index
+at a time is broadcast and the corpus is read past it, so no document's text is shuffled. A null or
+empty text leaks nothing.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, groupby, tee
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ class LeakRule:
 
     A passage is any ``passage_chars`` or more consecutive characters of an item, about 13 words,
     and may differ in a share ``error_rate`` of them. A shorter item is one passage. An item under
-    ``shortest_item`` characters, or a null one, is no evidence and is ignored. One index holds as
-    much text as ``index_passages`` passages of the least length, in about 40 MB.
+    ``shortest_item`` characters, or a null one, is no evidence and is ignored. One index holds
+    about as much text as ``index_passages`` passages of the least length, in some 45 MB.
     """
 
     passage_chars: int = 80
@@ -83,20 +84,38 @@ def drop_contaminated(
 
 
 def _leak_rows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
-    folded = ((it, *Folded.of([text or ""], LETTERS_AND_NUMBERS).strings()) for it, text in items)
-    telling, measured = tee(it for it in folded if len(it[1]) >= rule.shortest_item)
-    totals = accumulate(len(text) for _, text in measured)
-    blocks = groupby(telling, lambda _: next(totals) // (rule.index_passages * rule.passage_chars))
-    texts = docs.select(*identity(docs), "text")
-    searches = [_search(texts, tuple(block), rule) for _, block in blocks]
+    texts, indexes = docs.select(*identity(docs), "text"), _indexes(benchmark, rule)
+    blocks = [block for (block,) in indexes.select("block").collect()]
+    searches = [_search(texts, indexes.where(F.col("block") == block)) for block in blocks]
     return reduce(DataFrame.union, searches, small_table(docs.sparkSession, [], _LEAKS))
 
 
-def _search(texts: DataFrame, items: tuple[tuple[int, str], ...], rule: LeakRule) -> DataFrame:
-    item_ids, spellings = zip(*dict.fromkeys(items))
-    index = rule.index(list(spellings))
-    shared = texts.sparkSession.sparkContext.broadcast((item_ids, *index))
+def _indexes(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """A staged row for each ``block`` of items, with their ids and index ``packed``."""
+
+    def fold(items: pa.RecordBatch) -> dict:
+        folded = Folded.of(strings_of(items["text"]), LETTERS_AND_NUMBERS)
+        return {"item_id": items["item_id"], "text": folded.strings()}
+
+    def pack(items: pa.Table) -> pa.Table:
+        index = rule.index(items["text"].to_pylist())
+        packed = pickle.dumps((items["item_id"].to_pylist(), *index))
+        return pa.table({"block": items["block"][:1], "packed": [packed]})
+
+    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    folded = map_blocks(items, fold, "item_id long, text string")
+    telling = stage(folded.where(F.length("text") >= rule.shortest_item).distinct(), "items")
+    [chars] = telling.agg(F.sum(F.length("text"))).first()
+    count = (chars or 0) // (rule.index_passages * rule.passage_chars) + 1
+    dealt = telling.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(count)))
+    indexes = dealt.groupBy("block").applyInArrow(pack, "block long, packed binary")
+    return stage(indexes, "indexes", rows_per_file=1)
+
+
+def _search(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """The staged leaks of one block. Its broadcast is released before the next one is made."""
+    [row] = index.select("packed").collect()
+    shared = texts.sparkSession.sparkContext.broadcast(pickle.loads(row.packed))
 
     def search(block: pa.RecordBatch) -> dict:
         items, *arrays = shared.value
@@ -105,10 +124,13 @@ def _search(texts: DataFrame, items: tuple[tuple[int, str], ...], rule: LeakRule
         named = {name: block[name].take(np.array(rows, int)) for name in IDENTITY}
         return named | dict(zip(["item_id", "start", "end", "edits"], columns))
 
-    return map_blocks(texts, search, _LEAKS, _BLOCK_BYTES)
+    try:
+        return stage(map_blocks(texts, search, _LEAKS, _BLOCK_BYTES), "block-leaks")
+    finally:
+        shared.destroy()
 
 
-def _leaks_in(texts: list[str], index: PassageIndex, items: tuple) -> Iterator[tuple]:
+def _leaks_in(texts: list[str], index: PassageIndex, items: list) -> Iterator[tuple]:
     """(row, item id, start, end, edits). Texts are searched as one, with gaps too wide to span."""
     folded, gap = Folded.of(texts, LETTERS_AND_NUMBERS), np.zeros(2 * index.strip, np.uint32)
     apart = [it for text in np.split(folded.codes, folded.bounds[:-1]) for it in (text, gap)]

@@ -38,18 +38,20 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(listed, same_document(docs, listed), "left_anti")
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, rows_per_file: int | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back, so that no lost executor takes them.
 
     Spark is told to release the shuffles behind them at once. A job of many steps then needs the
-    local disk of its largest step, not of all steps together.
+    local disk of its largest step, not of all steps together. With ``rows_per_file``, very large
+    rows can be written and read without their neighbours in memory.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        rows.write.options(**options).parquet(folder, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)

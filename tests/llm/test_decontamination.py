@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from orderlake.llm import passage_index
 from orderlake.llm.decontamination import LeakRule, drop_contaminated, find_leaks
@@ -149,6 +150,23 @@ def test_copies_edits_and_parts_are_found_where_they_are(spark, index_passages):
     assert clean == [[]] * (3 + len(ODD_TEXTS))
 
 
+def test_tasks_build_the_indexes_and_one_at_a_time_is_broadcast(spark, monkeypatch):
+    calls = []
+
+    def record(owner: type, name: str) -> None:
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *args: calls.append(name) or original(*args))
+
+    record(PassageIndex, "of")
+    record(SparkContext, "broadcast")
+    record(Broadcast, "destroy")
+    rows = [(n, prose(n, 30)) for n in range(12)]
+    result = find_leaks(corpus(spark, rows), benchmark(spark, rows), LeakRule(index_passages=20))
+    found = [[leak.item_id for leak in row.leaks] for row in sorted(result.collect())]
+    assert found == [[n] for n in range(12)]
+    assert calls == ["broadcast", "destroy"] * 2
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "also fine"), (2, None)]
     rows = [*clean, (1, QUESTION), (None, QUESTION), (None, QUESTION)]
