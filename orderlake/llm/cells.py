@@ -82,6 +82,19 @@ def dealt_twice(members: DataFrame) -> DataFrame:
     return members.withColumn("tile", F.explode(tiles))
 
 
+def around_pivots(members: DataFrame) -> DataFrame:
+    """Put each ``node`` into one ``tile`` with its pivot, the smallest node of its largest cell.
+
+    So a pivot is the smallest node of each of its tiles. They form a new ``cell`` with its id.
+    """
+    pivots = members.groupBy("cell").agg(F.min("node").alias("pivot"), F.count("*").alias("uses"))
+    offered = look_up(members, stage(pivots, "pivots"), "cell")
+    chosen = offered.groupBy("node").agg(F.max(F.struct("size", "pivot", "blocks")).alias("of"))
+    tile = draw_below(F.col("of.blocks"), 0, "block", "node").alias("tile")
+    placed = chosen.select(F.col("of.pivot").alias("cell"), tile, "node")
+    return placed.withColumn("node", F.explode(F.array("node", "cell"))).distinct()
+
+
 def unconnected(members: DataFrame) -> DataFrame:
     """The members of cells that are not yet connected, with who is ``loose``."""
     classes = members.groupBy("cell", "label").count()
@@ -110,8 +123,17 @@ def all_loose(members: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_cells(members: DataFrame) -> DataFrame:
+    """Give each member the ``earlier`` cells of its node: those with a smaller id."""
+    before = Window.partitionBy("node").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    return members.withColumn("earlier", F.collect_list("cell").over(before))
+
+
 def block_pairs(members: DataFrame, among_loose: bool = True) -> DataFrame:
-    """Copy members to a ``tile`` for each loose block and each other one, or each of the crowd."""
+    """Copy members to a ``tile`` for each loose block and each other one, or each of the crowd.
+
+    ``own`` is a member's block. If ``among_loose``, just one tile is a loose block's ``home``.
+    """
     loose, loose_blocks = F.col("loose"), F.col("loose_blocks")
     all_blocks = loose_blocks + F.col("crowd_blocks")
     own = F.when(loose, draw_below(loose_blocks, 0, "block", "node")).otherwise(
@@ -123,4 +145,5 @@ def block_pairs(members: DataFrame, among_loose: bool = True) -> DataFrame:
     tile = F.least("own", "other") * all_blocks + F.greatest("own", "other")
     # A block meets itself in every tile that it is part of.
     needed = (F.col("own") != F.col("other")) | (all_blocks == 1)
-    return paired.where(needed).withColumn("tile", tile)
+    home = F.col("other") == (F.col("own") + 1) % all_blocks
+    return paired.where(needed).withColumns({"tile": tile, "home": home})

@@ -6,6 +6,7 @@ Two sets share, in each group, at most the smaller of their counts, so the sum o
 bounds their overlap. Taken with the upper corner of a node's box, it bounds all sets in the node.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -66,21 +67,47 @@ def count_vectors(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def similar_sets(
-    sets: list[np.ndarray], percent: int, classes: np.ndarray | None = None
+    sets: list[np.ndarray],
+    percent: int,
+    classes: np.ndarray | None = None,
+    marks: list[list] | None = None,
 ) -> Iterator[tuple[int, int]]:
     """The pairs of positions whose sets, none of them empty, reach a Jaccard similarity.
 
     With ``classes``, the labels of what is known to be connected, only pairs that connect more are
     sought. A crowd of near copies then costs one search and one check for each, not for each pair.
+    With ``marks``, a list for each set, only pairs that share no mark are sought.
     """
+    for one, linked in _later_links(sets, percent, classes, marks or [[]] * len(sets)):
+        yield from ((one, other) for other in linked.tolist())
+
+
+def similar_weights(
+    sets: list[np.ndarray], percent: int, weights: np.ndarray, marks: list[list]
+) -> np.ndarray:
+    """For each set, the total weight of the similar sets that share none of its ``marks``."""
+    totals = np.zeros(len(sets), np.int64)
+    for one, linked in _later_links(sets, percent, None, marks):
+        totals[one] += weights[linked].sum()
+        totals[linked] += weights[one]
+    return totals
+
+
+def _later_links(
+    sets: list[np.ndarray], percent: int, classes: np.ndarray | None, marks: list[list]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions, each with the later ones that it links with."""
     hashes, sizes = np.concatenate(sets), np.array([len(it) for it in sets])
     bounds, positions = bounds_of(sizes), np.arange(len(sets))
     points = count_vectors(hashes, bounds)
     tree = CountTree(points)
     labels = positions if classes is None else classes.copy()
+    holders = _holders(marks)
 
     for one, tokens in enumerate(sets[:-1]):
         eligible = (positions > one) & (labels != labels[one])
+        for mark in marks[one]:
+            eligible[holders[mark]] = False
         if not eligible.any() or not len(others := tree.search(points[one], percent, eligible)):
             continue
         theirs = hashes[ranges_from(bounds[others], sizes[others])]
@@ -90,7 +117,16 @@ def similar_sets(
         if classes is not None:
             reached, firsts = np.unique(labels[linked], return_index=True)
             linked, labels[np.isin(labels, reached)] = linked[firsts], labels[one]
-        yield from ((one, other) for other in linked.tolist())
+        yield one, linked
+
+
+def _holders(marks: list[list]) -> dict:
+    """For each mark, the positions that have it."""
+    holders = defaultdict(list)
+    for position, held in enumerate(marks):
+        for mark in held:
+            holders[mark].append(position)
+    return {mark: np.array(positions) for mark, positions in holders.items()}
 
 
 def _similar(overlap: np.ndarray, both_sizes: np.ndarray, percent: int) -> np.ndarray:

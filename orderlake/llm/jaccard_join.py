@@ -8,10 +8,11 @@ One tree over all documents would neither fit a task nor prune enough, so there
 3. A task indexes a tile's count vectors, bounds overlaps and verifies the rest (``count_tree``).
 
 Components need only enough links to connect them, so a mass of near copies is paired up only
-where the links are listed or counted.
+where the links are listed. To count them, a task adds up the links that it verifies, and sets that
+are sure to link, being very close to the same one, do not meet at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, groupby
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import cells
 from orderlake.llm.blocks import blocks_of, map_blocks
 from orderlake.llm.cells import BLOCK_SHINGLES
-from orderlake.llm.count_tree import similar_sets
+from orderlake.llm.count_tree import similar_sets, similar_weights
 from orderlake.llm.shingle_sets import Similarity
 from orderlake.llm.tables import IDENTITY, drop_documents, identity, look_up, same_document, stage
 from orderlake.operators.components import connected_components
@@ -74,8 +75,8 @@ def count_links(
 ) -> DataFrame:
     """For each row: ``doc_id``, and the number of other rows that it links with, ``n_links``.
 
-    Rows with one set are counted without being paired. A row without words has no links. Every
-    link between different sets is verified, so this costs as much as ``similar_pairs``.
+    The counts are exact, yet no link becomes a row. Copies and very close sets are counted without
+    being paired; other near copies are compared pair by pair. A row without words has no links.
     """
     join = _Join.prepare(docs, similarity, block_shingles)
     linked = look_up(join.rows, join.link_counts(), "digest").select("doc_id", "n_links")
@@ -140,15 +141,17 @@ class _Join:
 
     def link_counts(self) -> DataFrame:
         """Each set's ``digest`` and ``uses``, and the ``n_links`` of a row that has it."""
-        pairs = stage(self.pairs(), "pairs")
-        both_ways = pairs.union(pairs.select("other", "one")).toDF("node", "other")
-        degrees = both_ways.groupBy("other").agg(F.count("*").alias("uses"))
-        sizes = degrees.join(self.nodes.select("node", "uses").toDF("other", "size"), "other")
-        sized = look_up(both_ways, stage(sizes, "partners"), "other")
-        partners = sized.groupBy("node").agg(F.sum("size").alias("partners"))
-        n_links = (F.col("uses") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")
-        by_set = self.nodes.join(partners, "node", "left").select("digest", "uses", n_links)
-        return stage(by_set, "link-counts")
+        alone = self.nodes.select("node", F.col("uses").alias("weight"))
+        labelled = _relabel(alone.withColumn("label", F.col("node")), self._cliques())
+        cliques = labelled.groupBy("label").agg(
+            F.sum("weight").alias("inside"), F.count("*").alias("uses")
+        )
+        shared = stage(cliques.where("uses > 1"), "clique-sizes")
+        inside = look_up(labelled, shared, "label").select("node", "inside")
+        outside = self._partners(stage(self.members.join(labelled, "node"), "weighed-members"))
+        n_links = F.coalesce("inside", "uses") - 1 + F.coalesce("outside", F.lit(0))
+        by_set = self.nodes.join(inside, "node", "left").join(outside, "node", "left")
+        return stage(by_set.select("digest", "uses", n_links.alias("n_links")), "link-counts")
 
     def groups(self) -> DataFrame:
         """``rows`` with the rank of the ``first`` document of their component."""
@@ -191,33 +194,83 @@ class _Join:
             connect(cells.block_pairs(left))
         return merges
 
+    def _cliques(self) -> DataFrame:
+        """A table of (node, component), where all nodes of a component link with each other.
+
+        The Jaccard distance is a metric, so two sets link if each is within half the greatest
+        distance of a link from a third. That is their pivot, and the component has its id.
+        """
+        percent = (100 + self.similarity.percent + 1) // 2
+
+        def close(sets: list, nodes: list) -> Iterator[tuple[int, int]]:
+            pivot = nodes[0]
+            for _, other in similar_sets(sets, percent, marks=[[it == pivot] for it in nodes]):
+                yield nodes[other], pivot
+
+        placed = cells.around_pivots(self.members.where("blocks > 1"))
+        return stage(self._map_tiles(placed, ["node"], close, ["node", "component"]), "cliques")
+
+    def _partners(self, members: DataFrame) -> DataFrame:
+        """For each ``node``, the total weight of the nodes ``outside`` its label that link with it.
+
+        Two nodes may meet in many tiles. They count only in the first cell that they share, and,
+        if they are in the same block of it, only in that block's home.
+        """
+        percent = self.similarity.percent
+
+        def count(sets: list, nodes: list, weights: list, *places: list) -> Iterator[tuple]:
+            marks = [
+                [*earlier, ("label", label)] + ([] if home else [("block", own)])
+                for label, earlier, own, home in zip(*places)
+            ]
+            totals = similar_weights(sets, percent, np.array(weights), marks)
+            return ((node, total) for node, total in zip(nodes, totals.tolist()) if total)
+
+        placed = cells.block_pairs(cells.with_earlier_cells(cells.unconnected(members)))
+        given = ["node", "weight", "label", "earlier", "own", "home"]
+        counts = self._map_tiles(placed, given, count, ["node", "weight"])
+        return stage(counts.groupBy("node").agg(F.sum("weight").alias("outside")), "partners")
+
     def _links(self, placed: DataFrame, spanning: bool) -> DataFrame:
         """The links within each tile, between labels. If ``spanning``, just enough to connect."""
-        similarity = self.similarity
+        percent = self.similarity.percent
+
+        def links(sets: list, labels: list) -> Iterator[tuple[int, int]]:
+            for one, other in similar_sets(sets, percent, np.array(labels) if spanning else None):
+                yield labels[one], labels[other]
+
+        return stage(self._map_tiles(placed, ["label"], links, ["one", "other"]), "links")
+
+    def _map_tiles(
+        self, placed: DataFrame, given: list[str], compute: Callable, made: list[str]
+    ) -> DataFrame:
+        """Turn each tile into rows of the integer columns ``made``.
+
+        ``compute`` gets a tile's sets and its columns ``given``, in the order of the first column.
+        """
+        similarity, columns = self.similarity, ["cell", "tile", *given]
 
         def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for block in blocks_of(batches):
-                keys = (block[name].to_pylist() for name in ("cell", "tile", "label"))
+                keys = (block[name].to_pylist() for name in columns)
                 yield from zip(*keys, similarity.sets(block["text"]))
 
-        def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for _, tile in groupby(members(batches), itemgetter(0, 1)):
-                _, _, labels, sets = zip(*tile)
-                classes = np.array(labels) if spanning else None
-                for one, other in similar_sets(list(sets), similarity.percent, classes):
-                    yield labels[one], labels[other]
+                _, _, *values, sets = map(list, zip(*tile))
+                yield from compute(sets, *values)
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in batched(links(batches), 1 << 14):
-                yield pa.record_batch(list(np.array(found).T), names=["one", "other"])
+            for found in batched(rows(batches), 1 << 14):
+                yield pa.record_batch(list(np.array(found).T), names=made)
 
         tiles = (
             placed.join(self.texts.dropDuplicates(["node"]), "node")
-            .select("cell", "tile", "label", "text")
+            .select(*columns, "text")
             .repartition("cell", "tile")
-            .sortWithinPartitions("cell", "tile", "label")
+            .sortWithinPartitions("cell", "tile", given[0])
         )
-        return stage(tiles.mapInArrow(join, "one long, other long"), "links")
+        return tiles.mapInArrow(join, ", ".join(f"{name} long" for name in made))
 
 
 def _rank() -> Column:

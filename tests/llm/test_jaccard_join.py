@@ -150,3 +150,42 @@ def test_link_counts_equal_those_of_all_pairs(spark, texts):
     counts = Counter(chain.from_iterable(plain_links(texts, Similarity())))
     result = count_links(with_clashing_columns(corpus(spark, zip(ids, texts)))).collect()
     assert in_any_order(result) == in_any_order((it, counts[at]) for at, it in enumerate(ids))
+
+
+@pytest.fixture
+def task_rows(spark, monkeypatch):
+    """How many rows each step of Python tasks reads and makes."""
+    frame, counts = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def counting(rows, compute, schema):
+        made = map_in_arrow(rows, compute, schema)
+        counts.append((rows.count(), made.count()))
+        return made
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    return counts
+
+
+def test_links_are_counted_without_a_row_for_each(spark, task_rows):
+    copies = [f"{prose(1, 100)} {prose(n, 5)}" for n in range(2, 602)]
+    result = count_links(corpus(spark, enumerate(copies)), Similarity(3, 90)).collect()
+    assert [row.n_links for row in result] == [len(copies) - 1] * len(copies)
+    assert max(made for _, made in task_rows) < 10 * len(copies)
+
+
+def test_very_close_copies_are_counted_without_all_meeting(spark, task_rows):
+    copies = [f"{prose(1, 100)} tail{n}" for n in range(600)]
+    result = count_links(corpus(spark, enumerate(copies)), Similarity(3, 90), 1).collect()
+    assert [row.n_links for row in result] == [len(copies) - 1] * len(copies)
+    assert max(chain.from_iterable(task_rows)) < 10 * len(copies)
+
+
+@pytest.mark.parametrize(("percent", "block_shingles"), [(90, 1), (75, 1), (90, 5_000)])
+def test_a_link_counts_once_across_cells_and_tiles(spark, percent, block_shingles):
+    base, similarity = prose("base", 80), Similarity(3, percent)
+    distinct = [*drifting_texts(4, 4, 60), *(f"{base} {prose(n, n % 12)}" for n in range(120))]
+    texts = [*distinct, *distinct[::3], *distinct[::7], *ODD_TEXTS]
+    counts = Counter(chain.from_iterable(plain_links(texts, similarity)))
+    result = count_links(corpus(spark, enumerate(texts)), similarity, block_shingles).collect()
+    assert sorted(map(tuple, result)) == [(at, counts[at]) for at in range(len(texts))]
